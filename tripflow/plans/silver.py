@@ -52,7 +52,10 @@ def clean_trips(bronze: DataFrame, columns: Sequence[str] = tuple(SILVER_TRIP.na
     wanted = {"started_at", *(_DERIVED_FROM.get(name, name) for name in columns)}
     order = _TIE_ORDER[: 1 + max(index for index, name in enumerate(_TIE_ORDER) if name in wanted)]
     valid = bronze.where(has_positive_duration()).selectExpr(*RIDE_KEY, *order)
-    kept = first_per_key(valid, RIDE_KEY, [F.asc_nulls_last(name) for name in order])
+    if order == ("started_at",):
+        kept = valid.groupBy(*RIDE_KEY).agg(F.min("started_at").alias("started_at"))
+    else:
+        kept = first_per_key(valid, RIDE_KEY, [F.asc_nulls_last(name) for name in order])
     derived = {"region": region_of(F.col("source_file")), "trip_month": year_month(F.col("started_at"))}
     return kept.select([derived[name].alias(name) if name in derived else name for name in columns])
 
