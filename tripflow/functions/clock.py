@@ -59,7 +59,7 @@ def utc_wall(instant: Column) -> Column:
 
 def local_wall(instant: Column) -> Column:
     """What a local clock shows at an instant."""
-    return _utc_to_local(utc_wall(instant))
+    return utc_wall(F.from_utc_timestamp(instant, LOCAL_ZONE))
 
 
 def to_instant(wall: Column) -> Column:
@@ -68,14 +68,15 @@ def to_instant(wall: Column) -> Column:
     A time that occurs twice takes the earlier instant; a skipped one takes the offset in force
     before the change.
     """
-    return F.timestamp_seconds((_local_to_utc(wall) - F.expr(_EPOCH)).cast(_EXACT_SECONDS))
+    return F.to_utc_timestamp(_as_if_utc(wall), LOCAL_ZONE)
 
 
 def is_doubtful(wall: Column) -> Column:
     """Whether local clocks skip this wall time or show it twice."""
-    utc = _local_to_utc(wall)
-    skipped = _utc_to_local(utc) != wall
-    repeated = _utc_to_local(utc + F.expr("interval 1 hour")) == wall
+    shown, instant = _as_if_utc(wall), to_instant(wall)
+    an_hour_later = F.timestamp_micros(F.unix_micros(instant) + HOUR_SECONDS * 1_000_000)
+    skipped = F.from_utc_timestamp(instant, LOCAL_ZONE) != shown
+    repeated = F.from_utc_timestamp(an_hour_later, LOCAL_ZONE) == shown
     return skipped | repeated
 
 
@@ -99,9 +100,5 @@ def _minute_number(wall: Column) -> Column:
     return F.floor((wall - F.expr(_FIRST_DAY)).cast("long") / 60)
 
 
-def _local_to_utc(wall: Column) -> Column:
-    return F.convert_timezone(F.lit(LOCAL_ZONE), F.lit("UTC"), wall)
-
-
-def _utc_to_local(wall: Column) -> Column:
-    return F.convert_timezone(F.lit("UTC"), F.lit(LOCAL_ZONE), wall)
+def _as_if_utc(wall: Column) -> Column:
+    return F.timestamp_seconds((wall - F.expr(_EPOCH)).cast(_EXACT_SECONDS))

@@ -9,20 +9,35 @@ from tripflow.schemas import DOUBLE, WALL_TIME
 # Possessive quantifiers keep matching linear, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_SIMPLE_FIELD = r'(?:"[^",]*+"|[^",]*+)'
+_SIMPLE_LINE = rf"\A{_SIMPLE_FIELD}(?:,{_SIMPLE_FIELD})*+\z"
 _WALL_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d+)?\z"
 _DECIMAL = r"\A[+-]?(?:\d+\.?\d*|\.\d+)\z"
 
 
 def split_fields(line: Column) -> Column:
-    """A line's fields without their quotes, or null if its quoting is broken."""
+    """A line's fields without their quotes, or null if its quoting is broken.
+
+    Only a line with a comma or a quote inside a field is taken apart field by field.
+    """
 
     def unquote(field: Column) -> Column:
         inner = F.substring(field, 2, F.length(field) - 2)
         return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    plain = ~line.contains('"')
-    return F.when(plain, F.split(line, ",")).when(line.rlike(_LINE), F.transform(quoted, unquote))
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(line.rlike(_SIMPLE_LINE), F.split(F.replace(line, F.lit('"')), ","))
+        .when(line.rlike(_LINE), F.transform(quoted_fields, unquote))
+    )
+
+
+def count_fields(line: Column) -> Column:
+    """The size of ``split_fields``, found without building the fields."""
+    all_commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    unquoted_commas = F.regexp_count(F.regexp_replace(line, '"[^"]*+"', ""), F.lit(","))
+    return F.when(~line.contains('"'), all_commas).when(line.rlike(_LINE), unquoted_commas) + 1
 
 
 def typed_field(text: Column, kind: DataType) -> Column:

@@ -10,26 +10,31 @@ _STRICT = {
 }
 
 
-def parse_object(text: Column, fields: str) -> Column:
-    """The struct of ``fields`` (DDL) in a well-formed JSON object, else null.
+def attempt_parse(text: Column, fields: str) -> Column:
+    """Try to read ``fields`` (DDL) from a JSON object. ``parsed_object`` gives the outcome.
 
     ``from_json`` ignores what follows the first value, so the text is parsed inside an envelope
-    whose last field is only reached if nothing trails it. It also reports bad syntax and a
-    mistyped field alike; only the few documents it complains about get a syntax check of their own.
+    whose last field is only reached if nothing trails it.
     """
     envelope = F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}'))
-    schema = f"body struct<{fields}>, closed boolean, complaint string"
+    return F.from_json(envelope, f"body struct<{fields}>, closed boolean, complaint string", _STRICT)
 
-    def body(parsed: Column) -> Column:
-        complaint = parsed["complaint"]
-        sound = complaint.isNull() | F.json_object_keys(complaint).isNotNull()
-        return F.when(parsed["closed"] & sound, parsed["body"])
 
-    # The one-element array names the parse, which would otherwise run once per mention.
-    return F.transform(F.array(F.from_json(envelope, schema, _STRICT)), body)[0]
+def parsed_object(attempt: Column) -> Column:
+    """The fields that ``attempt_parse`` found, or null unless the text was one well-formed object.
+
+    Spark complains about bad syntax and about a mistyped field alike. Only the few documents with a
+    complaint get a syntax check of their own.
+    """
+    complaint = attempt["complaint"]
+    well_formed = complaint.isNull() | F.json_object_keys(complaint).isNotNull()
+    return F.when(attempt["closed"] & well_formed, attempt["body"])
 
 
-def text_or_digits(value: Column) -> Column:
-    """A variant's text, the digits of a number, or null for any other JSON value."""
-    kind = F.substring(F.schema_of_variant(value), 1, 6)
-    return F.when(kind.isin("STRING", "BIGINT", "DECIMA", "DOUBLE"), value.cast("string"))
+def text_or_digits(as_text: Column, as_variant: Column) -> Column:
+    """A JSON string's text or a number's digits, and null for any other value.
+
+    The text alone can't tell ``true`` from ``"true"``. The costlier variant is evaluated only then.
+    """
+    in_doubt = F.substring(as_text, 1, 1).isin("{", "[") | as_text.isin("true", "false")
+    return F.when(in_doubt, F.when(F.schema_of_variant(as_variant) == "STRING", as_text)).otherwise(as_text)

@@ -4,7 +4,7 @@ A single station's days are mostly noise, while weather and holidays move all st
 Shares cancel those common swings, and medians keep them out of the network's weekly pattern.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ def forecast_departures(fact: DataFrame, last_training_day: date, horizon_days:
     daily = materialize(daily.agg(F.count("*").alias("trips")), "departures")
     history = daily.withColumn("age", F.datediff(F.lit(last_training_day), "day")).where("age >= 0")
 
-    days_ahead = F.transform(F.sequence(F.lit(1), F.lit(horizon_days)), lambda n: F.date_add(F.lit(last_training_day), n))
+    days_ahead = F.lit([last_training_day + timedelta(days=days) for days in range(1, horizon_days + 1)])
     share = F.when(is_weekend(F.col("day")), F.col("weekend_share")).otherwise(F.col("weekday_share"))
     return (
         _station_shares(history)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tripflow.plans.live_store import WINDOW_KEY, is_empty
 from tripflow.workspace import materialize
 
-# Stock levels are half bikes up to this many bikes; all fuller stations share the last level.
+# Stock levels are half bikes up to this many bikes, and all fuller stations share the last one.
+# That makes 35 levels at most, which bounds their broadcast.
 FULL_ENOUGH = 16
 # The numbers of examples at which a level's, and a station's, own rate gets half the weight.
 LEVEL_PRIOR = 2
@@ -26,7 +27,8 @@ def forecast_emptiness(windows: DataFrame, split: datetime, ahead_minutes: int =
     """
     ahead = F.expr(f"interval {int(ahead_minutes)} minutes")
     measured = windows.where(F.col("avg_bikes_available").isNotNull())
-    outcomes = measured.select("station_id", (F.col("window_start") - ahead).alias("window_start"), is_empty().alias("empty_later"))
+    asked_at = (F.col("window_start") - ahead).alias("window_start")
+    outcomes = measured.select("station_id", asked_at, is_empty().alias("empty_later"))
     level = F.ceil(F.greatest(F.least("avg_bikes_available", F.lit(FULL_ENOUGH)), F.lit(-1)) * 2)
     examples = measured.withColumn("level", level).join(outcomes, list(WINDOW_KEY))
 
@@ -35,11 +37,12 @@ def forecast_emptiness(windows: DataFrame, split: datetime, ahead_minutes: int =
     overall = counts.agg(_shrunk(F.sum("emptied"), F.sum("seen"), F.lit(0.5), 2)).scalar()
     levels = counts.groupBy("level").agg(F.sum("seen").alias("level_seen"), F.sum("emptied").alias("level_emptied"))
     by_level = _shrunk(F.col("level_emptied"), F.col("level_seen"), overall, LEVEL_PRIOR)
+    by_station = _shrunk(F.col("emptied"), F.col("seen"), by_level, STATION_PRIOR)
     return (
         examples.where(F.col("window_start") >= split)
         .join(F.broadcast(levels), "level", "left")
         .join(counts, ["station_id", "level"], "left")
-        .select(*WINDOW_KEY, "empty_later", _shrunk(F.col("emptied"), F.col("seen"), by_level, STATION_PRIOR).alias("probability"))
+        .select(*WINDOW_KEY, "empty_later", by_station.alias("probability"))
     )
 
 

@@ -19,7 +19,8 @@ def usage_clusters(fact: DataFrame, clusters: int = 3, min_trips: int = 20) -> D
     stations = materialize(_profiles(fact, min_trips), "profiles")
     assigned = _assigned(stations, clusters)
     centres = assigned.groupBy("cluster").agg(
-        F.min("station_id").alias("smallest"), F.expr(f"array({', '.join(f'avg(profile[{h}])' for h in _HOURS)})").alias("centre")
+        F.min("station_id").alias("smallest"),
+        F.array([F.expr(f"avg(profile[{hour}])") for hour in _HOURS]).alias("centre"),
     )
     numbered = centres.withColumn("cluster_no", F.row_number().over(Window.orderBy("smallest")).cast("long"))
     distance = "sqrt(aggregate(zip_with(profile, centre, (a, b) -> pow(a - b, 2)), 0D, (sum, x) -> sum + x))"
@@ -31,7 +32,9 @@ def _profiles(fact: DataFrame, min_trips: int) -> DataFrame:
     starts = fact.where(F.col("start_station_id").isNotNull())
     hours = starts.groupBy(F.col("start_station_id").alias("station_id"), F.hour("started_at").alias("hour")).count()
     shares = ", ".join(f"sum(if(hour = {hour}, count, 0)) / sum(count)" for hour in _HOURS)
-    stations = hours.groupBy("station_id").agg(F.sum("count").alias("trip_count"), F.expr(f"array({shares})").alias("profile"))
+    stations = hours.groupBy("station_id").agg(
+        F.sum("count").alias("trip_count"), F.expr(f"array({shares})").alias("profile")
+    )
     return stations.where(F.col("trip_count") >= min_trips)
 
 

@@ -1,13 +1,15 @@
 """Graph algorithms as joins and aggregations. Each pass is written out, which cuts the lineage."""
 
-import math
+import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.workspace import materialize, materialize_measured
 
 _STEPS_PER_CHECK = 4
+# Plain steps always converge, so extrapolation, which need not help, is tried only this often.
+_EXTRAPOLATIONS = 3
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -16,6 +18,18 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, src, dst, dst, src) as (src, dst)", *others)
 
 
+def renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
+    """Replace each value of ``column`` that ``renaming`` lists as ``old`` by its ``new`` one."""
+    names = renaming.selectExpr(f"old as {column}", "new as _new")
+    return rows.join(names, column, "left").withColumn(column, F.expr(f"coalesce(_new, {column})")).drop("_new")
+
+
+def named_groups(members: DataFrame, member: str, group: str, name: str, size: str) -> DataFrame:
+    """Replace the label ``group`` by the group's smallest member as ``name``, and add its ``size``."""
+    groups = members.groupBy(group).agg(F.min(member).alias(name), F.count("*").alias(size))
+    return members.join(groups, group).drop(group)
+
+
 def connected_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``component``, which is equal for nodes joined by a chain of ``links`` (``src``, ``dst``).
 
@@ -25,7 +39,7 @@ def connected_components(nodes: DataFrame, node: str, links: DataFrame) -> DataF
     """
     renamings = []
     while True:
-        undirected = links.where("src != dst").selectExpr("least(src, dst) src", "greatest(src, dst) dst")
+        undirected = links.where("src != dst").selectExpr("least(src, dst) as src", "greatest(src, dst) as dst")
         links, measured = materialize_measured(undirected.distinct(), "links", size=F.count("*"))
         if not measured["size"]:
             break
@@ -42,10 +56,22 @@ def connected_components(nodes: DataFrame, node: str, links: DataFrame) -> DataF
     return renamed(labelled, "component", combined)
 
 
-def named_groups(members: DataFrame, member: str, group: str, name: str, size: str) -> DataFrame:
-    """Replace the label ``group`` by the group's smallest member as ``name``, and add its ``size``."""
-    groups = members.groupBy(group).agg(F.min(member).alias(name), F.count("*").alias(size))
-    return members.join(groups, group).drop(group)
+def mutual_trees(choices: DataFrame) -> DataFrame:
+    """Add ``component`` where each node (``src``) chooses one other (``dst``).
+
+    Following the choices must end at two nodes that choose each other, as it does when everyone
+    takes their strongest undirected link. Each pass doubles how far ``ahead`` a node has looked, so
+    this needs far fewer passes than ``connected_components``.
+    """
+    walks = materialize(choices.selectExpr("src", "dst", "dst as ahead", "least(src, dst) as component"), "walks")
+    while True:
+        further = walks.selectExpr("src as ahead", "ahead as beyond", "component as found")
+        doubled = walks.join(further, "ahead").selectExpr(
+            "src", "dst", "beyond as ahead", "found as component", "found != component as moved"
+        )
+        walks, measured = materialize_measured(doubled, "walks", moved=F.count_if("moved"))
+        if not measured["moved"]:
+            return walks.select("src", "dst", "component")
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.008) -> DataFrame:
@@ -58,45 +84,51 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.008)
     """
     links = materialize(links, "links")
     ends = links.selectExpr("stack(2, src, weight, 0L, dst, 0L, weight) as (node, out_weight, in_weight)")
-    nodes, measured = materialize_measured(
-        ends.groupBy("node").agg(F.sum("out_weight").alias("out_weight"), F.sum("in_weight").alias("in_weight")),
-        "nodes",
-        size=F.count("*"),
-    )
+    weights = ends.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("out_weight", "in_weight")))
+    nodes, measured = materialize_measured(weights, "nodes", size=F.count("*"))
     if not measured["size"]:
         return nodes.withColumn("score", F.lit(0.0))
 
-    share = F.col("weight") / F.col("out_weight") * damping
-    moves = links.withColumnRenamed("src", "node").join(nodes, "node").select("node", "dst", share.alias("share"))
-    moves = materialize(moves, "moves")
-    jumps = nodes.select("node", F.lit(1.0).alias("visits"))
-
-    def step(visits: DataFrame) -> DataFrame:
-        inflow = moves.join(visits, "node").selectExpr("dst as node", "visits * share as visits")
-        return inflow.unionByName(jumps).groupBy("node").agg(F.sum("visits").alias("visits"))
-
-    visits = nodes.select("node", F.lit(1 / (1 - damping)).alias("visits"))
-    progress = {"change": math.inf}
-    while progress["change"] > tolerance / 2:
-        before = visits.withColumnRenamed("visits", "before")
-        visits, progress = materialize_measured(
-            step(visits.select("node", "visits")).join(before.select("node", "before"), "node"),
+    # Every node also gets a move to itself without a share, which carries its previous values along.
+    moves = links.withColumnRenamed("src", "node").join(nodes, "node")
+    moves = moves.select("node", "dst", (F.expr("weight / out_weight") * damping).alias("share"))
+    moves = materialize(moves.unionByName(nodes.selectExpr("node", "node as dst", "double(null) as share")), "moves")
+
+    visits = nodes.selectExpr("node", f"{1 / (1 - damping)}D as visits", "0D as change")
+    for check in itertools.count():
+        for _ in range(_STEPS_PER_CHECK):
+            visits = _moved_once(visits, moves)
+        visits, step = materialize_measured(
+            visits,
             "visits",
-            change=F.max(F.abs(F.col("visits") - F.col("before"))),
             total=F.sum("visits"),
+            largest=F.expr("max(abs(change))"),
+            decay=F.expr("try_divide(sum(change * earlier_change), sum(earlier_change * earlier_change))"),
         )
-        visits = visits.drop("before")
-    return nodes.join(visits, "node").withColumn("score", F.col("visits") / progress["total"]).drop("visits")
+        if step["largest"] <= tolerance / 2:
+            return nodes.join(visits.select("node", (F.col("visits") / step["total"]).alias("score")), "node")
+        if check < _EXTRAPOLATIONS:
+            # Between loosely linked districts the changes fade geometrically, so their sum is known.
+            decay = min(max(step["decay"], -damping), damping)
+            visits = visits.withColumn("visits", F.col("visits") + F.col("change") * (decay / (1 - decay)))
+
+
+def _moved_once(visits: DataFrame, moves: DataFrame) -> DataFrame:
+    return (
+        moves.join(visits, "node")
+        .groupBy("dst")
+        .agg(
+            F.expr("1 + coalesce(sum(visits * share), 0) as visits"),
+            F.expr("max(if(share is null, visits, null)) as previous"),
+            F.expr("max(if(share is null, change, null)) as earlier_change"),
+        )
+        .selectExpr("dst as node", "visits", "visits - previous as change", "earlier_change")
+    )
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    def drawn(end: str):
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("name"))
+    def drawn(end: str) -> Column:
+        return F.expr(f"struct(xxhash64({seed}, {end}) as draw, {end} as name)")
 
     lowest = F.min(F.least(drawn("src"), drawn("dst")))["name"]
-    return both_ways(links).groupBy(F.col("src").alias("old")).agg(lowest.alias("new"))
-
-
-def renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
-    names = renaming.select(F.col("old").alias(column), F.col("new").alias("_new"))
-    return rows.join(names, column, "left").withColumn(column, F.coalesce("_new", column)).drop("_new")
+    return both_ways(links).groupBy(F.expr("src as old")).agg(lowest.alias("new"))

@@ -4,7 +4,7 @@ Each timeline is cut into blocks of time. Windows run within a block, and only a
 one summary row per block crosses over to the next.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,7 +52,17 @@ def with_later_min(rows: DataFrame, key: str, seconds: str, value: Column, name:
     return _with_running_extreme(rows, key, seconds, value, name, F.desc, F.min, F.least)
 
 
-def _with_running_extreme(rows, key, seconds, value, name, direction, aggregate, combine):
+def _with_running_extreme(
+    rows: DataFrame,
+    key: str,
+    seconds: str,
+    value: Column,
+    name: str,
+    direction: Callable[[str], Column],
+    aggregate: Callable[[Column | str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Combine the extreme within a row's own day with the one carried over from the days before it."""
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     blocks = rows.withColumn("_block", F.floor(F.col(seconds) / DAY_SECONDS))
     carried = (

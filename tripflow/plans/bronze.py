@@ -1,10 +1,10 @@
 """Bronze: the delivered trip files, unchanged, under ``trips/YYYY/MM/``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.lake import Lake
-from tripflow.plans.months import checked_month
+from tripflow.plans.months import MONTH_PATTERN, checked_month
 from tripflow.schemas import LONG, TEXT, struct
 from tripflow.sinks.files import write_binary_files
 from tripflow.sinks.store import Table
@@ -27,6 +27,13 @@ def save_archives(archives: DataFrame, folder: str) -> DataFrame:
     return write_binary_files(contents, folder)
 
 
+def downloaded_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The zip files below a folder, each with the first ``YYYYMM`` in its name as ``source_month``."""
+    name = F.substring_index("archive_path", "/", -1)
+    month = F.regexp_substr(name, F.lit(rf"(?<![0-9]){MONTH_PATTERN}(?![0-9])"))
+    return find_archives(spark, folder).withColumn("source_month", month)
+
+
 def land_trip_files(lake: Lake, archives: DataFrame) -> DataFrame:
     """Land the CSV members of ``archives`` (``archive_path``, ``source_month``, ``location``).
 

@@ -20,9 +20,8 @@ SIGHTING_COLUMNS = (
     *("end_station_id", "end_station_name", "end_lat", "end_lng", "ended_at"),
 )
 
-DIM_STATION = Table("dim_station", STATION, keys=("station_id",))
-STATION_STATES = Table(
-    "station_states",
+DIM_STATION = Table(
+    "dim_station",
     struct(STATION, first_seen=WALL_TIME, last_seen=WALL_TIME, **{f"{name}_at": WALL_TIME for name in ATTRIBUTES}),
     keys=("station_id",),
 )
@@ -69,9 +68,14 @@ def station_states(silver: DataFrame) -> DataFrame:
     return _latest_states(seen.withColumns({f"{name}_at": F.col("last_seen") for name in ATTRIBUTES}))
 
 
+def rebuild_stations(gold: Transaction, silver: DataFrame) -> None:
+    """Replace the stored dimension by that of all these trips."""
+    gold.replace(DIM_STATION, station_states(silver))
+
+
 def merge_stations(gold: Transaction, delivery: DataFrame) -> None:
-    """Fold one delivery's trips into the stored states, without rereading any others."""
-    gold.merge(STATION_STATES, station_states(delivery), _latest_states)
+    """Fold one delivery's trips into the stored dimension, without rereading any others."""
+    gold.merge(DIM_STATION, station_states(delivery), _latest_states)
 
 
 def station_versions(silver: DataFrame) -> DataFrame:

@@ -10,8 +10,12 @@ from tripflow.operators.ranking import first_per_key
 from tripflow.schemas import FACT_TRIP, SILVER_TRIP
 from tripflow.sinks.store import Table, Transaction
 
-FACT_TRIPS = Table("fact_trips", FACT_TRIP, keys=("ride_id",), partition="trip_month", keys_move=True)
-TRIPS_WITHOUT_ID = Table("trips_without_id", SILVER_TRIP, keys=("source_month",), partition="source_month")
+FACT_TRIPS = Table(
+    "fact_trips", FACT_TRIP, keys=("ride_id",), partition="trip_month", keys_move=True, arrives_grouped=True
+)
+TRIPS_WITHOUT_ID = Table(
+    "trips_without_id", SILVER_TRIP, keys=("source_month",), partition="source_month", arrives_grouped=True
+)
 
 _DERIVED_FROM = {
     "start_date_key": ["started_at"],

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 from tripflow.lake import Lake
-from tripflow.plans.dimensions import DIM_STATION, dim_date, dim_station
+from tripflow.plans.dimensions import DIM_STATION, dim_date, rebuild_stations
 from tripflow.plans.fact import FACT_TRIPS, load_fact
 from tripflow.plans.quality import DataTest, Models, build_report
 from tripflow.plans.silver import read_silver
-from tripflow.schemas import SILVER_TRIP
+from tripflow.schemas import SILVER_TRIP, STATION
 from tripflow.sources.parquet import read_parquet
 
 GOLD_TESTS = (
@@ -19,12 +19,13 @@ GOLD_TESTS = (
     DataTest("relationships", "fact_trips", "end_station_id", parent=("dim_station", "station_id")),
 )
 
-# The fact's tests again, with the live feed's stations as the parent that its own trips can't vouch for.
+# The fact's tests again, with a parent that isn't derived from the trips themselves.
+_FEED_STATIONS = ("station_reference", "short_name")
 FEED_TESTS = (
     DataTest("unique", "fact_trips", "ride_id", label="unique_ride_id"),
     DataTest("not_null", "fact_trips", "ride_id", label="not_null_ride_id"),
-    DataTest("relationships", "fact_trips", "start_station_id", ("station_reference", "short_name"), "known_start_station"),
-    DataTest("relationships", "fact_trips", "end_station_id", ("station_reference", "short_name"), "known_end_station"),
+    DataTest("relationships", "fact_trips", "start_station_id", _FEED_STATIONS, label="known_start_station"),
+    DataTest("relationships", "fact_trips", "end_station_id", _FEED_STATIONS, label="known_end_station"),
 )
 
 
@@ -39,11 +40,11 @@ def build_gold(lake: Lake, full_refresh: bool = False) -> Models:
     trips = staged_trips(lake)
     with lake.gold.transaction() as gold:
         load_fact(gold, trips, full_refresh)
-        gold.replace(DIM_STATION, dim_station(trips))
+        rebuild_stations(gold, trips)
     models = {
         "stg_trips": trips,
         "fact_trips": gold.read(FACT_TRIPS),
-        "dim_station": gold.read(DIM_STATION),
+        "dim_station": gold.read(DIM_STATION).select(STATION.names),
         "dim_date": dim_date(lake.spark),
     }
     for name, rows in models.items():

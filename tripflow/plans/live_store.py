@@ -3,19 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.clock import HOUR_SECONDS, utc_wall
+from tripflow.functions.clock import DAY_SECONDS, HOUR_SECONDS, utc_wall
 from tripflow.schemas import AVAILABILITY_WINDOW, DATE, DOUBLE, LONG, TEXT, struct
 from tripflow.sinks.store import Store, Table
 
 WINDOW_SECONDS = 300
 LATENESS_SECONDS = 600
-KEEP_HOURS = 48
+KEEP_DAYS = 2
 
 WINDOW_KEY = ("station_id", "window_start")
-# Windows are stored by hour since the epoch: a micro-batch rewrites a dozen per station at most.
-WINDOW_HOUR = f"floor(unix_seconds(window_start) / {HOUR_SECONDS})"
+# Windows are stored by UTC day since the epoch, so an upsert's cost doesn't grow with the history.
+WINDOW_DAY = f"floor(unix_seconds(window_start) / {DAY_SECONDS})"
 
-AVAILABILITY = Table("station_availability", AVAILABILITY_WINDOW, WINDOW_KEY, WINDOW_HOUR)
+AVAILABILITY = Table("station_availability", AVAILABILITY_WINDOW, WINDOW_KEY, WINDOW_DAY)
 DAILY_AVAILABILITY = Table(
     "daily_availability",
     struct(
@@ -69,7 +69,7 @@ def backfill(store: Store, readings: DataFrame) -> DataFrame:
     """Recompute the windows of ``readings``, none of which is late here, and upsert them.
 
     Returns the whole store with each row's ``outcome`` and the ``previous_avg`` of replaced rows.
-    Only the hours that the backfill touched are compared.
+    Only the days that the backfill touched are compared.
     """
     before = store.snapshot()
     with store.transaction() as after:
@@ -89,15 +89,15 @@ def backfill(store: Store, readings: DataFrame) -> DataFrame:
     return compared.unionByName(untouched.withColumn("outcome", F.lit("kept")), allowMissingColumns=True)
 
 
-def roll_up(store: Store, keep_hours: int = KEEP_HOURS) -> None:
-    """Replace the windows of whole UTC days older than ``keep_hours`` by daily summaries.
+def roll_up(store: Store, keep_days: int = KEEP_DAYS) -> None:
+    """Replace old windows by daily summaries, keeping the newest UTC day and ``keep_days`` before it.
 
-    Age is measured from the newest window. Summaries appear and windows vanish in one commit.
+    Summaries appear and windows vanish in one commit.
     """
     with store.transaction() as change:
-        hours = change.partitions(AVAILABILITY)
-        cutoff = (max(map(int, hours), default=0) - keep_hours) // 24 * 24
-        if old := [hour for hour in hours if int(hour) < cutoff]:
+        days = change.partitions(AVAILABILITY)
+        cutoff = max(map(int, days), default=0) - keep_days
+        if old := [day for day in days if int(day) < cutoff]:
             change.merge(DAILY_AVAILABILITY, daily_summaries(change.read(AVAILABILITY, old)), _combined_summaries)
             change.drop(AVAILABILITY, old)
 

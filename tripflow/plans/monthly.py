@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.lake import Lake
@@ -72,5 +72,5 @@ def run_log(lake: Lake) -> DataFrame:
     return lake.store("runs").read(MONTHLY_RUNS)
 
 
-def _size_of(model: str):
+def _size_of(model: str) -> Column:
     return F.max(F.when(F.col("node_name") == model, F.col("row_count")))

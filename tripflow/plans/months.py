@@ -1,13 +1,15 @@
 """Delivery months, written ``YYYYMM``."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+MONTH_PATTERN = "[0-9]{4}(?:0[1-9]|1[0-2])"
+
 
 def checked_month(month: str) -> str:
-    if not isinstance(month, str) or not re.fullmatch(r"[0-9]{4}(0[1-9]|1[0-2])", month):
+    if not isinstance(month, str) or not re.fullmatch(MONTH_PATTERN, month):
         raise ValueError(f"a month is written YYYYMM, not {month!r}")
     return month
 
@@ -19,6 +21,11 @@ def resolve_month(month: str | None = None, interval_start: date | None = None)
     return checked_month(month)
 
 
+def previous_month_start(today: date) -> date:
+    """Where the latest complete monthly interval starts."""
+    return (today.replace(day=1) - timedelta(days=1)).replace(day=1)
+
+
 def delivered_months(rows: DataFrame) -> list[str]:
     """The distinct ``source_month`` values of a frame, ascending."""
     return sorted(month for (month,) in rows.select("source_month").distinct().collect())

@@ -1,71 +1,92 @@
-"""Data tests, declared by table, column and kind, and evaluated together as one Spark query."""
+"""Data tests, declared by table, column and kind.
 
-from collections.abc import Iterable, Mapping
+All tests of a table share one scan of it, and all tests one shuffle. Values are counted before they
+meet a parent table, so a dominant value is a single row by then.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KINDS = ("unique", "not_null", "relationships")
+
 Models = Mapping[str, DataFrame]
 
 
 @dataclass(frozen=True)
 class DataTest:
-    """A rule for one column. ``parent`` is the table and column that a relationship points to."""
+    """A rule for one column. ``parent`` is the table and column that a relationship points to.
 
-    kind: Literal["unique", "not_null", "relationships"]
+    Values are compared as text. Only ``not_null`` fails a null.
+    """
+
+    kind: str
     table: str
     column: str
     parent: tuple[str, str] | None = None
     label: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.kind not in KINDS:
+            raise ValueError(f"a test is one of {KINDS}, not {self.kind!r}")
+        if (self.kind == "relationships") != (self.parent is not None):
+            raise ValueError("a relationships test needs a parent, and no other kind takes one")
+
     @property
     def name(self) -> str:
         return self.label or f"{self.kind}_{self.table}_{self.column}"
 
-    def failures(self, models: Models) -> DataFrame:
-        """Each ``failing_value`` with its number of ``failing_rows``. Only ``not_null`` fails nulls.
-
-        Values are counted before any join, so a dominant value is a single row by then.
-        """
-        value = F.col("failing_value")
-        values = models[self.table].groupBy(F.col(self.column).alias("failing_value"))
-        counts = values.agg(F.count("*").alias("failing_rows"))
-        match self.kind:
-            case "not_null":
-                return counts.where(value.isNull())
-            case "unique":
-                return counts.where(value.isNotNull() & (F.col("failing_rows") > 1))
-            case "relationships":
-                table, column = self.parent
-                known = models[table].select(F.col(column).alias("failing_value"))
-                return counts.where(value.isNotNull()).join(known, "failing_value", "left_anti")
-        raise ValueError(f"unknown kind of test: {self.kind!r}")
-
-
-def failing_values(tests: Iterable[DataTest], models: Models) -> DataFrame:
-    """The values behind all failures, as text, by ``test_name``."""
-    columns = [F.col("failing_value").cast("string"), "failing_rows"]
-    return _stacked(test.failures(models).select(F.lit(test.name).alias("test_name"), *columns) for test in tests)
-
-
-def build_report(tests: Iterable[DataTest], models: Models) -> DataFrame:
+
+def failing_values(tests: Sequence[DataTest], models: Models) -> DataFrame:
+    """Each ``failing_value`` of each ``test_name``, with its number of ``failing_rows``."""
+    tables = dict.fromkeys(test.table for test in tests)
+    tested = _stacked(
+        models[table].select(F.inline(F.array([_tested_value(test) for test in tests if test.table == table])))
+        for table in tables
+    )
+    suspects = (
+        tested.where("(kind = 'not_null') = (failing_value is null)")
+        .groupBy("test_name", "kind", "failing_value")
+        .agg(F.count("*").alias("failing_rows"))
+        .where("kind != 'unique' or failing_rows > 1")
+        .drop("kind")
+    )
+    parents = [_parent_values(test, models) for test in tests if test.parent]
+    return suspects.join(_stacked(parents), ["test_name", "failing_value"], "left_anti") if parents else suspects
+
+
+def build_report(tests: Sequence[DataTest], models: Models) -> DataFrame:
     """A row per model with its size, and one per test with its failures.
 
     ``unique`` counts the repeated values, the other kinds count rows.
     """
+    failures = failing_values(tests, models)
+    counts_values = F.col("test_name").isin([test.name for test in tests if test.kind == "unique"])
+    every_test = F.explode(F.lit([test.name for test in tests]))
+    tallies = [
+        failures.select("test_name", F.lit("test"), F.when(counts_values, 1).otherwise(F.col("failing_rows"))),
+        failures.sparkSession.range(1, numPartitions=1).select(every_test, F.lit("test"), F.lit(0)),
+        *(rows.select(F.lit(name), F.lit("model"), F.count("*")) for name, rows in models.items()),
+    ]
+    return (
+        _stacked(tally.toDF("node_name", "node_kind", "row_count") for tally in tallies)
+        .groupBy("node_name", "node_kind")
+        .agg(F.sum("row_count").alias("row_count"))
+        .withColumn("passed", F.expr("node_kind = 'model' or row_count = 0"))
+    )
 
-    def node(rows: DataFrame, name: str, kind: str, count: str) -> DataFrame:
-        return rows.select(F.lit(name).alias("node_name"), F.lit(kind).alias("node_kind"), F.expr(count).alias("row_count"))
 
-    sizes = [node(rows, name, "model", "count(*)") for name, rows in models.items()]
-    results = [
-        node(test.failures(models), test.name, "test", "count(*)" if test.kind == "unique" else "nvl(sum(failing_rows), 0)")
-        for test in tests
-    ]
-    return _stacked(sizes + results).withColumn("passed", F.expr("node_kind = 'model' or row_count = 0"))
+def _tested_value(test: DataTest) -> Column:
+    value = F.col(test.column).cast("string")
+    return F.struct(F.lit(test.name).alias("test_name"), F.lit(test.kind).alias("kind"), value.alias("failing_value"))
+
+
+def _parent_values(test: DataTest, models: Models) -> DataFrame:
+    table, column = test.parent
+    return models[table].select(F.lit(test.name), F.col(column).cast("string")).toDF("test_name", "failing_value")
 
 
 def _stacked(frames: Iterable[DataFrame]) -> DataFrame:

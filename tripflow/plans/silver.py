@@ -67,11 +67,12 @@ def load_silver(lake: Lake, bronze: DataFrame, month: str | None = None) -> None
     replace_partitions(clean_trips(bronze), lake.silver, PARTITION_BY)
 
 
-def read_silver(lake: Lake) -> DataFrame:
-    """The stored table; empty before the first load."""
+def read_silver(lake: Lake, month: str | None = None) -> DataFrame:
+    """The stored table, or one delivery month of it; empty before the first load."""
     if not Location(lake.spark, lake.silver).exists():
         return empty_frame(lake.spark, SILVER_TRIP)
-    return read_parquet(lake.spark, lake.silver, SILVER_TRIP)
+    silver = read_parquet(lake.spark, lake.silver, SILVER_TRIP)
+    return silver if month is None else silver.where(F.col("source_month") == checked_month(month))
 
 
 def silver_months(lake: Lake) -> list[str]:

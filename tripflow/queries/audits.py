@@ -7,7 +7,6 @@ from tripflow.plans.fact import incrementally_loaded
 from tripflow.plans.gold import FEED_TESTS
 from tripflow.plans.quality import failing_values
 from tripflow.plans.silver import RIDE_KEY, read_silver
-from tripflow.queries.ingest import lake_with_silver
 from tripflow.queries.inputs import Inputs
 from tripflow.reports import audits, bridge
 
@@ -24,7 +23,7 @@ def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar months that the stored silver table really holds."""
-    return audits.silver_coverage(read_silver(lake_with_silver(spark, data_dir)))
+    return audits.silver_coverage(read_silver(Inputs(spark, data_dir).lake_with_silver()))
 
 
 def gold_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

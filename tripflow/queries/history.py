@@ -8,9 +8,9 @@ from tripflow.lake import Lake
 from tripflow.plans.dimensions import SIGHTING_COLUMNS, dim_date, dim_station
 from tripflow.plans.fact import fact_rows
 from tripflow.plans.gold import build_gold
-from tripflow.queries.ingest import lake_with_silver
+from tripflow.plans.panels import refresh_history
 from tripflow.queries.inputs import Inputs
-from tripflow.reports import dashboard, dips, fleet, ridership, routes
+from tripflow.reports import dips, fleet, ridership, routes
 from tripflow.schemas import SILVER_TRIP
 
 SEASON = (date(2026, 5, 1), date(2026, 11, 30))
@@ -20,9 +20,9 @@ AROUND_MAY_DIP = (date(2026, 5, 23), date(2026, 5, 27))
 
 def dashboard_history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold, then refresh and keep the four historical panels from that one commit."""
-    lake = lake_with_silver(spark, data_dir)
+    lake = Inputs(spark, data_dir).lake_with_silver()
     build_gold(lake)
-    return dashboard.refresh_history(lake)
+    return refresh_history(lake)
 
 
 def trips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,8 @@ def commute_leisure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail durations per region, month and kind of rider."""
-    return ridership.duration_quantiles(Inputs(spark, data_dir).fact("region", "trip_month", "member_casual", "duration_minutes"))
+    fact = Inputs(spark, data_dir).fact("region", "trip_month", "member_casual", "duration_minutes")
+    return ridership.duration_quantiles(fact)
 
 
 def trip_distance_speed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,8 @@ def trip_distance_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hour_day_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly trips on the three days of the May dip, side by side."""
-    return dips.hour_day_pivot(Inputs(spark, data_dir).fact("start_date_key", "started_at", through=MAY_DIP[-1]), MAY_DIP)
+    fact = Inputs(spark, data_dir).fact("start_date_key", "started_at", through=MAY_DIP[-1])
+    return dips.hour_day_pivot(fact, MAY_DIP)
 
 
 def day_region_split(spark: SparkSession, data_dir: str) -> DataFrame:

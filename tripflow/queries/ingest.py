@@ -52,22 +52,15 @@ def csv_schema_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and deduplicate the bronze trips; return the written silver table."""
-    return silver.read_silver(lake_with_silver(spark, data_dir))
+    return silver.read_silver(Inputs(spark, data_dir).lake_with_silver())
 
 
 def fixture_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a stratified sample of silver as one file, from which gold can be built."""
-    lake = lake_with_silver(spark, data_dir)
+    lake = Inputs(spark, data_dir).lake_with_silver()
     return silver.export_sample(lake, lake.path("samples", "trips.parquet"))
 
 
-def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
-    """A scratch lake whose silver table holds all the bronze trips."""
-    lake = Lake.scratch(spark)
-    silver.load_silver(lake, Inputs(spark, data_dir).table("trips_bronze"))
-    return lake
-
-
 def _saved_archives(lake: Lake, data_dir: str) -> DataFrame:
     return bronze.save_archives(Inputs(lake.spark, data_dir).table("trip_archives"), lake.path("raw"))
 

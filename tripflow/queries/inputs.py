@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import schemas
+from tripflow.lake import Lake
 from tripflow.plans.dimensions import SIGHTING_COLUMNS, dim_station
 from tripflow.plans.fact import fact_rows, silver_columns_for
-from tripflow.plans.silver import clean_trips
+from tripflow.plans.live_store import AVAILABILITY
+from tripflow.plans.silver import clean_trips, load_silver
 from tripflow.plans.station_reference import station_directory, station_reference
 from tripflow.sources.feeds import readings
 from tripflow.sources.parquet import read_parquet, stream_parquet
@@ -67,3 +69,15 @@ class Inputs:
 
     def readings(self) -> DataFrame:
         return readings(self.table("status_messages"))
+
+    def lake_with_silver(self) -> Lake:
+        """A scratch lake whose silver table holds all the bronze trips."""
+        lake = Lake.scratch(self.spark)
+        load_silver(lake, self.table("trips_bronze"))
+        return lake
+
+    def lake_with_history(self) -> Lake:
+        """A scratch lake whose live store holds the availability history."""
+        lake = Lake.scratch(self.spark)
+        lake.live.upsert(AVAILABILITY, self.windows())
+        return lake

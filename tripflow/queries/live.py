@@ -9,12 +9,14 @@ from tripflow.plans.silver import RIDE_KEY
 from tripflow.plans.station_reference import STATION_REFERENCE, station_directory
 from tripflow.queries.inputs import Inputs
 from tripflow.reports import availability, bridge, dashboard, feed, shortage_map
+from tripflow.workspace import materialize
 
 
 def dashboard_live_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four live panels, all pinned to one newest window."""
     inputs = Inputs(spark, data_dir)
-    return dashboard.live_panels(inputs.windows(), inputs.directory())
+    overview = dashboard.station_overview(inputs.windows(), inputs.directory())
+    return dashboard.live_panels(materialize(overview, "overview"))
 
 
 def stations_empty_now(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +76,8 @@ def trips_on_utc_clock(spark: SparkSession, data_dir: str) -> DataFrame:
 def availability_vs_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's availability beside its departures at the same local hour."""
     inputs = Inputs(spark, data_dir)
-    return bridge.availability_vs_demand(inputs.windows(), inputs.bridge(), inputs.fact("start_station_id", "started_at"))
+    fact = inputs.fact("start_station_id", "started_at")
+    return bridge.availability_vs_demand(inputs.windows(), inputs.bridge(), fact)
 
 
 def trip_start_availability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,22 +115,15 @@ def live_store_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def availability_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute windows from the retained topic, upsert them and show what changed."""
     inputs = Inputs(spark, data_dir)
-    return live_store.backfill(lake_with_history(inputs).live, inputs.readings())
+    return live_store.backfill(inputs.lake_with_history().live, inputs.readings())
 
 
 def availability_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll windows older than two days up into daily summaries; return the summaries."""
-    store = lake_with_history(Inputs(spark, data_dir)).live
+    store = Inputs(spark, data_dir).lake_with_history().live
     live_store.roll_up(store)
     return store.read(live_store.DAILY_AVAILABILITY)
 
 
-def lake_with_history(inputs: Inputs) -> Lake:
-    """A scratch lake whose live store holds the availability history."""
-    lake = Lake.scratch(inputs.spark)
-    lake.live.upsert(AVAILABILITY, inputs.windows())
-    return lake
-
-
 def _current(inputs: Inputs) -> DataFrame:
     return availability.current_availability(inputs.windows(), inputs.directory())

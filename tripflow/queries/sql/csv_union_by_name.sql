@@ -10,7 +10,8 @@ with texts as (
     where accepted
 ), typed as (
     select *,
-           [try_cast(regexp_extract(t, '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?$') as timestamp) for t in text] as times,
+           [try_cast(regexp_extract(t, '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?$') as timestamp)
+            for t in text] as times,
            [try_cast(regexp_extract(t, '^[+-]?[\d.]+$') as double) for t in text] as numbers
     from texts
 )

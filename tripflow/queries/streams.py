@@ -1,8 +1,7 @@
 """The streaming jobs, each run until its input is used up."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
-from functools import reduce
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +9,15 @@ from pyspark.sql import functions as F
 from tripflow.lake import Lake
 from tripflow.plans.dimensions import DIM_STATION
 from tripflow.plans.live_store import AVAILABILITY
+from tripflow.plans.panels import LiveDashboard
 from tripflow.plans.station_reference import STATION_REFERENCE, refresh_station_reference, station_directory
 from tripflow.queries.inputs import Inputs
-from tripflow.queries.live import lake_with_history
-from tripflow.reports import dashboard
 from tripflow.reports.availability import current_availability
 from tripflow.sinks.store import Store
 from tripflow.sources.parquet import read_parquet
 from tripflow.streaming import alerts, availability, messages, publish, ridership, totals
 from tripflow.streaming.replay import crash_after_first_write, deliveries, replay
+from tripflow.streaming.runner import Stream
 
 RESTART_AT = datetime(2026, 11, 3, tzinfo=UTC)
 
@@ -46,7 +45,8 @@ def rolling_availability_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 def distinct_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute means that count each report once, however often polls repeat it."""
-    return _drained(availability.distinct_reports_stream, Inputs(spark, data_dir)).read(availability.REPORTED_AVAILABILITY)
+    store = _drained(availability.distinct_reports_stream, Inputs(spark, data_dir))
+    return store.read(availability.REPORTED_AVAILABILITY)
 
 
 def bike_dock_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,8 @@ def bike_dock_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_availability_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic hour by hour, so that readings for closed windows are dropped."""
-    return _replayed(availability.counted_availability_stream, Inputs(spark, data_dir)).read(availability.COUNTED_AVAILABILITY)
+    store = _replayed(availability.counted_availability_stream, Inputs(spark, data_dir))
+    return store.read(availability.COUNTED_AVAILABILITY)
 
 
 def rolling_availability_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +68,8 @@ def rolling_availability_updates(spark: SparkSession, data_dir: str) -> DataFram
 def rolling_availability_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream on a filled store, through a crash and then an orderly stop and restart."""
     inputs = Inputs(spark, data_dir)
-    lake = lake_with_history(inputs)
-    stream = availability.availability_stream(lake.topic.stream(spark), lake.live, lake.checkpoint("availability"))
+    lake = inputs.lake_with_history()
+    stream = _live_stream(lake)
     after_restart = (F.col("published_at") >= RESTART_AT).cast("int")
     for run, _ in enumerate(deliveries(inputs.table("status_messages"), lake.topic, after_restart)):
         if run == 0:
@@ -99,7 +100,8 @@ def chronic_shortage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's newest reading, with its short code and name."""
     inputs = Inputs(spark, data_dir)
-    return messages.named_status(_drained(messages.latest_status_stream, inputs).read(messages.LATEST_STATUS), inputs.bridge())
+    latest = _drained(messages.latest_status_stream, inputs).read(messages.LATEST_STATUS)
+    return messages.named_status(latest, inputs.bridge())
 
 
 def rebalancing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +123,7 @@ def live_feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole live leg: polls to messages, to stored means, to the named stations of the newest window."""
     inputs = Inputs(spark, data_dir)
     lake = _lake_with_published_polls(inputs)
-    availability.availability_stream(lake.topic.stream(spark), lake.live, lake.checkpoint("availability")).drain()
+    _live_stream(lake).drain()
     refresh_station_reference(lake.stations, inputs.table("station_info_snapshots"))
     directory = station_directory(lake.stations.read(STATION_REFERENCE), inputs.stations())
     return current_availability(lake.live.read(AVAILABILITY), directory).selectExpr(
@@ -130,48 +132,50 @@ def live_feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_while_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the live panels while the stream upserts; return all refreshes by ``refresh_no``.
+    """Refresh the live panels on their interval while the stream upserts; return the final refresh.
 
-    The replay ticks once per hourly delivery instead of every 30 seconds. Each refresh pins the
-    store just before a delivery and is computed while the stream writes that delivery, so refresh
-    ``n`` must show exactly the first ``n`` deliveries.
+    The topic is replayed hour by hour. A refresh that is due runs while the stream is still writing
+    the delivery that has just arrived.
     """
     inputs = Inputs(spark, data_dir)
-    lake = lake_with_history(inputs)
+    lake = inputs.lake_with_history()
     lake.gold.replace(DIM_STATION, inputs.stations())
     lake.stations.upsert(STATION_REFERENCE, inputs.bridge())
-    stream = availability.availability_stream(lake.topic.stream(spark), lake.live, lake.checkpoint("availability"))
-    refreshes, windows = [], lake.live.read(AVAILABILITY)
-    with stream.running() as query:
-        for number, _ in enumerate(chain(deliveries(inputs.table("status_messages"), lake.topic), [None])):
-            panels = dashboard.live_panels(windows, dashboard.stored_directory(lake))
-            refreshes.append(panels.select(F.lit(number).cast("long").alias("refresh_no"), "*"))
+    dashboard = LiveDashboard(lake)
+    with _live_stream(lake).running() as query:
+        for _ in deliveries(inputs.table("status_messages"), lake.topic):
+            if not dashboard.seconds_until_due():
+                dashboard.refresh()
             query.processAllAvailable()
-            windows = lake.live.read(AVAILABILITY)
-    return reduce(DataFrame.unionByName, refreshes)
+    return dashboard.refresh()
+
+
+def _live_stream(lake: Lake) -> Stream:
+    return availability.availability_stream(lake.topic.stream(lake.spark), lake.live, lake.checkpoint("availability"))
 
 
 def _lake_with_published_polls(inputs: Inputs) -> Lake:
     lake = Lake.scratch(inputs.spark)
-    publish.publish_stream(inputs.stream("status_snapshots"), lake.topic, lake.store("skipped"), lake.checkpoint("publish")).drain()
+    polls = inputs.stream("status_snapshots")
+    publish.publish_stream(polls, lake.topic, lake.store("skipped_polls"), lake.checkpoint("publish")).drain()
     return lake
 
 
-def _appended(job, inputs: Inputs) -> DataFrame:
+def _appended(job: Callable[..., Stream], inputs: Inputs) -> DataFrame:
     lake = Lake.scratch(inputs.spark)
     stream = job(inputs.stream("status_messages"), lake.path("output"), lake.checkpoint("stream"))
     stream.drain()
     return read_parquet(inputs.spark, lake.path("output"), stream.rows.schema)
 
 
-def _drained(job, inputs: Inputs, table: str = "status_messages") -> Store:
+def _drained(job: Callable[..., Stream], inputs: Inputs, table: str = "status_messages") -> Store:
     lake = Lake.scratch(inputs.spark)
     store = lake.store("output")
     job(inputs.stream(table), store, lake.checkpoint("stream")).drain()
     return store
 
 
-def _replayed(job, inputs: Inputs) -> Store:
+def _replayed(job: Callable[..., Stream], inputs: Inputs) -> Store:
     lake = Lake.scratch(inputs.spark)
     store = lake.store("output")
     stream = job(lake.topic.stream(inputs.spark), store, lake.checkpoint("stream"))

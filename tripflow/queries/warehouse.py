@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from tripflow.lake import Lake
 from tripflow.plans import dimensions, fact, gold, station_reference
 from tripflow.plans.silver import RIDE_KEY, read_silver, silver_months
-from tripflow.queries.ingest import lake_with_silver
 from tripflow.queries.inputs import Inputs
 from tripflow.schemas import STATION
 
 
 def fact_trips_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the whole trip fact from silver."""
-    lake = lake_with_silver(spark, data_dir)
+    lake = Inputs(spark, data_dir).lake_with_silver()
     with lake.gold.transaction() as change:
         fact.load_fact(change, read_silver(lake), full_refresh=True)
     return lake.gold.read(fact.FACT_TRIPS)
@@ -21,7 +20,7 @@ def fact_trips_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_trips_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact delivery by delivery, each time taking only months newer than its latest."""
-    lake = lake_with_silver(spark, data_dir)
+    lake = Inputs(spark, data_dir).lake_with_silver()
     silver = read_silver(lake)
     for month in silver_months(lake):
         with lake.gold.transaction() as change:
@@ -31,7 +30,7 @@ def fact_trips_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_trips_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each delivery into the fact by ride id, so that late rows and corrections arrive."""
-    lake = lake_with_silver(spark, data_dir)
+    lake = Inputs(spark, data_dir).lake_with_silver()
     silver = read_silver(lake)
     for month in silver_months(lake):
         with lake.gold.transaction() as change:
@@ -41,7 +40,7 @@ def fact_trips_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_build_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the four gold models from scratch and run their six data tests."""
-    return gold.build_and_test(lake_with_silver(spark, data_dir), full_refresh=True)
+    return gold.build_and_test(Inputs(spark, data_dir).lake_with_silver(), full_refresh=True)
 
 
 def dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +50,12 @@ def dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_station_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the station dimension current by merging one delivery at a time."""
-    lake = lake_with_silver(spark, data_dir)
+    lake = Inputs(spark, data_dir).lake_with_silver()
     silver = read_silver(lake)
     for month in silver_months(lake):
         with lake.gold.transaction() as change:
             dimensions.merge_stations(change, silver.where(F.col("source_month") == month))
-    return lake.gold.read(dimensions.STATION_STATES).select(*STATION.names, "first_seen", "last_seen")
+    return lake.gold.read(dimensions.DIM_STATION).select(*STATION.names, "first_seen", "last_seen")
 
 
 def dim_station_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ _ALWAYS_TEXT = ("start_station_id", "end_station_id")
 
 def csv_layouts(files: CsvFiles) -> DataFrame:
     """Each file's columns with the type that their values suggest, set against the trip layout."""
-    fields = files.records().where(F.col("reason").isNull()).select("source_file", F.posexplode("fields").alias("index", "text"))
-    kinds = fields.where("text != ''").groupBy("source_file", "index", narrowest_type(F.col("text")).alias("kind")).count()
+    fields = files.records().selectExpr("source_file", "posexplode(fields) as (index, text)").where("text != ''")
+    kinds = fields.groupBy("source_file", "index", narrowest_type(F.col("text")).alias("kind")).count()
     common_kind = "case when count(*) = 1 then min(kind) when every(kind in ('bigint', 'double')) then 'double' end"
     filled = kinds.groupBy("source_file", (F.col("index") + 1).alias("column_position")).agg(
         F.expr(common_kind).alias("kind"), F.sum("count").alias("filled_count")
@@ -87,7 +87,8 @@ def cleaning_reconciliation(bronze: DataFrame) -> DataFrame:
     return (
         delivered.join(kept, file, "left")
         .fillna(0, "silver_rows")
-        .selectExpr(*delivered.columns, "bronze_rows - missing_time - bad_duration - silver_rows as duplicate_rows", "silver_rows")
+        .withColumn("duplicate_rows", F.expr("bronze_rows - missing_time - bad_duration - silver_rows"))
+        .select(*delivered.columns, "duplicate_rows", "silver_rows")
     )
 
 
@@ -112,7 +113,8 @@ def gold_coverage(silver: DataFrame, fact: DataFrame) -> DataFrame:
     return (
         in_silver.join(in_fact, month, "left")
         .fillna(0, "trip_count")
-        .selectExpr("region", "trip_month as year_month", "trip_count", "silver_count", "silver_count - trip_count as missing_count")
+        .selectExpr("region", "trip_month as year_month", "trip_count", "silver_count")
+        .withColumn("missing_count", F.expr("silver_count - trip_count"))
         .orderBy("year_month", "region")
     )
 

@@ -29,7 +29,9 @@ def empty_count(current: DataFrame) -> DataFrame:
     """One row: the window of ``current``, its local caption and how many stations are empty in it."""
     start = F.max("window_start")
     return current.agg(
-        start.alias("window_start"), local_label(start).alias("window_label"), F.count_if(is_empty()).alias("empty_stations")
+        start.alias("window_start"),
+        local_label(start).alias("window_label"),
+        F.count_if(is_empty()).alias("empty_stations"),
     )
 
 
@@ -51,7 +53,8 @@ def ranked_by_time_empty(named_counts: DataFrame, top: int = TOP) -> DataFrame:
     """Rank by ``empty_windows``, adding up live ids that share both name and short code."""
     names = ("display_name", "short_name")
     totals = named_counts.groupBy(*names).agg(F.sum("empty_windows").alias("empty_windows"))
-    ranked = top_overall(totals.where("empty_windows > 0"), [F.desc("empty_windows"), *map(F.asc_nulls_last, names)], top)
+    longest_first = [F.desc("empty_windows"), *map(F.asc_nulls_last, names)]
+    ranked = top_overall(totals.where("empty_windows > 0"), longest_first, top)
     return ranked.withColumn("hours_empty", hours_of(F.col("empty_windows")))
 
 
@@ -96,7 +99,8 @@ def empty_spells(windows: DataFrame) -> DataFrame:
         .agg(F.min("at").alias("first_at"), F.count("*").alias("window_count"))
     )
     inside_the_day = F.col("ending").isNotNull() & (F.pmod("first_at", F.lit(day)) >= step)
-    across_days = Window.partitionBy("station_id", F.when(inside_the_day, F.col("first_at"))).orderBy(F.desc("first_at"))
+    on_its_own = F.when(inside_the_day, F.col("first_at"))
+    across_days = Window.partitionBy("station_id", on_its_own).orderBy(F.desc("first_at"))
     return (
         pieces.withColumn("ending", F.last("ending", ignorenulls=True).over(across_days))
         .groupBy("station_id", "ending")

@@ -37,7 +37,11 @@ def match_rate(stations: DataFrame, windows: DataFrame, bridge: DataFrame) -> Da
 def unbridged(stations: DataFrame, windows: DataFrame, bridge: DataFrame) -> DataFrame:
     """The stations on either side that the bridge fails to connect, with the kind of ``gap``."""
     from_trips = stations.selectExpr("station_id", "station_name as trip_name")
-    gap = "case when station_id is not null then 'not_in_feed' when short_name is null then 'no_short_name' else 'no_trips' end"
+    gap = """case
+        when station_id is not null then 'not_in_feed'
+        when short_name is null then 'no_short_name'
+        else 'no_trips'
+    end"""
     unmatched = (
         from_trips.join(bridge, F.col("station_id") == F.col("short_name"), "full")
         .where("station_id is null or gbfs_station_id is null")
@@ -69,7 +73,11 @@ def availability_vs_demand(windows: DataFrame, bridge: DataFrame, fact: DataFram
     supply = (
         _measured(windows)
         .groupBy("gbfs_station_id", local_hour)
-        .agg(F.count("*").alias("windows"), F.sum("avg_bikes_available").alias("bikes"), F.count_if(is_empty()).alias("empty"))
+        .agg(
+            F.count("*").alias("windows"),
+            F.sum("avg_bikes_available").alias("bikes"),
+            F.count_if(is_empty()).alias("empty"),
+        )
         .join(bridge.where(F.col("short_name").isNotNull()), "gbfs_station_id")
         .groupBy("short_name", "local_hour")
         .agg(
@@ -78,12 +86,15 @@ def availability_vs_demand(windows: DataFrame, bridge: DataFrame, fact: DataFram
             (F.sum("empty") / F.sum("windows")).alias("empty_share"),
         )
     )
-    starts = fact.groupBy(F.col("start_station_id").alias("short_name"), hour_of_day(F.col("started_at")).alias("local_hour"))
+    start_hour = hour_of_day(F.col("started_at")).alias("local_hour")
+    starts = fact.groupBy(F.col("start_station_id").alias("short_name"), start_hour)
     demand = starts.agg(F.count("*").alias("departures"))
     return supply.join(demand, ["short_name", "local_hour"], "left").fillna(0, "departures")
 
 
-def availability_at_start(silver: DataFrame, windows: DataFrame, bridge: DataFrame, max_age_seconds: int = 1800) -> DataFrame:
+def availability_at_start(
+    silver: DataFrame, windows: DataFrame, bridge: DataFrame, max_age_seconds: int = 1800
+) -> DataFrame:
     """For each trip, the latest window at its start station that ended shortly before it began."""
     codes = bridge.selectExpr("gbfs_station_id", "short_name as start_station_id")
     trips = silver.withColumn("started_utc", to_instant(F.col("started_at")))

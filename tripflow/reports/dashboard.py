@@ -1,25 +1,14 @@
-"""The dashboard's panels, refreshed together from one state of the tables, as one long table each."""
+"""The dashboard's panels, as one long table for trips and one for live availability."""
 
-import time
-from collections.abc import Iterable, Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.clock import local_label
-from tripflow.lake import Lake
-from tripflow.plans.dimensions import DIM_STATION, dim_date
-from tripflow.plans.fact import FACT_TRIPS
-from tripflow.plans.live_store import AVAILABILITY, is_empty
-from tripflow.plans.station_reference import STATION_REFERENCE, station_directory
+from tripflow.plans.dimensions import dim_date
+from tripflow.plans.live_store import is_empty
 from tripflow.reports import availability, ridership
-from tripflow.schemas import LONG, TEXT, struct
-from tripflow.sinks.store import Table
-from tripflow.workspace import materialize
-
-REFRESH_SECONDS = 30
-HISTORY_PANELS = Table("history_panels", struct(panel=TEXT, label=TEXT, trip_count=LONG), keys=("panel", "label"))
 
 
 def history_panels(fact: DataFrame, stations: DataFrame) -> DataFrame:
@@ -30,67 +19,47 @@ def history_panels(fact: DataFrame, stations: DataFrame) -> DataFrame:
         "member_casual_split": (ridership.member_casual_split(fact), "member_casual"),
         "duration_histogram": (ridership.duration_histogram(fact), "concat(from_minutes, '-', to_minutes)"),
     }
-    return _stacked({name: rows.selectExpr(f"{label} as label", "trip_count") for name, (rows, label) in panels.items()})
-
+    labelled = {name: rows.selectExpr(f"{label} as label", "trip_count") for name, (rows, label) in panels.items()}
+    return _stacked(labelled)
 
-def refresh_history(lake: Lake) -> DataFrame:
-    """The history panels of gold's newest commit. They are stored, and computed once per commit."""
-    gold, kept = lake.gold.snapshot(), lake.store("dashboard")
-    if kept.snapshot().marks.get("gold_version") != gold.version:
-        with kept.transaction() as change:
-            change.replace(HISTORY_PANELS, history_panels(gold.read(FACT_TRIPS), gold.read(DIM_STATION)))
-            change.marks["gold_version"] = gold.version
-    return kept.read(HISTORY_PANELS)
 
+def station_overview(windows: DataFrame, directory: DataFrame) -> DataFrame:
+    """All that the live panels need, in one row per station, with the newest window resolved once.
 
-def live_panels(windows: DataFrame, directory: DataFrame) -> DataFrame:
-    """The four live panels, pinned to one newest window and cut from one summary per station."""
-    (newest,) = windows.agg(F.unix_micros(F.max("window_start"))).first()
-    pinned = F.timestamp_micros(F.lit(newest).cast("long"))
-    is_now = F.col("window_start") == pinned
-    summaries = (
+    ``window_start`` and ``avg_bikes_available`` are those of the newest window, and null for a
+    station that is absent from it. ``known`` is true for the stations in the directory.
+    """
+    (newest,) = windows.selectExpr("unix_micros(max(window_start))").first()
+    is_now = F.col("window_start") == F.timestamp_micros(F.lit(newest).cast("long"))
+    current = (F.max(F.when(is_now, F.col(name))).alias(name) for name in ("window_start", "avg_bikes_available"))
+    return (
         windows.where(is_now | is_empty())
         .groupBy("station_id")
-        .agg(
-            F.count_if(is_empty()).alias("empty_windows"),
-            *(F.max(F.when(is_now, F.col(name))).alias(name) for name in ("window_start", "avg_bikes_available")),
-        )
+        .agg(F.count_if(is_empty()).alias("empty_windows"), *current)
+        .join(directory.withColumn("known", F.lit(True)), "station_id", "left")
     )
-    stations = materialize(summaries.join(directory.withColumn("known", F.lit(True)), "station_id", "left"), "panels")
+
+
+def live_panels(overview: DataFrame) -> DataFrame:
+    """The four live panels. Each reads the ``station_overview``, so callers cache or store it."""
+    current = overview.where("window_start is not null")
+    headline = availability.empty_count(current)
 
     def by_bikes(most_first: bool) -> DataFrame:
-        ranked = availability.ranked_by_bikes(stations.where(is_now & F.col("known")), most_first)
+        ranked = availability.ranked_by_bikes(current.where("known"), most_first)
         return ranked.selectExpr("place", "display_name", "station_id as short_name", "avg_bikes_available as amount")
 
-    headline = ("1L as place", "string(null) as display_name", "string(null) as short_name", "double(empty_stations) as amount")
-    chronic = availability.ranked_by_time_empty(stations.where("known"))
+    unnamed = ("1L as place", "string(null) as display_name", "string(null) as short_name")
+    chronic = availability.ranked_by_time_empty(overview.where("known"))
     panels = {
-        "stations_empty_now": availability.empty_count(stations.where(is_now)).selectExpr(*headline),
+        "stations_empty_now": headline.selectExpr(*unnamed, "double(empty_stations) as amount"),
         "lowest_availability_now": by_bikes(most_first=False),
         "highest_availability_now": by_bikes(most_first=True),
         "chronic_shortage": chronic.selectExpr("place", "display_name", "short_name", "hours_empty as amount"),
     }
-    return _stacked(panels).withColumn("window_label", local_label(pinned))
-
-
-def stored_directory(lake: Lake) -> DataFrame:
-    """Names and positions of live stations, from the stored bridge and gold's station dimension."""
-    return station_directory(lake.stations.read(STATION_REFERENCE), lake.gold.read(DIM_STATION))
-
-
-def live_refreshes(lake: Lake, ticks: Iterable) -> Iterator[DataFrame]:
-    """The live panels at each tick, each from one commit, whatever the stream writes meanwhile."""
-    for _ in ticks:
-        yield live_panels(lake.live.read(AVAILABILITY), stored_directory(lake))
-
-
-def every(seconds: float = REFRESH_SECONDS) -> Iterator[None]:
-    """Ticks for ever. The time that a refresh takes is deducted from the wait after it."""
-    while True:
-        due = time.monotonic() + seconds
-        yield
-        time.sleep(max(0.0, due - time.monotonic()))
+    return _stacked(panels).withColumn("window_label", current.agg(local_label(F.max("window_start"))).scalar())
 
 
 def _stacked(panels: dict[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias("panel"), "*") for name, rows in panels.items()))
+    labelled = (rows.select(F.lit(name).alias("panel"), "*") for name, rows in panels.items())
+    return reduce(DataFrame.unionByName, labelled)

@@ -23,7 +23,9 @@ def counted_polls(readings: DataFrame) -> DataFrame:
 
 def steps_between(polls: DataFrame) -> DataFrame:
     """The change from each poll to the next, given one row per station and poll."""
-    pairs = with_previous_within(polls, "station_id", "fetched_at", MAX_POLL_GAP_SECONDS, "num_bikes_available", "bikes_before")
+    pairs = with_previous_within(
+        polls, "station_id", "fetched_at", MAX_POLL_GAP_SECONDS, value="num_bikes_available", name="bikes_before"
+    )
     return pairs.selectExpr(
         "station_id",
         "fetched_at",

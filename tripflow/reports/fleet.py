@@ -30,10 +30,9 @@ def bikes_in_use_peak(fact: DataFrame) -> DataFrame:
     events = fact.selectExpr("region", "stack(2, started_at, 1, ended_at, -1) as (at, change)")
     next_event = F.lead("first_at").over(Window.partitionBy("region").orderBy("first_at"))
     quiet_until = F.coalesce(next_event - F.expr("interval 1 microsecond"), "last_at")
-    inherited = F.transform(
-        F.expr("array_remove(sequence(0, datediff(date(quiet_until), day)), 0)"),
-        lambda days: F.struct(F.col("closing").alias("trips"), F.date_add("day", days).cast("timestamp_ntz").alias("at")),
-    )
+    quiet_days = F.expr("array_remove(sequence(0, datediff(date(quiet_until), day)), 0)")
+    midnights = F.transform(quiet_days, lambda days: F.date_add("day", days).cast("timestamp_ntz"))
+    inherited = F.transform(midnights, lambda at: F.struct(F.col("closing").alias("trips"), at.alias("at")))
     reached = F.array(F.struct(F.col("highest").alias("trips"), F.col("highest_at").alias("at")))
     return (
         hourly_balance(events, ["region"])

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.operators.communities import louvain
-from tripflow.operators.graph import both_ways, connected_components, named_groups, page_rank
+from tripflow.operators.graph import both_ways, mutual_trees, named_groups, page_rank
 from tripflow.operators.ranking import first_per_key
-from tripflow.workspace import materialize
 
 
 def trip_links(fact: DataFrame) -> DataFrame:
@@ -23,9 +22,8 @@ def flow_rank(fact: DataFrame) -> DataFrame:
 
 def service_zones(fact: DataFrame) -> DataFrame:
     """Zones formed by linking every station to the one with which it trades the most bikes."""
-    partners = materialize(first_per_key(_traffic(fact), ["src"], [F.desc("weight"), "dst"]), "partners")
-    stations = partners.selectExpr("src as station_id", "dst as partner_id")
-    linked = connected_components(stations, "station_id", partners)
+    partners = first_per_key(_traffic(fact), ["src"], [F.desc("weight"), "dst"])
+    linked = mutual_trees(partners).toDF("station_id", "partner_id", "component")
     return named_groups(linked, "station_id", "component", name="zone_id", size="zone_size")
 
 

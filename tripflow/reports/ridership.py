@@ -59,7 +59,8 @@ def commute_leisure_profile(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     keys = ["member_casual", "is_weekend", "start_hour"]
     hours = counted_median(trips.withColumn("start_hour", hour_of_day(F.col("started_at"))), keys, "duration_minutes")
     share = F.col("size") / F.sum("size").over(Window.partitionBy("member_casual", "is_weekend"))
-    return hours.select(*keys, F.col("size").alias("trip_count"), share.alias("share"), F.col("median").alias("median_minutes"))
+    shared = hours.withColumn("share", share)
+    return shared.selectExpr(*keys, "size as trip_count", "share", "median as median_minutes")
 
 
 def duration_quantiles(fact: DataFrame, rank_error: float = 0.001) -> DataFrame:

@@ -5,7 +5,7 @@ applies it, so an upsert is atomic and its rows never gather on one Spark machin
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -101,5 +101,5 @@ def merge_statement(table: Table, staging: str) -> str:
     )
 
 
-def _listed(columns, prefix: str = "") -> str:
+def _listed(columns: Iterable[str], prefix: str = "") -> str:
     return ", ".join(f'{prefix}"{name}"' for name in columns)

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tripflow.filesystem import Location, OwnFolder, literal_pattern
 from tripflow.sinks.files import rebalanced
-from tripflow.workspace import empty_frame
+from tripflow.workspace import empty_frame, materialize_measured
 
 Folders = dict[str, list[str]]
 
@@ -33,6 +33,7 @@ class Table:
     """A keyed table. ``partition`` is a SQL expression over its columns that is never null.
 
     ``keys_move`` says that a key may come back in another partition, so upserts must look for it.
+    ``arrives_grouped`` says that rows come nearly grouped by partition, which saves a shuffle.
     """
 
     name: str
@@ -40,6 +41,7 @@ class Table:
     keys: tuple[str, ...]
     partition: str | None = None
     keys_move: bool = False
+    arrives_grouped: bool = False
 
 
 class Snapshot:
@@ -98,10 +100,9 @@ class Transaction(Snapshot):
         written = self._write(table, rows)
         incoming = self._read_folders(table, written)
         keys = incoming.select(*table.keys)
-        if table.keys_move:
-            touched = self._partitions_holding(table, keys) if written else set()
-        else:
-            touched = written.keys() & self.partitions(table)
+        touched = written.keys() & self.partitions(table)
+        if table.keys_move and written and self.partitions(table):
+            keys, touched = self._locate(table, keys)
         if touched:
             self.replace(table, self.read(table, touched).join(keys, keys.columns, "left_anti"), touched)
         self._add(table, written)
@@ -112,6 +113,9 @@ class Transaction(Snapshot):
 
         Returns the partitions that received rows.
         """
+        if not table.partition:
+            self.replace(table, combine(self.read(table).unionByName(rows)))
+            return self.partitions(table)
         written = self._write(table, rows)
         touched = written.keys() & self.partitions(table)
         self._add(table, written)
@@ -119,11 +123,16 @@ class Transaction(Snapshot):
             self.replace(table, combine(self.read(table, touched)), touched)
         return sorted(written)
 
-    def _partitions_holding(self, table: Table, keys: DataFrame) -> set[str]:
-        if not self.partitions(table):
-            return set()
-        matches = self.read(table).join(keys, keys.columns, "left_semi")
-        return {name for (name,) in matches.selectExpr(f"string({table.partition})").distinct().collect()}
+    def _locate(self, table: Table, keys: DataFrame) -> tuple[DataFrame, set[str]]:
+        """Those of ``keys`` that are already stored, and their partitions.
+
+        Only key columns are compared. The matches are mostly few, and once they are written down
+        Spark knows that, so it can rewrite the partitions without shuffling them.
+        """
+        stored = self.read(table).selectExpr(*table.keys, f"string({table.partition}) as part")
+        matches = stored.join(keys, keys.columns, "left_semi")
+        matches, measured = materialize_measured(matches, "replaced", partitions=F.collect_set("part"))
+        return matches.drop("part"), set(measured["partitions"])
 
     def _add(self, table: Table, written: Folders) -> None:
         stored = self.tables.setdefault(table.name, {})
@@ -133,7 +142,8 @@ class Transaction(Snapshot):
     def _write(self, table: Table, rows: DataFrame) -> Folders:
         folder = self.store.new_folder(table.name)
         rows = rows.select(*table.schema.names, F.expr(table.partition or repr(_WHOLE)).alias("part"))
-        rows = rebalanced(rows, "part") if table.partition else rebalanced(rows)
+        if table.partition and not table.arrives_grouped:
+            rows = rebalanced(rows, "part")
         rows.write.mode("append").partitionBy("part").parquet(folder.path)
         parts = (child for child in folder.children() if child.startswith("part="))
         return {unquote(part.removeprefix("part=")): [f"{folder.name}/{part}"] for part in parts}

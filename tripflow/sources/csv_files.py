@@ -13,18 +13,18 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.filesystem import CHUNK_BYTES, Files, Location, literal_pattern
-from tripflow.functions.csv_text import split_fields, typed_field
+from tripflow.functions.csv_text import count_fields, split_fields, typed_field
 from tripflow.operators.projection import map_files, spread, with_column_once
 from tripflow.schemas import TEXT, struct
 from tripflow.sinks.files import write_csv_parts
 from tripflow.workspace import empty_frame, materialize_measured, scratch_folder
 
-MAX_BROADCAST_BYTES = 256 << 20
+MAX_BROADCAST_BYTES = 128 << 20
 
 _ROW_OVERHEAD_BYTES = 512
 # Spark skips files and folders that begin with '_' or '.', and can't open names with a colon.
@@ -39,32 +39,35 @@ class CsvFiles:
     lines: DataFrame
     header_bytes: int
 
-    def records(self, **per_file) -> DataFrame:
-        """Every data line with its ``fields``, any ``reason`` to reject it, and ``per_file`` columns."""
-        layouts = self.headers.withColumns({"width": F.size("header"), **per_file}).drop("header")
-        if self.header_bytes <= MAX_BROADCAST_BYTES:
-            layouts = F.broadcast(layouts)
-        reason = F.when(F.col("fields").isNull(), "broken_quoting").when(
-            ~F.size("fields").eqNullSafe(F.col("width")), "field_count"
-        )
-        split = with_column_once(self.lines.join(layouts, "location"), "fields", split_fields(F.col("line")))
-        return split.withColumn("reason", reason)
+    def records(self, **per_file: Column) -> DataFrame:
+        """The accepted lines, split into ``fields``, with ``per_file`` columns over their ``header``."""
+        split = with_column_once(self._with_layouts(per_file), "fields", split_fields(F.col("line")))
+        return split.where("array_size(fields) = width")
 
     def typed(self, schema: StructType) -> DataFrame:
         """The accepted lines as ``schema`` with their source. Missing columns are null."""
-        positions = F.array([F.nullif(F.array_position("header", name), F.lit(0)) for name in schema.names])
-        accepted = self.records(positions=positions.cast("array<int>")).where(F.col("reason").isNull())
+        positions = F.transform(F.lit(schema.names), lambda name: F.array_position("header", name).cast("int") - 1)
         columns = [
-            typed_field(F.expr(f"element_at(fields, positions[{index}])"), field.dataType).alias(field.name)
+            typed_field(F.expr(f"get(fields, positions[{index}])"), field.dataType).alias(field.name)
             for index, field in enumerate(schema)
         ]
-        return accepted.select(*columns, "source_file", "source_month")
+        return self.records(positions=positions).select(*columns, "source_file", "source_month")
 
     def line_audit(self) -> DataFrame:
         """Each distinct rejected line with its ``line_count``; per file, one row counts the accepted."""
-        rejected_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
-        lines = self.records().groupBy("source_month", "source_file", "reason", rejected_line)
-        return lines.agg(F.count("*").alias("line_count"))
+        reason = "case when found = width then null when found is null then 'broken_quoting' else 'field_count' end"
+        return (
+            self._with_layouts({})
+            .withColumn("found", count_fields(F.col("line")))
+            .withColumn("reason", F.expr(reason))
+            .groupBy("source_month", "source_file", "reason", F.expr("nvl2(reason, line, null) as line"))
+            .agg(F.count("*").alias("line_count"))
+        )
+
+    def _with_layouts(self, per_file: dict[str, Column]) -> DataFrame:
+        layouts = self.headers.withColumns({"width": F.array_size("header"), **per_file}).drop("header")
+        fits_in_memory = self.header_bytes <= MAX_BROADCAST_BYTES
+        return self.lines.join(F.broadcast(layouts) if fits_in_memory else layouts, "location")
 
 
 def scan_csv_files(
@@ -85,8 +88,9 @@ def scan_csv_files(
     listed = spread(spark.createDataFrame(listing), "location")
     headers = map_files(listed, partial(_read_headers, files, root), struct(listed.schema, header=TEXT))
     row_bytes = F.octet_length(F.concat_ws(",", "location", "source_file", "header")) + _ROW_OVERHEAD_BYTES
+    described = describe(headers).select("location", "source_file", "source_month", "header")
     headers, measured = materialize_measured(
-        describe(headers).select("location", "source_file", "source_month", split_fields(F.col("header")).alias("header")),
+        described.withColumn("header", split_fields(F.col("header"))),
         "headers",
         size=F.coalesce(F.sum(row_bytes), F.lit(0)),
     )

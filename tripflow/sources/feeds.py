@@ -1,86 +1,108 @@
-"""Parsers for the live feed's JSON: topic messages, status polls and station information."""
+"""The live feed's JSON: topic messages, status polls and station information."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tripflow.functions.clock import from_epoch_seconds
-from tripflow.functions.json_text import parse_object, text_or_digits
+from tripflow.functions.json_text import attempt_parse, parsed_object, text_or_digits
 from tripflow.operators.projection import with_column_once
+from tripflow.schemas import INFORMATION_SNAPSHOT, STATUS_POLL
 
 ARRIVAL = ("published_at", "topic_partition", "topic_offset")
 STATUS_NUMBERS = ("num_bikes_available", "num_docks_available", "is_renting", "last_reported")
 
-_STATUS_ENTRY = (
-    "station_id variant, num_bikes_available int, num_docks_available int, is_renting int, last_reported bigint"
-)
+_NUMBER_FIELDS = "num_bikes_available int, num_docks_available int, is_renting int, last_reported bigint"
+_MESSAGE = f"station_id string, {_NUMBER_FIELDS}, fetched_at bigint"
+_STATUS_ENTRY = f"station_id variant, {_NUMBER_FIELDS}"
+_STATUS = f"last_updated bigint, data struct<stations array<struct<{_STATUS_ENTRY}>>>"
+_STATUS_WITH_RAW_ENTRIES = "last_updated bigint, data struct<stations array<string>>"
 _INFORMATION_ENTRY = "station_id string, short_name string, name string, lat double, lon double"
+_INFORMATION = f"data struct<stations array<struct<{_INFORMATION_ENTRY}>>>"
+
+
+def stream_saved_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream a folder of saved status answers, one JSON file per poll, as ``schemas.STATUS_POLL``."""
+    return _saved_answers(spark.readStream, folder).toDF(*STATUS_POLL.names)
+
+
+def read_saved_information(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder of saved station-information answers as ``schemas.INFORMATION_SNAPSHOT``."""
+    return _saved_answers(spark.read, folder).toDF(*INFORMATION_SNAPSHOT.names)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add each message's six fields, its ``event_time`` and whether it is ``well_formed``."""
-    body = parse_object(F.col("msg_value").cast("string"), f"{_STATUS_ENTRY}, fetched_at bigint")
-    return with_column_once(messages, "body", body).select(
+    text = F.expr("string(msg_value)")
+    exact_id = F.from_json(text, "station_id variant")["station_id"]
+    return _with_body(messages, text, _MESSAGE).select(
         *messages.columns,
-        text_or_digits(F.col("body.station_id")).alias("station_id"),
-        *(f"body.{name}" for name in STATUS_NUMBERS),
-        "body.fetched_at",
+        text_or_digits(F.col("body.station_id"), exact_id).alias("station_id"),
+        *(f"body.{name}" for name in (*STATUS_NUMBERS, "fetched_at")),
         from_epoch_seconds(F.col("body.last_reported")).alias("event_time"),
-        F.col("body").isNotNull().alias("well_formed"),
+        F.expr("body is not null as well_formed"),
     )
 
 
 def readings(messages: DataFrame) -> DataFrame:
     """One typed reading per message, bad ones included: what can't be read is null."""
     fields = ("station_id", *STATUS_NUMBERS, "fetched_at", "event_time")
-    return parse_messages(messages).select("topic_partition", "topic_offset", "published_at", *fields)
+    return parse_messages(messages).selectExpr("topic_partition", "topic_offset", "published_at", *fields)
 
 
 def parse_polls(polls: DataFrame) -> DataFrame:
     """Add each status poll's ``last_updated``, its ``entries`` and any ``reason`` to skip it."""
-    typed = _payload("last_updated bigint", f"struct<{_STATUS_ENTRY}>")
-    # One entry that is no object spoils the typed list. Such polls are parsed entry by entry.
-    loose = _payload("last_updated bigint", "string")
-    entries = F.transform(loose["data"]["stations"], lambda entry: parse_object(entry, _STATUS_ENTRY))
-    feed = F.when(
-        F.col("typed.data.stations").isNotNull(),
-        F.struct("typed.last_updated", F.col("typed.data.stations").alias("entries")),
-    ).when(loose.isNotNull(), F.struct(loose["last_updated"].alias("last_updated"), entries.alias("entries")))
-    reason = (
-        F.when(F.col("payload").isNull(), "no_payload")
-        .when(F.col("feed").isNull(), "malformed")
-        .when(F.col("feed.last_updated").isNull(), "no_last_updated")
-        .when(F.col("feed.entries").isNull(), "no_station_list")
-    )
-    parsed = with_column_once(with_column_once(polls, "typed", typed), "feed", feed)
-    return _without_parsed_payloads(parsed.select(*polls.columns, "feed.*", reason.alias("reason")))
+    typed = _with_body(polls, F.col("payload"), _STATUS).withColumnRenamed("body", "typed")
+    # One entry that is no object spoils the typed list. Only such polls are parsed entry by entry.
+    spoilt = F.expr("if(typed.data.stations is null, payload, null)")
+    attempts = F.transform("body.data.stations", lambda entry: attempt_parse(entry, _STATUS_ENTRY))
+    entries = F.coalesce("typed.data.stations", F.transform(attempts, parsed_object))
+    parsed = with_column_once(
+        _with_body(typed, spoilt, _STATUS_WITH_RAW_ENTRIES), "entries", F.transform(entries, _with_text_id)
+    ).withColumn("last_updated", F.coalesce("typed.last_updated", "body.last_updated"))
+    reason = """case
+        when payload is null then 'no_payload'
+        when typed is null and body is null then 'malformed'
+        when last_updated is null then 'no_last_updated'
+        when entries is null then 'no_station_list'
+    end"""
+    return _judged(parsed, reason).selectExpr(*polls.columns, "last_updated", "entries", "reason")
 
 
 def parse_information(snapshots: DataFrame) -> DataFrame:
     """Add each information snapshot's ``entries`` and any ``reason`` to reject it as a whole."""
-    ids = F.col("feed.data.stations.station_id")
-    reason = (
-        F.when(F.col("payload").isNull(), "no_payload")
-        .when(F.col("feed").isNull(), "malformed")
-        .when(ids.isNull(), "no_station_list")
-        .when(F.size(F.array_compact(ids)) < F.size(ids), "entry_without_id")
-        .when(F.size(F.array_distinct(ids)) < F.size(ids), "repeated_id")
-    )
-    parsed = with_column_once(snapshots, "feed", _payload(None, f"struct<{_INFORMATION_ENTRY}>"))
-    entries = F.col("feed.data.stations").alias("entries")
-    return _without_parsed_payloads(parsed.select(*snapshots.columns, entries, reason.alias("reason")))
+    parsed = _with_body(snapshots, F.col("payload"), _INFORMATION).selectExpr("*", "body.data.stations as entries")
+    reason = """case
+        when payload is null then 'no_payload'
+        when body is null then 'malformed'
+        when entries is null then 'no_station_list'
+        when size(array_compact(entries.station_id)) < size(entries) then 'entry_without_id'
+        when size(array_distinct(entries.station_id)) < size(entries) then 'repeated_id'
+    end"""
+    return _judged(parsed, reason).drop("body")
 
 
 def information_entries(parsed: DataFrame) -> DataFrame:
     """One row per station of every accepted snapshot from ``parse_information``."""
-    entries = parsed.where(F.col("reason").isNull()).select("snapshot_id", "fetched_at", F.inline("entries"))
+    entries = parsed.where("reason is null").selectExpr("snapshot_id", "fetched_at", "inline(entries)")
     return entries.withColumnsRenamed({"station_id": "gbfs_station_id", "name": "station_name", "lon": "lng"})
 
 
-def _payload(header: str | None, entry_type: str) -> Column:
-    fields = filter(None, [header, f"data struct<stations array<{entry_type}>>"])
-    return parse_object(F.col("payload"), ", ".join(fields))
+def _saved_answers(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """A file's path gives the answer its id, and its modification time says when it came."""
+    files = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+    return files.selectExpr("xxhash64(_metadata.file_path)", "_metadata.file_modification_time", "value")
+
+
+def _with_body(rows: DataFrame, text: Column, fields: str) -> DataFrame:
+    attempted = with_column_once(rows, "body", attempt_parse(text, fields))
+    return attempted.withColumn("body", parsed_object(F.col("body")))
+
+
+def _with_text_id(entry: Column) -> Column:
+    return entry.withField("station_id", text_or_digits(entry["station_id"].cast("string"), entry["station_id"]))
 
 
-def _without_parsed_payloads(parsed: DataFrame) -> DataFrame:
-    """Only rejected rows keep their text, for the quarantine."""
-    return parsed.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+def _judged(parsed: DataFrame, reason: str) -> DataFrame:
+    """Add the ``reason`` to reject a row. Only rejected rows keep their payload, for the quarantine."""
+    return parsed.withColumn("reason", F.expr(reason)).withColumn("payload", F.expr("nvl2(reason, payload, null)"))

@@ -11,6 +11,12 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(literal_pattern(path)).selectExpr(*schema.names)
 
 
+def describe_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """The ``column_name`` and ``column_type`` of everything stored in any file below a path."""
+    stored = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(literal_pattern(path))
+    return spark.createDataFrame(stored.dtypes, "column_name string, column_type string")
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:

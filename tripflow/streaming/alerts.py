@@ -6,6 +6,9 @@ in parallel. So a backlog is never replayed row by row, however much of it is on
 station's last accepted reading is stored, in the same commit as the alerts.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +29,9 @@ TRUCK_ALERTS = Table(
     keys=("station_id", "fetched_at"),
     partition=f"fetched_at div {DAY_SECONDS}",
 )
-LAST_POLLS = Table("last_polls", struct(station_id=TEXT, fetched_at=LONG, num_bikes_available=INT), keys=("station_id",))
+LAST_POLLS = Table(
+    "last_polls", struct(station_id=TEXT, fetched_at=LONG, num_bikes_available=INT), keys=("station_id",)
+)
 
 EMPTY_ALERTS = Table(
     "empty_alerts",
@@ -45,7 +50,7 @@ def truck_alert_stream(messages: DataFrame, store: Store, checkpoint: str) -> St
     """Record an alert whenever a count jumps by a truckload from one accepted poll to the next."""
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        with cached(_accepted(batch, change.read(LAST_POLLS), "fetched_at")) as polls:
+        with _accepted(batch, change.read(LAST_POLLS), "fetched_at") as polls:
             change.upsert(TRUCK_ALERTS, truck_jumps(steps_between(polls)))
             change.replace(LAST_POLLS, first_per_key(polls, ["station_id"], [F.desc("fetched_at")]))
 
@@ -54,36 +59,47 @@ def truck_alert_stream(messages: DataFrame, store: Store, checkpoint: str) -> St
 
 def empty_alert_stream(messages: DataFrame, store: Store, checkpoint: str) -> Stream:
     """Open an alert when a station reports no bikes, and close it when it reports some again."""
-    reports = placed_readings(readings(messages)).where("num_bikes_available >= 0").selectExpr(
-        "station_id", "last_reported", "num_bikes_available", "if(num_bikes_available = 0, event_time, null) as empty_since", *ARRIVAL
-    )
+    reports = placed_readings(readings(messages)).where("num_bikes_available >= 0")
+    empty_since = "if(num_bikes_available = 0, event_time, null) as empty_since"
+    reports = reports.selectExpr("station_id", "last_reported", "num_bikes_available", empty_since, *ARRIVAL)
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        with cached(_stretches(_accepted(batch, change.read(LAST_REPORTS), "last_reported"))) as stretches:
-            alerts = stretches.where(F.col("empty_since").isNotNull()).selectExpr(
-                "station_id",
-                "empty_since as opened_at",
-                "if(num_bikes_available > 0, timestamp_seconds(last_reported), null) as closed_at",
-                "nullif(num_bikes_available, 0) as bikes_at_close",
-                "carried",
-            )
-            change.upsert(EMPTY_ALERTS, alerts.where("closed_at is not null or not carried"))
+        with (
+            _accepted(batch, change.read(LAST_REPORTS), "last_reported") as accepted,
+            cached(_stretches(accepted)) as stretches,
+        ):
+            change.upsert(EMPTY_ALERTS, _opened_or_closed(stretches))
             last = first_per_key(stretches, ["station_id"], [F.desc("last_reported")])
-            change.replace(LAST_REPORTS, last.withColumn("empty_since", F.expr("if(num_bikes_available = 0, empty_since, null)")))
+            still_empty_since = F.expr("if(num_bikes_available = 0, empty_since, null)")
+            change.replace(LAST_REPORTS, last.withColumn("empty_since", still_empty_since))
 
     return Stream(reports, once_per_batch(store, apply), checkpoint)
 
 
-def _accepted(batch: DataFrame, carried: DataFrame, clock: str) -> DataFrame:
-    """The ``carried`` readings and those of the batch that advance their station's ``clock``.
+@contextmanager
+def _accepted(batch: DataFrame, carried: DataFrame, clock: str) -> Iterator[DataFrame]:
+    """The ``carried`` readings and those of the batch that advance their station's ``clock``, cached.
 
     A carried reading has a null arrival, which sorts before all others.
     """
     arrival = F.struct(*ARRIVAL)
-    firsts = first_per_key(batch.unionByName(carried, allowMissingColumns=True), [clock, "station_id"], ARRIVAL)
-    compared = with_later_min(firsts, "station_id", clock, arrival, "newer_arrival")
-    accepted = compared.where(F.col("newer_arrival").isNull() | (arrival < F.col("newer_arrival")))
-    return accepted.select(*carried.columns, F.col("published_at").isNull().alias("carried"))
+    offered = batch.unionByName(carried, allowMissingColumns=True)
+    with cached(first_per_key(offered, [clock, "station_id"], ARRIVAL)) as firsts:
+        compared = with_later_min(firsts, "station_id", clock, arrival, "newer_arrival")
+        in_order = compared.where(F.col("newer_arrival").isNull() | (arrival < F.col("newer_arrival")))
+        with cached(in_order.selectExpr(*carried.columns, "published_at is null as carried")) as accepted:
+            yield accepted
+
+
+def _opened_or_closed(stretches: DataFrame) -> DataFrame:
+    """The alerts that this batch opened or closed. One that merely stays open needs no write."""
+    changed = stretches.where("empty_since is not null and (num_bikes_available > 0 or not carried)")
+    return changed.selectExpr(
+        "station_id",
+        "empty_since as opened_at",
+        "if(num_bikes_available > 0, timestamp_seconds(last_reported), null) as closed_at",
+        "nullif(num_bikes_available, 0) as bikes_at_close",
+    )
 
 
 def _stretches(reports: DataFrame) -> DataFrame:

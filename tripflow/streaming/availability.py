@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.clock import HOUR_SECONDS
 from tripflow.lake import ServingStore
-from tripflow.plans.live_store import AVAILABILITY, WINDOW_HOUR, WINDOW_KEY, WINDOW_SECONDS, mean_bikes, per_window
+from tripflow.plans.live_store import AVAILABILITY, WINDOW_DAY, WINDOW_KEY, WINDOW_SECONDS, mean_bikes, per_window
 from tripflow.schemas import AVAILABILITY_WINDOW, DOUBLE, INSTANT, LONG, TEXT, struct
 from tripflow.sinks.store import Table
 from tripflow.sources.feeds import readings
@@ -17,12 +17,14 @@ from tripflow.streaming.runner import Stream
 
 
 def _window_table(name: str, **measures) -> Table:
-    return Table(name, struct(AVAILABILITY_WINDOW, **measures), WINDOW_KEY, WINDOW_HOUR)
+    return Table(name, struct(AVAILABILITY_WINDOW, **measures), WINDOW_KEY, WINDOW_DAY)
 
 
 COUNTED_AVAILABILITY = _window_table("counted_availability", readings=LONG)
 REPORTED_AVAILABILITY = _window_table("reported_availability", report_count=LONG)
-SLIDING_AVAILABILITY = _window_table("sliding_availability", avg_docks_available=DOUBLE, renting_share=DOUBLE, readings=LONG)
+SLIDING_AVAILABILITY = _window_table(
+    "sliding_availability", avg_docks_available=DOUBLE, renting_share=DOUBLE, readings=LONG
+)
 AVAILABILITY_CHANGES = Table(
     "availability_changes",
     struct(delivery_hour=INSTANT, station_id=TEXT, window_start=INSTANT, avg_bikes_available=DOUBLE, readings=LONG),
@@ -57,7 +59,7 @@ def distinct_reports_stream(messages: DataFrame, store: ServingStore, checkpoint
     """
     report = F.col("num_bikes_available").cast("long") * WINDOW_SECONDS + F.col("last_reported") % WINDOW_SECONDS
     counted = readings(messages).where(F.col("num_bikes_available").isNotNull())
-    bikes = F.aggregate("reports", F.lit(0).cast("long"), lambda total, packed: total + F.floor(packed / WINDOW_SECONDS))
+    bikes = F.aggregate("reports", F.expr("0L"), lambda total, packed: total + F.floor(packed / WINDOW_SECONDS))
     windows = per_window(counted, F.collect_set(report).alias("reports")).withColumns(
         {"avg_bikes_available": bikes / F.size("reports"), "report_count": F.size("reports").cast("long")}
     )

@@ -11,7 +11,9 @@ from tripflow.sources.feeds import ARRIVAL, parse_messages, readings
 from tripflow.streaming.runner import Stream
 
 _STATUS = struct(num_bikes_available=INT, num_docks_available=INT, is_renting=INT)
-LATEST_STATUS = Table("latest_status", struct(struct(station_id=TEXT, event_time=INSTANT), _STATUS), keys=("station_id",))
+LATEST_STATUS = Table(
+    "latest_status", struct(struct(station_id=TEXT, event_time=INSTANT), _STATUS), keys=("station_id",)
+)
 
 
 def readings_stream(messages: DataFrame, folder: str, checkpoint: str) -> Stream:
@@ -32,7 +34,8 @@ def dead_letters(messages: DataFrame) -> DataFrame:
         parse_messages(messages)
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
-        .selectExpr("topic_partition", "topic_offset", "reason", "string(msg_key) as msg_key", "string(msg_value) as msg_value")
+        .withColumns({name: F.col(name).cast("string") for name in ("msg_key", "msg_value")})
+        .select("topic_partition", "topic_offset", "reason", "msg_key", "msg_value")
     )
 
 
@@ -50,4 +53,5 @@ def latest_status_stream(messages: DataFrame, store: ServingStore, checkpoint: s
 
 def named_status(latest: DataFrame, bridge: DataFrame) -> DataFrame:
     """Add short codes and names when reading, so that a rename needs no restart of the stream."""
-    return latest.join(bridge.selectExpr("gbfs_station_id as station_id", "short_name", "station_name"), "station_id", "left")
+    names = bridge.selectExpr("gbfs_station_id as station_id", "short_name", "station_name")
+    return latest.join(names, "station_id", "left")

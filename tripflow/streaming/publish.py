@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.clock import DAY_SECONDS
-from tripflow.functions.json_text import text_or_digits
 from tripflow.schemas import STATUS_POLL, TEXT, struct
 from tripflow.sinks.store import Store, Table
 from tripflow.sources.feeds import STATUS_NUMBERS, parse_messages, parse_polls
@@ -22,23 +21,19 @@ SKIPPED_POLLS = Table(
 
 def poll_messages(parsed: DataFrame) -> DataFrame:
     """A message for every entry with a station id in the usable polls. Absent numbers stay as null."""
-    entries = parsed.where(F.col("reason").isNull()).select("*", F.posexplode("entries").alias("entry_no", "entry"))
-    fields = F.struct("station_id", *(f"entry.{name}" for name in STATUS_NUMBERS), F.col("last_updated").alias("fetched_at"))
-    return (
-        entries.withColumn("station_id", text_or_digits(F.col("entry.station_id")))
-        .where(F.col("station_id").isNotNull())
-        .select(
-            F.col("station_id").cast("binary").alias("msg_key"),
-            F.to_json(fields, {"ignoreNullFields": "false"}).cast("binary").alias("msg_value"),
-            F.col("polled_at").alias("published_at"),
-            F.struct("poll_id", "entry_no").alias("sequence"),
-        )
+    entries = parsed.where("reason is null").selectExpr("*", "posexplode(entries) as (entry_no, entry)")
+    fields = F.col("entry").withField("fetched_at", F.col("last_updated"))
+    return entries.where("entry.station_id is not null").select(
+        F.col("entry.station_id").cast("binary").alias("msg_key"),
+        F.to_json(fields, {"ignoreNullFields": "false"}).cast("binary").alias("msg_value"),
+        F.col("polled_at").alias("published_at"),
+        F.struct("poll_id", "entry_no").alias("sequence"),
     )
 
 
 def skipped_parts(parsed: DataFrame) -> DataFrame:
     """Each unusable poll in full, and for a usable one the list of its entries without an id."""
-    nameless = F.filter("entries", lambda entry: text_or_digits(entry["station_id"]).isNull())
+    nameless = F.filter("entries", lambda entry: entry["station_id"].isNull())
     is_usable = F.col("reason").isNull()
     return (
         parsed.withColumn("nameless", nameless)
@@ -65,4 +60,5 @@ def publish_stream(polls: DataFrame, topic: Topic, quarantine: Store, checkpoint
 
 def published_fields(messages: DataFrame) -> DataFrame:
     """Published messages as a consumer sees them: the key as text, and the value's six fields."""
-    return parse_messages(messages).selectExpr("string(msg_key) as msg_key", "station_id", *STATUS_NUMBERS, "fetched_at")
+    fields = ("station_id", *STATUS_NUMBERS, "fetched_at")
+    return parse_messages(messages).selectExpr("string(msg_key) as msg_key", *fields)

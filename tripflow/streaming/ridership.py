@@ -43,6 +43,7 @@ def daily_ridership(store: Store) -> DataFrame:
 
 
 def _delivery_totals(trips: DataFrame) -> DataFrame:
-    start = F.col("started_at")
-    days = trips.groupBy("source_month", region_of(F.col("source_file")).alias("region"), start.cast("date").alias("trip_date"))
-    return days.agg(F.count("*").alias("trip_count"), F.sum(minutes_crossed(start, F.col("ended_at"))).alias("total_minutes"))
+    start, end = F.col("started_at"), F.col("ended_at")
+    region = region_of(F.col("source_file")).alias("region")
+    days = trips.groupBy("source_month", region, start.cast("date").alias("trip_date"))
+    return days.agg(F.count("*").alias("trip_count"), F.sum(minutes_crossed(start, end)).alias("total_minutes"))

@@ -1,5 +1,6 @@
 """Starting and stopping streams, and committing each micro-batch exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ _STREAM_OPTIONS = {
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class Stream:
             writer = writer.format("parquet").option("path", self.sink)
         else:
             writer = writer.outputMode("update").foreachBatch(self.sink)
-        with _session_options(self.rows.sparkSession, _STREAM_OPTIONS):
+        with _STARTING, _session_options(self.rows.sparkSession, _STREAM_OPTIONS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     @contextmanager

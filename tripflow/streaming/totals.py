@@ -1,13 +1,13 @@
 """Streams that add each batch to stored sums, where a repeated batch would count twice.
 
 Their whole state lies in the store and is committed together with the batch's number. Unlike
-Spark's own state it needs no watermark to stay small: a batch reads only the hours that it touches.
+Spark's own state it needs no watermark to stay small: a batch reads only the days that it touches.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.plans.live_store import LATENESS_SECONDS, WINDOW_HOUR, WINDOW_KEY, WINDOW_SECONDS, hours_of, is_empty
+from tripflow.plans.live_store import LATENESS_SECONDS, WINDOW_DAY, WINDOW_KEY, WINDOW_SECONDS, hours_of, is_empty
 from tripflow.schemas import AVAILABILITY_WINDOW, LONG, TEXT, struct
 from tripflow.sinks.store import Store, Table, Transaction
 from tripflow.sources.feeds import readings
@@ -15,8 +15,12 @@ from tripflow.streaming.runner import Stream, once_per_batch
 from tripflow.workspace import cached
 
 # The sums are null for windows taken over from history, which a computed window replaces.
-WINDOW_SUMS = Table("window_sums", struct(AVAILABILITY_WINDOW, usable_count=LONG, bike_sum=LONG), WINDOW_KEY, WINDOW_HOUR)
-SHORTAGE_TOTALS = Table("shortage_totals", struct(station_id=TEXT, window_count=LONG, empty_windows=LONG), keys=("station_id",))
+WINDOW_SUMS = Table(
+    "window_sums", struct(AVAILABILITY_WINDOW, usable_count=LONG, bike_sum=LONG), WINDOW_KEY, WINDOW_DAY
+)
+SHORTAGE_TOTALS = Table(
+    "shortage_totals", struct(station_id=TEXT, window_count=LONG, empty_windows=LONG), keys=("station_id",)
+)
 
 _COVERAGE = struct(first_offset=LONG, last_offset=LONG, message_count=LONG, usable_count=LONG, bike_sum=LONG)
 LEDGER = Table(
@@ -40,16 +44,16 @@ def seed_shortage_totals(store: Store, history: DataFrame) -> None:
 def shortage_stream(messages: DataFrame, store: Store, checkpoint: str) -> Stream:
     """Keep each station's all-time count of empty windows current. No reading is too late.
 
-    The totals move by the difference between the touched hours after and before a batch, so a
+    The totals move by the difference between the touched days after and before a batch, so a
     window that a later reading lifts above 0 is taken back out.
     """
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         before = store.snapshot()
-        hours = change.merge(WINDOW_SUMS, _windows_of(_slices(batch)), _added_windows)
-        gained = _window_tallies(change.read(WINDOW_SUMS, hours), sign=1)
-        lost = _window_tallies(before.read(WINDOW_SUMS, hours), sign=-1)
-        change.replace(SHORTAGE_TOTALS, _added_totals(change.read(SHORTAGE_TOTALS).unionByName(gained).unionByName(lost)))
+        days = change.merge(WINDOW_SUMS, _windows_of(_slices(batch)), _added_windows)
+        gained = _window_tallies(change.read(WINDOW_SUMS, days), sign=1)
+        lost = _window_tallies(before.read(WINDOW_SUMS, days), sign=-1)
+        change.merge(SHORTAGE_TOTALS, gained.unionByName(lost), _added_totals)
 
     return Stream(readings(messages), once_per_batch(store, apply), checkpoint)
 
@@ -117,7 +121,8 @@ def _added_windows(windows: DataFrame) -> DataFrame:
 
 
 def _window_tallies(windows: DataFrame, sign: int) -> DataFrame:
-    return windows.select("station_id", F.lit(sign).alias("window_count"), F.when(is_empty(), sign).otherwise(0).alias("empty_windows"))
+    empty = F.when(is_empty(), sign).otherwise(0)
+    return windows.select("station_id", F.lit(sign).alias("window_count"), empty.alias("empty_windows"))
 
 
 def _added_totals(totals: DataFrame) -> DataFrame:
