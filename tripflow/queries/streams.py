@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.lake import Lake
-from tripflow.plans.dimensions import DIM_STATION
+from tripflow.plans.dimensions import DIM_STATION, SIGHTING_COLUMNS, station_states
 from tripflow.plans.live_store import AVAILABILITY
 from tripflow.plans.panels import LiveDashboard
 from tripflow.plans.station_reference import STATION_REFERENCE, refresh_station_reference, station_directory
@@ -16,6 +16,7 @@ from tripflow.reports.availability import current_availability
 from tripflow.sinks.store import Store
 from tripflow.sources.parquet import read_parquet
 from tripflow.streaming import alerts, availability, messages, publish, ridership, totals
+from tripflow.streaming.jobs import live_stream
 from tripflow.streaming.replay import crash_after_first_write, deliveries, replay
 from tripflow.streaming.runner import Stream
 
@@ -69,7 +70,7 @@ def rolling_availability_restart(spark: SparkSession, data_dir: str) -> DataFram
     """Run the stream on a filled store, through a crash and then an orderly stop and restart."""
     inputs = Inputs(spark, data_dir)
     lake = inputs.lake_with_history()
-    stream = _live_stream(lake)
+    stream = live_stream(lake)
     after_restart = (F.col("published_at") >= RESTART_AT).cast("int")
     for run, _ in enumerate(deliveries(inputs.table("status_messages"), lake.topic, after_restart)):
         if run == 0:
@@ -123,7 +124,7 @@ def live_feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole live leg: polls to messages, to stored means, to the named stations of the newest window."""
     inputs = Inputs(spark, data_dir)
     lake = _lake_with_published_polls(inputs)
-    _live_stream(lake).drain()
+    live_stream(lake).drain()
     refresh_station_reference(lake.stations, inputs.table("station_info_snapshots"))
     directory = station_directory(lake.stations.read(STATION_REFERENCE), inputs.stations())
     return current_availability(lake.live.read(AVAILABILITY), directory).selectExpr(
@@ -139,10 +140,10 @@ def dashboard_while_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     lake = inputs.lake_with_history()
-    lake.gold.replace(DIM_STATION, inputs.stations())
+    lake.gold.replace(DIM_STATION, station_states(inputs.silver(*SIGHTING_COLUMNS)))
     lake.stations.upsert(STATION_REFERENCE, inputs.bridge())
     dashboard = LiveDashboard(lake)
-    with _live_stream(lake).running() as query:
+    with live_stream(lake).running() as query:
         for _ in deliveries(inputs.table("status_messages"), lake.topic):
             if not dashboard.seconds_until_due():
                 dashboard.refresh()
@@ -150,10 +151,6 @@ def dashboard_while_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.refresh()
 
 
-def _live_stream(lake: Lake) -> Stream:
-    return availability.availability_stream(lake.topic.stream(lake.spark), lake.live, lake.checkpoint("availability"))
-
-
 def _lake_with_published_polls(inputs: Inputs) -> Lake:
     lake = Lake.scratch(inputs.spark)
     polls = inputs.stream("status_snapshots")
