@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from tripflow.lake import Lake
-from tripflow.plans import bronze, dimensions, fact, gold, live_store, monthly, panels, silver, station_reference
+from tripflow.plans import bronze, fact, gold, live_store, monthly, panels, silver, station_reference
 from tripflow.plans.months import checked_month, previous_month_start
 from tripflow.queries.catalog import QUERIES
 from tripflow.reports import audits
@@ -63,11 +63,7 @@ def build_gold(args: Namespace) -> int:
 
 def merge_month(args: Namespace) -> None:
     """Merge one delivery of silver into gold, late rows and corrections included."""
-    lake = _open_lake()
-    delivery = silver.read_silver(lake, args.month)
-    with lake.gold.transaction() as change:
-        fact.merge_delivery(change, delivery, args.month)
-        dimensions.merge_stations(change, delivery)
+    gold.merge_month(_open_lake(), args.month)
 
 
 def check_coverage(args: Namespace) -> None:
@@ -90,7 +86,7 @@ def refresh_stations(args: Namespace) -> None:
     """Apply saved station-information answers to the id bridge and its history."""
     lake = _open_lake()
     snapshots = feeds.read_saved_information(lake.spark, args.folder)
-    station_reference.refresh_station_reference(lake.stations, snapshots)
+    station_reference.refresh_station_reference(lake, snapshots)
     station_reference.extend_station_history(lake.store("station_history"), snapshots)
 
 

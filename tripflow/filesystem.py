@@ -44,6 +44,10 @@ class Location:
         entries = self._fs.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def create_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -21,9 +21,9 @@ class Lake:
     settings: Settings
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
+    def scratch(cls, spark: SparkSession, **settings: str) -> "Lake":
         """A new, empty lake that lasts as long as the application."""
-        return cls(spark, Settings(lake_root=scratch_folder(spark, "lake")))
+        return cls(spark, Settings(scratch_folder(spark, "lake"), **settings))
 
     def path(self, *names: str) -> str:
         return "/".join([self.settings.lake_root.rstrip("/"), *names])

@@ -9,6 +9,7 @@ from tripflow.functions.clock import minutes_crossed
 from tripflow.operators.ranking import first_per_key
 from tripflow.schemas import FACT_TRIP, SILVER_TRIP
 from tripflow.sinks.store import Table, Transaction
+from tripflow.workspace import side_by_side
 
 FACT_TRIPS = Table(
     "fact_trips", FACT_TRIP, keys=("ride_id",), partition="trip_month", keys_move=True, arrives_grouped=True
@@ -57,8 +58,11 @@ def load_fact(gold: Transaction, silver: DataFrame, full_refresh: bool = False)
 def merge_delivery(gold: Transaction, silver: DataFrame, month: str) -> None:
     """Merge one delivery by ride id, whatever its trips' months. Trips without an id are set aside."""
     delivery = silver.where(F.col("source_month") == month)
-    gold.upsert(FACT_TRIPS, fact_rows(delivery.where(F.col("ride_id").isNotNull())))
-    gold.replace(TRIPS_WITHOUT_ID, delivery.where(F.col("ride_id").isNull()), partitions=[month])
+    side_by_side(
+        silver.sparkSession,
+        lambda: gold.upsert(FACT_TRIPS, fact_rows(delivery.where("ride_id is not null"))),
+        lambda: gold.replace(TRIPS_WITHOUT_ID, delivery.where("ride_id is null"), partitions=[month]),
+    )
 
 
 def incrementally_loaded(silver: DataFrame) -> DataFrame:

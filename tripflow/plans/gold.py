@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 
 from tripflow.lake import Lake
-from tripflow.plans.dimensions import DIM_STATION, dim_date, rebuild_stations
-from tripflow.plans.fact import FACT_TRIPS, load_fact
+from tripflow.plans.dimensions import DIM_STATION, dim_date, merge_stations, rebuild_stations
+from tripflow.plans.fact import FACT_TRIPS, load_fact, merge_delivery
 from tripflow.plans.quality import DataTest, Models, build_report
 from tripflow.plans.silver import read_silver
 from tripflow.schemas import SILVER_TRIP, STATION
 from tripflow.sources.parquet import read_parquet
+from tripflow.workspace import side_by_side
 
 GOLD_TESTS = (
     DataTest("unique", "dim_station", "station_id"),
@@ -39,8 +40,7 @@ def build_gold(lake: Lake, full_refresh: bool = False) -> Models:
     """Load the fact and rebuild the stations in one commit; register all four models as views."""
     trips = staged_trips(lake)
     with lake.gold.transaction() as gold:
-        load_fact(gold, trips, full_refresh)
-        rebuild_stations(gold, trips)
+        side_by_side(lake.spark, lambda: load_fact(gold, trips, full_refresh), lambda: rebuild_stations(gold, trips))
     models = {
         "stg_trips": trips,
         "fact_trips": gold.read(FACT_TRIPS),
@@ -52,6 +52,13 @@ def build_gold(lake: Lake, full_refresh: bool = False) -> Models:
     return models
 
 
+def merge_month(lake: Lake, month: str) -> None:
+    """Merge one delivery into the fact and the stations in one commit, late rows and corrections too."""
+    trips = read_silver(lake, month)
+    with lake.gold.transaction() as gold:
+        side_by_side(lake.spark, lambda: merge_delivery(gold, trips, month), lambda: merge_stations(gold, trips))
+
+
 def build_and_test(lake: Lake, full_refresh: bool = False) -> DataFrame:
     """Build gold and report each model's size and each test's failures. A failure undoes nothing."""
     return build_report(GOLD_TESTS, build_gold(lake, full_refresh))

@@ -13,6 +13,7 @@ from tripflow.plans.quality import build_report
 from tripflow.plans.silver import load_silver, read_silver
 from tripflow.schemas import LONG, TEXT, TRIP, struct
 from tripflow.sinks.store import Table
+from tripflow.workspace import side_by_side
 
 MONTHLY_RUNS = Table(
     "monthly_runs",
@@ -39,24 +40,23 @@ def run_month(
     again. Returns the month's row of the run log.
     """
     month = resolve_month(month, interval_start)
-    this_month = F.col("source_month") == month
-
-    landed = land_trip_files(lake, archives.where(this_month))
+    landed = land_trip_files(lake, archives.where(F.col("source_month") == month))
     files = landed_files(lake, month)
-    rows_read = quarantine_rejected_lines(lake, files).get(month, 0)
-    load_silver(lake, files.typed(TRIP))
+    accepted, _ = side_by_side(
+        lake.spark, lambda: quarantine_rejected_lines(lake, files), lambda: load_silver(lake, files.typed(TRIP), month)
+    )
     models = build_gold(lake)
 
     counted = {
         "landed": landed,
-        "delivery": read_silver(lake).where(this_month),
+        "delivery": read_silver(lake, month),
         "fact_trips": models["fact_trips"],
         "dim_station": models["dim_station"],
     }
     summary = build_report(GOLD_TESTS, counted).select(
         F.lit(month).alias("source_month"),
         _size_of("landed").alias("files_landed"),
-        F.lit(rows_read).cast("long").alias("rows_read"),
+        F.lit(accepted.get(month, 0)).cast("long").alias("rows_read"),
         _size_of("delivery").alias("silver_rows"),
         _size_of("fact_trips").alias("fact_rows"),
         _size_of("dim_station").alias("station_rows"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tripflow.lake import Lake
 from tripflow.plans.dimensions import DIM_STATION
 from tripflow.plans.fact import FACT_TRIPS
-from tripflow.plans.live_store import AVAILABILITY
+from tripflow.plans.live_store import AVAILABILITY, DAILY_AVAILABILITY
 from tripflow.plans.station_reference import STATION_REFERENCE, station_directory
 from tripflow.reports.dashboard import history_panels, live_panels, station_overview
 from tripflow.schemas import DOUBLE, LONG, TEXT, struct
@@ -56,6 +56,7 @@ class LiveDashboard:
     def refresh(self) -> DataFrame:
         """Store the panels of the live store's newest commit, and return them."""
         self._due_at = time.monotonic() + self._interval_seconds
-        with cached(station_overview(self._lake.live.read(AVAILABILITY), stored_directory(self._lake))) as overview:
+        live, directory = self._lake.live.snapshot(), stored_directory(self._lake)
+        with cached(station_overview(live.read(AVAILABILITY), directory, live.read(DAILY_AVAILABILITY))) as overview:
             self._panels.replace(LIVE_PANELS, live_panels(overview))
         return self._panels.read(LIVE_PANELS)

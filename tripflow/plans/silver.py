@@ -17,7 +17,7 @@ from tripflow.lake import Lake
 from tripflow.operators.ranking import first_per_key, stratified_sample
 from tripflow.plans.months import checked_month
 from tripflow.schemas import BRONZE_TRIP, SILVER_TRIP
-from tripflow.sinks.files import replace_partitions, write_single_parquet
+from tripflow.sinks.files import rebalanced, replace_partitions, write_single_parquet
 from tripflow.sources.parquet import read_parquet
 from tripflow.workspace import empty_frame
 
@@ -61,10 +61,16 @@ def clean_trips(bronze: DataFrame, columns: Sequence[str] = tuple(SILVER_TRIP.na
 
 
 def load_silver(lake: Lake, bronze: DataFrame, month: str | None = None) -> None:
-    """Clean one delivery month of ``bronze``, or all, replacing just the partitions with rows."""
-    if month is not None:
-        bronze = bronze.where(F.col("source_month") == checked_month(month))
-    replace_partitions(clean_trips(bronze), lake.silver, PARTITION_BY)
+    """Clean one delivery month of ``bronze``, or all, replacing just the partitions with rows.
+
+    One month is written by the tasks that cleaned it, with a single shuffle. Many months are
+    regrouped first, or each task would write a small file into every partition.
+    """
+    if month is None:
+        trips = rebalanced(clean_trips(bronze), *PARTITION_BY)
+    else:
+        trips = clean_trips(bronze.where(F.col("source_month") == checked_month(month)))
+    replace_partitions(trips, lake.silver, PARTITION_BY)
 
 
 def read_silver(lake: Lake, month: str | None = None) -> DataFrame:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.lake import ServingStore
+from tripflow.lake import Lake
 from tripflow.operators.ranking import first_per_key
 from tripflow.operators.versions import extend_versions
 from tripflow.schemas import DOUBLE, INFORMATION_SNAPSHOT, INSTANT, LONG, TEXT, struct
 from tripflow.sinks.store import Store, Table
 from tripflow.sources.feeds import information_entries, parse_information
-from tripflow.workspace import cached
+from tripflow.workspace import cached, side_by_side
 
 STATION_REFERENCE = Table(
     "station_reference",
@@ -26,21 +26,30 @@ LIVE_STATION_VERSIONS = Table(
 )
 
 
-def station_reference(snapshots: DataFrame) -> DataFrame:
-    """Each live station's entry in the newest accepted snapshot that lists it."""
+def feed_stations(snapshots: DataFrame) -> DataFrame:
+    """Each live station's entry, with its position, in the newest accepted snapshot that lists it."""
     return _newest_entries(parse_information(snapshots))
 
 
-def refresh_station_reference(store: ServingStore, snapshots: DataFrame) -> None:
+def station_reference(snapshots: DataFrame) -> DataFrame:
+    """The table that ``refresh_station_reference`` would store for these snapshots."""
+    return feed_stations(snapshots).select(STATION_REFERENCE.schema.names)
+
+
+def refresh_station_reference(lake: Lake, snapshots: DataFrame) -> None:
     """Upsert the accepted snapshots, as if one after the other, and quarantine the rest.
 
     Stations that leave the feed keep their row, and a stale snapshot never replaces a newer entry.
     """
-    stored = store.read(STATION_REFERENCE).selectExpr("gbfs_station_id as id", "last_refreshed as stored_at")
+    stored = lake.stations.read(STATION_REFERENCE).selectExpr("gbfs_station_id as id", "last_refreshed as stored_at")
     is_stale = F.expr("gbfs_station_id = id and last_refreshed < stored_at")
     with cached(parse_information(snapshots)) as parsed:
-        store.upsert(STATION_REFERENCE, _newest_entries(parsed).join(stored, is_stale, "left_anti"))
-        store.upsert(REJECTED_SNAPSHOTS, parsed.where(F.col("reason").isNotNull()))
+        fresh = _newest_entries(parsed).join(stored, is_stale, "left_anti")
+        side_by_side(
+            lake.spark,
+            lambda: lake.stations.upsert(STATION_REFERENCE, fresh),
+            lambda: lake.store(REJECTED_SNAPSHOTS.name).upsert(REJECTED_SNAPSHOTS, parsed.where("reason is not null")),
+        )
 
 
 def extend_station_history(store: Store, snapshots: DataFrame) -> None:
@@ -65,5 +74,4 @@ def station_directory(bridge: DataFrame, stations: DataFrame) -> DataFrame:
 
 def _newest_entries(parsed: DataFrame) -> DataFrame:
     entries = information_entries(parsed).withColumnRenamed("fetched_at", "last_refreshed")
-    newest = first_per_key(entries, ["gbfs_station_id"], [F.desc("last_refreshed"), F.desc("snapshot_id")])
-    return newest.select(STATION_REFERENCE.schema.names)
+    return first_per_key(entries, ["gbfs_station_id"], [F.desc("last_refreshed"), F.desc("snapshot_id")])

@@ -7,6 +7,7 @@ from tripflow.plans.fact import incrementally_loaded
 from tripflow.plans.gold import FEED_TESTS
 from tripflow.plans.quality import failing_values
 from tripflow.plans.silver import RIDE_KEY, read_silver
+from tripflow.plans.station_reference import feed_stations
 from tripflow.queries.inputs import Inputs
 from tripflow.reports import audits, bridge
 
@@ -21,6 +22,11 @@ def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.cleaning_reconciliation(Inputs(spark, data_dir).table("trips_bronze"))
 
 
+def misfiled_region_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file's region by its name, checked against the stations where its trips start."""
+    return audits.misfiled_regions(Inputs(spark, data_dir).table("trips_bronze"))
+
+
 def silver_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar months that the stored silver table really holds."""
     return audits.silver_coverage(read_silver(Inputs(spark, data_dir).lake_with_silver()))
@@ -61,3 +67,9 @@ def unbridged_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations that the bridge fails to connect, with the kind of gap."""
     inputs = Inputs(spark, data_dir)
     return bridge.unbridged(inputs.stations(), inputs.windows(), inputs.bridge())
+
+
+def bridge_repair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely live counterpart of each trip station that the bridge misses."""
+    inputs = Inputs(spark, data_dir)
+    return bridge.repair_candidates(inputs.stations(), feed_stations(inputs.payloads("station_info_snapshots")))

@@ -9,6 +9,7 @@ from tripflow.queries.inputs import Inputs
 from tripflow.reports import audits
 from tripflow.schemas import TRIP
 from tripflow.sources.csv_files import CsvFiles, restore_csv_files
+from tripflow.workspace import side_by_side
 
 
 def monthly_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +36,18 @@ def archive_extract_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read trip files with reordered, missing or extra columns into one typed table."""
-    return _accepted_trips(Lake.scratch(spark), data_dir)
+    lake = Lake.scratch(spark)
+    files = _restored_files(lake, data_dir)
+    bronze.quarantine_rejected_lines(lake, files)
+    return files.typed(TRIP)
 
 
 def csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the trip files, clean them and return the written silver table."""
     lake = Lake.scratch(spark)
-    silver.load_silver(lake, _accepted_trips(lake, data_dir))
+    files = _restored_files(lake, data_dir)
+    trips = files.typed(TRIP)
+    side_by_side(spark, lambda: bronze.quarantine_rejected_lines(lake, files), lambda: silver.load_silver(lake, trips))
     return silver.read_silver(lake)
 
 
@@ -67,9 +73,3 @@ def _saved_archives(lake: Lake, data_dir: str) -> DataFrame:
 
 def _restored_files(lake: Lake, data_dir: str) -> CsvFiles:
     return restore_csv_files(Inputs(lake.spark, data_dir).table("trip_csv_lines"), lake.path("restored"))
-
-
-def _accepted_trips(lake: Lake, data_dir: str) -> DataFrame:
-    files = _restored_files(lake, data_dir)
-    bronze.quarantine_rejected_lines(lake, files)
-    return files.typed(TRIP)

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tripflow import schemas
 from tripflow.lake import Lake
+from tripflow.operators.projection import spread
 from tripflow.plans.dimensions import SIGHTING_COLUMNS, dim_station
 from tripflow.plans.fact import fact_rows, silver_columns_for
 from tripflow.plans.live_store import AVAILABILITY
 from tripflow.plans.silver import clean_trips, load_silver
 from tripflow.plans.station_reference import station_directory, station_reference
 from tripflow.sources.feeds import readings
-from tripflow.sources.parquet import read_parquet, stream_parquet
+from tripflow.sources.parquet import leaves_cores_idle, read_parquet, stream_parquet
 
 TABLES = {
     "trips_bronze": schemas.BRONZE_TRIP,
@@ -26,6 +27,12 @@ TABLES = {
     "availability_history": schemas.AVAILABILITY_WINDOW,
 }
 
+_PAYLOAD_IDS = {
+    "status_messages": "topic_offset",
+    "status_snapshots": "poll_id",
+    "station_info_snapshots": "snapshot_id",
+}
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -35,11 +42,15 @@ class Inputs:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        return read_parquet(self.spark, f"{self.folder}/{name}.parquet", TABLES[name])
+        return read_parquet(self.spark, self._path(name), TABLES[name])
+
+    def payloads(self, name: str) -> DataFrame:
+        """A table of JSON payloads, laid out for parsing on all cores."""
+        return self._widened(self.table(name), name)
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream, with all its rows waiting as one backlog."""
-        return stream_parquet(self.spark, f"{self.folder}/{name}.parquet", TABLES[name])
+        return self._widened(stream_parquet(self.spark, self._path(name), TABLES[name]), name)
 
     def silver(self, *columns: str, through: date | None = None) -> DataFrame:
         """These columns of the cleaned trips, optionally only of those that start up to a day.
@@ -59,7 +70,7 @@ class Inputs:
         return dim_station(self.silver(*SIGHTING_COLUMNS))
 
     def bridge(self) -> DataFrame:
-        return station_reference(self.table("station_info_snapshots"))
+        return station_reference(self.payloads("station_info_snapshots"))
 
     def directory(self) -> DataFrame:
         return station_directory(self.bridge(), self.stations())
@@ -68,7 +79,7 @@ class Inputs:
         return self.table("availability_history")
 
     def readings(self) -> DataFrame:
-        return readings(self.table("status_messages"))
+        return readings(self.payloads("status_messages"))
 
     def lake_with_silver(self) -> Lake:
         """A scratch lake whose silver table holds all the bronze trips."""
@@ -81,3 +92,12 @@ class Inputs:
         lake = Lake.scratch(self.spark)
         lake.live.upsert(AVAILABILITY, self.windows())
         return lake
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def _widened(self, rows: DataFrame, name: str) -> DataFrame:
+        """Payloads compress so well that a small file holds much work. Large tables aren't shuffled."""
+        if name in _PAYLOAD_IDS and leaves_cores_idle(self.table(name), self._path(name)):
+            return spread(rows, _PAYLOAD_IDS[name])
+        return rows

@@ -9,7 +9,7 @@ from tripflow.plans.silver import RIDE_KEY
 from tripflow.plans.station_reference import STATION_REFERENCE, station_directory
 from tripflow.queries.inputs import Inputs
 from tripflow.reports import availability, bridge, dashboard, feed, shortage_map
-from tripflow.workspace import materialize
+from tripflow.workspace import materialize, side_by_side
 
 
 def dashboard_live_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +50,11 @@ def empty_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.empty_spells(Inputs(spark, data_dir).windows())
 
 
+def refill_time_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long empty stations wait for bikes, by the local hour in which they run out."""
+    return availability.refill_times(availability.empty_spells(Inputs(spark, data_dir).windows()))
+
+
 def empty_station_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty windows per map cell, over all history and now."""
     inputs = Inputs(spark, data_dir)
@@ -102,12 +107,20 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_health(Inputs(spark, data_dir).readings())
 
 
+def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of readings that each choice of allowed lateness would drop."""
+    return feed.lateness_profile(Inputs(spark, data_dir).readings())
+
+
 def live_store_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the serving store twice, as a retry would, and query it together with the lake's stations."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     for _ in range(2):
-        lake.live.upsert(AVAILABILITY, inputs.windows())
-        lake.stations.upsert(STATION_REFERENCE, inputs.bridge())
+        side_by_side(
+            spark,
+            lambda: lake.live.upsert(AVAILABILITY, inputs.windows()),
+            lambda: lake.stations.upsert(STATION_REFERENCE, inputs.bridge()),
+        )
     directory = station_directory(lake.stations.read(STATION_REFERENCE), inputs.stations())
     return availability.station_summaries(lake.live.read(AVAILABILITY), directory)
 

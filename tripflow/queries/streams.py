@@ -19,6 +19,7 @@ from tripflow.streaming import alerts, availability, messages, publish, ridershi
 from tripflow.streaming.jobs import live_stream
 from tripflow.streaming.replay import crash_after_first_write, deliveries, replay
 from tripflow.streaming.runner import Stream
+from tripflow.workspace import side_by_side
 
 RESTART_AT = datetime(2026, 11, 3, tzinfo=UTC)
 
@@ -123,9 +124,8 @@ def trip_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole live leg: polls to messages, to stored means, to the named stations of the newest window."""
     inputs = Inputs(spark, data_dir)
-    lake = _lake_with_published_polls(inputs)
-    live_stream(lake).drain()
-    refresh_station_reference(lake.stations, inputs.table("station_info_snapshots"))
+    lake, snapshots = _lake_with_published_polls(inputs), inputs.payloads("station_info_snapshots")
+    side_by_side(spark, live_stream(lake).drain, lambda: refresh_station_reference(lake, snapshots))
     directory = station_directory(lake.stations.read(STATION_REFERENCE), inputs.stations())
     return current_availability(lake.live.read(AVAILABILITY), directory).selectExpr(
         "station_id as gbfs_station_id", "short_name", "display_name", "window_start", "avg_bikes_available"
@@ -138,10 +138,13 @@ def dashboard_while_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     The topic is replayed hour by hour. A refresh that is due runs while the stream is still writing
     the delivery that has just arrived.
     """
-    inputs = Inputs(spark, data_dir)
-    lake = inputs.lake_with_history()
-    lake.gold.replace(DIM_STATION, station_states(inputs.silver(*SIGHTING_COLUMNS)))
-    lake.stations.upsert(STATION_REFERENCE, inputs.bridge())
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    side_by_side(
+        spark,
+        lambda: lake.live.upsert(AVAILABILITY, inputs.windows()),
+        lambda: lake.gold.replace(DIM_STATION, station_states(inputs.silver(*SIGHTING_COLUMNS))),
+        lambda: lake.stations.upsert(STATION_REFERENCE, inputs.bridge()),
+    )
     dashboard = LiveDashboard(lake)
     with live_stream(lake).running() as query:
         for _ in deliveries(inputs.table("status_messages"), lake.topic):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripflow.lake import Lake
 from tripflow.plans import dimensions, fact, gold, station_reference
-from tripflow.plans.silver import RIDE_KEY, read_silver, silver_months
+from tripflow.plans.silver import RIDE_KEY, export_sample, read_silver, silver_months
 from tripflow.queries.inputs import Inputs
 from tripflow.schemas import STATION
 
@@ -43,6 +43,14 @@ def gold_build_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.build_and_test(Inputs(spark, data_dir).lake_with_silver(), full_refresh=True)
 
 
+def gold_from_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the sample of silver, then build and test gold from that file alone, as CI would."""
+    lake = Inputs(spark, data_dir).lake_with_silver()
+    sample = lake.path("samples", "trips.parquet")
+    export_sample(lake, sample)
+    return gold.build_and_test(Lake.scratch(spark, trips_sample=sample))
+
+
 def dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's latest known name and position."""
     return Inputs(spark, data_dir).stations()
@@ -75,13 +83,13 @@ def trips_station_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_reference_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the information snapshots into the bridge from live ids to short codes."""
-    store = Lake.scratch(spark).stations
-    station_reference.refresh_station_reference(store, Inputs(spark, data_dir).table("station_info_snapshots"))
-    return store.read(station_reference.STATION_REFERENCE)
+    lake = Lake.scratch(spark)
+    station_reference.refresh_station_reference(lake, Inputs(spark, data_dir).payloads("station_info_snapshots"))
+    return lake.stations.read(station_reference.STATION_REFERENCE)
 
 
 def station_reference_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of each live station's short code, name and position."""
     store = Lake.scratch(spark).store("station_history")
-    station_reference.extend_station_history(store, Inputs(spark, data_dir).table("station_info_snapshots"))
+    station_reference.extend_station_history(store, Inputs(spark, data_dir).payloads("station_info_snapshots"))
     return store.read(station_reference.LIVE_STATION_VERSIONS)

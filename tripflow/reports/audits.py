@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.csv_text import narrowest_type
 from tripflow.functions.geo import distance_m, is_usable_position
+from tripflow.operators.ranking import first_per_key
 from tripflow.plans.dimensions import sightings
 from tripflow.plans.silver import clean_trips, has_positive_duration, region_of
 from tripflow.schemas import TRIP
@@ -92,6 +93,24 @@ def cleaning_reconciliation(bronze: DataFrame) -> DataFrame:
     )
 
 
+def misfiled_regions(bronze: DataFrame) -> DataFrame:
+    """For every file, how many of its trips start at stations of the other region.
+
+    A trip's region is read from its file's name, so one odd name silently misfiles a whole delivery.
+    A station's own region is the one whose files hold most of its departures.
+    """
+    file = ("source_month", "source_file", "region")
+    starts = bronze.withColumn("region", region_of(F.col("source_file"))).groupBy(*file, "start_station_id").count()
+    by_region = starts.groupBy("start_station_id", F.col("region").alias("home")).agg(F.sum("count").alias("trips"))
+    homes = first_per_key(by_region, ["start_station_id"], [F.desc("trips"), "home"])
+    return (
+        starts.join(homes, "start_station_id")
+        .groupBy(*file)
+        .agg(F.sum("count").alias("station_trips"), F.expr("sum(if(home = region, 0, count))").alias("foreign_trips"))
+        .withColumn("is_misfiled", F.expr("2 * foreign_trips > station_trips"))
+    )
+
+
 def silver_coverage(silver: DataFrame) -> DataFrame:
     """Trips per region and true month, and how many came with a later or an earlier delivery."""
     return (

@@ -7,7 +7,7 @@ before they meet it.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.clock import DAY_SECONDS, local_label
+from tripflow.functions.clock import DAY_SECONDS, hour_of_day, local_label, local_wall
 from tripflow.operators.ranking import top_overall
 from tripflow.operators.sequences import in_overlapping_blocks
 from tripflow.plans.live_store import WINDOW_SECONDS, hours_of, is_empty
@@ -107,3 +107,17 @@ def empty_spells(windows: DataFrame) -> DataFrame:
         .agg(F.timestamp_micros(F.min("first_at")).alias("spell_start"), F.sum("window_count").alias("window_count"))
         .select("station_id", "spell_start", "ending.spell_end", "window_count", "ending.bikes_after")
     )
+
+
+def refill_times(spells: DataFrame) -> DataFrame:
+    """How long ``empty_spells`` last until bikes are back, by the local hour in which they begin.
+
+    A spell that ends in a gap of the data has no known length, so it is counted but not timed.
+    """
+    minutes = F.when(F.col("bikes_after") > 0, F.col("window_count") * (WINDOW_SECONDS // 60))
+    return spells.groupBy(hour_of_day(local_wall(F.col("spell_start"))).alias("local_hour")).agg(
+        F.count("*").alias("spells"),
+        F.count(minutes).alias("refilled_spells"),
+        F.median(minutes).alias("median_minutes"),
+        F.max(minutes).alias("longest_minutes"),
+    )

@@ -1,11 +1,14 @@
 """Reports that span trips and live data, which differ in both their station ids and their clocks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.clock import hour_of_day, is_doubtful, local_wall, to_instant
+from tripflow.functions.geo import is_usable_position
 from tripflow.operators.asof import best_recent_match
+from tripflow.operators.spatial import nearest_within
 from tripflow.plans.live_store import is_empty
+from tripflow.workspace import materialize
 
 
 def id_samples(windows: DataFrame, stations: DataFrame, count: int = 10) -> DataFrame:
@@ -55,6 +58,26 @@ def unbridged(stations: DataFrame, windows: DataFrame, bridge: DataFrame) -> Dat
     return unmatched.unionByName(unknown.withColumn("gap", F.lit("no_reference")), allowMissingColumns=True)
 
 
+def repair_candidates(stations: DataFrame, feed: DataFrame, radius_m: float = 50) -> DataFrame:
+    """For each trip station that the feed doesn't list, the live station that it probably is, if any.
+
+    The ``evidence`` is ``same_number`` if the codes differ only in trailing zeros, which get lost
+    when a tool reads them as numbers, or else ``same_place`` for the nearest within the radius.
+    """
+    live = F.struct("gbfs_station_id", "short_name").alias("site")
+    sites = materialize(feed.where("short_name is not null").select(live, "lat", "lng"), "sites")
+    unlisted = materialize(stations.join(sites, F.expr("station_id = site.short_name"), "left_anti"), "unlisted")
+    by_number = sites.groupBy(_as_number("site.short_name").alias("number")).agg(F.min("site").alias("twin"))
+    by_place = nearest_within(unlisted.where(is_usable_position()), sites.where(is_usable_position()), radius_m)
+    return (
+        unlisted.join(by_number, _as_number("station_id") == F.col("number"), "left")
+        .join(by_place.select("station_id", "site"), "station_id", "left")
+        .withColumn("evidence", F.expr("nvl2(twin, 'same_number', nvl2(site, 'same_place', null))"))
+        .withColumn("site", F.coalesce("twin", "site"))
+        .select("station_id", "station_name", "evidence", "site.*")
+    )
+
+
 def on_utc_clock(silver: DataFrame) -> DataFrame:
     """Trip times as instants, with true durations and a flag where a clock change leaves doubt."""
     start, end = F.col("started_at"), F.col("ended_at")
@@ -111,5 +134,10 @@ def availability_at_start(
     return matched.select("source_month", "ride_id", "started_utc", *(f"match.{name}" for name in found))
 
 
+def _as_number(code: str) -> Column:
+    """A code without the zeros that end its decimals: ``2041.10`` gives ``2041.1``, ``7.00`` gives ``7``."""
+    return F.when(F.col(code).contains("."), F.regexp_replace(code, r"\.?0+\z", "")).otherwise(F.col(code))
+
+
 def _measured(windows: DataFrame) -> DataFrame:
     return windows.where(F.col("avg_bikes_available").isNotNull()).withColumnRenamed("station_id", "gbfs_station_id")

@@ -1,13 +1,16 @@
 """What single readings reveal: bikes coming and going, and the health of the feed itself."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.clock import HOUR_SECONDS
 from tripflow.operators.ranking import first_per_key
-from tripflow.operators.sequences import longest_gaps, with_previous_within
-from tripflow.plans.live_store import LATENESS_SECONDS
+from tripflow.operators.sequences import longest_gaps, with_earlier_max, with_previous_within
+from tripflow.plans.live_store import LATENESS_SECONDS, WINDOW_SECONDS, placed_readings
 from tripflow.sources.feeds import ARRIVAL
+from tripflow.workspace import materialize
 
 MAX_POLL_GAP_SECONDS = 60
 TRUCK_BIKES = 5
@@ -84,3 +87,28 @@ def feed_health(readings: DataFrame) -> DataFrame:
         "stale_messages",
         "longest_gap as longest_gap_seconds",
     )
+
+
+def lateness_profile(
+    readings: DataFrame, allowed_minutes: Sequence[int] = (0, 5, 10, 15, 30, 60), trigger_seconds: int = 30
+) -> DataFrame:
+    """How many readings the availability stream would drop, for each lateness that it might allow.
+
+    The stream is taken to run a batch per ``trigger_seconds`` of arrivals. A reading is dropped if
+    earlier batches have carried event time past its window's end by the allowed minutes.
+    """
+    arrived, reported = F.unix_seconds("published_at"), F.unix_seconds("event_time")
+    batch = (arrived - F.pmod(arrived, trigger_seconds)).alias("batch")
+    window_end = (reported - reported % WINDOW_SECONDS + WINDOW_SECONDS).alias("window_end")
+    slices = placed_readings(readings).groupBy(batch, window_end)
+    slices = materialize(slices.agg(F.count("*").alias("size"), F.max(reported).alias("newest")), "slices")
+    batches = slices.groupBy("batch").agg(F.max("newest").alias("newest")).withColumn("stream", F.lit(0))
+    progress = with_earlier_max(batches, "stream", "batch", F.col("newest"), "reached").select("batch", "reached")
+    dropped = F.expr("sum(if(window_end <= reached - 60 * allowed_minutes, size, 0))")
+    return (
+        slices.join(progress, "batch")
+        .withColumn("allowed_minutes", F.explode(F.lit(list(allowed_minutes)).cast("array<long>")))
+        .groupBy("allowed_minutes")
+        .agg(F.sum("size").alias("readings"), dropped.alias("dropped_readings"))
+        .withColumn("dropped_share", F.expr("dropped_readings / readings"))
+    )

@@ -1 +1 @@
-"""Writers: keyed tables in files or in a database, plain files, and the status topic."""
+"""Writers: keyed tables in files or in a database, and plain files."""

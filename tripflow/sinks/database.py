@@ -56,6 +56,10 @@ class Database:
         rows = self.spark.read.jdbc(self._url, table.name, _SHARD, 0, _SHARDS, self._connections, None, self._login)
         return rows.select([F.col(field.name).cast(field.dataType) for field in table.schema])
 
+    def snapshot(self) -> "Database":
+        """Unlike a ``Store``'s, this pins nothing: each connection sees the commits before its own read."""
+        return self
+
     def _create(self, table: Table) -> None:
         self._load(table.name, table, empty_frame(self.spark, table.schema), mode="errorifexists")
         self._execute(f"CREATE UNIQUE INDEX {table.name}_key ON {table.name} ({_listed(table.keys)})")

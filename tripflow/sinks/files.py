@@ -26,8 +26,7 @@ def rebalanced(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 def replace_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
     """Write Parquet, wholly replacing the partitions that ``rows`` has rows for and no others."""
-    writer = rebalanced(rows, *partition_by).write.partitionBy(*partition_by)
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
+    rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
 
 
 def write_single_parquet(sample: DataFrame, path: str) -> None:

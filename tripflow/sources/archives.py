@@ -5,6 +5,7 @@ its target, so an archive may be larger than memory, and its members spread over
 """
 
 import hashlib
+import io
 import lzma
 import struct as binary
 import zipfile
@@ -26,8 +27,28 @@ from tripflow.operators.ranking import first_per_key
 from tripflow.schemas import LONG, TEXT, struct
 from tripflow.workspace import materialize
 
-# What zipfile raises on damaged, encrypted or unsupported content. Storage errors fail the task.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, binary.error, EOFError, RuntimeError, ValueError)
+# What zipfile and its decompressors raise on damaged, encrypted or unsupported content.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, binary.error, EOFError, OSError, RuntimeError, ValueError)
+
+
+class StorageError(Exception):
+    """An archive's bytes could not be fetched. Unlike damage this fails the task, which Spark retries."""
+
+
+class _ArchiveFile(io.BufferedReader):
+    """A stored file as zipfile expects it, which takes any ``OSError`` for a sign of damage."""
+
+    def read(self, size: int | None = -1) -> bytes:
+        try:
+            return super().read(size)
+        except OSError as error:
+            raise StorageError(error) from error
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        try:
+            return super().seek(offset, whence)
+        except ValueError as error:
+            raise OSError(error) from error
 
 
 @dataclass(frozen=True)
@@ -78,7 +99,11 @@ def _by_member(members: DataFrame) -> DataFrame:
 
 @contextmanager
 def _opened(files: Files, location: str) -> Iterator[zipfile.ZipFile]:
-    with files.open(location) as stream, zipfile.ZipFile(stream) as archive:
+    try:
+        stream = _ArchiveFile(files.open(location))
+    except OSError as error:
+        raise StorageError(location) from error
+    with stream, zipfile.ZipFile(stream) as archive:
         yield archive
 
 

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tripflow.filesystem import literal_pattern
+from tripflow.filesystem import Location, literal_pattern
+
+# By default Spark cuts no file into smaller splits than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -11,6 +14,12 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(literal_pattern(path)).selectExpr(*schema.names)
 
 
+def leaves_cores_idle(scan: DataFrame, path: str) -> bool:
+    """Whether the files at ``path`` are too small to give even half of the cores a split each."""
+    busy = scan.sparkSession.sparkContext.defaultParallelism // 2
+    return len(scan.inputFiles()) <= busy and Location(scan.sparkSession, path).size() <= busy * _SMALLEST_SPLIT_BYTES
+
+
 def describe_parquet(spark: SparkSession, path: str) -> DataFrame:
     """The ``column_name`` and ``column_type`` of everything stored in any file below a path."""
     stored = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(literal_pattern(path))

@@ -25,20 +25,26 @@ class KafkaTopic:
     name: str
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark.readStream)
+        return self._load(spark, spark.readStream)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic still retains."""
-        return self._load(spark.read)
+        return self._load(spark, spark.read)
 
     def publish(self, messages: DataFrame, publisher: str, batch_id: int) -> None:
         """At least once: a batch that is repeated after a failure is sent again."""
         writer = to_kafka_records(messages).write.format("kafka").option("topic", self.name)
         writer.option("kafka.bootstrap.servers", self.servers).save()
 
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        reader = reader.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        return from_kafka_records(reader.options(subscribe=self.name, startingOffsets="earliest").load())
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """``minPartitions`` cuts a busy topic partition into offset ranges for several tasks."""
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "minPartitions": spark.sparkContext.defaultParallelism,
+        }
+        return from_kafka_records(reader.format("kafka").options(**options).load())
 
 
 @dataclass(frozen=True)

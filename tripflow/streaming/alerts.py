@@ -21,7 +21,7 @@ from tripflow.schemas import INSTANT, INT, LONG, TEXT, struct
 from tripflow.sinks.store import Store, Table, Transaction
 from tripflow.sources.feeds import ARRIVAL, readings
 from tripflow.streaming.runner import Stream, once_per_batch
-from tripflow.workspace import cached
+from tripflow.workspace import cached, side_by_side
 
 TRUCK_ALERTS = Table(
     "truck_alerts",
@@ -51,8 +51,11 @@ def truck_alert_stream(messages: DataFrame, store: Store, checkpoint: str) -> St
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         with _accepted(batch, change.read(LAST_POLLS), "fetched_at") as polls:
-            change.upsert(TRUCK_ALERTS, truck_jumps(steps_between(polls)))
-            change.replace(LAST_POLLS, first_per_key(polls, ["station_id"], [F.desc("fetched_at")]))
+            side_by_side(
+                batch.sparkSession,
+                lambda: change.upsert(TRUCK_ALERTS, truck_jumps(steps_between(polls))),
+                lambda: change.replace(LAST_POLLS, first_per_key(polls, ["station_id"], [F.desc("fetched_at")])),
+            )
 
     return Stream(counted_polls(readings(messages)), once_per_batch(store, apply), checkpoint)
 
@@ -68,10 +71,11 @@ def empty_alert_stream(messages: DataFrame, store: Store, checkpoint: str) -> St
             _accepted(batch, change.read(LAST_REPORTS), "last_reported") as accepted,
             cached(_stretches(accepted)) as stretches,
         ):
-            change.upsert(EMPTY_ALERTS, _opened_or_closed(stretches))
-            last = first_per_key(stretches, ["station_id"], [F.desc("last_reported")])
-            still_empty_since = F.expr("if(num_bikes_available = 0, empty_since, null)")
-            change.replace(LAST_REPORTS, last.withColumn("empty_since", still_empty_since))
+            side_by_side(
+                batch.sparkSession,
+                lambda: change.upsert(EMPTY_ALERTS, _opened_or_closed(stretches)),
+                lambda: change.replace(LAST_REPORTS, _last_reports(stretches)),
+            )
 
     return Stream(reports, once_per_batch(store, apply), checkpoint)
 
@@ -102,6 +106,12 @@ def _opened_or_closed(stretches: DataFrame) -> DataFrame:
     )
 
 
+def _last_reports(stretches: DataFrame) -> DataFrame:
+    """Each station's newest report, with the opening of its alert if one is still open."""
+    last = first_per_key(stretches, ["station_id"], [F.desc("last_reported")])
+    return last.withColumn("empty_since", F.expr("if(num_bikes_available = 0, empty_since, null)"))
+
+
 def _stretches(reports: DataFrame) -> DataFrame:
     """Cut each station's reports after every one with bikes; give each stretch's last report.
 

@@ -9,7 +9,7 @@ from tripflow.sinks.store import Store, Table
 from tripflow.sources.feeds import STATUS_NUMBERS, parse_messages, parse_polls
 from tripflow.sources.topic import Topic
 from tripflow.streaming.runner import Stream, stream_id
-from tripflow.workspace import cached
+from tripflow.workspace import cached, side_by_side
 
 SKIPPED_POLLS = Table(
     "skipped_polls",
@@ -52,8 +52,11 @@ def publish_stream(polls: DataFrame, topic: Topic, quarantine: Store, checkpoint
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(parse_polls(batch)) as parsed:
-            quarantine.upsert(SKIPPED_POLLS, skipped_parts(parsed))
-            topic.publish(poll_messages(parsed), stream_id(batch), batch_id)
+            side_by_side(
+                batch.sparkSession,
+                lambda: quarantine.upsert(SKIPPED_POLLS, skipped_parts(parsed)),
+                lambda: topic.publish(poll_messages(parsed), stream_id(batch), batch_id),
+            )
 
     return Stream(polls, write, checkpoint)
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tripflow.filesystem import Location
 from tripflow.sinks.store import Store, Transaction
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -19,6 +20,12 @@ _STREAM_OPTIONS = {
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# On a mounted file system the default manager starts a process for every rename of a state file.
+_MOUNTED_CHECKPOINT_OPTIONS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 _STARTING = threading.Lock()
 
 
@@ -40,7 +47,7 @@ class Stream:
             writer = writer.format("parquet").option("path", self.sink)
         else:
             writer = writer.outputMode("update").foreachBatch(self.sink)
-        with _STARTING, _session_options(self.rows.sparkSession, _STREAM_OPTIONS):
+        with _STARTING, _session_options(self.rows.sparkSession, self._options()):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     @contextmanager
@@ -56,6 +63,10 @@ class Stream:
         with self.running(availableNow=True) as query:
             query.awaitTermination()
 
+    def _options(self) -> dict[str, str]:
+        is_mounted = Location(self.rows.sparkSession, self.checkpoint).qualified().startswith("file:")
+        return _STREAM_OPTIONS | (_MOUNTED_CHECKPOINT_OPTIONS if is_mounted else {})
+
 
 def stream_id(batch: DataFrame) -> str:
     """Inside a sink: the id of the running stream, which lasts as long as its checkpoint."""
@@ -79,11 +90,14 @@ def once_per_batch(store: Store, apply: Callable[[Transaction, DataFrame], None]
 @contextmanager
 def _session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
     """A stream copies the session's options when it starts, so the caller's can be put back."""
-    previous = {name: spark.conf.get(name) for name in options}
+    previous = {name: spark.conf.get(name, None) for name in options}
     for name, value in options.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in previous.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -12,7 +12,7 @@ from tripflow.schemas import AVAILABILITY_WINDOW, LONG, TEXT, struct
 from tripflow.sinks.store import Store, Table, Transaction
 from tripflow.sources.feeds import readings
 from tripflow.streaming.runner import Stream, once_per_batch
-from tripflow.workspace import cached
+from tripflow.workspace import cached, side_by_side
 
 # The sums are null for windows taken over from history, which a computed window replaces.
 WINDOW_SUMS = Table(
@@ -37,8 +37,11 @@ def seed_shortage_totals(store: Store, history: DataFrame) -> None:
         return
     no_sums = dict.fromkeys(("usable_count", "bike_sum"), F.lit(None).cast("long"))
     with store.transaction() as change:
-        change.replace(WINDOW_SUMS, history.withColumns(no_sums))
-        change.replace(SHORTAGE_TOTALS, _added_totals(_window_tallies(history, sign=1)))
+        side_by_side(
+            store.spark,
+            lambda: change.replace(WINDOW_SUMS, history.withColumns(no_sums)),
+            lambda: change.replace(SHORTAGE_TOTALS, _added_totals(_window_tallies(history, sign=1))),
+        )
 
 
 def shortage_stream(messages: DataFrame, store: Store, checkpoint: str) -> Stream:
@@ -72,8 +75,12 @@ def ledger_stream(messages: DataFrame, store: Store, checkpoint: str) -> Stream:
         newest = change.marks.get("newest_event", 0)
         with cached(_slices(batch)) as slices:
             still_open = _windows_of(slices).where(F.unix_seconds("window_end") > newest - LATENESS_SECONDS)
-            change.merge(WINDOW_SUMS, still_open, _added_windows)
-            change.upsert(LEDGER, ledger_totals(slices).withColumn("commit_no", F.lit(change.version).cast("long")))
+            entries = ledger_totals(slices).withColumn("commit_no", F.lit(change.version).cast("long"))
+            side_by_side(
+                batch.sparkSession,
+                lambda: change.merge(WINDOW_SUMS, still_open, _added_windows),
+                lambda: change.upsert(LEDGER, entries),
+            )
             change.marks["newest_event"] = max(newest, slices.agg(F.max("newest_event")).first()[0] or 0)
 
     return Stream(readings(messages), once_per_batch(store, apply), checkpoint)
