@@ -13,11 +13,11 @@ _STRICT = {
 def attempt_parse(text: Column, fields: str) -> Column:
     """Try to read ``fields`` (DDL) from a JSON object. ``parsed_object`` gives the outcome.
 
-    ``from_json`` ignores what follows the first value, so the text is parsed inside an envelope
-    whose last field is only reached if nothing trails it.
+    ``from_json`` ignores what follows the first value, so the text is parsed as the first item of a
+    list. An end mark comes out as the second item only if nothing trails it.
     """
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}'))
-    return F.from_json(envelope, f"body struct<{fields}>, closed boolean, complaint string", _STRICT)
+    envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":true}]}'))
+    return F.from_json(envelope, f"items array<struct<{fields}, _end boolean>>, complaint string", _STRICT)
 
 
 def parsed_object(attempt: Column) -> Column:
@@ -26,9 +26,9 @@ def parsed_object(attempt: Column) -> Column:
     Spark complains about bad syntax and about a mistyped field alike. Only the few documents with a
     complaint get a syntax check of their own.
     """
-    complaint = attempt["complaint"]
+    items, complaint = attempt["items"], attempt["complaint"]
     well_formed = complaint.isNull() | F.json_object_keys(complaint).isNotNull()
-    return F.when(attempt["closed"] & well_formed, attempt["body"])
+    return F.when(F.get(items, 1)["_end"] & well_formed, F.get(items, 0).dropFields("_end"))
 
 
 def text_or_digits(as_text: Column, as_variant: Column) -> Column:

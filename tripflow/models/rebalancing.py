@@ -1,86 +1,93 @@
 """Truck or riders? A mixture model of step sizes instead of a fixed threshold.
 
-Riders change a count by a geometric number of bikes, mostly one; trucks by a broad negative
-binomial number. The mixture is fitted to the whole network by expectation maximisation and then
-adapted to each station, so four bikes may be ordinary at a hub and a truck at a quiet corner.
+Riders change a count by a geometric number of bikes, and each station has its own ``bustle``: the
+chance that one more rider falls into the same poll. It is read from the smallest steps, which trucks
+hardly ever make. Trucks move a broad, negative binomial number of bikes, fitted to the whole network
+by expectation maximisation. So six bikes may be ordinary at a hub, and four a truck at a quiet corner.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.workspace import materialize
+from tripflow.workspace import materialize, materialize_measured
 
-# Larger steps are fitted as this size, which bounds the pooled histogram.
+# The pooled histogram is bounded: larger steps are fitted as this size, and bustle to two decimals.
 MAX_SIZE = 200
+BUSTLE_RANGE = (0.01, 0.9)
 # The number of steps at which a station's own habits weigh as much as the network's.
 PRIOR_STEPS = 50
 
 _EM_ITERATIONS = 200
 
+Numbers = TypeVar("Numbers", Column, np.ndarray)
 
-@dataclass(frozen=True)
-class Mixture:
-    """The share of steps made by trucks, and the mean sizes of both kinds of step."""
 
-    truck_share: float | Column = 0.02
-    ride_size: float | Column = 1.2
-    truck_size: float | Column = 10.0
+@dataclass(frozen=True)
+class Trucks:
+    """The share of steps that trucks make, and their mean size."""
 
-    def truck_probability(self, size: Column) -> Column:
-        share, ride, truck = F.lit(self.truck_share), F.lit(self.ride_size), F.lit(self.truck_size)
-        return 1 / (1 + F.exp(_log_odds_of_rides(size, share, ride, truck, F.log)))
+    share: float = 0.02
+    size: float = 10.0
 
 
 def detect_rebalancing(steps: DataFrame) -> DataFrame:
     """Every step that changed a count, with the station's ``usual_change`` and a truck verdict."""
-    size = F.least(F.abs("bike_change"), F.lit(MAX_SIZE))
-    changes = materialize(steps.where("bike_change != 0").withColumn("size", size), "changes")
-    network = fit_mixture(dict(changes.groupBy("size").count().collect()))
-
-    by_trucks = network.truck_probability(F.col("size"))
-    by_riders = (1 - by_trucks) * F.col("count")
-    habits = (
-        changes.groupBy("station_id", "size")
-        .count()
-        .groupBy("station_id")
-        .agg(
-            _towards(network.truck_share, F.sum(by_trucks * F.col("count")), F.sum("count")).alias("truck_share"),
-            _towards(network.ride_size, F.sum(by_riders * F.col("size")), F.sum(by_riders)).alias("usual_change"),
-        )
+    sized = steps.where("bike_change != 0").withColumn("size", F.least(F.abs("bike_change"), F.lit(MAX_SIZE)))
+    changes, network = materialize_measured(sized, "changes", **_small_steps())
+    counted = changes.groupBy("station_id").agg(*(count.alias(name) for name, count in _small_steps().items()))
+    bustle = _towards(network["two_or_three"] / (network["one_or_two"] + 1), F.col("two_or_three"), F.col("one_or_two"))
+    lowest, highest = map(F.lit, BUSTLE_RANGE)
+    stations = counted.select("station_id", F.greatest(F.least(bustle, highest), lowest).alias("bustle"))
+    histograms = materialize(changes.groupBy("station_id", "size").count().join(stations, "station_id"), "histograms")
+    trucks = fit_trucks(histograms.groupBy("size", F.round("bustle", 2)).sum("count").collect())
+
+    def truck_probability(share: Column) -> Column:
+        return 1 / (1 + F.exp(_log_odds_of_riders(F.col("size"), F.col("bustle"), share, F.lit(trucks.size), F.log)))
+
+    truck_steps = F.sum(truck_probability(F.lit(trucks.share)) * F.col("count"))
+    habits = histograms.groupBy("station_id", "bustle").agg(
+        _towards(trucks.share, truck_steps, F.sum("count")).alias("truck_share")
     )
-    station = Mixture(F.col("truck_share"), F.col("usual_change"), network.truck_size)
     return (
         changes.join(habits, "station_id")
-        .select(*steps.columns, "usual_change", station.truck_probability(F.col("size")).alias("truck_probability"))
+        .withColumn("truck_probability", truck_probability(F.col("truck_share")))
+        .selectExpr(*steps.columns, "1 / (1 - bustle) as usual_change", "truck_probability")
         .withColumn("is_truck", F.col("truck_probability") > 0.5)
     )
 
 
-def fit_mixture(histogram: dict[int, int]) -> Mixture:
-    """Fit to counts of step sizes. The defaults count as one step each, so any input gives a fit."""
-    sizes, counts = np.array(list(histogram), float), np.array(list(histogram.values()), float)
-    prior = fit = Mixture()
+def fit_trucks(histogram: Sequence[tuple[int, float, int]]) -> Trucks:
+    """Fit to rows of size, bustle and count. The defaults count as one step, so any input gives a fit."""
+    sizes, bustles, counts = np.array(histogram, float).reshape(-1, 3).T
+    prior = fit = Trucks()
     for _ in range(_EM_ITERATIONS):
-        odds = _log_odds_of_rides(sizes, fit.truck_share, fit.ride_size, fit.truck_size, np.log)
-        trucks = counts * np.exp(-np.logaddexp(0, odds))
-        rides = counts - trucks
-        fit = Mixture(
-            truck_share=float((trucks.sum() + prior.truck_share) / (counts.sum() + 1)),
-            ride_size=float((rides @ sizes + prior.ride_size) / (rides.sum() + 1)),
-            truck_size=float((trucks @ sizes + prior.truck_size) / (trucks.sum() + 1)),
+        odds = _log_odds_of_riders(sizes, bustles, fit.share, fit.size, np.log)
+        by_trucks = counts * np.exp(-np.logaddexp(0, odds))
+        fit = Trucks(
+            share=float((by_trucks.sum() + prior.share) / (counts.sum() + 1)),
+            size=float((by_trucks @ sizes + prior.size) / (by_trucks.sum() + 1)),
         )
     return fit
 
 
-def _log_odds_of_rides(size, truck_share, ride_size, truck_size, log):
-    """For numbers, arrays and columns alike, given the matching ``log``."""
-    ride_ratio, truck_ratio = 1 - 1 / ride_size, (truck_size - 1) / (truck_size + 1)
-    rides = log(1 - truck_share) + log(1 - ride_ratio) + (size - 1) * log(ride_ratio)
+def _small_steps() -> dict[str, Column]:
+    """Two counts whose ratio is the bustle."""
+    return {"one_or_two": F.expr("count_if(size in (1, 2))"), "two_or_three": F.expr("count_if(size in (2, 3))")}
+
+
+def _log_odds_of_riders(
+    size: Numbers, bustle: Numbers, truck_share: float | Column, truck_size: float | Column, log: Callable
+) -> Numbers:
+    """For arrays and columns alike, given the matching ``log``."""
+    truck_ratio = (truck_size - 1) / (truck_size + 1)
+    riders = log(1 - truck_share) + log(1 - bustle) + (size - 1) * log(bustle)
     trucks = log(truck_share) + log(size) + 2 * log(1 - truck_ratio) + (size - 1) * log(truck_ratio)
-    return rides - trucks
+    return riders - trucks
 
 
 def _towards(prior: float, total: Column, steps: Column) -> Column:
