@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.builders import HEADER, csv_line, csv_text, frame, rows, trip, values, wall
 from tripflow.functions.csv_text import count_fields, split_fields, typed_field
+from tripflow.operators import joins
 from tripflow.plans.bronze import REJECTED_LINES, landed_files, quarantine_rejected_lines
 from tripflow.schemas import DOUBLE, TRIP, WALL_TIME
 from tripflow.sinks.files import write_csv_parts
-from tripflow.sources import csv_files
+from tripflow.sources.csv_files import CsvFiles
 
 
-def land(lake, files: dict[str, str]) -> csv_files.CsvFiles:
+def land(lake, files: dict[str, str]) -> CsvFiles:
     folder = Path(lake.bronze, "trips/2026/05")
     folder.mkdir(parents=True, exist_ok=True)
     for name, text in files.items():
@@ -54,9 +55,9 @@ def test_unreadable_values_become_null(spark, kind, readable, unreadable):
     assert dict(rows(texts.withColumn("value", typed_field(texts.text, kind)))) == readable | dict.fromkeys(unreadable)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [csv_files.MAX_BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
 def test_fields_bind_by_name_whether_or_not_the_headers_fit_in_memory(lake, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(csv_files, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     backwards = TRIP.names[::-1]
     files = {
         "plain.csv": csv_text(trip("R1", start_station_id="2041.10")),

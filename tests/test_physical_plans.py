@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.builders import bronze, trip
+from tripflow.operators import joins
 from tripflow.plans.silver import clean_trips, load_silver, read_silver
 from tripflow.queries.catalog import QUERIES
 from tripflow.queries.inputs import Inputs
@@ -71,6 +72,7 @@ def test_only_small_payload_tables_are_shuffled_before_parsing(inputs, plan, mon
 
 
 @pytest.mark.parametrize("name", REPORTS_WITH_JOINS)
-def test_a_report_needs_no_broadcast_no_cross_join_and_no_python(spark, inputs, plan, configure, name):
+def test_a_report_needs_no_broadcast_no_cross_join_and_no_python(spark, inputs, plan, configure, monkeypatch, name):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     assert not re.search("Broadcast|Cartesian|Python|Pandas|Arrow", plan(QUERIES[name](spark, inputs.folder)))

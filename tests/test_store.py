@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, instant, rows
+from tripflow.operators import joins
 from tripflow.plans.station_reference import STATION_REFERENCE
 from tripflow.schemas import LONG, TEXT, struct
 from tripflow.sinks.database import Database
@@ -52,7 +53,9 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(store, stock):
     assert rows(store.read(BY_SHELF)) == [("bell", "a/b=c %", 2), ("bell", "low", 1), ("lamp", "a/b=c %", 1)]
 
 
-def test_a_key_that_moves_leaves_no_copy_behind_and_null_matches_nothing(store, stock):
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_a_key_that_moves_leaves_no_copy_behind_and_null_matches_nothing(store, stock, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     store.upsert(BY_ITEM, stock(("bell", "top", 1), (None, "low", 1)))
     store.upsert(BY_ITEM, stock(("bell", "low", 2), (None, "low", 2)))
     assert rows(store.read(BY_ITEM)) == [("bell", "low", 2), (None, "low", 1), (None, "low", 2)]

@@ -8,6 +8,7 @@ from tripflow.schemas import DOUBLE, WALL_TIME
 
 # Possessive quantifiers keep matching linear, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_FIELD_CONTENT = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _SIMPLE_FIELD = r'(?:"[^",]*+"|[^",]*+)'
 _SIMPLE_LINE = rf"\A{_SIMPLE_FIELD}(?:,{_SIMPLE_FIELD})*+\z"
@@ -18,18 +19,15 @@ _DECIMAL = r"\A[+-]?(?:\d+\.?\d*|\.\d+)\z"
 def split_fields(line: Column) -> Column:
     """A line's fields without their quotes, or null if its quoting is broken.
 
-    Only a line with a comma or a quote inside a field is taken apart field by field.
+    Where a field holds a comma or a quote, the separators are first replaced by line breaks, which no
+    line contains. A lambda over the fields would take the whole scan out of generated code.
     """
-
-    def unquote(field: Column) -> Column:
-        inner = F.substring(field, 2, F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    unquoted = F.regexp_replace(F.concat(F.lit(","), line), f",{_FIELD_CONTENT}", "\n$1$2")
+    one_per_line = F.replace(F.substr(unquoted, F.lit(2)), F.lit('""'), F.lit('"'))
     return (
         F.when(~line.contains('"'), F.split(line, ","))
         .when(line.rlike(_SIMPLE_LINE), F.split(F.replace(line, F.lit('"')), ","))
-        .when(line.rlike(_LINE), F.transform(quoted_fields, unquote))
+        .when(line.rlike(_LINE), F.split(one_per_line, "\n"))
     )
 
 

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.clock import is_weekend, minutes_crossed
 from tripflow.reports.ridership import MAX_CHART_MINUTES, with_distance_km
-from tripflow.workspace import materialize_measured
+from tripflow.workspace import materialize, materialize_measured
 
 UNTRAINED_MINUTES = 10.0
 
 _CATEGORIES = ["rideable_type", "member_casual", "start_hour", "weekend"]
 _NUMBERS = ["km", "log_km", "is_loop"]
+_LOG_KM_STEP = 0.05
 
 
 def predict_durations(silver: DataFrame, first_test_day: date) -> DataFrame:
@@ -44,17 +45,24 @@ def predict_durations(silver: DataFrame, first_test_day: date) -> DataFrame:
     )
     tests, minutes = trips.where("not training"), F.lit(UNTRAINED_MINUTES)
     if measured["training"]:
-        tests = _regression().fit(trips.where("training")).transform(tests)
+        tests = _regression().fit(_similar_rides(trips.where("training"))).transform(tests)
         minutes = F.least(F.greatest(F.exp("prediction"), F.lit(1.0)), F.lit(float(MAX_CHART_MINUTES)))
     return tests.select("source_month", "ride_id", "duration_minutes", minutes.alias("predicted_minutes"))
 
 
+def _similar_rides(trips: DataFrame) -> DataFrame:
+    """Rides of one kind and nearly one length as a single weighted row, which bounds what is fitted."""
+    cells = trips.groupBy(*_CATEGORIES, "is_loop", F.floor(F.col("log_km") / _LOG_KM_STEP).alias("length"))
+    means = (F.avg(name).alias(name) for name in ("km", "log_km", "label"))
+    return materialize(cells.agg(*means, F.count("*").alias("rides")), "cells")
+
+
 def _regression() -> Pipeline:
     """Hashing needs no pass to learn categories and takes unseen ones; the solver needs one pass."""
     return Pipeline(
         stages=[
             FeatureHasher(inputCols=_CATEGORIES, outputCol="categories", numFeatures=256),
             VectorAssembler(inputCols=[*_NUMBERS, "categories"], outputCol="features"),
-            LinearRegression(solver="normal", regParam=1e-4),
+            LinearRegression(solver="normal", regParam=1e-4, weightCol="rides"),
         ]
     )

@@ -30,7 +30,7 @@ def forecast_emptiness(windows: DataFrame, split: datetime, ahead_minutes: int =
     asked_at = (F.col("window_start") - ahead).alias("window_start")
     outcomes = measured.select("station_id", asked_at, is_empty().alias("empty_later"))
     level = F.ceil(F.greatest(F.least("avg_bikes_available", F.lit(FULL_ENOUGH)), F.lit(-1)) * 2)
-    examples = measured.withColumn("level", level).join(outcomes, list(WINDOW_KEY))
+    examples = measured.withColumn("level", level).join(outcomes.hint("merge"), list(WINDOW_KEY))
 
     training = examples.where(F.col("window_start") < F.lit(split) - ahead).groupBy("station_id", "level")
     counts = materialize(training.agg(F.count("*").alias("seen"), F.count_if("empty_later").alias("emptied")), "rates")

@@ -18,7 +18,7 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     The optimizer copies a projected expression into every filter that it pushes down. It can't
     push a filter through the generator that produces the filter's input.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

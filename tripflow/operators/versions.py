@@ -49,23 +49,18 @@ def extend_versions(stored: DataFrame, observations: DataFrame, key: str, state:
     )
 
 
-def versions_on_days(days: DataFrame, versions: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """For each distinct (key, ``day``), the ``columns`` of the version that holds then, if any.
+def versions_in_force(observations: DataFrame, key: str, state: Sequence[str], is_known: Column) -> DataFrame:
+    """For each observation, the ``version_no`` and ``state`` that hold at its ``valid_from``, if any.
 
-    Facts then need an equi-join on key and day instead of a range join, which would pair each
-    fact with all versions of its key. The window here holds at most two rows per calendar day.
+    The versions are those that ``build_versions`` makes of the observations whose state ``is_known``.
+    Facts then need only an equi-join on key and day, where a range join would pair each fact with
+    all versions of its key.
     """
-    timeline = Window.partitionBy(key).orderBy("day", "_asked").rowsBetween(Window.unboundedPreceding, 0)
-    asked = days.select(key, "day").distinct().withColumn("_asked", F.lit(True))
-    opened = versions.select(
-        key,
-        F.col("valid_from").alias("day"),
-        F.lit(False).alias("_asked"),
-        F.struct(*columns).alias("_version"),
-    )
+    timeline = Window.partitionBy(key).orderBy("valid_from")
+    opens = ~F.col("_held").eqNullSafe(F.lag("_held").over(timeline))
     return (
-        opened.unionByName(asked, allowMissingColumns=True)
-        .withColumn("_version", F.last("_version", ignorenulls=True).over(timeline))
-        .where(F.col("_asked") & F.col("_version").isNotNull())
-        .select(key, "day", "_version.*")
+        observations.withColumn("_held", F.last(F.when(is_known, F.struct(*state)), ignorenulls=True).over(timeline))
+        .withColumn("version_no", F.sum(opens.cast("long")).over(timeline))
+        .where("version_no > 0")
+        .select(key, "valid_from", "version_no", "_held.*")
     )

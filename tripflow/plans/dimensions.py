@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.clock import day_of_week, is_weekend
 from tripflow.operators.ranking import first_per_key
-from tripflow.operators.versions import build_versions, versions_on_days
+from tripflow.operators.versions import build_versions, versions_in_force
 from tripflow.schemas import DATE, LONG, STATION, TEXT, WALL_TIME, struct
 from tripflow.sinks.store import Table, Transaction
 
@@ -31,6 +31,8 @@ STATION_VERSIONS = Table(
     keys=("station_id", "version_no"),
 )
 
+_IS_COMPLETE = " and ".join(f"{name} is not null" for name in ATTRIBUTES)
+
 
 def dim_date(spark: SparkSession, first: date = CALENDAR_START, last: date = CALENDAR_END) -> DataFrame:
     """One row per day, both ends included. ``day_of_week`` is 0 for Sunday."""
@@ -83,17 +85,13 @@ def station_versions(silver: DataFrame) -> DataFrame:
 
     Taking the day's commonest values keeps one stray GPS fix or spelling from opening a version.
     """
-    day = F.col("seen_at").cast("date").alias("valid_from")
-    complete = sightings(silver).where(" and ".join(f"{name} is not null" for name in ATTRIBUTES))
-    counts = complete.groupBy("station_id", day, *ATTRIBUTES).count()
-    daily = first_per_key(counts, ["station_id", "valid_from"], [F.desc(name) for name in ("count", *ATTRIBUTES)])
-    return build_versions(daily, "station_id", ATTRIBUTES)
+    return build_versions(_daily_states(sightings(silver).where(_IS_COMPLETE)), "station_id", ATTRIBUTES)
 
 
-def with_station_versions(silver: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add the version number and name that each trip's stations had on the day it was there."""
-    days = sightings(silver).select("station_id", F.col("seen_at").cast("date").alias("day"))
-    lookup = versions_on_days(days, versions, "station_id", ["version_no", "station_name"])
+def with_station_versions(silver: DataFrame) -> DataFrame:
+    """Add the number and name of the ``station_versions`` that held on the day of either end of a trip."""
+    days = versions_in_force(_daily_states(sightings(silver)), "station_id", ATTRIBUTES, F.expr(_IS_COMPLETE))
+    lookup = days.select("station_id", "valid_from", "version_no", "station_name")
     trips = silver
     for end, time in (("start", "started_at"), ("end", "ended_at")):
         named = lookup.toDF(f"{end}_station_id", "day", f"{end}_version_no", f"{end}_name")
@@ -101,6 +99,13 @@ def with_station_versions(silver: DataFrame, versions: DataFrame) -> DataFrame:
     return trips.drop("day")
 
 
+def _daily_states(seen: DataFrame) -> DataFrame:
+    """One row per station and day (``valid_from``): its commonest state, a complete one if there is any."""
+    counts = seen.groupBy("station_id", F.col("seen_at").cast("date").alias("valid_from"), *ATTRIBUTES).count()
+    order = [F.desc(name) for name in ("is_complete", "count", *ATTRIBUTES)]
+    return first_per_key(counts.withColumn("is_complete", F.expr(_IS_COMPLETE)), ["station_id", "valid_from"], order)
+
+
 def _latest_states(states: DataFrame) -> DataFrame:
     latest = []
     for name in ATTRIBUTES:

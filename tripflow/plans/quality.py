@@ -4,6 +4,7 @@ All tests of a table share one scan of it, and all tests one shuffle. Values are
 meet a parent table, so a dominant value is a single row by then.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -42,20 +43,21 @@ class DataTest:
 
 def failing_values(tests: Sequence[DataTest], models: Models) -> DataFrame:
     """Each ``failing_value`` of each ``test_name``, with its number of ``failing_rows``."""
-    tables = dict.fromkeys(test.table for test in tests)
-    tested = _stacked(
-        models[table].select(F.inline(F.array([_tested_value(test) for test in tests if test.table == table])))
-        for table in tables
-    )
-    suspects = (
-        tested.where("(kind = 'not_null') = (failing_value is null)")
-        .groupBy("test_name", "kind", "failing_value")
+
+    def is_of_kind(kind: str) -> Column:
+        return F.col("test_no").isin([number for number, test in enumerate(tests) if test.kind == kind])
+
+    failures = (
+        _values({number: (test.table, test.column) for number, test in enumerate(tests)}, models)
+        .where(is_of_kind("not_null") == F.col("failing_value").isNull())
+        .groupBy("test_no", "failing_value")
         .agg(F.count("*").alias("failing_rows"))
-        .where("kind != 'unique' or failing_rows > 1")
-        .drop("kind")
+        .where(~is_of_kind("unique") | (F.col("failing_rows") > 1))
     )
-    parents = [_parent_values(test, models) for test in tests if test.parent]
-    return suspects.join(_stacked(parents), ["test_name", "failing_value"], "left_anti") if parents else suspects
+    if parents := {number: test.parent for number, test in enumerate(tests) if test.parent}:
+        failures = failures.join(_values(parents, models), ["test_no", "failing_value"], "left_anti")
+    test_name = F.lit([test.name for test in tests])[F.col("test_no")]
+    return failures.select(test_name.alias("test_name"), "failing_value", "failing_rows")
 
 
 def build_report(tests: Sequence[DataTest], models: Models) -> DataFrame:
@@ -79,14 +81,15 @@ def build_report(tests: Sequence[DataTest], models: Models) -> DataFrame:
     )
 
 
-def _tested_value(test: DataTest) -> Column:
-    value = F.col(test.column).cast("string")
-    return F.struct(F.lit(test.name).alias("test_name"), F.lit(test.kind).alias("kind"), value.alias("failing_value"))
-
-
-def _parent_values(test: DataTest, models: Models) -> DataFrame:
-    table, column = test.parent
-    return models[table].select(F.lit(test.name), F.col(column).cast("string")).toDF("test_name", "failing_value")
+def _values(columns: Mapping[int, tuple[str, str]], models: Models) -> DataFrame:
+    """All values of each test's table and column, with the test's number, from one scan per table."""
+    cells = defaultdict(list)
+    for number, (table, column) in columns.items():
+        cells[table].append(f"{number}, string(`{column}`)")
+    return _stacked(
+        models[table].selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) as (test_no, failing_value)")
+        for table, pairs in cells.items()
+    )
 
 
 def _stacked(frames: Iterable[DataFrame]) -> DataFrame:

@@ -73,7 +73,7 @@ def rolling_availability_restart(spark: SparkSession, data_dir: str) -> DataFram
     lake = inputs.lake_with_history()
     stream = live_stream(lake)
     after_restart = (F.col("published_at") >= RESTART_AT).cast("int")
-    for run, _ in enumerate(deliveries(inputs.table("status_messages"), lake.topic, after_restart)):
+    for run, _ in enumerate(deliveries(inputs.payloads("status_messages"), lake.topic, after_restart)):
         if run == 0:
             crash_after_first_write(stream)
         stream.drain()
@@ -147,7 +147,7 @@ def dashboard_while_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     dashboard = LiveDashboard(lake)
     with live_stream(lake).running() as query:
-        for _ in deliveries(inputs.table("status_messages"), lake.topic):
+        for _ in deliveries(inputs.payloads("status_messages"), lake.topic):
             if not dashboard.seconds_until_due():
                 dashboard.refresh()
             query.processAllAvailable()
@@ -179,5 +179,5 @@ def _replayed(job: Callable[..., Stream], inputs: Inputs) -> Store:
     lake = Lake.scratch(inputs.spark)
     store = lake.store("output")
     stream = job(lake.topic.stream(inputs.spark), store, lake.checkpoint("stream"))
-    replay(stream, deliveries(inputs.table("status_messages"), lake.topic))
+    replay(stream, deliveries(inputs.payloads("status_messages"), lake.topic))
     return store

@@ -77,7 +77,7 @@ def dim_station_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_station_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip with the version and name that its two stations had at the time."""
     silver = Inputs(spark, data_dir).silver(*RIDE_KEY, *dimensions.SIGHTING_COLUMNS)
-    trips = dimensions.with_station_versions(silver, dimensions.station_versions(silver))
+    trips = dimensions.with_station_versions(silver)
     return trips.select("source_month", "ride_id", "start_version_no", "start_name", "end_version_no", "end_name")
 
 

@@ -15,11 +15,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.filesystem import Location, OwnFolder, literal_pattern
+from tripflow.operators.joins import join_side, memory_size
 from tripflow.sinks.files import rebalanced
 from tripflow.workspace import empty_frame, materialize_measured
 
@@ -97,14 +98,11 @@ class Transaction(Snapshot):
 
         ``rows`` is computed once. The result reads them back from where they were written.
         """
-        written = self._write(table, rows)
+        measured = Observation()
+        written = self._write(table, rows.observe(measured, memory_size(rows.select(*table.keys)).alias("size")))
         incoming = self._read_folders(table, written)
-        keys = incoming.select(*table.keys)
-        touched = written.keys() & self.partitions(table)
-        if table.keys_move and written and self.partitions(table):
-            keys, touched = self._locate(table, keys)
-        if touched:
-            self.replace(table, self.read(table, touched).join(keys, keys.columns, "left_anti"), touched)
+        if written and self.partitions(table):
+            self._delete(table, join_side(incoming.select(*table.keys), measured.get["size"]), written)
         self._add(table, written)
         return incoming
 
@@ -123,16 +121,23 @@ class Transaction(Snapshot):
             self.replace(table, combine(self.read(table, touched)), touched)
         return sorted(written)
 
-    def _locate(self, table: Table, keys: DataFrame) -> tuple[DataFrame, set[str]]:
+    def _delete(self, table: Table, keys: DataFrame, partitions: Iterable[str]) -> None:
+        """Rewrite the partitions that may hold ``keys``, which now belong to ``partitions``."""
+        if table.keys_move:
+            keys, partitions = self._locate(table, keys)
+        if touched := set(partitions).intersection(self.partitions(table)):
+            self.replace(table, self.read(table, touched).join(keys, keys.columns, "left_anti"), touched)
+
+    def _locate(self, table: Table, keys: DataFrame) -> tuple[DataFrame, list[str]]:
         """Those of ``keys`` that are already stored, and their partitions.
 
-        Only key columns are compared. The matches are mostly few, and once they are written down
-        Spark knows that, so it can rewrite the partitions without shuffling them.
+        Only key columns are compared. The matches are mostly few enough to broadcast, so that the
+        partitions are rewritten without being shuffled.
         """
         stored = self.read(table).selectExpr(*table.keys, f"string({table.partition}) as part")
         matches = stored.join(keys, keys.columns, "left_semi")
-        matches, measured = materialize_measured(matches, "replaced", partitions=F.collect_set("part"))
-        return matches.drop("part"), set(measured["partitions"])
+        matches, found = materialize_measured(matches, "keys", size=memory_size(matches), parts=F.collect_set("part"))
+        return join_side(matches.drop("part"), found["size"]), found["parts"]
 
     def _add(self, table: Table, written: Folders) -> None:
         stored = self.tables.setdefault(table.name, {})

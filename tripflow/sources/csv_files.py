@@ -19,14 +19,12 @@ from pyspark.sql.types import StructType
 
 from tripflow.filesystem import CHUNK_BYTES, Files, Location, literal_pattern
 from tripflow.functions.csv_text import count_fields, split_fields, typed_field
+from tripflow.operators.joins import join_side, memory_size
 from tripflow.operators.projection import map_files, spread, with_column_once
 from tripflow.schemas import TEXT, struct
 from tripflow.sinks.files import write_csv_parts
 from tripflow.workspace import empty_frame, materialize_measured, scratch_folder
 
-MAX_BROADCAST_BYTES = 128 << 20
-
-_ROW_OVERHEAD_BYTES = 512
 # Spark skips files and folders that begin with '_' or '.', and can't open names with a colon.
 _UNSCANNABLE = re.compile(r"(?:^|/)[_.]|:")
 
@@ -66,8 +64,7 @@ class CsvFiles:
 
     def _with_layouts(self, per_file: dict[str, Column]) -> DataFrame:
         layouts = self.headers.withColumns({"width": F.array_size("header"), **per_file}).drop("header")
-        fits_in_memory = self.header_bytes <= MAX_BROADCAST_BYTES
-        return self.lines.join(F.broadcast(layouts) if fits_in_memory else layouts, "location")
+        return self.lines.join(join_side(layouts, self.header_bytes), "location")
 
 
 def scan_csv_files(
@@ -87,13 +84,9 @@ def scan_csv_files(
     listing = pa.table([names, locations], pa.schema({"relative_path": pa.string(), "location": pa.string()}))
     listed = spread(spark.createDataFrame(listing), "location")
     headers = map_files(listed, partial(_read_headers, files, root), struct(listed.schema, header=TEXT))
-    row_bytes = F.octet_length(F.concat_ws(",", "location", "source_file", "header")) + _ROW_OVERHEAD_BYTES
-    described = describe(headers).select("location", "source_file", "source_month", "header")
-    headers, measured = materialize_measured(
-        described.withColumn("header", split_fields(F.col("header"))),
-        "headers",
-        size=F.coalesce(F.sum(row_bytes), F.lit(0)),
-    )
+    header = split_fields(F.col("header")).alias("header")
+    described = describe(headers).select("location", "source_file", "source_month", header)
+    headers, measured = materialize_measured(described, "headers", size=memory_size(described))
     all_in_place = names and not any(location.startswith(copies) for location in locations)
     return CsvFiles(headers, _data_lines(spark, [root] if all_in_place else locations, suffix), measured["size"])
 
@@ -119,8 +112,8 @@ def _data_lines(spark: SparkSession, paths: list[str], suffix: str) -> DataFrame
     )
     url = "_metadata.file_path"
     return reader.csv([literal_pattern(path) for path in paths]).selectExpr(
-        f"if(contains({url}, '%'), url_decode(replace({url}, '+', '%2B')), {url}) as location",
-        r"if(endswith(line, '\r'), left(line, length(line) - 1), line) as line",
+        f"coalesce(if(contains({url}, '%'), url_decode(replace({url}, '+', '%2B')), null), {url}) as location",
+        r"if(endswith(line, '\r'), string(left(binary(line), octet_length(line) - 1)), line) as line",
     )
 
 

@@ -34,7 +34,7 @@ def read_saved_information(spark: SparkSession, folder: str) -> DataFrame:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add each message's six fields, its ``event_time`` and whether it is ``well_formed``."""
     text = F.expr("string(msg_value)")
-    exact_id = F.from_json(text, "station_id variant")["station_id"]
+    exact_id = F.try_variant_get(F.try_parse_json(text), "$.station_id", "variant")
     return _with_body(messages, text, _MESSAGE).select(
         *messages.columns,
         text_or_digits(F.col("body.station_id"), exact_id).alias("station_id"),
@@ -95,8 +95,8 @@ def _saved_answers(reader: DataFrameReader | DataStreamReader, folder: str) -> D
 
 
 def _with_body(rows: DataFrame, text: Column, fields: str) -> DataFrame:
-    attempted = with_column_once(rows, "body", attempt_parse(text, fields))
-    return attempted.withColumn("body", parsed_object(F.col("body")))
+    attempted = rows.withColumn("body", attempt_parse(text, fields))
+    return with_column_once(attempted, "body", parsed_object(F.col("body")))
 
 
 def _with_text_id(entry: Column) -> Column:

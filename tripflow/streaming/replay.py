@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tripflow.filesystem import Location, OwnFolder
 from tripflow.functions.clock import HOUR_SECONDS
-from tripflow.sinks.files import rebalanced
 from tripflow.sources.topic import FolderTopic
 from tripflow.streaming.runner import Stream
 
@@ -21,14 +20,14 @@ class RehearsedCrash(Exception):
 def deliveries(messages: DataFrame, topic: FolderTopic, number: Column | None = None) -> Iterator[int]:
     """Put one more delivery into the topic at each step; by default one per UTC hour of arrival.
 
-    The messages are split in a single pass, after which delivering is a rename.
+    A retained topic lies in order of arrival, so it is split in a single pass without a shuffle. After
+    that, delivering is a rename.
     """
     spark = messages.sparkSession
     if number is None:
         number = F.floor(F.unix_seconds("published_at") / HOUR_SECONDS)
     waiting = OwnFolder(spark, topic.folder, "_waiting")
-    numbered = rebalanced(messages.withColumn("delivery", number), "delivery")
-    numbered.write.mode("append").partitionBy("delivery").parquet(waiting.path)
+    messages.withColumn("delivery", number).write.mode("append").partitionBy("delivery").parquet(waiting.path)
     folders = (name.removeprefix("delivery=") for name in waiting.children() if name.startswith("delivery="))
     for delivery in sorted(map(int, folders)):
         topic.deliver(Location(spark, f"{waiting.path}/delivery={delivery}"), f"{delivery}{waiting.name}")
