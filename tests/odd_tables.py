@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from tests.builders import BASE, csv_line, instant, payload, status, table, wall, window, zipped
 from tripflow.queries.inputs import TABLES
 from tripflow.schemas import TRIP
+from tripflow.sinks.files import LINES_PER_PART
 
 CODES = ["2041.1", "2041.10", "7.00", "HUB", "hub", "HUB ", "", "Ü7", *(f"S{number}" for number in range(8))]
 LIVE_IDS = ["1903998756008763591", "1903998756008763592", "", "ü ", *(f"live-{number}" for number in range(16))]
@@ -88,10 +89,12 @@ def _file_lines(draw: Random) -> list[str]:
 
 
 def _csv_lines(draw: Random) -> list[tuple]:
+    """Line numbers lie so far apart that each file is restored in several parts."""
     files = {(f"{month}/{name}", month): _file_lines(draw) for month in ("202605", "202606") for name in FILES}
     files["only a header.csv", "202607"] = _file_lines(draw)[:1]
+    files["empty first line.csv", "202607"] = ["", *_file_lines(draw)]
     return [
-        (path, 3 * number + 1, month, line)
+        (path, number * LINES_PER_PART // 20, month, line)
         for (path, month), lines in files.items()
         for number, line in reversed(list(enumerate(lines)))
     ]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import HEADER, csv_line, csv_text, frame, rows, trip, values, wall
-from tripflow.functions.csv_text import count_fields, split_fields, typed_field
+from tripflow.functions.csv_text import split_fields, typed_field
 from tripflow.operators import joins
 from tripflow.plans.bronze import REJECTED_LINES, landed_files, quarantine_rejected_lines
 from tripflow.schemas import DOUBLE, TRIP, WALL_TIME
@@ -34,8 +34,7 @@ def strict_fields(line: str) -> list[str] | None:
 def test_every_short_line_splits_as_a_strict_reader_would(spark):
     lines = sorted("".join(letters) for length in range(1, 8) for letters in product(',"\\', repeat=length))
     given = frame(spark, "line string", [(line,) for line in lines])
-    result = given.withColumns({"fields": split_fields(given.line), "count": count_fields(given.line)})
-    assert rows(result) == [(line, fields := strict_fields(line), fields and len(fields)) for line in lines]
+    assert rows(given.withColumn("fields", split_fields(given.line))) == [(line, strict_fields(line)) for line in lines]
 
 
 @pytest.mark.parametrize(
@@ -64,7 +63,8 @@ def test_fields_bind_by_name_whether_or_not_the_headers_fit_in_memory(lake, monk
         "back wards.csv": f"{','.join(backwards)}\r\n{csv_line(trip('R2', member_casual='casual'), backwards)}",
         "_other.csv": "note,ride_id,ride_id\nhello,R3,ignored\n",
     }
-    assert rows(land(lake, files).typed(TRIP), "ride_id", "start_station_id", "member_casual", "source_file") == [
+    trips = land(lake, files).parse(TRIP).accepted
+    assert rows(trips, "ride_id", "start_station_id", "member_casual", "source_file") == [
         ("R1", "2041.10", "member", "trips/2026/05/plain.csv"),
         ("R2", "A", "casual", "trips/2026/05/back wards.csv"),
         ("R3", None, None, "trips/2026/05/_other.csv"),
@@ -74,20 +74,21 @@ def test_fields_bind_by_name_whether_or_not_the_headers_fit_in_memory(lake, monk
 def test_a_long_file_is_read_by_many_tasks_without_losing_a_line(lake, configure):
     configure("spark.sql.files.maxPartitionBytes", "4000")
     ids = [f"R{number:03d}" for number in range(300)]
-    trips = land(lake, {"long.csv": csv_text(*map(trip, ids))}).typed(TRIP)
-    result = trips.withColumn("task", F.spark_partition_id()).toArrow()
-    assert values(result, "ride_id") == ids
-    assert len(set(values(result, "task"))) > 4
+    files = land(lake, {"long.csv": "\ufeff" + csv_text(*map(trip, ids))})
+    assert values(files.parse(TRIP).accepted, "ride_id") == ids
+    assert files.lines.select(F.spark_partition_id()).distinct().count() > 4
 
 
 def test_rejected_lines_are_quarantined_until_a_corrected_file_arrives(lake):
-    files = land(lake, {"a.csv": csv_text(trip("R1")) + 'too,few\n\ntoo,few\n"open\n' + HEADER})
-    assert quarantine_rejected_lines(lake, files) == {"202605": 2}
+    lines = land(lake, {"a.csv": csv_text(trip("R1")) + 'too,few\n\n \ntoo,few\n"open\n' + HEADER}).parse(TRIP)
+    assert (lines.accepted_count, values(lines.accepted, "ride_id")) == (2, ["R1", "ride_id"])
+    quarantine_rejected_lines(lake, lines)
     assert rows(lake.quarantine.read(REJECTED_LINES)) == [
         ("202605", "trips/2026/05/a.csv", "broken_quoting", '"open', 1),
+        ("202605", "trips/2026/05/a.csv", "field_count", " ", 1),
         ("202605", "trips/2026/05/a.csv", "field_count", "too,few", 2),
     ]
-    quarantine_rejected_lines(lake, land(lake, {"a.csv": csv_text(trip("R1"))}))
+    quarantine_rejected_lines(lake, land(lake, {"a.csv": csv_text(trip("R1"))}).parse(TRIP))
     assert rows(lake.quarantine.read(REJECTED_LINES)) == []
 
 

@@ -31,13 +31,6 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def count_fields(line: Column) -> Column:
-    """The size of ``split_fields``, found without building the fields."""
-    all_commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-    unquoted_commas = F.regexp_count(F.regexp_replace(line, '"[^"]*+"', ""), F.lit(","))
-    return F.when(~line.contains('"'), all_commas).when(line.rlike(_LINE), unquoted_commas) + 1
-
-
 def typed_field(text: Column, kind: DataType) -> Column:
     """A field as a wall time, a decimal number or text; null if it is empty or unreadable."""
     if kind == WALL_TIME:

@@ -9,8 +9,7 @@ from tripflow.schemas import LONG, TEXT, struct
 from tripflow.sinks.files import write_binary_files
 from tripflow.sinks.store import Table
 from tripflow.sources.archives import find_archives, unpack
-from tripflow.sources.csv_files import CsvFiles, scan_csv_files
-from tripflow.workspace import cached
+from tripflow.sources.csv_files import CsvFiles, ParsedCsv, scan_csv_files
 
 UNREADABLE_ARCHIVES = Table("unreadable_archives", struct(archive_path=TEXT, error=TEXT), keys=("archive_path",))
 REJECTED_LINES = Table(
@@ -67,10 +66,6 @@ def landed_files(lake: Lake, month: str) -> CsvFiles:
     return scan_csv_files(lake.spark, f"{lake.bronze}/{folder}", lambda found: found.withColumns(source))
 
 
-def quarantine_rejected_lines(lake: Lake, files: CsvFiles) -> dict[str, int]:
-    """Replace the quarantined lines of the files' months. Returns the accepted lines per month."""
-    with cached(files.line_audit()) as audit:
-        totals = audit.groupBy("source_month").agg(F.expr("sum(if(reason is null, line_count, 0))"))
-        accepted = dict(totals.collect())
-        lake.quarantine.replace(REJECTED_LINES, audit.where(F.col("reason").isNotNull()), partitions=accepted)
-    return accepted
+def quarantine_rejected_lines(lake: Lake, lines: ParsedCsv) -> None:
+    """Replace the quarantined lines of the months that were read."""
+    lake.quarantine.replace(REJECTED_LINES, lines.rejected, partitions=lines.months)

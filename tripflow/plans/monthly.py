@@ -41,9 +41,9 @@ def run_month(
     """
     month = resolve_month(month, interval_start)
     landed = land_trip_files(lake, archives.where(F.col("source_month") == month))
-    files = landed_files(lake, month)
-    accepted, _ = side_by_side(
-        lake.spark, lambda: quarantine_rejected_lines(lake, files), lambda: load_silver(lake, files.typed(TRIP), month)
+    lines = landed_files(lake, month).parse(TRIP)
+    side_by_side(
+        lake.spark, lambda: quarantine_rejected_lines(lake, lines), lambda: load_silver(lake, lines.accepted, month)
     )
     models = build_gold(lake)
 
@@ -56,7 +56,7 @@ def run_month(
     summary = build_report(GOLD_TESTS, counted).select(
         F.lit(month).alias("source_month"),
         _size_of("landed").alias("files_landed"),
-        F.lit(accepted.get(month, 0)).cast("long").alias("rows_read"),
+        F.lit(lines.accepted_count).cast("long").alias("rows_read"),
         _size_of("delivery").alias("silver_rows"),
         _size_of("fact_trips").alias("fact_rows"),
         _size_of("dim_station").alias("station_rows"),

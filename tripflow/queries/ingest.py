@@ -37,17 +37,18 @@ def archive_extract_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read trip files with reordered, missing or extra columns into one typed table."""
     lake = Lake.scratch(spark)
-    files = _restored_files(lake, data_dir)
-    bronze.quarantine_rejected_lines(lake, files)
-    return files.typed(TRIP)
+    lines = _restored_files(lake, data_dir).parse(TRIP)
+    bronze.quarantine_rejected_lines(lake, lines)
+    return lines.accepted
 
 
 def csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the trip files, clean them and return the written silver table."""
     lake = Lake.scratch(spark)
-    files = _restored_files(lake, data_dir)
-    trips = files.typed(TRIP)
-    side_by_side(spark, lambda: bronze.quarantine_rejected_lines(lake, files), lambda: silver.load_silver(lake, trips))
+    lines = _restored_files(lake, data_dir).parse(TRIP)
+    side_by_side(
+        spark, lambda: bronze.quarantine_rejected_lines(lake, lines), lambda: silver.load_silver(lake, lines.accepted)
+    )
     return silver.read_silver(lake)
 
 

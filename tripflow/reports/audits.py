@@ -16,9 +16,16 @@ _ALWAYS_TEXT = ("start_station_id", "end_station_id")
 
 def csv_layouts(files: CsvFiles) -> DataFrame:
     """Each file's columns with the type that their values suggest, set against the trip layout."""
-    fields = files.records().selectExpr("source_file", "posexplode(fields) as (index, text)").where("text != ''")
-    kinds = fields.groupBy("source_file", "index", narrowest_type(F.col("text")).alias("kind")).count()
-    common_kind = "case when count(*) = 1 then min(kind) when every(kind in ('bigint', 'double')) then 'double' end"
+    accepted_fields = "posexplode(if(reason is null, fields, null)) as (index, text)"
+    kinds = (
+        files.split()
+        .selectExpr("location", "source_file", "is_header", accepted_fields)
+        .where("text != ''")
+        .groupBy("location", "source_file", "is_header", "index", narrowest_type(F.col("text")).alias("kind"))
+        .agg(F.expr("count(*) - int(is_header) as count"))
+        .where("count > 0")
+    )
+    common_kind = "if(min(kind) = max(kind), min(kind), if(every(kind in ('bigint', 'double')), 'double', null))"
     filled = kinds.groupBy("source_file", (F.col("index") + 1).alias("column_position")).agg(
         F.expr(common_kind).alias("kind"), F.sum("count").alias("filled_count")
     )

@@ -67,7 +67,8 @@ def write_csv_parts(lines: DataFrame, folder: str, lines_per_part: int = LINES_P
     parts = lines.select("file", F.floor(F.col("line_no") / lines_per_part).alias("part"), "line_no", "line_text")
     header = F.min("first").over(Window.partitionBy("file"))
     repeated_headers = (
-        parts.groupBy("file", "part")
+        parts.where("line_text != ''")
+        .groupBy("file", "part")
         .agg(F.min(F.struct("line_no", "line_text")).alias("first"))
         .withColumn("header", header)
         .where("header.line_no < first.line_no")

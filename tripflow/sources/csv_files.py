@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.filesystem import CHUNK_BYTES, Files, Location, literal_pattern
-from tripflow.functions.csv_text import count_fields, split_fields, typed_field
+from tripflow.functions.csv_text import split_fields, typed_field
 from tripflow.operators.joins import join_side, memory_size
-from tripflow.operators.projection import map_files, spread, with_column_once
+from tripflow.operators.projection import map_files, spread
 from tripflow.schemas import TEXT, struct
 from tripflow.sinks.files import write_csv_parts
 from tripflow.workspace import empty_frame, materialize_measured, scratch_folder
@@ -29,43 +29,60 @@ from tripflow.workspace import empty_frame, materialize_measured, scratch_folder
 _UNSCANNABLE = re.compile(r"(?:^|/)[_.]|:")
 
 
+@dataclass(frozen=True)
+class ParsedCsv:
+    """The ``accepted`` data lines as typed rows, and each distinct ``rejected`` line with its reason."""
+
+    accepted: DataFrame
+    accepted_count: int
+    rejected: DataFrame
+    months: list[str]
+
+
 @dataclass(frozen=True)
 class CsvFiles:
-    """``headers`` has a row per file, with ``source_file`` and ``source_month``; ``lines`` the rest."""
+    """``headers`` has a row per file, with its ``source_file`` and ``source_month``."""
 
     headers: DataFrame
     lines: DataFrame
+    header_count: int
     header_bytes: int
+    months: list[str]
 
-    def records(self, **per_file: Column) -> DataFrame:
-        """The accepted lines, split into ``fields``, with ``per_file`` columns over their ``header``."""
-        split = with_column_once(self._with_layouts(per_file), "fields", split_fields(F.col("line")))
-        return split.where("array_size(fields) = width")
+    def split(self, **per_file: Column) -> DataFrame:
+        """Every line with its ``fields``, any ``reason`` to reject it, and columns over its file's ``header``.
 
-    def typed(self, schema: StructType) -> DataFrame:
-        """The accepted lines as ``schema`` with their source. Missing columns are null."""
+        The scan doesn't know line numbers. ``is_header`` marks the first line and all that repeat it.
+        """
+        layouts = self.headers.withColumns({"width": F.array_size("header"), **per_file}).drop("header")
+        lines = self.lines.join(join_side(layouts, self.header_bytes), "location")
+        reason = "if(array_size(fields) = width, null, nvl2(fields, 'field_count', 'broken_quoting'))"
+        return lines.withColumn("fields", split_fields(F.col("line"))).withColumns(
+            {"reason": F.expr(reason), "is_header": F.expr("line = header_line")}
+        )
+
+    def parse(self, schema: StructType) -> ParsedCsv:
+        """Read the files once, binding fields to ``schema`` by name. Missing columns are null."""
+        source = ("source_file", "source_month")
         positions = F.transform(F.lit(schema.names), lambda name: F.array_position("header", name).cast("int") - 1)
-        columns = [
+        typed = [
             typed_field(F.expr(f"get(fields, positions[{index}])"), field.dataType).alias(field.name)
             for index, field in enumerate(schema)
         ]
-        return self.records(positions=positions).select(*columns, "source_file", "source_month")
-
-    def line_audit(self) -> DataFrame:
-        """Each distinct rejected line with its ``line_count``; per file, one row counts the accepted."""
-        reason = "case when found = width then null when found is null then 'broken_quoting' else 'field_count' end"
-        return (
-            self._with_layouts({})
-            .withColumn("found", count_fields(F.col("line")))
-            .withColumn("reason", F.expr(reason))
-            .groupBy("source_month", "source_file", "reason", F.expr("nvl2(reason, line, null) as line"))
-            .agg(F.count("*").alias("line_count"))
+        verdict = ("is_header", "reason", F.expr("nvl2(reason, line, null) as line"))
+        lines = self.split(positions=positions).select(*typed, *source, "location", *verdict)
+        lines, measured = materialize_measured(lines, "lines", readable=F.expr("count_if(reason is null)"))
+
+        headers = lines.where("reason is null and is_header")
+        data = lines.where("reason is null and not is_header").unionByName(headers.exceptAll(headers.distinct()))
+        rejected = lines.where("reason is not null").groupBy(*source, "reason", "line")
+        return ParsedCsv(
+            accepted=data.select(*schema.names, *source),
+            accepted_count=measured["readable"] - self.header_count,
+            rejected=rejected.agg(F.count("*").alias("line_count")),
+            months=self.months,
         )
 
-    def _with_layouts(self, per_file: dict[str, Column]) -> DataFrame:
-        layouts = self.headers.withColumns({"width": F.array_size("header"), **per_file}).drop("header")
-        return self.lines.join(join_side(layouts, self.header_bytes), "location")
-
 
 def scan_csv_files(
     spark: SparkSession, folder: str, describe: Callable[[DataFrame], DataFrame], suffix: str = ".csv"
@@ -83,12 +100,18 @@ def scan_csv_files(
     ]
     listing = pa.table([names, locations], pa.schema({"relative_path": pa.string(), "location": pa.string()}))
     listed = spread(spark.createDataFrame(listing), "location")
-    headers = map_files(listed, partial(_read_headers, files, root), struct(listed.schema, header=TEXT))
-    header = split_fields(F.col("header")).alias("header")
-    described = describe(headers).select("location", "source_file", "source_month", header)
-    headers, measured = materialize_measured(described, "headers", size=memory_size(described))
+    headers = map_files(listed, partial(_read_headers, files, root), struct(listed.schema, header_line=TEXT))
+    header = split_fields(F.col("header_line")).alias("header")
+    described = describe(headers).select("location", "source_file", "source_month", "header_line", header)
+    headers, measured = materialize_measured(
+        described,
+        "headers",
+        header_count=F.count("header"),
+        header_bytes=memory_size(described),
+        months=F.collect_set("source_month"),
+    )
     all_in_place = names and not any(location.startswith(copies) for location in locations)
-    return CsvFiles(headers, _data_lines(spark, [root] if all_in_place else locations, suffix), measured["size"])
+    return CsvFiles(headers, _lines(spark, [root] if all_in_place else locations, suffix), **measured)
 
 
 def restore_csv_files(lines: DataFrame, folder: str) -> CsvFiles:
@@ -103,15 +126,13 @@ def restore_csv_files(lines: DataFrame, folder: str) -> CsvFiles:
     return scan_csv_files(lines.sparkSession, folder, describe, suffix=".txt")
 
 
-def _data_lines(spark: SparkSession, paths: list[str], suffix: str) -> DataFrame:
+def _lines(spark: SparkSession, paths: list[str], suffix: str) -> DataFrame:
     if not paths:
         return empty_frame(spark, struct(location=TEXT, line=TEXT))
-    # With a separator that no line contains, the reader only drops each file's first line.
-    reader = spark.read.schema(struct(line=TEXT)).options(
-        header=True, sep="\n", lineSep="\n", quote="", escape="", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}"
-    )
+    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    lines = reader.schema(struct(line=TEXT)).text([literal_pattern(path) for path in paths])
     url = "_metadata.file_path"
-    return reader.csv([literal_pattern(path) for path in paths]).selectExpr(
+    return lines.where(r"line not in ('', '\r')").selectExpr(
         f"coalesce(if(contains({url}, '%'), url_decode(replace({url}, '+', '%2B')), null), {url}) as location",
         r"if(endswith(line, '\r'), string(left(binary(line), octet_length(line) - 1)), line) as line",
     )
@@ -125,5 +146,5 @@ def _read_headers(files: Files, root: str, listed: Iterator[dict]) -> Iterator[d
             with files.open(original) as source, files.create(row["location"]) as copy:
                 shutil.copyfileobj(source, copy, CHUNK_BYTES)
         with io.TextIOWrapper(files.open(original), "utf-8-sig", "replace", newline="\n") as text:
-            header = next((line for line in text if line.strip()), "")
-        yield row | {"header": header.removesuffix("\n").removesuffix("\r")}
+            lines = (line.removesuffix("\n").removesuffix("\r") for line in text)
+            yield row | {"header_line": next(filter(None, lines), None)}
