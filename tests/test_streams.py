@@ -1,6 +1,7 @@
 """Streams across batches, restarts and crashes. Their results on one backlog are in ``test_queries``."""
 
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from tests.builders import BASE, bronze, frame, instant, messages, payload, rows, status, trip, values, wall, window
 from tests.comparing import assert_matches_sql
 from tripflow.filesystem import Location
+from tripflow.lake import Lake
 from tripflow.plans.live_store import AVAILABILITY
+from tripflow.plans.panels import LiveDashboard
 from tripflow.queries.crosscheck import sql_for
 from tripflow.queries.inputs import Inputs
 from tripflow.schemas import AVAILABILITY_WINDOW, BRONZE_TRIP, MESSAGE, STATUS_POLL
@@ -78,6 +81,15 @@ def test_batch_boundaries_restarts_and_repeated_batches_change_nothing(spark, la
     assert_matches_sql(stored, folders["odd"], f"select {', '.join(stored.columns)} from ({sql_for(sql)})")
 
 
+def test_the_stream_and_the_dashboard_also_work_on_a_database(spark, lake):
+    lake = Lake(spark, replace(lake.settings, database_url="jdbc:derby:memory:live;create=true"))
+    for offset, bikes in enumerate([3, 1]):
+        send(lake, 10 * offset, status("a", bikes, offset), status("b", 0, offset))
+        TOPIC_STREAMS["availability"](lake).drain()
+    assert rows(lake.live.read(AVAILABILITY)) == [window("a", 0, 2.0), window("b", 0, 0.0)]
+    assert rows(LiveDashboard(lake).refresh(), "panel", "amount") == [("stations_empty_now", 1.0)]
+
+
 def test_a_window_that_a_later_reading_fills_no_longer_counts_as_empty(lake):
     for offset, (bikes, empty_windows) in enumerate([(0, 1), (2, 0)]):
         send(lake, offset, status("a", bikes, offset))

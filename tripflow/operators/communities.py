@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.operators.graph import renamed
+from tripflow.operators.joins import join_side, memory_size
 from tripflow.workspace import materialize, materialize_measured
 
-# If all nodes moved at once, neighbours would swap places for ever. So some sit each sweep out.
-_MOVING_PERCENT = 70
+# If all nodes moved at once, neighbours would swap places for ever. So while a node may always join a
+# larger community, only this many in a hundred may join a smaller one in the same sweep.
+_DOWNWARD_PERCENT = 30
 _MAX_SWEEPS = 12
 
 
@@ -17,35 +19,37 @@ def louvain(graph: DataFrame, min_gain: float = 0.002) -> DataFrame:
     Nodes move to the neighbouring community that raises modularity most. When all moves together
     promise less than ``min_gain``, communities collapse into nodes, and those move in turn.
     """
-    graph, measured = materialize_measured(graph, "graph", total=F.sum("weight"))
+    graph = materialize(graph, "graph")
     members = graph.selectExpr("src as node", "src as community").distinct()
-    while measured["total"] and (moves := _settled_moves(graph, measured["total"], min_gain)) is not None:
+    while (moves := _settled_moves(graph, min_gain)) is not None:
         members = renamed(members, "community", moves)
         merged = renamed(renamed(graph, "src", moves), "dst", moves)
         graph = materialize(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "graph")
     return members
 
 
-def _settled_moves(graph: DataFrame, total: float, min_gain: float) -> DataFrame | None:
+def _settled_moves(graph: DataFrame, min_gain: float) -> DataFrame | None:
     """The best grouping that the sweeps reach (``old``, ``new``), or None if none is worth making."""
     degrees = graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
     state = degrees.withColumn("community", F.col("node"))
-    tried = []
+    state, measured = materialize_measured(state, "nodes", total=F.sum("degree"), size=memory_size(state))
+    total, size, tried = measured["total"], measured["size"], []
+    if not total:
+        return None
     for sweep in range(_MAX_SWEEPS):
-        state, measured = materialize_measured(
-            _sweep(graph, state, total, sweep), "sweep", quality=F.sum("fit") / total, gain=F.sum("gain") / total
-        )
+        moved = _sweep(graph, state, size, total, sweep)
+        state, measured = materialize_measured(moved, "sweep", quality=F.sum("fit") / total, gain=F.sum("gain") / total)
         tried.append((measured["quality"], state.selectExpr("node as old", "previous as new")))
         if measured["gain"] < min_gain:
             break
     quality, moves = max(tried, key=lambda attempt: attempt[0])
-    return moves if quality >= min_gain else None
+    return join_side(moves, size) if quality >= min_gain else None
 
 
-def _sweep(graph: DataFrame, state: DataFrame, total: float, sweep: int) -> DataFrame:
+def _sweep(graph: DataFrame, state: DataFrame, state_size: int, total: float, sweep: int) -> DataFrame:
     """Move nodes once. ``fit`` is a node's part in the modularity of its ``previous`` community."""
-    state = state.select("node", "community", "degree")
-    pulls = graph.where("src != dst").join(state.selectExpr("node as dst", "community as target"), "dst")
+    nodes = join_side(state.select("node", "community", "degree"), state_size)
+    pulls = graph.where("src != dst").join(nodes.selectExpr("node as dst", "community as target"), "dst")
     staying = state.selectExpr("node", "community as target", "0L as weight")
     sizes = state.groupBy(F.col("community").alias("target")).agg(F.sum("degree").alias("size"))
     options = (
@@ -53,20 +57,23 @@ def _sweep(graph: DataFrame, state: DataFrame, total: float, sweep: int) -> Data
         .unionByName(staying)
         .groupBy("node", "target")
         .agg(F.sum("weight").alias("weight"))
-        .join(sizes, "target")
-        .join(state, "node")
+        .join(join_side(sizes, state_size), "target")
+        .join(nodes, "node")
         .withColumn("stays", F.col("target") == F.col("community"))
         .withColumn("score", F.col("weight") - F.col("degree") / total * F.expr("size - if(stays, degree, 0)"))
     )
     chosen = options.groupBy("node", "community", "degree").agg(
-        F.max(F.struct("score", "stays", "target")).alias("best"), F.expr("max(if(stays, score, null))").alias("fit")
+        F.expr("max(struct(score, stays, size, target)) as best"),
+        F.expr("max(if(stays, score, null)) as fit"),
+        F.expr("max(if(stays, size, null)) as own_size"),
     )
-    moving = F.pmod(F.xxhash64(F.lit(sweep), "node"), 100) < _MOVING_PERCENT
-    return chosen.select(
+    upward = "best.size > own_size or (best.size = own_size and best.target > community)"
+    drawn = f"pmod(xxhash64({sweep}, node), 100) < {_DOWNWARD_PERCENT}"
+    return chosen.selectExpr(
         "node",
         "degree",
         "fit",
-        (F.col("best.score") - F.col("fit")).alias("gain"),
-        F.col("community").alias("previous"),
-        F.when(moving, F.col("best.target")).otherwise(F.col("community")).alias("community"),
+        "best.score - fit as gain",
+        "community as previous",
+        f"if({upward} or {drawn}, best.target, community) as community",
     )

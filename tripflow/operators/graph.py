@@ -5,6 +5,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.operators.joins import join_side, memory_size
 from tripflow.workspace import materialize, materialize_measured
 
 _STEPS_PER_CHECK = 4
@@ -85,19 +86,19 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.008)
     links = materialize(links, "links")
     ends = links.selectExpr("stack(2, src, weight, 0L, dst, 0L, weight) as (node, out_weight, in_weight)")
     weights = ends.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("out_weight", "in_weight")))
-    nodes, measured = materialize_measured(weights, "nodes", size=F.count("*"))
-    if not measured["size"]:
+    nodes, measured = materialize_measured(weights, "nodes", size=memory_size(weights))
+    if not (size := measured["size"]):
         return nodes.withColumn("score", F.lit(0.0))
 
     # Every node also gets a move to itself without a share, which carries its previous values along.
-    moves = links.withColumnRenamed("src", "node").join(nodes, "node")
+    moves = links.withColumnRenamed("src", "node").join(join_side(nodes, size), "node")
     moves = moves.select("node", "dst", (F.expr("weight / out_weight") * damping).alias("share"))
     moves = materialize(moves.unionByName(nodes.selectExpr("node", "node as dst", "double(null) as share")), "moves")
 
     visits = nodes.selectExpr("node", f"{1 / (1 - damping)}D as visits", "0D as change")
     for check in itertools.count():
         for _ in range(_STEPS_PER_CHECK):
-            visits = _moved_once(visits, moves)
+            visits = _moved_once(join_side(visits, size), moves)
         visits, step = materialize_measured(
             visits,
             "visits",

@@ -59,6 +59,11 @@ def dim_station(silver: DataFrame) -> DataFrame:
     return station_states(silver).select(STATION.names)
 
 
+def station_ids(trips: DataFrame) -> DataFrame:
+    """Just the ``station_id`` column of ``dim_station``, which needs no names, positions or times."""
+    return trips.selectExpr("stack(2, start_station_id, end_station_id) as station_id").dropna().distinct()
+
+
 def station_states(silver: DataFrame) -> DataFrame:
     """The station dimension with the time of each value, which makes it mergeable in any order.
 

@@ -54,13 +54,13 @@ def station_position_jitter(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_id_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten station ids from the live side and ten from trips, to compare their schemes."""
     inputs = Inputs(spark, data_dir)
-    return bridge.id_samples(inputs.windows(), inputs.stations())
+    return bridge.id_samples(inputs.windows(), inputs.station_ids())
 
 
 def bridge_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trip stations the live side knows, directly and through short codes."""
     inputs = Inputs(spark, data_dir)
-    return bridge.match_rate(inputs.stations(), inputs.windows(), inputs.bridge())
+    return bridge.match_rate(inputs.station_ids(), inputs.windows(), inputs.bridge())
 
 
 def unbridged_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tripflow.plans.months import delivered_months
 from tripflow.queries.inputs import Inputs
 from tripflow.reports import audits
 from tripflow.schemas import TRIP
-from tripflow.sources.csv_files import CsvFiles, restore_csv_files
+from tripflow.sources.csv_files import ParsedCsv, csv_files_in_table, restore_csv_files
 from tripflow.workspace import side_by_side
 
 
@@ -37,7 +37,7 @@ def archive_extract_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read trip files with reordered, missing or extra columns into one typed table."""
     lake = Lake.scratch(spark)
-    lines = _restored_files(lake, data_dir).parse(TRIP)
+    lines = _read_from_files(lake, data_dir)
     bronze.quarantine_rejected_lines(lake, lines)
     return lines.accepted
 
@@ -45,7 +45,7 @@ def csv_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the trip files, clean them and return the written silver table."""
     lake = Lake.scratch(spark)
-    lines = _restored_files(lake, data_dir).parse(TRIP)
+    lines = _read_from_files(lake, data_dir)
     side_by_side(
         spark, lambda: bronze.quarantine_rejected_lines(lake, lines), lambda: silver.load_silver(lake, lines.accepted)
     )
@@ -54,7 +54,7 @@ def csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_schema_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each trip file's columns and types, and show where it departs from the trip layout."""
-    return audits.csv_layouts(_restored_files(Lake.scratch(spark), data_dir))
+    return audits.csv_layouts(csv_files_in_table(Inputs(spark, data_dir).payloads("trip_csv_lines")))
 
 
 def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,5 +72,5 @@ def _saved_archives(lake: Lake, data_dir: str) -> DataFrame:
     return bronze.save_archives(Inputs(lake.spark, data_dir).table("trip_archives"), lake.path("raw"))
 
 
-def _restored_files(lake: Lake, data_dir: str) -> CsvFiles:
-    return restore_csv_files(Inputs(lake.spark, data_dir).table("trip_csv_lines"), lake.path("restored"))
+def _read_from_files(lake: Lake, data_dir: str) -> ParsedCsv:
+    return restore_csv_files(Inputs(lake.spark, data_dir).table("trip_csv_lines"), lake.path("restored")).parse(TRIP)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripflow import schemas
 from tripflow.lake import Lake
 from tripflow.operators.projection import spread
-from tripflow.plans.dimensions import SIGHTING_COLUMNS, dim_station
+from tripflow.plans.dimensions import SIGHTING_COLUMNS, dim_station, station_ids
 from tripflow.plans.fact import fact_rows, silver_columns_for
 from tripflow.plans.live_store import AVAILABILITY
 from tripflow.plans.silver import clean_trips, load_silver
@@ -28,6 +28,7 @@ TABLES = {
 }
 
 _PAYLOAD_IDS = {
+    "trip_csv_lines": "line_no",
     "status_messages": "topic_offset",
     "status_snapshots": "poll_id",
     "station_info_snapshots": "snapshot_id",
@@ -45,7 +46,7 @@ class Inputs:
         return read_parquet(self.spark, self._path(name), TABLES[name])
 
     def payloads(self, name: str) -> DataFrame:
-        """A table of JSON payloads, laid out for parsing on all cores."""
+        """A table of JSON or CSV text, laid out for parsing on all cores."""
         return self._widened(self.table(name), name)
 
     def stream(self, name: str) -> DataFrame:
@@ -69,6 +70,9 @@ class Inputs:
     def stations(self) -> DataFrame:
         return dim_station(self.silver(*SIGHTING_COLUMNS))
 
+    def station_ids(self) -> DataFrame:
+        return station_ids(self.silver("start_station_id", "end_station_id"))
+
     def bridge(self) -> DataFrame:
         return station_reference(self.payloads("station_info_snapshots"))
 

@@ -1,5 +1,7 @@
 """Reports that span trips and live data, which differ in both their station ids and their clocks."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tripflow.operators.asof import best_recent_match
 from tripflow.operators.joins import lookup_table
 from tripflow.operators.spatial import nearest_within
 from tripflow.plans.live_store import is_empty
-from tripflow.workspace import materialize
+from tripflow.workspace import materialize, side_by_side
 
 
 def id_samples(windows: DataFrame, stations: DataFrame, count: int = 10) -> DataFrame:
@@ -40,23 +42,18 @@ def match_rate(stations: DataFrame, windows: DataFrame, bridge: DataFrame) -> Da
 
 def unbridged(stations: DataFrame, windows: DataFrame, bridge: DataFrame) -> DataFrame:
     """The stations on either side that the bridge fails to connect, with the kind of ``gap``."""
-    from_trips = stations.selectExpr("station_id", "station_name as trip_name")
-    gap = """case
-        when station_id is not null then 'not_in_feed'
-        when short_name is null then 'no_short_name'
-        else 'no_trips'
-    end"""
-    unmatched = (
-        from_trips.join(bridge, F.col("station_id") == F.col("short_name"), "full")
-        .where("station_id is null or gbfs_station_id is null")
-        .selectExpr(
-            f"{gap} as gap",
-            "coalesce(station_id, gbfs_station_id) as station_id",
-            "coalesce(trip_name, station_name) as station_name",
-        )
+    stations, bridge = side_by_side(
+        windows.sparkSession, partial(materialize, stations, "stations"), partial(materialize, bridge, "bridge")
+    )
+    by_code, by_live_id = F.expr("station_id = short_name"), F.expr("station_id = gbfs_station_id")
+    only_in_trips = stations.join(bridge, by_code, "left_anti")
+    only_in_feed = bridge.join(stations, by_code, "left_anti").withColumnRenamed("gbfs_station_id", "station_id")
+    only_in_windows = windows.select("station_id").distinct().join(bridge, by_live_id, "left_anti")
+    return (
+        only_in_trips.selectExpr("'not_in_feed' as gap", "station_id", "station_name")
+        .union(only_in_feed.selectExpr("nvl2(short_name, 'no_trips', 'no_short_name')", "station_id", "station_name"))
+        .union(only_in_windows.selectExpr("'no_reference'", "station_id", "null"))
     )
-    unknown = windows.select("station_id").distinct().join(bridge, F.expr("station_id = gbfs_station_id"), "left_anti")
-    return unmatched.unionByName(unknown.withColumn("gap", F.lit("no_reference")), allowMissingColumns=True)
 
 
 def repair_candidates(stations: DataFrame, feed: DataFrame, radius_m: float = 50) -> DataFrame:

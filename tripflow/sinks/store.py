@@ -80,7 +80,10 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """Changes that become visible together. Its reads include the changes made so far."""
+    """Changes that become visible together. Its reads include the changes made so far.
+
+    Different tables may be changed side by side.
+    """
 
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
         """Put ``rows`` in place of the whole table, or of the given partitions."""

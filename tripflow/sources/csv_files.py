@@ -21,6 +21,7 @@ from tripflow.filesystem import CHUNK_BYTES, Files, Location, literal_pattern
 from tripflow.functions.csv_text import split_fields, typed_field
 from tripflow.operators.joins import join_side, memory_size
 from tripflow.operators.projection import map_files, spread
+from tripflow.operators.ranking import first_per_key
 from tripflow.schemas import TEXT, struct
 from tripflow.sinks.files import write_csv_parts
 from tripflow.workspace import empty_frame, materialize_measured, scratch_folder
@@ -101,17 +102,16 @@ def scan_csv_files(
     listing = pa.table([names, locations], pa.schema({"relative_path": pa.string(), "location": pa.string()}))
     listed = spread(spark.createDataFrame(listing), "location")
     headers = map_files(listed, partial(_read_headers, files, root), struct(listed.schema, header_line=TEXT))
-    header = split_fields(F.col("header_line")).alias("header")
-    described = describe(headers).select("location", "source_file", "source_month", "header_line", header)
-    headers, measured = materialize_measured(
-        described,
-        "headers",
-        header_count=F.count("header"),
-        header_bytes=memory_size(described),
-        months=F.collect_set("source_month"),
-    )
     all_in_place = names and not any(location.startswith(copies) for location in locations)
-    return CsvFiles(headers, _lines(spark, [root] if all_in_place else locations, suffix), **measured)
+    return _with_headers(describe(headers), _lines(spark, [root] if all_in_place else locations, suffix))
+
+
+def csv_files_in_table(lines: DataFrame) -> CsvFiles:
+    """The files whose lines a table of ``schemas.CSV_LINE`` holds, read from the table itself."""
+    lines = lines.where("line_text != ''").withColumnsRenamed({"file_path": "location", "line_text": "line"})
+    first = first_per_key(lines, ["location"], ["line_no"])
+    headers = first.selectExpr("location", "location as source_file", "source_month", "line as header_line")
+    return _with_headers(headers, lines.select("location", "line"))
 
 
 def restore_csv_files(lines: DataFrame, folder: str) -> CsvFiles:
@@ -126,6 +126,16 @@ def restore_csv_files(lines: DataFrame, folder: str) -> CsvFiles:
     return scan_csv_files(lines.sparkSession, folder, describe, suffix=".txt")
 
 
+def _with_headers(headers: DataFrame, lines: DataFrame) -> CsvFiles:
+    header = split_fields(F.col("header_line")).alias("header")
+    headers = headers.select("location", "source_file", "source_month", "header_line", header)
+    months = F.collect_set("source_month")
+    headers, measured = materialize_measured(
+        headers, "headers", header_count=F.count("header"), header_bytes=memory_size(headers), months=months
+    )
+    return CsvFiles(headers, lines, **measured)
+
+
 def _lines(spark: SparkSession, paths: list[str], suffix: str) -> DataFrame:
     if not paths:
         return empty_frame(spark, struct(location=TEXT, line=TEXT))
