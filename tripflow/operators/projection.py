@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripflow.workspace import task_slots
+
 _RESULT_BATCH_ROWS = 4096
 
 
@@ -26,9 +28,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     The explicit partition count keeps adaptive execution from merging them into one task.
     """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *keys)
+    return rows.repartition(task_slots(rows.sparkSession), *keys)
 
 
 def map_files(

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.filesystem import Location
 from tripflow.sinks.store import Store, Transaction
+from tripflow.workspace import task_slots
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -26,6 +27,7 @@ _MOUNTED_CHECKPOINT_OPTIONS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
 
@@ -64,8 +66,11 @@ class Stream:
             query.awaitTermination()
 
     def _options(self) -> dict[str, str]:
-        is_mounted = Location(self.rows.sparkSession, self.checkpoint).qualified().startswith("file:")
-        return _STREAM_OPTIONS | (_MOUNTED_CHECKPOINT_OPTIONS if is_mounted else {})
+        """Every shuffle partition commits a state file per batch, so there are no more than task slots."""
+        spark = self.rows.sparkSession
+        partitions = {_PARTITIONS: str(min(int(spark.conf.get(_PARTITIONS)), task_slots(spark)))}
+        is_mounted = Location(spark, self.checkpoint).qualified().startswith("file:")
+        return _STREAM_OPTIONS | partitions | (_MOUNTED_CHECKPOINT_OPTIONS if is_mounted else {})
 
 
 def stream_id(batch: DataFrame) -> str:
