@@ -1,6 +1,7 @@
 """The broken lines here are made up, and corrupted on purpose."""
 
 import csv
+from dataclasses import replace
 from itertools import product
 from pathlib import Path
 
@@ -92,6 +93,12 @@ def test_rejected_lines_are_quarantined_until_a_corrected_file_arrives(lake):
     assert rows(lake.quarantine.read(REJECTED_LINES)) == []
 
 
+def test_lines_without_a_known_header_stop_the_job_instead_of_vanishing(lake):
+    files = land(lake, {"a.csv": csv_text(trip("R1"))})
+    with pytest.raises(Exception, match="a.csv was not there"):
+        replace(files, headers=files.headers.limit(0)).split().toArrow()
+
+
 def test_a_long_file_is_written_in_parts_that_each_have_the_header(spark, tmp_path):
     lines = [("f", number, f"line {number}") for number in range(7, 0, -1)]
     write_csv_parts(frame(spark, "file string, line_no long, line_text string", lines), str(tmp_path / "out"), 3)

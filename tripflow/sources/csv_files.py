@@ -24,9 +24,10 @@ from tripflow.operators.projection import map_files, spread
 from tripflow.operators.ranking import first_per_key
 from tripflow.schemas import TEXT, struct
 from tripflow.sinks.files import write_csv_parts
-from tripflow.workspace import empty_frame, materialize_measured, scratch_folder
+from tripflow.workspace import empty_frame, materialize, materialize_measured, scratch_folder
 
 # Spark skips files and folders that begin with '_' or '.', and can't open names with a colon.
+# Such files are scanned from a copy.
 _UNSCANNABLE = re.compile(r"(?:^|/)[_.]|:")
 
 
@@ -56,10 +57,11 @@ class CsvFiles:
         The scan doesn't know line numbers. ``is_header`` marks the first line and all that repeat it.
         """
         layouts = self.headers.withColumns({"width": F.array_size("header"), **per_file}).drop("header")
-        lines = self.lines.join(join_side(layouts, self.header_bytes), "location")
+        lines = self.lines.join(join_side(layouts, self.header_bytes), "location", "left")
+        header_line = "coalesce(header_line, raise_error(location || ' was not there when the headers were read'))"
         reason = "if(array_size(fields) = width, null, nvl2(fields, 'field_count', 'broken_quoting'))"
         return lines.withColumn("fields", split_fields(F.col("line"))).withColumns(
-            {"reason": F.expr(reason), "is_header": F.expr("line = header_line")}
+            {"reason": F.expr(reason), "is_header": F.expr(f"line = {header_line}")}
         )
 
     def parse(self, schema: StructType) -> ParsedCsv:
@@ -101,9 +103,13 @@ def scan_csv_files(
     ]
     listing = pa.table([names, locations], pa.schema({"relative_path": pa.string(), "location": pa.string()}))
     listed = spread(spark.createDataFrame(listing), "location")
-    headers = map_files(listed, partial(_read_headers, files, root), struct(listed.schema, header_line=TEXT))
-    all_in_place = names and not any(location.startswith(copies) for location in locations)
-    return _with_headers(describe(headers), _lines(spark, [root] if all_in_place else locations, suffix))
+    paths = [root] if names else []
+    if any(map(_UNSCANNABLE.search, names)):
+        to_copy = listed.where(F.col("location").startswith(copies))
+        materialize(map_files(to_copy, partial(_copy_to_location, files, root), listed.schema), "copied")
+        paths = locations
+    headers = map_files(listed, partial(_read_headers, files), struct(listed.schema, header_line=TEXT))
+    return _with_headers(describe(headers), _lines(spark, paths, suffix))
 
 
 def csv_files_in_table(lines: DataFrame) -> CsvFiles:
@@ -148,13 +154,15 @@ def _lines(spark: SparkSession, paths: list[str], suffix: str) -> DataFrame:
     )
 
 
-def _read_headers(files: Files, root: str, listed: Iterator[dict]) -> Iterator[dict]:
-    """Read each file's first line, after copying it to its ``location`` if that lies elsewhere."""
+def _copy_to_location(files: Files, root: str, listed: Iterator[dict]) -> Iterator[dict]:
     for row in listed:
-        original = f"{root}/{row['relative_path']}"
-        if row["location"] != original:
-            with files.open(original) as source, files.create(row["location"]) as copy:
-                shutil.copyfileobj(source, copy, CHUNK_BYTES)
-        with io.TextIOWrapper(files.open(original), "utf-8-sig", "replace", newline="\n") as text:
+        with files.open(f"{root}/{row['relative_path']}") as source, files.create(row["location"]) as copy:
+            shutil.copyfileobj(source, copy, CHUNK_BYTES)
+        yield row
+
+
+def _read_headers(files: Files, listed: Iterator[dict]) -> Iterator[dict]:
+    for row in listed:
+        with io.TextIOWrapper(files.open(row["location"]), "utf-8-sig", "replace", newline="\n") as text:
             lines = (line.removesuffix("\n").removesuffix("\r") for line in text)
             yield row | {"header_line": next(filter(None, lines), None)}
