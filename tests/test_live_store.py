@@ -1,3 +1,5 @@
+from urllib.parse import unquote
+
 from tests.builders import frame, instant, messages, payload, rows, status, window
 from tripflow.plans.live_store import AVAILABILITY, DAILY_AVAILABILITY, backfill, roll_up
 from tripflow.plans.panels import LiveDashboard
@@ -11,7 +13,7 @@ from tripflow.plans.station_reference import (
 from tripflow.schemas import AVAILABILITY_WINDOW, INFORMATION_SNAPSHOT
 from tripflow.sources.feeds import readings
 
-DAY = 288
+HOUR, DAY = 12, 288
 
 
 def windows(spark, *stored: tuple):
@@ -49,6 +51,24 @@ def test_later_snapshots_extend_the_stored_versions(spark, store):
     ]
 
 
+def test_a_batch_rewrites_only_recent_hours_yet_an_old_window_can_still_be_corrected(spark, store):
+    expected = dict.fromkeys(range(200), 1.0)
+    store.upsert(AVAILABILITY, windows(spark, *(("a", number, mean) for number, mean in expected.items())))
+
+    def rows_written_by(changes: dict[int, float]) -> int:
+        expected.update(changes)
+        before = set(store.read(AVAILABILITY).inputFiles())
+        store.upsert(AVAILABILITY, windows(spark, *(("a", number, mean) for number, mean in changes.items())))
+        assert rows(store.read(AVAILABILITY)) == [window("a", *stored) for stored in sorted(expected.items())]
+        return spark.read.parquet(*map(unquote, set(store.read(AVAILABILITY).inputFiles()) - before)).count()
+
+    written = [rows_written_by(dict.fromkeys(range(start - 2, start + 6), start)) for start in range(200, 230, 6)]
+    assert written[0] == 206
+    assert max(written[1:]) <= 2 * HOUR + 6
+    for old in (216, 215, 192, 191, 0):
+        rows_written_by({old: -1.0})
+
+
 def test_a_backfill_reports_what_it_stored_and_can_be_repeated(spark, store):
     store.upsert(AVAILABILITY, windows(spark, ("a", -DAY, 1.0), ("a", 0, 2.0), ("a", 1, 3.0)))
     retained = readings(messages(spark, [status("a", None, 0), status("a", 4, 600)]))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tripflow.functions.clock import DAY_SECONDS, HOUR_SECONDS, utc_wall
 from tripflow.schemas import AVAILABILITY_WINDOW, DATE, DOUBLE, LONG, TEXT, struct
@@ -12,10 +13,15 @@ LATENESS_SECONDS = 600
 KEEP_DAYS = 2
 
 WINDOW_KEY = ("station_id", "window_start")
-# Windows are stored by UTC day since the epoch, so an upsert's cost doesn't grow with the history.
-WINDOW_DAY = f"floor(unix_seconds(window_start) / {DAY_SECONDS})"
 
-AVAILABILITY = Table("station_availability", AVAILABILITY_WINDOW, WINDOW_KEY, WINDOW_DAY)
+
+def window_table(name: str, **measures: DataType) -> Table:
+    """Windows stored by UTC day since the epoch. A stream's batch rewrites only the latest hours."""
+    day, hour = (f"floor(unix_seconds(window_start) / {seconds})" for seconds in (DAY_SECONDS, HOUR_SECONDS))
+    return Table(name, struct(AVAILABILITY_WINDOW, **measures), WINDOW_KEY, partition=day, period=hour)
+
+
+AVAILABILITY = window_table("station_availability")
 DAILY_AVAILABILITY = Table(
     "daily_availability",
     struct(

@@ -10,6 +10,7 @@ from tripflow.plans.silver import RIDE_KEY, read_silver
 from tripflow.plans.station_reference import feed_stations
 from tripflow.queries.inputs import Inputs
 from tripflow.reports import audits, bridge
+from tripflow.workspace import materialize
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def silver_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trips of each month reach the incrementally loaded fact, and how many don't."""
-    silver = Inputs(spark, data_dir).silver(*RIDE_KEY, "region", "trip_month")
+    silver = materialize(Inputs(spark, data_dir).silver(*RIDE_KEY, "region", "trip_month"), "rides")
     return audits.gold_coverage(silver, incrementally_loaded(silver))
 
 

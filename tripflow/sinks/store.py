@@ -10,6 +10,7 @@ import copy
 import json
 import time
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ from tripflow.workspace import empty_frame, materialize_measured
 Folders = dict[str, list[str]]
 
 _WHOLE = "all"
+# A folder named <partition>_before_<number> holds only rows of earlier periods than that number.
+_SETTLED = "_before_"
 
 
 @dataclass(frozen=True)
@@ -35,6 +38,8 @@ class Table:
 
     ``keys_move`` says that a key may come back in another partition, so upserts must look for it.
     ``arrives_grouped`` says that rows come nearly grouped by partition, which saves a shuffle.
+    ``period`` is a SQL expression that numbers the keys' times more finely than ``partition``. Rows of
+    earlier periods than all of an upsert's then settle, and upserts that move on in time leave them be.
     """
 
     name: str
@@ -43,6 +48,7 @@ class Table:
     partition: str | None = None
     keys_move: bool = False
     arrives_grouped: bool = False
+    period: str = "0"
 
 
 class Snapshot:
@@ -101,11 +107,14 @@ class Transaction(Snapshot):
 
         ``rows`` is computed once. The result reads them back from where they were written.
         """
-        measured = Observation()
-        written = self._write(table, rows.observe(measured, memory_size(rows.select(*table.keys)).alias("size")))
+        measured, key_bytes = Observation(), memory_size(rows.select(*table.keys)).alias("size")
+        written = self._write(table, rows.observe(measured, key_bytes, F.expr(f"min({table.period}) as since")))
         incoming = self._read_folders(table, written)
         if written and self.partitions(table):
-            self._delete(table, join_side(incoming.select(*table.keys), measured.get["size"]), written)
+            keys, partitions = join_side(incoming.select(*table.keys), measured.get["size"]), list(written)
+            if table.keys_move:
+                keys, partitions = self._locate(table, keys)
+            self._delete(table, keys, partitions, measured.get["since"])
         self._add(table, written)
         return incoming
 
@@ -124,12 +133,17 @@ class Transaction(Snapshot):
             self.replace(table, combine(self.read(table, touched)), touched)
         return sorted(written)
 
-    def _delete(self, table: Table, keys: DataFrame, partitions: Iterable[str]) -> None:
-        """Rewrite the partitions that may hold ``keys``, which now belong to ``partitions``."""
-        if table.keys_move:
-            keys, partitions = self._locate(table, keys)
-        if touched := set(partitions).intersection(self.partitions(table)):
-            self.replace(table, self.read(table, touched).join(keys, keys.columns, "left_anti"), touched)
+    def _delete(self, table: Table, keys: DataFrame, partitions: Iterable[str], since: int) -> None:
+        """Rewrite the folders that may hold ``keys``, which lie in ``partitions`` and no earlier period."""
+        settled, unsettled = defaultdict(list), defaultdict(list)
+        for name in partitions:
+            for path in self.tables[table.name].pop(name, []):
+                _, has_bound, bound = path.rpartition(_SETTLED)
+                (settled if has_bound and int(bound) <= since else unsettled)[name].append(path)
+        self._add(table, settled)
+        if unsettled:
+            kept = self._read_folders(table, unsettled).join(keys, keys.columns, "left_anti")
+            self._add(table, self._write(table, kept, f"if({table.period} < {since}, '{_SETTLED}{since}', '')"))
 
     def _locate(self, table: Table, keys: DataFrame) -> tuple[DataFrame, list[str]]:
         """Those of ``keys`` that are already stored, and their partitions.
@@ -147,14 +161,17 @@ class Transaction(Snapshot):
         for name, paths in written.items():
             stored[name] = stored.get(name, []) + paths
 
-    def _write(self, table: Table, rows: DataFrame) -> Folders:
+    def _write(self, table: Table, rows: DataFrame, suffix: str = "''") -> Folders:
         folder = self.store.new_folder(table.name)
-        rows = rows.select(*table.schema.names, F.expr(table.partition or repr(_WHOLE)).alias("part"))
+        rows = rows.selectExpr(*table.schema.names, f"string({table.partition or repr(_WHOLE)}) || {suffix} as part")
         if table.partition and not table.arrives_grouped:
             rows = rebalanced(rows, "part")
         rows.write.mode("append").partitionBy("part").parquet(folder.path)
-        parts = (child for child in folder.children() if child.startswith("part="))
-        return {unquote(part.removeprefix("part=")): [f"{folder.name}/{part}"] for part in parts}
+        written = defaultdict(list)
+        for child in folder.children():
+            if child.startswith("part="):
+                written[unquote(child.removeprefix("part=")).partition(_SETTLED)[0]].append(f"{folder.name}/{child}")
+        return written
 
 
 class Store:

@@ -9,20 +9,15 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.clock import HOUR_SECONDS
 from tripflow.lake import ServingStore
-from tripflow.plans.live_store import AVAILABILITY, WINDOW_DAY, WINDOW_KEY, WINDOW_SECONDS, mean_bikes, per_window
-from tripflow.schemas import AVAILABILITY_WINDOW, DOUBLE, INSTANT, LONG, TEXT, struct
+from tripflow.plans.live_store import AVAILABILITY, WINDOW_KEY, WINDOW_SECONDS, mean_bikes, per_window, window_table
+from tripflow.schemas import DOUBLE, INSTANT, LONG, TEXT, struct
 from tripflow.sinks.store import Table
 from tripflow.sources.feeds import readings
 from tripflow.streaming.runner import Stream
 
-
-def _window_table(name: str, **measures) -> Table:
-    return Table(name, struct(AVAILABILITY_WINDOW, **measures), WINDOW_KEY, WINDOW_DAY)
-
-
-COUNTED_AVAILABILITY = _window_table("counted_availability", readings=LONG)
-REPORTED_AVAILABILITY = _window_table("reported_availability", report_count=LONG)
-SLIDING_AVAILABILITY = _window_table(
+COUNTED_AVAILABILITY = window_table("counted_availability", readings=LONG)
+REPORTED_AVAILABILITY = window_table("reported_availability", report_count=LONG)
+SLIDING_AVAILABILITY = window_table(
     "sliding_availability", avg_docks_available=DOUBLE, renting_share=DOUBLE, readings=LONG
 )
 AVAILABILITY_CHANGES = Table(

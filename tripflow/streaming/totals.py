@@ -7,17 +7,15 @@ Spark's own state it needs no watermark to stay small: a batch reads only the da
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.plans.live_store import LATENESS_SECONDS, WINDOW_DAY, WINDOW_KEY, WINDOW_SECONDS, hours_of, is_empty
-from tripflow.schemas import AVAILABILITY_WINDOW, LONG, TEXT, struct
+from tripflow.plans.live_store import LATENESS_SECONDS, WINDOW_KEY, WINDOW_SECONDS, hours_of, is_empty, window_table
+from tripflow.schemas import LONG, TEXT, struct
 from tripflow.sinks.store import Store, Table, Transaction
 from tripflow.sources.feeds import readings
 from tripflow.streaming.runner import Stream, once_per_batch
 from tripflow.workspace import cached, side_by_side
 
 # The sums are null for windows taken over from history, which a computed window replaces.
-WINDOW_SUMS = Table(
-    "window_sums", struct(AVAILABILITY_WINDOW, usable_count=LONG, bike_sum=LONG), WINDOW_KEY, WINDOW_DAY
-)
+WINDOW_SUMS = window_table("window_sums", usable_count=LONG, bike_sum=LONG)
 SHORTAGE_TOTALS = Table(
     "shortage_totals", struct(station_id=TEXT, window_count=LONG, empty_windows=LONG), keys=("station_id",)
 )
