@@ -4,12 +4,12 @@ import re
 
 import pytest
 
-from tests.builders import bronze, trip
+from tests.builders import bronze, trip, values
 from tripflow.operators import joins
 from tripflow.plans.silver import clean_trips, load_silver, read_silver
 from tripflow.queries.catalog import QUERIES
 from tripflow.queries.inputs import Inputs
-from tripflow.reports.feed import counted_polls
+from tripflow.reports.feed import counted_polls, steps_between
 from tripflow.sources import parquet
 
 REPORTS_WITH_JOINS = [
@@ -50,6 +50,14 @@ def test_cleaning_drops_copies_before_its_only_shuffle(inputs, plan):
     assert re.search("WindowGroupLimit.*Final", after_shuffle)
 
 
+def test_the_timeline_of_a_single_station_is_spread_over_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    polls = spark.range(200_000).selectExpr("'hub' as station_id", "id * 30 as fetched_at", "1 as num_bikes_available")
+    per_task = values(steps_between(polls).selectExpr("spark_partition_id() as task").groupBy("task").count(), "count")
+    assert sum(per_task) == 199_999
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_a_report_reads_only_its_columns_and_its_days(spark, inputs, plan):
     scan = plan(QUERIES["hour_day_pivot"](spark, inputs.folder))
     assert "struct<ride_id:string,started_at:timestamp_ntz,ended_at:timestamp_ntz,source_month:string>" in scan

@@ -1,6 +1,7 @@
 """Streams across batches, restarts and crashes. Their results on one backlog are in ``test_queries``."""
 
 import json
+import time
 from dataclasses import replace
 
 import pytest
@@ -81,6 +82,17 @@ def test_batch_boundaries_restarts_and_repeated_batches_change_nothing(spark, la
     assert_matches_sql(stored, folders["odd"], f"select {', '.join(stored.columns)} from ({sql_for(sql)})")
 
 
+def test_a_reader_beside_the_running_stream_sees_only_whole_batches(lake):
+    stations, seen = [f"s{number}" for number in range(40)], set()
+    with TOPIC_STREAMS["availability"](lake).running() as query:
+        for batch in range(3):
+            send(lake, 100 * batch, *(status(station, 2 * batch, batch) for station in stations))
+            deadline = time.monotonic() + 120
+            while (batch,) * 40 not in seen and query.isActive and time.monotonic() < deadline:
+                seen.add(tuple(values(lake.live.read(AVAILABILITY), "avg_bikes_available")))
+    assert seen - {()} == {(mean,) * 40 for mean in range(3)}
+
+
 def test_the_stream_and_the_dashboard_also_work_on_a_database(spark, lake):
     lake = Lake(spark, replace(lake.settings, database_url="jdbc:derby:memory:live;create=true"))
     for offset, bikes in enumerate([3, 1]):

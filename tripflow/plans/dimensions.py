@@ -11,6 +11,7 @@ from tripflow.operators.versions import build_versions, versions_in_force
 from tripflow.schemas import DATE, LONG, STATION, TEXT, WALL_TIME, struct
 from tripflow.sinks.store import Table, Transaction
 
+# The calendar's first and last day. Reports that join it leave out trips outside them.
 CALENDAR_START = date(2025, 1, 1)
 CALENDAR_END = date(2030, 12, 31)
 

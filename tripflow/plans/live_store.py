@@ -8,6 +8,7 @@ from tripflow.functions.clock import DAY_SECONDS, HOUR_SECONDS, utc_wall
 from tripflow.schemas import AVAILABILITY_WINDOW, DATE, DOUBLE, LONG, TEXT, struct
 from tripflow.sinks.store import Store, Table
 
+# The length of a window, how late its readings may come, and for how many past days it stays stored.
 WINDOW_SECONDS = 300
 LATENESS_SECONDS = 600
 KEEP_DAYS = 2

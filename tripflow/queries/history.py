@@ -13,6 +13,7 @@ from tripflow.queries.inputs import Inputs
 from tripflow.reports import dips, fleet, ridership, routes
 from tripflow.schemas import SILVER_TRIP
 
+# The days that the deliveries cover, and the days of low ridership that two reports look into.
 SEASON = (date(2026, 5, 1), date(2026, 11, 30))
 MAY_DIP = (date(2026, 5, 23), date(2026, 5, 24), date(2026, 5, 25))
 AROUND_MAY_DIP = (date(2026, 5, 23), date(2026, 5, 27))

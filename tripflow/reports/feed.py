@@ -12,6 +12,7 @@ from tripflow.plans.live_store import LATENESS_SECONDS, WINDOW_SECONDS, placed_r
 from tripflow.sources.feeds import ARRIVAL
 from tripflow.workspace import materialize
 
+# The longest gap that still counts as one poll, and the smallest change that is put down to a truck.
 MAX_POLL_GAP_SECONDS = 60
 TRUCK_BIKES = 5
 

@@ -11,9 +11,11 @@ from tripflow.functions.geo import distance_m, is_usable_position
 from tripflow.operators.quantiles import counted_median
 from tripflow.operators.ranking import top_overall
 
+# The length of the station ranking, and the range and bin width of the duration chart.
 TOP = 10
 MAX_CHART_MINUTES = 80
 BIN_MINUTES = 2
+
 POSITION_COLUMNS = ("start_lat", "start_lng", "end_lat", "end_lng")
 
 
