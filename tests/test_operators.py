@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import frame, instant, rows
 from tripflow.functions.clock import DAY_SECONDS
-from tripflow.operators import graph, sequences, spatial
+from tripflow.operators import graph, joins, sequences, spatial
 from tripflow.operators.asof import best_recent_match
 from tripflow.operators.communities import louvain
 
@@ -67,6 +67,17 @@ def test_the_longest_gap_may_span_days(spark, timelines):
     assert rows(sequences.longest_gaps(given, "key", "second")) == [*expected, ("lone", 1, None)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+def test_a_lookup_keeps_every_match_and_leaves_no_task_with_a_whole_key(spark, monkeypatch, configure, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    skewed = spark.range(0, 900, numPartitions=4).selectExpr("id", "array('hub', 'hub', 'unknown')[id % 3] as key")
+    joined = joins.join_lookup(skewed, frame(spark, "key string, name string", [("hub", "Hub"), (None, "")]), "key")
+    result = joined.withColumn("task", F.spark_partition_id()).toArrow()
+    assert rows(result, "id", "name") == [(number, "Hub") for number in range(900) if number % 3 < 2]
+    assert max(Counter(rows(result, "task")).values()) < 300
+
+
 def test_an_as_of_match_includes_both_ends_of_its_tolerance(spark, draw):
     def moments(count: int) -> list[tuple]:
         return [(number, draw.choice(["a", "b", None]), instant(draw.randrange(0, 400, 5))) for number in range(count)]

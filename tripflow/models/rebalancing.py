@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.operators.joins import join_lookup
 from tripflow.workspace import materialize, materialize_measured
 
 # The pooled histogram is bounded: larger steps are fitted as this size, and bustle to two decimals.
@@ -54,7 +55,7 @@ def detect_rebalancing(steps: DataFrame) -> DataFrame:
         _towards(trucks.share, truck_steps, F.sum("count")).alias("truck_share")
     )
     return (
-        changes.join(habits, "station_id")
+        join_lookup(changes, habits, "station_id")
         .withColumn("truck_probability", truck_probability(F.col("truck_share")))
         .selectExpr(*steps.columns, "1 / (1 - bustle) as usual_change", "truck_probability")
         .withColumn("is_truck", F.col("truck_probability") > 0.5)

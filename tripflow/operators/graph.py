@@ -5,7 +5,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.joins import join_side, memory_size
+from tripflow.operators.joins import join_lookup, join_side, memory_size
 from tripflow.workspace import materialize, materialize_measured
 
 _STEPS_PER_CHECK = 4
@@ -28,7 +28,7 @@ def renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
 def named_groups(members: DataFrame, member: str, group: str, name: str, size: str) -> DataFrame:
     """Replace the label ``group`` by the group's smallest member as ``name``, and add its ``size``."""
     groups = members.groupBy(group).agg(F.min(member).alias(name), F.count("*").alias(size))
-    return members.join(groups, group).drop(group)
+    return join_lookup(members, groups, group).drop(group)
 
 
 def connected_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:

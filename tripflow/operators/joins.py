@@ -12,6 +12,7 @@ from tripflow.workspace import materialize_measured
 MAX_BROADCAST_BYTES = 64 << 20
 
 _ROW_OVERHEAD_BYTES = 64
+_SALTS = 16
 
 
 def memory_size(rows: DataFrame) -> Column:
@@ -25,7 +26,15 @@ def join_side(rows: DataFrame, size: int) -> DataFrame:
     return rows.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Compute and measure ``rows``, and return them as a ``join_side``."""
-    stored, measured = materialize_measured(rows, "lookup", size=memory_size(rows))
-    return join_side(stored, measured["size"])
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Inner-join ``rows``, most of which may share a key, with a ``lookup`` of one row per key.
+
+    The lookup is computed and measured first. If it is too large to broadcast, the key is salted.
+    That also gives both sides a shuffle of their own, without which Spark can't split one any further.
+    """
+    lookup, measured = materialize_measured(lookup, "lookup", size=memory_size(lookup))
+    if measured["size"] <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), key)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), _SALTS))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")

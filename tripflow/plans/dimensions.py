@@ -66,14 +66,23 @@ def station_ids(trips: DataFrame) -> DataFrame:
 
 
 def station_states(silver: DataFrame) -> DataFrame:
-    """The station dimension with the time of each value, which makes it mergeable in any order.
+    """The station dimension with the time of each value, which makes it mergeable in any order."""
+    return latest_variants(station_variants(silver))
 
-    Sightings repeat the same few values, so a hash aggregation collapses them before the latest
+
+def station_variants(silver: DataFrame) -> DataFrame:
+    """Every combination of name and position that a station was seen with, how often and when.
+
+    Sightings repeat the same few values, so this hash aggregation collapses them before the latest
     values are picked by a slower, sorting one.
     """
-    variants = sightings(silver).groupBy("station_id", *ATTRIBUTES)
-    seen = variants.agg(F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"))
-    return _latest_states(seen.withColumns({f"{name}_at": F.col("last_seen") for name in ATTRIBUTES}))
+    seen = ("count(*) as sightings", "min(seen_at) as first_seen", "max(seen_at) as last_seen")
+    return sightings(silver).groupBy("station_id", *ATTRIBUTES).agg(*map(F.expr, seen))
+
+
+def latest_variants(variants: DataFrame) -> DataFrame:
+    """Reduce ``station_variants`` to ``station_states``."""
+    return _latest_states(variants.withColumns({f"{name}_at": F.col("last_seen") for name in ATTRIBUTES}))
 
 
 def rebuild_stations(gold: Transaction, silver: DataFrame) -> None:

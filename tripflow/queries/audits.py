@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.plans.dimensions import SIGHTING_COLUMNS, dim_station
+from tripflow.plans.dimensions import SIGHTING_COLUMNS
 from tripflow.plans.fact import incrementally_loaded
 from tripflow.plans.gold import FEED_TESTS
 from tripflow.plans.quality import failing_values
@@ -48,8 +48,7 @@ def data_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_position_jitter(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the positions on trips stray from each station's latest one."""
-    silver = Inputs(spark, data_dir).silver(*SIGHTING_COLUMNS)
-    return audits.position_jitter(silver, dim_station(silver))
+    return audits.position_jitter(Inputs(spark, data_dir).silver(*SIGHTING_COLUMNS))
 
 
 def station_id_samples(spark: SparkSession, data_dir: str) -> DataFrame:

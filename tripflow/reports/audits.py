@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.csv_text import narrowest_type
 from tripflow.functions.geo import distance_m, is_usable_position
+from tripflow.operators.joins import join_lookup
 from tripflow.operators.ranking import first_per_key
-from tripflow.plans.dimensions import sightings
+from tripflow.plans.dimensions import latest_variants, station_variants
 from tripflow.plans.silver import clean_trips, has_positive_duration, region_of
 from tripflow.schemas import TRIP
 from tripflow.sources.csv_files import CsvFiles
+from tripflow.workspace import materialize
 
 _ALWAYS_TEXT = ("start_station_id", "end_station_id")
 
@@ -145,13 +147,15 @@ def gold_coverage(silver: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-def position_jitter(silver: DataFrame, stations: DataFrame) -> DataFrame:
+def position_jitter(silver: DataFrame) -> DataFrame:
     """How far the positions on trips stray from their station's latest known one."""
-    positions = sightings(silver).where(is_usable_position()).groupBy("station_id", "lat", "lng").count()
-    homes = stations.where(is_usable_position()).selectExpr("station_id", "lat as home_lat", "lng as home_lng")
+    variants = materialize(station_variants(silver), "variants")
+    positions = variants.where(is_usable_position()).groupBy("station_id", "lat", "lng")
+    stations = latest_variants(variants).where(is_usable_position())
+    homes = stations.selectExpr("station_id", "lat as home_lat", "lng as home_lng")
     metres = distance_m("lat", "lng", "home_lat", "home_lng")
     return (
-        positions.join(homes, "station_id")
+        join_lookup(positions.agg(F.sum("sightings").alias("count")), homes, "station_id")
         .groupBy("station_id")
         .agg(
             F.sum("count").alias("sightings"),

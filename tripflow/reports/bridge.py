@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.clock import hour_of_day, is_doubtful, local_wall, to_instant
 from tripflow.functions.geo import is_usable_position
 from tripflow.operators.asof import best_recent_match
-from tripflow.operators.joins import lookup_table
+from tripflow.operators.joins import join_lookup
 from tripflow.operators.spatial import nearest_within
 from tripflow.plans.live_store import is_empty
 from tripflow.workspace import materialize, side_by_side
@@ -117,13 +117,13 @@ def availability_at_start(
     silver: DataFrame, windows: DataFrame, bridge: DataFrame, max_age_seconds: int = 1800
 ) -> DataFrame:
     """For each trip, the latest window at its start station that ended shortly before it began."""
-    codes = lookup_table(bridge.selectExpr("gbfs_station_id", "short_name as start_station_id"))
+    codes = bridge.selectExpr("gbfs_station_id", "short_name as start_station_id")
     trips = silver.withColumn("started_utc", to_instant(F.col("started_at")))
     found = ("gbfs_station_id", "window_start", "avg_bikes_available")
     matched = best_recent_match(
         rows=trips,
         asked_at="started_utc",
-        candidates=_measured(windows).join(codes, "gbfs_station_id"),
+        candidates=join_lookup(_measured(windows), codes, "gbfs_station_id"),
         known_at="window_end",
         key="start_station_id",
         tolerance_seconds=max_age_seconds,
