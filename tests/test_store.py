@@ -1,3 +1,4 @@
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -62,6 +63,17 @@ def test_a_key_that_moves_leaves_no_copy_behind_and_null_matches_nothing(store,
     assert store.snapshot().partitions(BY_ITEM) == ["low"]
 
 
+def test_a_merge_adds_to_recent_and_to_settled_rows_alike(spark, store):
+    table = Table("hourly", struct(hour=LONG, rides=LONG), keys=("hour",), partition="hour div 24", period="hour")
+    expected = Counter()
+    for hours in ([1, 2, 3], [3, 4], [4, 5, 24], [3], [2, 25]):
+        expected.update(hours)
+        with store.transaction() as change:
+            rides = frame(spark, table.schema, [(hour, 1) for hour in hours])
+            change.merge(table, rides, lambda both: both.groupBy("hour").agg(F.sum("rides").alias("rides")))
+        assert rows(store.read(table)) == sorted(expected.items())
+
+
 def test_a_transaction_shows_all_its_changes_or_none(spark, store, stock):
     reader = Store(spark, store.root)
     with store.transaction() as change:

@@ -26,6 +26,7 @@ from tripflow.sinks.files import rebalanced
 from tripflow.workspace import empty_frame, materialize_measured
 
 Folders = dict[str, list[str]]
+Transform = Callable[[DataFrame], DataFrame]
 
 _WHOLE = "all"
 # A folder named <partition>_before_<number> holds only rows of earlier periods than that number.
@@ -107,18 +108,18 @@ class Transaction(Snapshot):
 
         ``rows`` is computed once. The result reads them back from where they were written.
         """
-        measured, key_bytes = Observation(), memory_size(rows.select(*table.keys)).alias("size")
-        written = self._write(table, rows.observe(measured, key_bytes, F.expr(f"min({table.period}) as since")))
+        written, measured = self._write_measured(table, rows)
         incoming = self._read_folders(table, written)
         if written and self.partitions(table):
             keys, partitions = join_side(incoming.select(*table.keys), measured.get["size"]), list(written)
             if table.keys_move:
                 keys, partitions = self._locate(table, keys)
-            self._delete(table, keys, partitions, measured.get["since"])
+            since = measured.get["since"]
+            self._rewrite(table, partitions, since, lambda stored: stored.join(keys, keys.columns, "left_anti"))
         self._add(table, written)
         return incoming
 
-    def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
+    def merge(self, table: Table, rows: DataFrame, combine: Transform) -> list[str]:
         """Add ``rows``, one per key, letting ``combine`` reduce old and new rows to one per key.
 
         Returns the partitions that received rows.
@@ -126,15 +127,15 @@ class Transaction(Snapshot):
         if not table.partition:
             self.replace(table, combine(self.read(table).unionByName(rows)))
             return self.partitions(table)
-        written = self._write(table, rows)
+        written, measured = self._write_measured(table, rows)
         touched = written.keys() & self.partitions(table)
         self._add(table, written)
         if touched:
-            self.replace(table, combine(self.read(table, touched)), touched)
+            self._rewrite(table, touched, measured.get["since"], combine)
         return sorted(written)
 
-    def _delete(self, table: Table, keys: DataFrame, partitions: Iterable[str], since: int) -> None:
-        """Rewrite the folders that may hold ``keys``, which lie in ``partitions`` and no earlier period."""
+    def _rewrite(self, table: Table, partitions: Iterable[str], since: int, change: Transform) -> None:
+        """Pass those folders of ``partitions`` through ``change`` that may hold period ``since`` or later."""
         settled, unsettled = defaultdict(list), defaultdict(list)
         for name in partitions:
             for path in self.tables[table.name].pop(name, []):
@@ -142,7 +143,7 @@ class Transaction(Snapshot):
                 (settled if has_bound and int(bound) <= since else unsettled)[name].append(path)
         self._add(table, settled)
         if unsettled:
-            kept = self._read_folders(table, unsettled).join(keys, keys.columns, "left_anti")
+            kept = change(self._read_folders(table, unsettled))
             self._add(table, self._write(table, kept, f"if({table.period} < {since}, '{_SETTLED}{since}', '')"))
 
     def _locate(self, table: Table, keys: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -161,6 +162,12 @@ class Transaction(Snapshot):
         for name, paths in written.items():
             stored[name] = stored.get(name, []) + paths
 
+    def _write_measured(self, table: Table, rows: DataFrame) -> tuple[Folders, Observation]:
+        """Also observe the ``size`` of the rows' keys in memory, and their first period as ``since``."""
+        measured = Observation()
+        metrics = memory_size(rows.select(*table.keys)).alias("size"), F.expr(f"min({table.period}) as since")
+        return self._write(table, rows.observe(measured, *metrics)), measured
+
     def _write(self, table: Table, rows: DataFrame, suffix: str = "''") -> Folders:
         folder = self.store.new_folder(table.name)
         rows = rows.selectExpr(*table.schema.names, f"string({table.partition or repr(_WHOLE)}) || {suffix} as part")
