@@ -5,6 +5,7 @@ can be repeated safely. The exit status is 1 if a data test fails.
 """
 
 import logging
+import sys
 import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -209,3 +210,4 @@ def _run(job: Stream, args: Namespace) -> None:
 
 def _show(result: DataFrame) -> None:
     result.show(SHOWN_ROWS, truncate=False)
+    sys.stdout.flush()
