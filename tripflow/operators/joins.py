@@ -6,6 +6,7 @@ hundredfold, so left to itself it would broadcast tables that no executor can ho
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tripflow.workspace import materialize_measured
 
@@ -16,9 +17,9 @@ _SALTS = 16
 
 
 def memory_size(rows: DataFrame) -> Column:
-    """An aggregate for the bytes that a frame of text and fixed-width columns takes in a hash table."""
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
-    return F.zeroifnull(F.sum(sum(texts, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)))))
+    """An aggregate for the bytes that a frame takes in a hash table."""
+    values = (_value_size(F.col(field.name), field.dataType) for field in rows.schema)
+    return F.zeroifnull(F.sum(sum(values, F.lit(_ROW_OVERHEAD_BYTES))))
 
 
 def join_side(rows: DataFrame, size: int) -> DataFrame:
@@ -38,3 +39,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), _SALTS))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
+def _value_size(value: Column, kind: DataType) -> Column:
+    slot = F.lit(8).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            return slot + F.zeroifnull(F.octet_length(value))
+        case StructType():
+            return sum((_value_size(value[field.name], field.dataType) for field in kind), slot)
+        case ArrayType():
+            return F.coalesce(F.aggregate(value, slot, lambda size, x: size + _value_size(x, kind.elementType)), slot)
+    return slot

@@ -2,11 +2,13 @@
 they outlive any executor.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark import inheritable_thread_target
@@ -16,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from tripflow.filesystem import OwnFolder
 
+_passing: ContextVar[list[tuple[DataFrame, OwnFolder]]] = ContextVar("passing")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path below ``spark.checkpoint.dir`` that lasts as long as the application."""
@@ -24,9 +28,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table: this cuts the lineage and gives true sizes."""
-    folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, _application_folder(spark, _shared_root(spark)), label)
+    rows.write.mode("append").parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _passing.get([]).append((table, folder))
+    return table
 
 
 def materialize_measured(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict]:
@@ -36,6 +43,29 @@ def materialize_measured(rows: DataFrame, label: str, **metrics: Column) -> tupl
     return materialize(observed, label), observation.get
 
 
+@contextmanager
+def passing_tables() -> Iterator[Callable[..., None]]:
+    """Free scratch space as a job goes on.
+
+    Yields ``keep_only(*tables)``, which removes all that ``materialize`` has made within the block
+    except these very results of it. What is left at the end passes to the enclosing block.
+    """
+    made = []
+
+    def keep_only(*tables: DataFrame) -> None:
+        for table, folder in list(made):
+            if not any(table is kept for kept in tables):
+                folder.remove()
+                made.remove((table, folder))
+
+    token = _passing.set(made)
+    try:
+        yield keep_only
+    finally:
+        _passing.reset(token)
+        _passing.get([]).extend(made)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several writes use them."""
@@ -69,7 +99,7 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 
 def _shared_root(spark: SparkSession) -> str:
