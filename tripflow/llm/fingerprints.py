@@ -63,6 +63,7 @@ class Fingerprinter:
         filled = self._densified(minima.reshape(-1, self.bins))
         # Mixing in the bin keeps the bins that borrowed one value from agreeing by chance all together.
         lowest = mixed(filled + np.arange(self.bins, dtype=np.uint64)).astype(np.uint8) & (1 << self.bits) - 1
+        lowest[np.diff(bounds) == 0] = 0
         shifted = lowest.reshape(-1, 8 // self.bits) << np.arange(0, 8, self.bits, dtype=np.uint8)
         return packed(np.arange(len(texts) + 1) * self._size, shifted.sum(axis=1, dtype=np.uint8))
 
