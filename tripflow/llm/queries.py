@@ -9,13 +9,21 @@ from pyspark.sql import functions as F
 from tripflow.filesystem import literal_pattern
 from tripflow.llm.boilerplate import drop_boilerplate_lines
 from tripflow.llm.decontamination import find_benchmark_passages
+from tripflow.llm.extraction import extract_main_text
+from tripflow.llm.frames import Lookup, row_key
+from tripflow.llm.language_id import train_language_centroids
+from tripflow.llm.language_model import train_language_model, with_subwords
+from tripflow.llm.minmax import MinMaxHash
+from tripflow.llm.near_duplicates import near_duplicate_groups
 from tripflow.llm.packing import pack, token_pieces
 from tripflow.llm.secrets import RANDOM, SHAPES, find_secrets
 from tripflow.llm.sharding import assign_shards, shard_of
 from tripflow.llm.subwords import BytePairs, vocabulary_file
 from tripflow.llm.texts import whole_text
+from tripflow.llm.word_counts import count_words
 from tripflow.operators.projection import spread
 from tripflow.sources.parquet import leaves_cores_idle
+from tripflow.workspace import materialize
 
 SHARDS = 8
 
@@ -61,12 +69,25 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return assign_shards(manifest, SHARDS).withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every web page, and its length in code points."""
+    extracted = extract_main_text(read_table(spark, sf_dir, "pages", "page_id"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     pieces = token_pieces(documents(spark, sf_dir), standard_vocabulary())
     return pack(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) as ids_crc32", "doc_tokens"))
 
 
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's nearest language, learned without the labels of a held-out quarter."""
+    docs = documents(spark, sf_dir).withColumn("held_out", _in_fold(2, 4))
+    model = train_language_centroids(docs.where("not held_out"))
+    return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, counts and a digest of the secrets of known shapes, and all spans as ``kind:start:end``."""
     vocabulary = BytePairs.from_ranks(vocabulary_file("byte_bpe_50k.tiktoken"))
@@ -84,5 +105,27 @@ def texts_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "source", "text", "n_lines", "n_dropped")
 
 
+def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, by pairs of consecutive words."""
+    return near_duplicate_groups(documents(spark, sf_dir), MinMaxHash(shingle_words=2))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log10 probability by word counts and by attention, both learned without a tenth."""
+    vocabulary = standard_vocabulary()
+    docs = documents(spark, sf_dir).select("doc_id", "text", _in_fold(0, 10).alias("held_out"), row_key().alias("key"))
+    counts = count_words(docs.where("not held_out"))
+    baseline = Lookup(counts.score(docs).select("key", "n_tokens", "n_known", "base_score").distinct(), "baseline")
+    encoded = materialize(with_subwords(docs, vocabulary), "subwords")
+    scored = train_language_model(encoded.where("not held_out"), vocabulary).score(encoded)
+    both = baseline.attach(scored, F.col("key")).withColumn("train_tokens", F.lit(counts.tokens).cast("long"))
+    return both.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords")
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of the id as text leaves this remainder. A row without an id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
