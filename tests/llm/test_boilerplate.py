@@ -11,7 +11,7 @@ def by_counting(rows, ratio, min_pages):
     pages = {(host, text) for _, text, host in rows if text is not None}
     totals = Counter(host for host, _ in pages)
     counts = Counter((host, line) for host, text in pages for line in {x.strip(" \t\r") for x in text.split("\n")})
-    frequent = {key for key, count in counts.items() if key[1] and count >= min_pages and count / totals[key[0]] > ratio}
+    frequent = {key for key, n in counts.items() if key[1] and n >= min_pages and n / totals[key[0]] > ratio}
     for doc_id, text, host in rows:
         lines = [] if text is None else text.split("\n")
         kept = [line for line in lines if (host, line.strip(" \t\r")) not in frequent]
@@ -24,10 +24,8 @@ def test_results_are_those_of_counting(spark, request, large):
         request.getfixturevalue("no_broadcasts")
     draw = random.Random(0)
     common = ["Home", " Home\r", "Imprint", "", "  ", "Rare"]
-    rows = [
-        (n, "\n".join([*draw.choices(common, [9, 3, 4, 3, 1, 0.3], k=3), prose(n, 4)]), draw.choice(["a", "a", "b", None]))
-        for n in range(300)
-    ]
+    texts = ("\n".join([*draw.choices(common, [9, 3, 4, 3, 1, 0.3], k=3), prose(n, 4)]) for n in range(300))
+    rows = [(n, text, draw.choice(["a", "a", "b", None])) for n, text in enumerate(texts)]
     rows += [(*row, "a") for row in odd_rows()] + [rows[0], (None, "Home\nHome", "a"), (1, "Home", "tiny")]
     rows.append((2000, "\n".join(f"Home\nline {n}" for n in range(30_000)), "a"))
     docs = with_extras(frame(spark, rows, "source"), "n_lines", "_dropped", "_lines", "host", "line")
@@ -41,7 +39,8 @@ def test_the_share_is_relative_to_the_site_and_a_tie_stays(spark):
     rows = [(n, f"page {n}" + "\nMenu" * (n < 5), site) for site, pages in sites.items() for n in range(pages)]
     rows += [(n, "A much-copied article.", "mirror") for n in range(50)]
     cleaned = drop_boilerplate_lines(frame(spark, rows, "source"), ratio=0.5)
-    assert dict(cleaned.groupBy("source").sum("n_dropped").collect()) == {"small": 5, "tied": 0, "large": 0, "mirror": 0}
+    dropped = dict(cleaned.groupBy("source").sum("n_dropped").collect())
+    assert dropped == {"small": 5, "tied": 0, "large": 0, "mirror": 0}
 
 
 def test_hosts_can_come_from_urls(spark):

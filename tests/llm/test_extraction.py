@@ -15,6 +15,7 @@ STORY = f"<h1>Ferry day</h1><p>{FIRST}</p><h2>Later</h2><p>Yes.</p><ul><li>bell<
 TEXT = f"Ferry day {FIRST} Later Yes. bell lamp {SECOND}"
 MENU = "<ul>" + "<li><a href='/x'>Some other page, really.</a></li>" * 30 + "</ul>"
 CHATTER = "<p>I disagree, strongly, and I will say so at length. Again, and again, and again!</p>"
+SOUP = "<p> </p> <li> <td> <tr> <h1> </h1> <b> </b> <svg> <div> </div> <nav> < > <!-- x. &".split()
 
 LAYOUTS = {
     "tags": f"<header><h1>Site</h1>{CHATTER}</header><nav>{MENU}</nav><article>{STORY}</article>"
@@ -58,7 +59,7 @@ def test_markup(source, text):
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <h1> </h1> <b> </b> <svg> <div> </div> <nav> < > <!-- x. &".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_no_tag_soup_fails(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())

@@ -20,7 +20,8 @@ def test_words_and_shingles_are_those_of_the_definition():
     assert [spelled[a:b] for a, b in zip(words.bounds, words.bounds[1:])] == [words_of(text) for text in TEXTS]
     for width in (1, 2, 5):
         bounds, hashes = shingle_hashes(pa.array(TEXTS), width)
-        assert [len(set(hashes[a:b])) for a, b in zip(bounds, bounds[1:])] == [len(shingles_of(t, width)) for t in TEXTS]
+        sizes = [len(set(hashes[a:b])) for a, b in zip(bounds, bounds[1:])]
+        assert sizes == [len(shingles_of(text, width)) for text in TEXTS]
 
 
 def test_broken_utf8_reaches_a_kernel_as_replacement_characters(spark):

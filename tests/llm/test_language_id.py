@@ -43,7 +43,8 @@ def test_new_texts_are_named_in_each_script_of_their_language(spark, model):
 
 def test_unknown_languages_are_rejected(spark, model):
     rows = [(n, speak(language, n)) for n in range(20) for language in ("foreign", "foreign in latin")]
-    assert all(row.rejected and row.lang_pred in model.languages for row in model.identify(frame(spark, rows)).collect())
+    named = model.identify(frame(spark, rows)).collect()
+    assert all(row.rejected and row.lang_pred in model.languages for row in named)
 
 
 def test_odd_rows(spark, model):

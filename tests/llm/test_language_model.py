@@ -103,7 +103,8 @@ def test_word_counts_score_by_the_formula_wherever_the_words_are_split(spark, le
     counts = Counter(word for _, text in rows[:learned] for word in [*words_of(text), None])
     total = counts.total() + 0.1 * (len(counts) + 1)
     docs = frame(spark, [(*row, row[1]) for row in rows], "original")
-    scored = count_words(frame(spark, rows[:learned]), max_frequent).score(with_extras(docs, "n_known", "_row")).collect()
+    learned_counts = count_words(frame(spark, rows[:learned]), max_frequent)
+    scored = learned_counts.score(with_extras(docs, "n_known", "_row")).collect()
     assert len(scored) == len(rows) and extras_survive(scored)
     for row in scored:
         seen = [counts[word] for word in [*words_of(row.original), None]]

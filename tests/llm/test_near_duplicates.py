@@ -58,7 +58,8 @@ def test_components_in_one_task_and_across_the_cluster(spark, monkeypatch, links
     monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     path = random.Random(0).sample(range(40), 40)
     links = spark.createDataFrame([*zip(path, path[1:]), *((99, n) for n in range(50, 99))], "src long, dst long")
-    assert dict(components.smallest_linked(links).collect()) == dict.fromkeys(path, 0) | dict.fromkeys(range(50, 100), 50)
+    expected = dict.fromkeys(path, 0) | dict.fromkeys(range(50, 100), 50)
+    assert dict(components.smallest_linked(links).collect()) == expected
 
 
 def test_minima_and_maxima_each_agree_as_often_as_the_sets_do():

@@ -5,7 +5,7 @@ import corpus_pipeline
 from tests.llm.corpora import extras_survive, stored, with_extras
 from tripflow.llm.queries import read_table
 
-SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()})
+SCHEMA = pa.schema(dict(doc_id=pa.int64(), text=pa.string(), lang=pa.string(), source=pa.string(), n_chars=pa.int64()))
 # A made-up benchmark question.
 QUESTION = "Which of these four docks is nearest to the old ferry landing on the river?"
 

@@ -88,7 +88,8 @@ def test_secret_spans(spark, sample):
 
 def test_language_model_scores(spark, sample):
     rows = queries.language_model_scores(spark, sample).collect()
-    assert {row.doc_id: row.n_tokens for row in rows} == {d["doc_id"]: len(words_of(d["text"])) + 1 for d in stored(sample)}
+    expected = {doc["doc_id"]: len(words_of(doc["text"])) + 1 for doc in stored(sample)}
+    assert {row.doc_id: row.n_tokens for row in rows} == expected
     assert {row.train_tokens for row in rows} == {sum(row.n_tokens for row in rows if not row.held_out)}
     assert all(row.held_out or row.n_known == row.n_tokens for row in rows)
     seen, unseen = (mean(row.score / row.n_subwords for row in rows if row.held_out == side) for side in (False, True))

@@ -63,4 +63,5 @@ def _boilerplate(pages: DataFrame, ratio: float, min_pages: int) -> Lookup:
     counts = materialize(lines.groupBy("host", "line").count().where(F.col("count") >= min_pages), "line-counts")
     totals = Lookup(counts.where("line is null").selectExpr("host", "count as total"), "host-totals")
     shares = totals.attach(counts.where("line is not null"), F.col("host"), "inner", F.col("line"))
-    return Lookup(shares.where(F.expr("count / total") > ratio).select(F.struct("host", "line").alias("at")), "templates")
+    frequent = shares.where(F.expr("count / total") > ratio)
+    return Lookup(frequent.select(F.struct("host", "line").alias("site_line")), "boilerplate")

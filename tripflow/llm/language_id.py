@@ -175,7 +175,8 @@ def _spherical_k_means(vectors: _Vectors, clusters: int) -> np.ndarray:
     rows, size = owners(vectors.bounds), len(vectors.bounds) - 1
     members, kept, best = np.minimum(np.arange(size), clusters), np.arange(min(size, clusters)), 0
     while True:
-        sums = np.bincount(vectors.features * (clusters + 1) + members[rows], vectors.weights, _FEATURES * (clusters + 1))
+        cells = vectors.features * (clusters + 1) + members[rows]
+        sums = np.bincount(cells, vectors.weights, _FEATURES * (clusters + 1))
         sums = sums.reshape(_FEATURES, -1)[:, kept]
         centroids = np.ascontiguousarray(sums / np.linalg.norm(sums, axis=0), np.float32)
         cosines = vectors.cosines(centroids)

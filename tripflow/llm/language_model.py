@@ -84,10 +84,12 @@ class LanguageModel:
                     tokens += counted.sum()
             if tokens:
                 places = np.arange(len(self.parameters))
-                yield pa.record_batch(dict(place=places, value=optimizer.parameters, tokens=np.full_like(places, tokens)))
+                seen = np.full_like(places, tokens)
+                yield pa.record_batch({"place": places, "value": optimizer.parameters, "tokens": seen})
 
         results = encoded.select("subwords").mapInArrow(descend, "place long, value float, tokens long")
-        means = results.groupBy("place").agg(F.expr("float(sum(double(value) * tokens) / sum(tokens)) as mean")).toArrow()
+        mean = F.expr("float(sum(double(value) * tokens) / sum(tokens)) as mean")
+        means = results.groupBy("place").agg(mean).toArrow()
         return replace(self, parameters=means.sort_by("place")["mean"].to_numpy()) if len(means) else self
 
     def _scores(self, subwords: pa.Array, overlap: int) -> pa.Array:
@@ -173,4 +175,5 @@ def _untrained(layer: AttentionLayer, counts: np.ndarray, begins_word: np.ndarra
     symbols, frequent = classes.copy(), by_frequency[: layer.inputs - layer.outputs]
     symbols[frequent] = layer.outputs + np.arange(len(frequent))
     totals = np.bincount(classes, counts, layer.outputs)
-    return LanguageModel(layer, layer.initial(totals / totals.sum()), symbols, classes, np.log(counts / totals[classes]))
+    parameters = layer.initial(totals / totals.sum())
+    return LanguageModel(layer, parameters, symbols, classes, np.log(counts / totals[classes]))

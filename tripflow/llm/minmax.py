@@ -81,7 +81,8 @@ class MinMaxHash:
         bounds, shingles = sets.offsets.to_numpy(), sets.values.to_numpy()
         sizes = np.diff(bounds).astype(np.int64)
         starts, filled = bounds[:-1][sizes > 0], bounds_of(sizes > 0)
-        digests = np.column_stack([np.add.reduceat(part, starts) for part in (shingles, mixed(shingles).view(np.int64))])
+        halves = (shingles, mixed(shingles).view(np.int64))
+        digests = np.column_stack([np.add.reduceat(half, starts) for half in halves])
         signatures = self.signatures(starts, shingles)
         buckets = mixed(np.arange(len(signatures) // self.band_rows))[:, None]
         for row in range(self.band_rows):

@@ -53,7 +53,8 @@ def _groups(docs: DataFrame, hashing: MinMaxHash) -> DataFrame:
         sketched = docs.select("doc_id", row_key().alias("key"), over_texts(hashing.sketch, SKETCH).alias("sketch"))
         sketches = materialize(sketched.select("doc_id", "key", "sketch.*"), "sketches")
         equal = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("digest", "n_shingles", "buckets")
-        nodes = materialize(equal.agg(F.min("doc_id").cast("long").alias("node"), F.count("*").alias("copies")), "nodes")
+        nodes = equal.agg(F.min("doc_id").cast("long").alias("node"), F.count("*").alias("copies"))
+        nodes = materialize(nodes, "nodes")
         components = _components(_shared_buckets(nodes), docs, hashing)
 
         originals = Lookup(nodes.where("copies > 1").select("digest", "node"), "originals")
@@ -106,8 +107,9 @@ def _unsettled(members: DataFrame, components: Lookup) -> DataFrame:
     """
     members = components.attach(members, F.col("node")).withColumn("component", F.coalesce("component", "node"))
     parts = members.groupBy("bucket", "component").count()
-    homes = parts.groupBy("bucket").agg(F.expr("min_by(component, (-count, component)) as home"), F.count("*").alias("n"))
-    mixed = Lookup(homes.where("n > 1").drop("n"), "homes").attach(members, F.col("bucket"), "inner", F.col("node"))
+    largest = F.expr("min_by(component, (-count, component)) as home")
+    homes = parts.groupBy("bucket").agg(largest, F.count("*").alias("parts")).where("parts > 1").drop("parts")
+    mixed = Lookup(homes, "homes").attach(members, F.col("bucket"), "inner", F.col("node"))
     return materialize(mixed.select("home", "node", "component", "n_shingles").distinct(), "unsettled")
 
 

@@ -65,7 +65,8 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
     rank_name, run_name = spare_name(pieces, "rank"), spare_name(pieces, "run")
     plan = np.array(list(_runs(shortest_pack_first(histogram, capacity))), np.int64).reshape(-1, len(_RUN_FIELDS))
-    runs = pieces.sparkSession.createDataFrame(pa.table(list(plan.T), _RUN_FIELDS)).select(F.struct("*").alias(run_name))
+    runs = pieces.sparkSession.createDataFrame(pa.table(list(plan.T), _RUN_FIELDS))
+    runs = runs.select(F.struct("*").alias(run_name))
     rank, run = F.col(rank_name), F.col(run_name)
     in_run = (F.col("length") == run["length"]) & (rank >= run["first_rank"]) & (rank < run["end_rank"])
     placed = with_rank(pieces, rank_name, "length", ["doc_id", "start"]).join(F.broadcast(runs), in_run)

@@ -12,7 +12,8 @@ with docs as (
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') as words, least(len(words), 10) as width
     from benchmark
 ), windows as (
-    select item_id, unnest([array_to_string(words[i:i + width - 1], ' ') for i in range(1, len(words) - width + 2)]) as run
+    select item_id,
+        unnest([array_to_string(words[i:i + width - 1], ' ') for i in range(1, len(words) - width + 2)]) as run
     from items where width > 0
 ), runs as (
     select doc_id, width, unnest(range(1, len(words) - width + 2)) as place,
@@ -64,7 +65,8 @@ with recursive docs as (
     from documents
 ), sets as (
     select doc_id,
-        if(len(words) < 2, words, list_distinct([words[i] || ' ' || words[i + 1] for i in range(1, len(words))])) as shingles
+        if(len(words) < 2, words, list_distinct([words[i] || ' ' || words[i + 1] for i in range(1, len(words))]))
+            as shingles
     from docs
 ), members as (
     select doc_id, len(shingles) as size, unnest(shingles) as shingle from sets
