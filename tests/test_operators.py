@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import combinations, pairwise, product
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import frame, instant, rows
 from tripflow.functions.clock import DAY_SECONDS
-from tripflow.operators import graph, joins, sequences, spatial
+from tripflow.operators import communities, graph, joins, sequences, spatial
 from tripflow.operators.asof import best_recent_match
 from tripflow.operators.communities import louvain
 
@@ -30,6 +31,11 @@ def timelines(draw) -> dict[str, list[tuple]]:
     return {key: [(key, second, draw.randrange(99)) for second in sorted(draw.sample(seconds, 30))] for key in "abc"}
 
 
+@pytest.fixture(params=[joins.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+def either_join(request, monkeypatch) -> None:
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", request.param)
+
+
 def flat(timelines: dict[str, list[tuple]]) -> list[tuple]:
     return [row for line in timelines.values() for row in line]
 
@@ -78,7 +84,7 @@ def test_a_lookup_keeps_every_match_and_leaves_no_task_with_a_whole_key(spark, m
     assert max(Counter(rows(result, "task")).values()) < 300
 
 
-def test_an_as_of_match_includes_both_ends_of_its_tolerance(spark, draw):
+def test_an_as_of_match_includes_both_ends_of_its_tolerance(spark, draw, either_join):
     def moments(count: int) -> list[tuple]:
         return [(number, draw.choice(["a", "b", None]), instant(draw.randrange(0, 400, 5))) for number in range(count)]
 
@@ -130,7 +136,7 @@ def test_components_follow_long_chains_and_large_stars(spark, draw):
     assert partition_of(rows(result, "id", "component")) == set(brute_force.groups_of(range(400), links).values())
 
 
-def test_choices_lead_to_their_mutual_pair_however_far_it_is(spark):
+def test_choices_lead_to_their_mutual_pair_however_far_it_is(spark, either_join):
     choices = [*pairwise(range(40)), (39, 38), (50, 51), (51, 50), (52, 50), (49, 52)]
     result = graph.mutual_trees(frame(spark, "src long, dst long", choices))
     assert partition_of(rows(result, "src", "component")) == {frozenset(range(40)), frozenset(range(49, 53))}
@@ -143,8 +149,25 @@ def test_page_rank_holds_its_tolerance_with_dead_ends_traps_and_a_hub(spark, dra
     assert dict(rows(result, "node", "score")) == pytest.approx(brute_force.page_rank(links), rel=0.008)
 
 
-def test_planted_communities_are_found(spark, draw):
+def test_planted_communities_are_found(spark, draw, either_join):
     chances = {(a, b): 0.6 if a // 15 == b // 15 else 0.02 for a, b in combinations(range(75), 2)}
     links = [(*link, draw.randint(1, 3)) for link, chance in chances.items() if draw.random() < chance]
     found = rows(louvain(graph.both_ways(frame(spark, LINKS, links))), "node", "community")
     assert partition_of(found) == {frozenset(range(first, first + 15)) for first in range(0, 75, 15)}
+
+
+def test_sweeps_go_on_while_modularity_rises_and_leave_no_passes_behind(spark, monkeypatch):
+    sweeps, sweep = [], communities._sweep
+
+    def slowly_improving(*arguments):
+        sweeps.append(arguments[-1])
+        return sweep(*arguments).withColumns({"fit": F.lit(min(sweeps[-1], 14) - 20.0), "gain": F.lit(1.0)})
+
+    def passes() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/sweep-*"))
+
+    monkeypatch.setattr(communities, "_sweep", slowly_improving)
+    before = passes()
+    louvain(graph.both_ways(frame(spark, LINKS, [(1, 2, 1)])))
+    assert sweeps == list(range(17))
+    assert len(passes() - before) <= 2

@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import bronze, trip, values
-from tripflow.operators import joins
+from tripflow.operators import communities, graph, joins
+from tripflow.operators.asof import best_recent_match
+from tripflow.plans.dimensions import with_station_versions
 from tripflow.plans.silver import clean_trips, load_silver, read_silver
 from tripflow.queries.catalog import QUERIES
 from tripflow.queries.inputs import Inputs
@@ -84,3 +87,49 @@ def test_a_report_needs_no_broadcast_no_cross_join_and_no_python(spark, inputs,
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     assert not re.search("Broadcast|Cartesian|Python|Pandas|Arrow", plan(QUERIES[name](spark, inputs.folder)))
+
+
+def test_a_hub_in_one_half_hour_is_spread_over_many_tasks(spark, configure, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    trips = spark.range(9000).selectExpr("id", "'hub' as key", "timestamp_seconds(id % 600) as at")
+    matched = best_recent_match(trips, "at", trips.limit(1), "at", "key", 1800, F.struct("id"))
+    per_task = values(matched.selectExpr("spark_partition_id() as task").groupBy("task").count(), "count")
+    assert sum(per_task) == 9000 and max(per_task) < 9000 / 2
+
+
+def test_a_giant_community_and_a_giant_zone_meet_their_lookups_salted(spark, plan, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    plans = []
+    for module in (communities, graph):
+
+        def recorded(rows, label, original=module.materialize_measured, **metrics):
+            plans.append(plan(rows))
+            return original(rows, label, **metrics)
+
+        monkeypatch.setattr(module, "materialize_measured", recorded)
+    star = spark.range(30).selectExpr("id as src", "if(id = 0, 1L, 0L) as dst", "1L as weight")
+    graph.mutual_trees(star)
+    communities.louvain(graph.both_ways(star.where("src > 0")))
+    found = re.findall(r"Join \[[^]]*]", "".join(plans))
+    assert all("_salt" in keys for keys in found)
+    assert all(any(key in keys for keys in found) for key in ("ahead", "target"))
+
+
+def test_adaptive_execution_splits_a_hub_day_in_the_version_lookup(spark, plan, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    fields = {name: F.lit(value) for name, value in trip("R").items()}
+    trips = with_station_versions(spark.range(0, 40_000, numPartitions=8).withColumns(fields))
+    assert len(trips.toArrow()) == 40_000
+    assert plan(trips).count("skew=true") == 2
+
+
+def test_keys_too_many_to_broadcast_shuffle_only_likely_matches(spark, plan, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    stored, keys = (spark.range(*span).selectExpr("string(id) as ride_id") for span in ((300_000,), (299_900, 301_900)))
+    matches = joins.with_keys_among(stored, keys, keys.agg(joins.memory_size(keys)).first()[0])
+    assert re.search("SortMergeJoin.*Exchange.*BroadcastHashJoin", plan(matches), re.S)
+    assert matches.count() == 100
+    assert 100 <= joins._perhaps_among(stored, keys, 2000).count() < 400

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.operators.joins import join_lookup
+
 
 def best_recent_match(
     rows: DataFrame,
@@ -18,7 +20,7 @@ def best_recent_match(
     ``match`` is a struct over the candidate's columns, and the smallest one wins. Both ends of the
     tolerance are included. Candidates are reduced to one per key and time, and packed into buckets
     as long as the tolerance; on a five-minute grid, half an hour packs a dozen. Every row meets a
-    single bucket, so rows are never multiplied and a busy key is spread over its buckets.
+    single bucket, so rows are never multiplied, and a busy bucket is salted.
     """
     width = tolerance_seconds * 1_000_000
     own_bucket = F.floor(F.col("at") / width)
@@ -32,8 +34,7 @@ def best_recent_match(
     asked = F.unix_micros(asked_at)
     recent = F.filter("_offers", lambda offer: offer["at"].between(asked - width, asked))
     return (
-        rows.withColumn("_bucket", F.floor(asked / width))
-        .join(buckets, [key, "_bucket"])
+        join_lookup(rows.withColumn("_bucket", F.floor(asked / width)), buckets, key, "_bucket")
         .select(*rows.columns, F.array_min(recent)["match"].alias("match"))
         .where(F.col("match").isNotNull())
     )

@@ -1,55 +1,63 @@
 """Communities of high modularity: the Louvain method (Blondel et al., 2008) with parallel moves."""
 
+import itertools
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.operators.graph import renamed
-from tripflow.operators.joins import join_side, memory_size
-from tripflow.workspace import materialize, materialize_measured
+from tripflow.operators.joins import join_skewed, memory_size
+from tripflow.workspace import materialize, materialize_measured, passing_tables
 
 # If all nodes moved at once, neighbours would swap places for ever. So while a node may always join a
 # larger community, only this many in a hundred may join a smaller one in the same sweep.
 _DOWNWARD_PERCENT = 30
-_MAX_SWEEPS = 12
+# Parallel moves can spoil each other, so one sweep without progress proves nothing.
+_PATIENCE = 2
 
 
 def louvain(graph: DataFrame, min_gain: float = 0.002) -> DataFrame:
     """Each ``node`` with its ``community``, for distinct weighted links given in both directions.
 
-    Nodes move to the neighbouring community that raises modularity most. When all moves together
-    promise less than ``min_gain``, communities collapse into nodes, and those move in turn.
+    Nodes move to the neighbouring community that raises modularity most. When it no longer rises, or
+    all moves together promise less than ``min_gain``, communities collapse into nodes that move in turn.
     """
-    graph = materialize(graph, "graph")
-    members = graph.selectExpr("src as node", "src as community").distinct()
-    while (moves := _settled_moves(graph, min_gain)) is not None:
-        members = renamed(members, "community", moves)
-        merged = renamed(renamed(graph, "src", moves), "dst", moves)
-        graph = materialize(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "graph")
+    with passing_tables() as keep_only:
+        graph = materialize(graph, "graph")
+        members = graph.selectExpr("src as node", "src as community").distinct()
+        while moves := _settled_moves(graph, min_gain):
+            members = materialize(renamed(members, "community", *moves), "members")
+            merged = renamed(renamed(graph, "src", *moves), "dst", *moves)
+            graph = materialize(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "graph")
+            keep_only(members, graph)
     return members
 
 
-def _settled_moves(graph: DataFrame, min_gain: float) -> DataFrame | None:
-    """The best grouping that the sweeps reach (``old``, ``new``), or None if none is worth making."""
+def _settled_moves(graph: DataFrame, min_gain: float) -> tuple[DataFrame, int] | None:
+    """The best grouping that the sweeps reach (``old``, ``new``) and its size, if it is worth making."""
     degrees = graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
     state = degrees.withColumn("community", F.col("node"))
     state, measured = materialize_measured(state, "nodes", total=F.sum("degree"), size=memory_size(state))
-    total, size, tried = measured["total"], measured["size"], []
+    total, size = measured["total"], measured["size"]
     if not total:
         return None
-    for sweep in range(_MAX_SWEEPS):
-        moved = _sweep(graph, state, size, total, sweep)
-        state, measured = materialize_measured(moved, "sweep", quality=F.sum("fit") / total, gain=F.sum("gain") / total)
-        tried.append((measured["quality"], state.selectExpr("node as old", "previous as new")))
-        if measured["gain"] < min_gain:
-            break
-    quality, moves = max(tried, key=lambda attempt: attempt[0])
-    return join_side(moves, size) if quality >= min_gain else None
+    best, best_quality, best_sweep = state, -math.inf, 0
+    with passing_tables() as keep_only:
+        for sweep in itertools.count():
+            moved = _sweep(graph, state, size, total, sweep)
+            state, found = materialize_measured(moved, "sweep", fit=F.sum("fit"), gain=F.sum("gain"))
+            if (quality := round(found["fit"] / total, 9)) > best_quality:
+                best, best_quality, best_sweep = state, quality, sweep
+            keep_only(state, best)
+            if found["gain"] / total < min_gain or sweep - best_sweep >= _PATIENCE:
+                return (best.selectExpr("node as old", "previous as new"), size) if best_quality >= min_gain else None
 
 
 def _sweep(graph: DataFrame, state: DataFrame, state_size: int, total: float, sweep: int) -> DataFrame:
     """Move nodes once. ``fit`` is a node's part in the modularity of its ``previous`` community."""
-    nodes = join_side(state.select("node", "community", "degree"), state_size)
-    pulls = graph.where("src != dst").join(nodes.selectExpr("node as dst", "community as target"), "dst")
+    targets = state.selectExpr("node as dst", "community as target")
+    pulls = join_skewed(graph.where("src != dst"), targets, ["dst"], state_size)
     staying = state.selectExpr("node", "community as target", "0L as weight")
     sizes = state.groupBy(F.col("community").alias("target")).agg(F.sum("degree").alias("size"))
     options = (
@@ -57,8 +65,8 @@ def _sweep(graph: DataFrame, state: DataFrame, state_size: int, total: float, sw
         .unionByName(staying)
         .groupBy("node", "target")
         .agg(F.sum("weight").alias("weight"))
-        .join(join_side(sizes, state_size), "target")
-        .join(nodes, "node")
+        .transform(join_skewed, sizes, ["target"], state_size)
+        .transform(join_skewed, state.select("node", "community", "degree"), ["node"], state_size)
         .withColumn("stays", F.col("target") == F.col("community"))
         .withColumn("score", F.col("weight") - F.col("degree") / total * F.expr("size - if(stays, degree, 0)"))
     )

@@ -5,8 +5,8 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.joins import join_lookup, join_side, memory_size
-from tripflow.workspace import materialize, materialize_measured
+from tripflow.operators.joins import join_lookup, join_side, join_skewed, memory_size
+from tripflow.workspace import materialize, materialize_measured, passing_tables
 
 _STEPS_PER_CHECK = 4
 # Plain steps always converge, so extrapolation, which need not help, is tried only this often.
@@ -19,10 +19,10 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, src, dst, dst, src) as (src, dst)", *others)
 
 
-def renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
-    """Replace each value of ``column`` that ``renaming`` lists as ``old`` by its ``new`` one."""
-    names = renaming.selectExpr(f"old as {column}", "new as _new")
-    return rows.join(names, column, "left").withColumn(column, F.expr(f"coalesce(_new, {column})")).drop("_new")
+def renamed(rows: DataFrame, column: str, renaming: DataFrame, size: int) -> DataFrame:
+    """Replace each value of ``column`` that a ``renaming`` of this size lists as ``old`` by its ``new`` one."""
+    named = join_skewed(rows, renaming.selectExpr(f"old as {column}", "new as _new"), [column], size, "left")
+    return named.withColumn(column, F.expr(f"coalesce(_new, {column})")).drop("_new")
 
 
 def named_groups(members: DataFrame, member: str, group: str, name: str, size: str) -> DataFrame:
@@ -38,23 +38,27 @@ def connected_components(nodes: DataFrame, node: str, links: DataFrame) -> DataF
     has the lowest hash among itself and its neighbours, and links between equal names vanish. The
     graph shrinks by a constant factor per pass, even where it is one long chain.
     """
-    renamings = []
-    while True:
-        undirected = links.where("src != dst").selectExpr("least(src, dst) as src", "greatest(src, dst) as dst")
-        links, measured = materialize_measured(undirected.distinct(), "links", size=F.count("*"))
-        if not measured["size"]:
-            break
-        renaming = _lowest_neighbours(links, seed=len(renamings))
-        renamings.append(renaming)
-        links = renamed(renamed(links, "src", renaming), "dst", renaming)
+    renamings, sizes = [], []
+    with passing_tables() as keep_only:
+        while True:
+            undirected = links.where("src != dst").selectExpr("least(src, dst) as src", "greatest(src, dst) as dst")
+            links, measured = materialize_measured(undirected.distinct(), "links", count=F.count("*"))
+            keep_only(links, *renamings)
+            if not measured["count"]:
+                break
+            renaming = _lowest_neighbours(links, seed=len(renamings))
+            renaming, measured = materialize_measured(renaming, "renaming", size=memory_size(renaming))
+            renamings.append(renaming)
+            sizes.append(measured["size"])
+            links = renamed(renamed(links, "src", renaming, sizes[-1]), "dst", renaming, sizes[-1])
 
     labelled = nodes.withColumn("component", F.col(node))
     if not renamings:
         return labelled
     combined = renamings.pop()
-    for renaming in reversed(renamings):
-        combined = renamed(renaming, "new", combined)
-    return renamed(labelled, "component", combined)
+    while renamings:
+        combined = renamed(renamings.pop(), "new", combined, sizes.pop())
+    return renamed(labelled, "component", combined, sizes.pop())
 
 
 def mutual_trees(choices: DataFrame) -> DataFrame:
@@ -64,15 +68,17 @@ def mutual_trees(choices: DataFrame) -> DataFrame:
     takes their strongest undirected link. Each pass doubles how far ``ahead`` a node has looked, so
     this needs far fewer passes than ``connected_components``.
     """
-    walks = materialize(choices.selectExpr("src", "dst", "dst as ahead", "least(src, dst) as component"), "walks")
-    while True:
-        further = walks.selectExpr("src as ahead", "ahead as beyond", "component as found")
-        doubled = walks.join(further, "ahead").selectExpr(
-            "src", "dst", "beyond as ahead", "found as component", "found != component as moved"
-        )
-        walks, measured = materialize_measured(doubled, "walks", moved=F.count_if("moved"))
-        if not measured["moved"]:
-            return walks.select("src", "dst", "component")
+    walks = choices.selectExpr("src", "dst", "dst as ahead", "least(src, dst) as component", "true as moved")
+    with passing_tables() as keep_only:
+        while True:
+            walks, measured = materialize_measured(walks, "walks", moved=F.count_if("moved"), size=memory_size(walks))
+            keep_only(walks)
+            if not measured["moved"]:
+                return walks.select("src", "dst", "component")
+            further = walks.selectExpr("src as ahead", "ahead as beyond", "component as found")
+            walks = join_skewed(walks, further, ["ahead"], measured["size"]).selectExpr(
+                "src", "dst", "beyond as ahead", "found as component", "found != component as moved"
+            )
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.008) -> DataFrame:
@@ -96,22 +102,24 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.008)
     moves = materialize(moves.unionByName(nodes.selectExpr("node", "node as dst", "double(null) as share")), "moves")
 
     visits = nodes.selectExpr("node", f"{1 / (1 - damping)}D as visits", "0D as change")
-    for check in itertools.count():
-        for _ in range(_STEPS_PER_CHECK):
-            visits = _moved_once(join_side(visits, size), moves)
-        visits, step = materialize_measured(
-            visits,
-            "visits",
-            total=F.sum("visits"),
-            largest=F.expr("max(abs(change))"),
-            decay=F.expr("try_divide(sum(change * earlier_change), sum(earlier_change * earlier_change))"),
-        )
-        if step["largest"] <= tolerance / 2:
-            return nodes.join(visits.select("node", (F.col("visits") / step["total"]).alias("score")), "node")
-        if check < _EXTRAPOLATIONS:
-            # Between loosely linked districts the changes fade geometrically, so their sum is known.
-            decay = min(max(step["decay"], -damping), damping)
-            visits = visits.withColumn("visits", F.col("visits") + F.col("change") * (decay / (1 - decay)))
+    with passing_tables() as keep_only:
+        for check in itertools.count():
+            for _ in range(_STEPS_PER_CHECK):
+                visits = _moved_once(join_side(visits, size), moves)
+            visits, step = materialize_measured(
+                visits,
+                "visits",
+                total=F.sum("visits"),
+                largest=F.expr("max(abs(change))"),
+                decay=F.expr("try_divide(sum(change * earlier_change), sum(earlier_change * earlier_change))"),
+            )
+            keep_only(visits)
+            if step["largest"] <= tolerance / 2:
+                return nodes.join(visits.select("node", (F.col("visits") / step["total"]).alias("score")), "node")
+            if check < _EXTRAPOLATIONS:
+                # Between loosely linked districts the changes fade geometrically, so their sum is known.
+                decay = min(max(step["decay"], -damping), damping)
+                visits = visits.withColumn("visits", F.col("visits") + F.col("change") * (decay / (1 - decay)))
 
 
 def _moved_once(visits: DataFrame, moves: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ Spark judges a Parquet table by its compressed bytes. Keys such as a station and
 hundredfold, so left to itself it would broadcast tables that no executor can hold.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -14,6 +17,8 @@ MAX_BROADCAST_BYTES = 64 << 20
 
 _ROW_OVERHEAD_BYTES = 64
 _SALTS = 16
+_MAX_FILTER_WORDS = 1 << 20
+_BITS_PER_KEY = 5
 
 
 def memory_size(rows: DataFrame) -> Column:
@@ -27,18 +32,44 @@ def join_side(rows: DataFrame, size: int) -> DataFrame:
     return rows.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Inner-join ``rows``, most of which may share a key, with a ``lookup`` of one row per key.
+def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
+    """Inner-join ``rows``, most of which may share a key, with a ``lookup`` that is computed and measured first."""
+    lookup, measured = materialize_measured(lookup, "lookup", size=memory_size(lookup))
+    return join_skewed(rows, lookup, keys, measured["size"])
+
+
+def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: int, how: str = "inner") -> DataFrame:
+    """Join ``rows``, most of which may share a key, with a ``lookup`` of this ``memory_size``.
 
-    The lookup is computed and measured first. If it is too large to broadcast, the key is salted.
-    That also gives both sides a shuffle of their own, without which Spark can't split one any further.
+    If the lookup is too large to broadcast, the key is salted. That also gives both sides a shuffle
+    of their own, without which Spark can't split one any further.
     """
-    lookup, measured = materialize_measured(lookup, "lookup", size=memory_size(lookup))
-    if measured["size"] <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), key)
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), _SALTS))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def with_keys_among(rows: DataFrame, keys: DataFrame, size: int) -> DataFrame:
+    """The few of very many ``rows`` that agree with one of ``keys``, of this ``memory_size``. Null equals null.
+
+    Keys too many to broadcast send a Bloom filter instead, so the shuffle follows them and not ``rows``.
+    """
+    key = F.struct(*keys.columns)
+    if size > MAX_BROADCAST_BYTES:
+        rows = _perhaps_among(rows, keys, min(_MAX_FILTER_WORDS, size // _ROW_OVERHEAD_BYTES))
+    return rows.join(join_side(keys.select(key.alias("_wanted")), size), key == F.col("_wanted"), "left_semi")
+
+
+def _perhaps_among(rows: DataFrame, keys: DataFrame, words: int) -> DataFrame:
+    """A blocked Bloom filter of so many 64-bit words: each key sets a few bits in one of them."""
+    word, draw = F.pmod(F.hash(*keys.columns), F.lit(words)), F.xxhash64(*keys.columns)
+    places = (F.shiftright(draw, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), at) for at in places))
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
 
 
 def _value_size(value: Column, kind: DataType) -> Column:
