@@ -13,7 +13,7 @@ from tests.comparing import assert_same_table, duckdb_over
 from tripflow.models.demand import forecast_departures
 from tripflow.models.duration import predict_durations
 from tripflow.models.emptiness import forecast_emptiness
-from tripflow.models.rebalancing import detect_rebalancing
+from tripflow.models.rebalancing import detect_rebalancing, fit_trucks, pooled_bins
 from tripflow.models.usage import usage_clusters
 from tripflow.queries import learning
 from tripflow.queries.inputs import Inputs
@@ -49,6 +49,27 @@ def test_predicted_durations_beat_the_median(spark, folders, tables):
     assert error <= 0.8 * fmean(abs(actual - usual) for actual, _ in predicted)
 
 
+def test_the_demand_forecast_outlasts_six_weeks_without_trips_and_an_unseen_weekday(spark):
+    offsets = [*(back for back in range(-120, -45) if back % 7), *range(1, 15)]
+    days = [(station, LAST_DEMAND_TRAINING_DAY + timedelta(offset)) for offset in offsets for station in "aaab" * 30]
+    stray = ("a", LAST_DEMAND_TRAINING_DAY - timedelta(1))
+    fact = frame(spark, "start_station_id string, start_date_key date", [*days, stray])
+    forecast = rows(forecast_departures(fact, LAST_DEMAND_TRAINING_DAY), "actual_trips", "predicted_trips")
+    assert len(forecast) == 28 and all(predicted == pytest.approx(actual, rel=0.05) for actual, predicted in forecast)
+
+
+def test_a_huge_step_is_fitted_and_scored_at_its_true_size(spark):
+    bins = rows(pooled_bins(frame(spark, "size long, bustle double, count long", [(499, 0.2, 500), (501, 0.2, 500)])))
+    assert bins == [(500, pytest.approx(0.2), 1000)]
+    assert fit_trucks(bins).size == pytest.approx(500, rel=0.01)
+
+    draw = Random(5)
+    steps = [("hub", 1 + int(draw.expovariate(1 / 40))) for _ in range(20_000)] + [("hub", 200), ("hub", 5000)] * 20
+    verdicts = detect_rebalancing(frame(spark, "station_id string, bike_change long", steps))
+    large = rows(verdicts.where("bike_change in (200, 5000)"), "bike_change", "is_truck")
+    assert set(large) == {(200, False), (5000, True)}
+
+
 def test_the_demand_forecast_ignores_the_days_that_it_predicts(spark, folders):
     fact = Inputs(spark, folders["odd"]).fact("start_station_id", "start_date_key")
     past = fact.where(F.col("start_date_key") <= LAST_DEMAND_TRAINING_DAY)

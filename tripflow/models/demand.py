@@ -6,13 +6,13 @@ Shares cancel those common swings, and medians keep them out of the network's we
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.clock import day_of_week, is_weekend
 from tripflow.workspace import materialize
 
-PATTERN_WEEKS = 6
+PATTERN_HALF_LIFE_DAYS = 21
 SLOW_HALF_LIFE_DAYS = 60
 FAST_HALF_LIFE_DAYS = 7
 # The evidence, in trips, at which a station's own weekend habit weighs as much as the network's.
@@ -30,24 +30,30 @@ def forecast_departures(fact: DataFrame, last_training_day: date, horizon_days:
 
     days_ahead = F.lit([last_training_day + timedelta(days=days) for days in range(1, horizon_days + 1)])
     share = F.when(is_weekend(F.col("day")), F.col("weekend_share")).otherwise(F.col("weekday_share"))
+    pattern = _network_pattern(history)
+    level = F.coalesce("network_trips", pattern.agg(F.avg("network_trips")).scalar())
     return (
         _station_shares(history)
         .withColumn("day", F.explode(days_ahead))
         .withColumn("weekday", day_of_week(F.col("day")))
-        .join(_network_pattern(history), "weekday", "left")
+        .join(pattern, "weekday", "left")
         .join(daily.where(F.col("day") > last_training_day), ["station_id", "day"], "left")
         .select(
             "station_id",
             F.col("day").alias("forecast_date"),
             F.coalesce("trips", F.lit(0)).alias("actual_trips"),
-            F.coalesce(share * F.col("network_trips"), F.lit(0.0)).alias("predicted_trips"),
+            F.coalesce(share * level, F.lit(0.0)).alias("predicted_trips"),
         )
     )
 
 
 def _network_pattern(history: DataFrame) -> DataFrame:
-    days = history.where(F.col("age") < 7 * PATTERN_WEEKS).groupBy("day").agg(F.sum("trips").alias("trips"))
-    return days.groupBy(day_of_week(F.col("day")).alias("weekday")).agg(F.median("trips").alias("network_trips"))
+    """Each weekday's weighted median over all its days. Old days weigh less, and so do days of stray trips."""
+    days = history.groupBy(day_of_week(F.col("day")).alias("weekday"), "age").agg(F.sum("trips").alias("trips"))
+    weight = F.sum(F.sqrt("trips") * F.pow(0.5, F.col("age") / PATTERN_HALF_LIFE_DAYS))
+    weekday = Window.partitionBy("weekday")
+    halved = days.withColumn("upper", 2 * weight.over(weekday.orderBy("trips", "age")) >= weight.over(weekday))
+    return halved.where("upper").groupBy("weekday").agg(F.min("trips").alias("network_trips"))
 
 
 def _station_shares(history: DataFrame) -> DataFrame:
@@ -66,7 +72,7 @@ def _station_shares(history: DataFrame) -> DataFrame:
     expected = long_run * F.col("network.fast")
     # A faded Poisson count has about half its mean as variance.
     surprise = F.pow(F.col("fast") - expected, 2) / (expected / 2 + 1)
-    share = long_run + (recent - long_run) * surprise / (surprise + SHIFT_EVIDENCE)
+    share = long_run + F.zeroifnull(recent - long_run) * surprise / (surprise + SHIFT_EVIDENCE)
 
     def habit(own: Column, overall: Column) -> Column:
         return (own + PRIOR_TRIPS) / (long_run * overall + PRIOR_TRIPS)

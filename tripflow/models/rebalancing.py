@@ -6,8 +6,9 @@ hardly ever make. Trucks move a broad, negative binomial number of bikes, fitted
 by expectation maximisation. So six bikes may be ordinary at a hub, and four a truck at a quiet corner.
 """
 
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from typing import TypeVar
 
 import numpy as np
@@ -17,13 +18,11 @@ from pyspark.sql import functions as F
 from tripflow.operators.joins import join_lookup
 from tripflow.workspace import materialize, materialize_measured
 
-# The pooled histogram is bounded: larger steps are fitted as this size, and bustle to two decimals.
-MAX_SIZE = 200
-BUSTLE_RANGE = (0.01, 0.9)
 # The number of steps at which a station's own habits weigh as much as the network's.
 PRIOR_STEPS = 50
 
-_EM_ITERATIONS = 200
+_SIZE_BINS_PER_DOUBLING = 32
+_TOLERANCE = 1e-8
 
 Numbers = TypeVar("Numbers", Column, np.ndarray)
 
@@ -38,14 +37,16 @@ class Trucks:
 
 def detect_rebalancing(steps: DataFrame) -> DataFrame:
     """Every step that changed a count, with the station's ``usual_change`` and a truck verdict."""
-    sized = steps.where("bike_change != 0").withColumn("size", F.least(F.abs("bike_change"), F.lit(MAX_SIZE)))
+    sized = steps.where("bike_change != 0").withColumn("size", F.abs("bike_change"))
     changes, network = materialize_measured(sized, "changes", **_small_steps())
     counted = changes.groupBy("station_id").agg(*(count.alias(name) for name, count in _small_steps().items()))
-    bustle = _towards(network["two_or_three"] / (network["one_or_two"] + 1), F.col("two_or_three"), F.col("one_or_two"))
-    lowest, highest = map(F.lit, BUSTLE_RANGE)
-    stations = counted.select("station_id", F.greatest(F.least(bustle, highest), lowest).alias("bustle"))
+    estimates = (
+        _towards((network[part] + 1) / (network[whole] + 2), F.col(part), F.col(whole))
+        for part, whole in (("two_or_three", "one_or_two"), ("above_one", "steps"))
+    )
+    stations = counted.select("station_id", F.least(*estimates).alias("bustle"))
     histograms = materialize(changes.groupBy("station_id", "size").count().join(stations, "station_id"), "histograms")
-    trucks = fit_trucks(histograms.groupBy("size", F.round("bustle", 2)).sum("count").collect())
+    trucks = fit_trucks(pooled_bins(histograms).collect())
 
     def truck_probability(share: Column) -> Column:
         return 1 / (1 + F.exp(_log_odds_of_riders(F.col("size"), F.col("bustle"), share, F.lit(trucks.size), F.log)))
@@ -62,23 +63,34 @@ def detect_rebalancing(steps: DataFrame) -> DataFrame:
     )
 
 
+def pooled_bins(histograms: DataFrame) -> DataFrame:
+    """The true mean size, mean bustle and count in each of a bounded number of bins, wider for larger sizes."""
+    bins = F.floor(F.log2("size") * _SIZE_BINS_PER_DOUBLING).alias("size_bin"), F.round("bustle", 2).alias("bustle_bin")
+    means = (F.expr(f"sum(double({name}) * count) / sum(count)") for name in ("size", "bustle"))
+    return histograms.groupBy(*bins).agg(*means, F.sum("count")).drop("size_bin", "bustle_bin")
+
+
 def fit_trucks(histogram: Sequence[tuple[int, float, int]]) -> Trucks:
     """Fit to rows of size, bustle and count. The defaults count as one step, so any input gives a fit."""
     sizes, bustles, counts = np.array(histogram, float).reshape(-1, 3).T
-    prior = fit = Trucks()
-    for _ in range(_EM_ITERATIONS):
+    prior = Trucks()
+    # Start at the size of the step that an average moved bike is part of, so that trucks begin in the tail.
+    fit = Trucks(size=max(prior.size, counts @ sizes**2 / (counts @ sizes + 1)))
+    while True:
         odds = _log_odds_of_riders(sizes, bustles, fit.share, fit.size, np.log)
         by_trucks = counts * np.exp(-np.logaddexp(0, odds))
-        fit = Trucks(
+        last, fit = fit, Trucks(
             share=float((by_trucks.sum() + prior.share) / (counts.sum() + 1)),
             size=float((by_trucks @ sizes + prior.size) / (by_trucks.sum() + 1)),
         )
-    return fit
+        if all(math.isclose(new, old, rel_tol=_TOLERANCE) for new, old in zip(astuple(fit), astuple(last))):
+            return fit
 
 
 def _small_steps() -> dict[str, Column]:
-    """Two counts whose ratio is the bustle."""
-    return {"one_or_two": F.expr("count_if(size in (1, 2))"), "two_or_three": F.expr("count_if(size in (2, 3))")}
+    """Two pairs of counts whose ratios estimate the bustle. Trucks inflate the second, but it stays below 1."""
+    sizes = {"two_or_three": "in (2, 3)", "one_or_two": "in (1, 2)", "above_one": "> 1", "steps": "> 0"}
+    return {name: F.expr(f"count_if(size {condition})") for name, condition in sizes.items()}
 
 
 def _log_odds_of_riders(
