@@ -24,10 +24,20 @@ def test_station_ids_stay_text(spark):
     assert rows(parsed, "topic_offset", "station_id") == list(enumerate(expected))
 
 
+def test_a_number_as_an_id_keeps_its_own_digits(spark):
+    numbers = ["2041.10", "1e3", "-0", "12345678901234567890123.50"]
+    entries = [f'{{"station_id" : {number}}}' for number in numbers]
+    assert rows(feeds.readings(messages(spark, entries)), "topic_offset", "station_id") == list(enumerate(numbers))
+    answer = f'{{"last_updated": 1, "data": {{"stations": [{", ".join(entries)}]}}}}'
+    for parse, schema in ((feeds.parse_polls, STATUS_POLL), (feeds.parse_information, INFORMATION_SNAPSHOT)):
+        assert parse(numbered(spark, schema, [answer])).select("entries.station_id").first()[0] == numbers
+
+
 def test_a_dead_letter_has_the_first_reason_that_applies(spark):
     good = '{"station_id": "a", "num_bikes_available": 1, "last_reported": 0}'
     malformed = ["", "null", "[]", f"[{good}]", good[:-1], good + "x", good + good, good.replace('"', "'")]
     malformed += [good + ', "more": 1', good.replace("1", '"one"')[:-1], good.replace("1", "NaN")]
+    malformed += [good + ',{"_end":true}', f'{good}],"items":[{good}', good.replace('"a"', "01.5")]
     cases = [
         (None, "no_value"),
         *((text, "malformed") for text in malformed),

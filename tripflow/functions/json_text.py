@@ -1,5 +1,8 @@
 """Strict JSON parsing: a broken document gives nothing, a mistyped field only loses that field."""
 
+import secrets
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +11,14 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "complaint",
 }
+# The envelope's names are drawn anew in every process, so that no input can imitate them.
+_ITEMS, _END = (f"_{secrets.token_hex(6)}" for _ in range(2))
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+
+
+def with_numbers_as_text(text: Column, fields: Sequence[str]) -> Column:
+    """Put quotes around numbers in these fields, since the parser would turn ``2041.10`` into ``2041.1``."""
+    return F.regexp_replace(text, rf'("(?:{"|".join(fields)})"\s*:\s*)({_NUMBER})(?=\s*[,}}])', '$1"$2"')
 
 
 def attempt_parse(text: Column, fields: str) -> Column:
@@ -16,8 +27,8 @@ def attempt_parse(text: Column, fields: str) -> Column:
     ``from_json`` ignores what follows the first value, so the text is parsed as the first item of a
     list. An end mark comes out as the second item only if nothing trails it.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":true}]}'))
-    return F.from_json(envelope, f"items array<struct<{fields}, _end boolean>>, complaint string", _STRICT)
+    envelope = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    return F.from_json(envelope, f"{_ITEMS} array<struct<{fields}, {_END} boolean>>, complaint string", _STRICT)
 
 
 def parsed_object(attempt: Column) -> Column:
@@ -26,9 +37,9 @@ def parsed_object(attempt: Column) -> Column:
     Spark complains about bad syntax and about a mistyped field alike. Only the few documents with a
     complaint get a syntax check of their own.
     """
-    items, complaint = attempt["items"], attempt["complaint"]
+    items, complaint = attempt[_ITEMS], attempt["complaint"]
     well_formed = complaint.isNull() | F.json_object_keys(complaint).isNotNull()
-    return F.when(F.get(items, 1)["_end"] & well_formed, F.get(items, 0).dropFields("_end"))
+    return F.when(F.get(items, 1)[_END] & well_formed, F.get(items, 0).dropFields(_END))
 
 
 def text_or_digits(as_text: Column, as_variant: Column) -> Column:

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -25,3 +26,14 @@ DEFAULTS = {
 def build_session(name: str = "tripflow", options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and sizing are left to ``spark-submit`` or ``options``."""
     return SparkSession.builder.appName(name).config(map=DEFAULTS | dict(options or {})).getOrCreate()
+
+
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader in a copy of the session, so that a stream's own options never reach other queries.
+
+    It skips no file for its age. By default Spark would, once a file is a week older than the newest.
+    """
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    return own.readStream.option("maxFileAge", "3650000d")

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tripflow.functions.clock import from_epoch_seconds
-from tripflow.functions.json_text import attempt_parse, parsed_object, text_or_digits
+from tripflow.functions.json_text import attempt_parse, parsed_object, text_or_digits, with_numbers_as_text
 from tripflow.operators.projection import with_column_once
 from tripflow.schemas import INFORMATION_SNAPSHOT, STATUS_POLL
+from tripflow.session import stream_reader
 
 ARRIVAL = ("published_at", "topic_partition", "topic_offset")
 STATUS_NUMBERS = ("num_bikes_available", "num_docks_available", "is_renting", "last_reported")
 
+_TEXT_FIELDS = ("station_id", "short_name", "name")
 _NUMBER_FIELDS = "num_bikes_available int, num_docks_available int, is_renting int, last_reported bigint"
 _MESSAGE = f"station_id string, {_NUMBER_FIELDS}, fetched_at bigint"
 _STATUS_ENTRY = f"station_id variant, {_NUMBER_FIELDS}"
@@ -23,7 +25,7 @@ _INFORMATION = f"data struct<stations array<struct<{_INFORMATION_ENTRY}>>>"
 
 def stream_saved_polls(spark: SparkSession, folder: str) -> DataFrame:
     """Stream a folder of saved status answers, one JSON file per poll, as ``schemas.STATUS_POLL``."""
-    return _saved_answers(spark.readStream, folder).toDF(*STATUS_POLL.names)
+    return _saved_answers(stream_reader(spark), folder).toDF(*STATUS_POLL.names)
 
 
 def read_saved_information(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +97,7 @@ def _saved_answers(reader: DataFrameReader | DataStreamReader, folder: str) -> D
 
 
 def _with_body(rows: DataFrame, text: Column, fields: str) -> DataFrame:
-    attempted = rows.withColumn("body", attempt_parse(text, fields))
+    attempted = rows.withColumn("body", attempt_parse(with_numbers_as_text(text, _TEXT_FIELDS), fields))
     return with_column_once(attempted, "body", parsed_object(F.col("body")))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripflow.filesystem import Location, literal_pattern
+from tripflow.session import stream_reader
 
 # By default Spark cuts no file into smaller splits than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -39,5 +40,5 @@ def stream_pattern(
     spark: SparkSession, pattern: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
     """Stream the files and folders that match a pattern."""
-    reader = spark.readStream.schema(schema)
+    reader = stream_reader(spark).schema(schema)
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(pattern)

@@ -12,9 +12,12 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tripflow.filesystem import Location, OwnFolder, literal_pattern
 from tripflow.schemas import MESSAGE
+from tripflow.session import stream_reader
 from tripflow.sources.parquet import stream_pattern
 
 _ORDER = ("msg_key", "published_at", "sequence")
+# The file systems that rename a folder in one step. Object stores copy it file by file.
+_ATOMIC_SCHEMES = ("file", "hdfs", "viewfs", "webhdfs", "abfs", "abfss")
 
 
 @dataclass(frozen=True)
@@ -25,7 +28,7 @@ class KafkaTopic:
     name: str
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark, spark.readStream)
+        return self._load(spark, stream_reader(spark))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic still retains."""
@@ -64,13 +67,16 @@ class FolderTopic:
         spark, name = messages.sparkSession, f"{batch_id:012d}-{publisher}"
         if Location(spark, self._batch_path(name)).exists():
             return
-        positions = {"topic_partition": F.lit(batch_id).cast("long"), "topic_offset": F.monotonically_increasing_id()}
+        number = sum(child.startswith("batch-") for child in Location(spark, self.folder).children())
+        positions = {"topic_partition": F.lit(number).cast("long"), "topic_offset": F.monotonically_increasing_id()}
         draft = OwnFolder(spark, self.folder, "_draft")
         messages.orderBy(*_ORDER).withColumns(positions).select(MESSAGE.names).write.mode("append").parquet(draft.path)
         self.deliver(draft, name)
 
     def deliver(self, messages: Location, name: str) -> None:
         """Move a folder of messages into the topic, so that readers find all its files at once."""
+        if messages.qualified().partition(":")[0] not in _ATOMIC_SCHEMES:
+            raise ValueError(f"a crash could leave half a batch in {self.folder}; use a broker with this lake")
         messages.move_to(self._batch_path(name))
 
     def _all_batches(self, spark: SparkSession) -> str:
