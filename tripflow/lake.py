@@ -1,9 +1,10 @@
 """Where everything is kept: the folders, stores and topic of one deployment."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
+from tripflow.filesystem import Location
 from tripflow.settings import Settings
 from tripflow.sinks.database import Database
 from tripflow.sinks.store import Store
@@ -19,6 +20,7 @@ class Lake:
 
     spark: SparkSession
     settings: Settings
+    _stores: dict[str, Store] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession, **settings: str) -> "Lake":
@@ -61,7 +63,14 @@ class Lake:
         return KafkaTopic(servers, name) if servers else FolderTopic(self.path("topics", name))
 
     def store(self, name: str) -> Store:
-        return Store(self.spark, self.path(name))
+        """The same object each time, since it must remember what it wrote in order to clear it."""
+        store = Store(self.spark, self.path(name), float(self.settings.keep_seconds))
+        return self._stores.setdefault(name, store)
+
+    def stores(self) -> list[Store]:
+        """All stores in the lake that have been written to."""
+        names = Location(self.spark, self.path()).children()
+        return [self.store(name) for name in names if Location(self.spark, self.path(name, "commits")).exists()]
 
     def checkpoint(self, job: str) -> str:
         return self.path("checkpoints", job)

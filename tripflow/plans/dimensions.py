@@ -92,7 +92,7 @@ def rebuild_stations(gold: Transaction, silver: DataFrame) -> None:
 
 def merge_stations(gold: Transaction, delivery: DataFrame) -> None:
     """Fold one delivery's trips into the stored dimension, without rereading any others."""
-    gold.merge(DIM_STATION, station_states(delivery), _latest_states)
+    gold.fold(DIM_STATION, station_states(delivery), _latest_states)
 
 
 def station_versions(silver: DataFrame) -> DataFrame:

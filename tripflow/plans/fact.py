@@ -12,7 +12,7 @@ from tripflow.sinks.store import Table, Transaction
 from tripflow.workspace import side_by_side
 
 FACT_TRIPS = Table(
-    "fact_trips", FACT_TRIP, keys=("ride_id",), partition="trip_month", keys_move=True, arrives_grouped=True
+    "fact_trips", FACT_TRIP, ("ride_id",), "trip_month", keys_move=True, keys_repeat=True, arrives_grouped=True
 )
 TRIPS_WITHOUT_ID = Table(
     "trips_without_id", SILVER_TRIP, keys=("source_month",), partition="source_month", arrives_grouped=True

@@ -6,7 +6,7 @@ from pyspark.sql.types import DataType
 
 from tripflow.functions.clock import DAY_SECONDS, HOUR_SECONDS, utc_wall
 from tripflow.schemas import AVAILABILITY_WINDOW, DATE, DOUBLE, LONG, TEXT, struct
-from tripflow.sinks.store import Store, Table
+from tripflow.sinks.store import Snapshot, Store, Table
 
 # The length of a window, how late its readings may come, and for how many past days it stays stored.
 WINDOW_SECONDS = 300
@@ -72,6 +72,11 @@ def per_window(readings: DataFrame, *measures: Column, slide_seconds: int = WIND
     )
 
 
+def newest_day(live: Snapshot) -> DataFrame:
+    """The windows of the latest stored day, which the commit names without any being read."""
+    return live.read(AVAILABILITY, sorted(live.partitions(AVAILABILITY), key=int)[-1:])
+
+
 def backfill(store: Store, readings: DataFrame) -> DataFrame:
     """Recompute the windows of ``readings``, none of which is late here, and upsert them.
 
@@ -80,7 +85,7 @@ def backfill(store: Store, readings: DataFrame) -> DataFrame:
     """
     before = store.snapshot()
     with store.transaction() as after:
-        computed = after.upsert(AVAILABILITY, per_window(readings, mean_bikes()))
+        computed = after.upsert(AVAILABILITY, per_window(readings, mean_bikes())).rows
     touched = after.changed_since(before, AVAILABILITY)
     previous = before.read(AVAILABILITY, touched).selectExpr(
         *WINDOW_KEY, "window_end as previous_end", "avg_bikes_available as previous_avg"

@@ -13,7 +13,9 @@ class Settings:
 
     lake_root: str
     trips_sample: str | None = None
+    keep_seconds: str = "3600"
     s3_endpoint: str | None = None
+    s3_tls: str | None = None
     s3_access_key: str | None = field(default=None, repr=False)
     s3_secret_key: str | None = field(default=None, repr=False)
     kafka_servers: str | None = None
@@ -33,6 +35,9 @@ class Settings:
     def spark_options(self) -> dict[str, str]:
         """The options with which Spark reaches an S3-compatible object store."""
         options = {"access.key": self.s3_access_key, "secret.key": self.s3_secret_key}
+        if self.s3_tls not in (None, "true", "false"):
+            raise ValueError(f"{PREFIX}S3_TLS must be true or false, not {self.s3_tls!r}")
+        options["connection.ssl.enabled"] = self.s3_tls
         if self.s3_endpoint:
             options |= {"endpoint": self.s3_endpoint, "path.style.access": "true"}
         return {f"spark.hadoop.fs.s3a.{name}": value for name, value in options.items() if value}

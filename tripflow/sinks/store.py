@@ -3,11 +3,12 @@
 Plain Parquet can't be updated in place. Here every write goes to a new folder, and a small commit
 record then names the folders that make up each partition. Readers see a commit entirely or not at
 all, also across tables, and a job that stops before its commit changes nothing. An upsert rewrites
-only the partitions that it touches. A store has one writer at a time and any number of readers.
+only the part of a table that it touches. A store has one writer at a time and any number of readers.
 """
 
 import copy
 import json
+import posixpath
 import time
 import uuid
 from collections import defaultdict
@@ -16,12 +17,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.filesystem import Location, OwnFolder, literal_pattern
-from tripflow.operators.joins import join_side, memory_size
+from tripflow.operators.joins import join_side, memory_size, with_keys_among
 from tripflow.sinks.files import rebalanced
 from tripflow.workspace import empty_frame, materialize_measured
 
@@ -31,6 +32,7 @@ Transform = Callable[[DataFrame], DataFrame]
 _WHOLE = "all"
 # A folder named <partition>_before_<number> holds only rows of earlier periods than that number.
 _SETTLED = "_before_"
+_APPENDS_PER_FOLDER = 64
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,7 @@ class Table:
     """A keyed table. ``partition`` is a SQL expression over its columns that is never null.
 
     ``keys_move`` says that a key may come back in another partition, so upserts must look for it.
+    ``keys_repeat`` lets an upsert bring several rows of one key.
     ``arrives_grouped`` says that rows come nearly grouped by partition, which saves a shuffle.
     ``period`` is a SQL expression that numbers the keys' times more finely than ``partition``. Rows of
     earlier periods than all of an upsert's then settle, and upserts that move on in time leave them be.
@@ -48,10 +51,26 @@ class Table:
     keys: tuple[str, ...]
     partition: str | None = None
     keys_move: bool = False
+    keys_repeat: bool = False
     arrives_grouped: bool = False
     period: str = "0"
 
 
+@dataclass(frozen=True)
+class Arrival:
+    """New ``rows`` of a table as read back, with their keys' ``memory_size`` and each partition's first period."""
+
+    table: Table
+    rows: DataFrame
+    folders: Folders
+    key_bytes: int
+    since: dict[str, int]
+
+    @property
+    def keys(self) -> DataFrame:
+        return self.rows.select(*self.table.keys)
+
+
 class Snapshot:
     """All tables of a store as of one commit. ``marks`` are small values committed with them."""
 
@@ -70,15 +89,40 @@ class Snapshot:
         wanted = stored if partitions is None else partitions
         return self._read_folders(table, {name: stored.get(name, []) for name in wanted})
 
+    def lookup(self, arrived: Arrival) -> DataFrame:
+        """The rows stored here under the keys that have arrived, null equal to null, from few files."""
+        table = arrived.table
+        folders = self._unsettled(table, arrived.since)
+        if folders and table.period == Table.period:
+            _, folders = self._locate(table, folders, arrived.keys, arrived.key_bytes)
+        return with_keys_among(self._read_folders(table, folders), arrived.keys, arrived.key_bytes)
+
     def changed_since(self, earlier: "Snapshot", table: Table) -> set[str]:
         """The partitions that were written or dropped between an earlier commit and this one."""
         now, then = self.tables.get(table.name, {}), earlier.tables.get(table.name, {})
         return {name for name in now.keys() | then.keys() if now.get(name) != then.get(name)}
 
-    def writes(self) -> set[str]:
-        """The top-level data folders that this commit uses."""
-        paths = (path for table in self.tables.values() for paths in table.values() for path in paths)
-        return {path.split("/")[0] for path in paths}
+    def paths(self) -> set[str]:
+        """The folders and files that this commit uses, relative to the store's data folder."""
+        return {path for table in self.tables.values() for paths in table.values() for path in paths}
+
+    def _unsettled(self, table: Table, since: dict[str, int]) -> Folders:
+        """For each of these partitions, the folders that may hold its period in ``since`` or a later one."""
+        folders = defaultdict(list)
+        for name, period in since.items():
+            for path in self.tables.get(table.name, {}).get(name, []):
+                _, has_bound, bound = path.split("/")[1].rpartition(_SETTLED)
+                if not has_bound or int(bound) > period:
+                    folders[name].append(path)
+        return folders
+
+    def _locate(self, table: Table, folders: Folders, keys: DataFrame, size: int) -> tuple[DataFrame, Folders]:
+        """Those of ``keys`` that lie in ``folders``, and the files that hold them. Only keys are read."""
+        file = r"url_decode(replace(substring_index(_metadata.file_path, '/', -3), '+', '%2B')) as file"
+        stored = self._read_folders(table, folders).selectExpr(*table.keys, "_metadata")
+        matches = with_keys_among(stored, keys, size).selectExpr(*table.keys, file)
+        matches, found = materialize_measured(matches, "keys", size=memory_size(keys), files=F.collect_set("file"))
+        return join_side(matches.drop("file"), found["size"]), _by_partition(found["files"])
 
     def _read_folders(self, table: Table, folders: Folders) -> DataFrame:
         spark, data = self.store.spark, self.store.data_folder
@@ -103,89 +147,94 @@ class Transaction(Snapshot):
         for name in partitions:
             stored.pop(name, None)
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Delete the stored rows with a key among ``rows`` (null matches nothing), then insert all.
-
-        ``rows`` is computed once. The result reads them back from where they were written.
-        """
-        written, measured = self._write_measured(table, rows)
-        incoming = self._read_folders(table, written)
-        if written and self.partitions(table):
-            keys, partitions = join_side(incoming.select(*table.keys), measured.get["size"]), list(written)
-            if table.keys_move:
-                keys, partitions = self._locate(table, keys)
-            since = measured.get["since"]
-            self._rewrite(table, partitions, since, lambda stored: stored.join(keys, keys.columns, "left_anti"))
-        self._add(table, written)
-        return incoming
-
-    def merge(self, table: Table, rows: DataFrame, combine: Transform) -> list[str]:
-        """Add ``rows``, one per key, letting ``combine`` reduce old and new rows to one per key.
+    def append(self, table: Table, rows: DataFrame) -> Arrival:
+        """Add ``rows`` without looking at keys. Many small appends are later gathered, each of them once."""
+        arrived = self._receive(table, rows)
+        later = {name: period + 1 for name, period in arrived.since.items()}
+        loose = self._unsettled(table, later)
+        self._rewrite(table, {name: later[name] for name in loose if len(loose[name]) >= _APPENDS_PER_FOLDER})
+        self._add(table, arrived.folders)
+        return arrived
 
-        Returns the partitions that received rows.
-        """
-        if not table.partition:
-            self.replace(table, combine(self.read(table).unionByName(rows)))
-            return self.partitions(table)
-        written, measured = self._write_measured(table, rows)
-        touched = written.keys() & self.partitions(table)
-        self._add(table, written)
-        if touched:
-            self._rewrite(table, touched, measured.get["since"], combine)
-        return sorted(written)
+    def upsert(self, table: Table, rows: DataFrame) -> Arrival:
+        """Delete the stored rows with a key among ``rows`` (null matches nothing), then insert all.
 
-    def _rewrite(self, table: Table, partitions: Iterable[str], since: int, change: Transform) -> None:
-        """Pass those folders of ``partitions`` through ``change`` that may hold period ``since`` or later."""
-        settled, unsettled = defaultdict(list), defaultdict(list)
-        for name in partitions:
-            for path in self.tables[table.name].pop(name, []):
-                _, has_bound, bound = path.rpartition(_SETTLED)
-                (settled if has_bound and int(bound) <= since else unsettled)[name].append(path)
-        self._add(table, settled)
-        if unsettled:
-            kept = change(self._read_folders(table, unsettled))
-            self._add(table, self._write(table, kept, f"if({table.period} < {since}, '{_SETTLED}{since}', '')"))
-
-    def _locate(self, table: Table, keys: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Those of ``keys`` that are already stored, and their partitions.
-
-        Only key columns are compared. The matches are mostly few enough to broadcast, so that the
-        partitions are rewritten without being shuffled.
+        ``rows`` is computed once. A repeated key is a ``ValueError``, unless the table allows it.
         """
-        stored = self.read(table).selectExpr(*table.keys, f"string({table.partition}) as part")
-        matches = stored.join(keys, keys.columns, "left_semi")
-        matches, found = materialize_measured(matches, "keys", size=memory_size(matches), parts=F.collect_set("part"))
-        return join_side(matches.drop("part"), found["size"]), found["parts"]
+        arrived = self._receive(table, rows)
+        keys = arrived.keys.dropna()
+        if not table.keys_repeat and (repeated := keys.groupBy(*table.keys).count().where("count > 1").first()):
+            raise ValueError(f"an upsert into {table.name} repeats the key {repeated[:-1]}")
+        if not table.keys_move:
+            keys = join_side(keys, arrived.key_bytes)
+            self._rewrite(table, arrived.since, lambda stored: stored.join(keys, keys.columns, "left_anti"))
+        elif arrived.folders and self.partitions(table):
+            keys, files = self._locate(table, self.tables[table.name], keys, arrived.key_bytes)
+            self._exchange(table, files, lambda stored: stored.join(keys, keys.columns, "left_anti"))
+        self._add(table, arrived.folders)
+        return arrived
+
+    def merge(self, table: Table, rows: DataFrame, combine: Transform) -> Arrival:
+        """Add ``rows``, one per key, letting ``combine`` reduce old and new rows to one per key."""
+        arrived = self._receive(table, rows)
+        touched = self._unsettled(table, arrived.since)
+        self._add(table, arrived.folders)
+        self._rewrite(table, {name: arrived.since[name] for name in touched}, combine)
+        return arrived
+
+    def fold(self, table: Table, rows: DataFrame, combine: Transform) -> None:
+        """Replace a small table by what ``combine`` makes of it and any ``rows``, in a single write."""
+        self.replace(table, combine(self.read(table).unionByName(rows)))
+
+    def _rewrite(self, table: Table, since: dict[str, int], change: Transform = lambda rows: rows) -> None:
+        """Pass the unsettled folders through ``change``, and let the rows of earlier periods settle."""
+        periods = F.create_map(*(F.lit(value) for entry in since.items() for value in entry))
+        bound = periods[F.expr(_partition_name(table))]
+        suffix = F.when(F.expr(table.period) < bound, F.concat(F.lit(_SETTLED), bound.cast("string"))).otherwise("")
+        self._exchange(table, self._unsettled(table, since), change, suffix)
+
+    def _exchange(self, table: Table, taken: Folders, change: Transform, *suffix: Column) -> None:
+        """Put what ``change`` makes of some folders or files in their place. A folder's other files stay."""
+        for name, paths in taken.items():
+            gone, opened = set(paths), {posixpath.dirname(path) for path in paths}
+            stored = self.tables[table.name].pop(name)
+            parts = (part for path in stored for part in (self._files_in(path) if path in opened else [path]))
+            self._add(table, _by_partition(part for part in parts if part not in gone))
+        if taken:
+            self._add(table, self._write(table, change(self._read_folders(table, taken)), *suffix))
+
+    def _files_in(self, path: str) -> list[str]:
+        names = Location(self.store.spark, f"{self.store.data_folder}/{path}").children()
+        return [f"{path}/{name}" for name in names if name.endswith(".parquet")]
 
     def _add(self, table: Table, written: Folders) -> None:
         stored = self.tables.setdefault(table.name, {})
         for name, paths in written.items():
             stored[name] = stored.get(name, []) + paths
 
-    def _write_measured(self, table: Table, rows: DataFrame) -> tuple[Folders, Observation]:
-        """Also observe the ``size`` of the rows' keys in memory, and their first period as ``since``."""
+    def _receive(self, table: Table, rows: DataFrame) -> Arrival:
         measured = Observation()
-        metrics = memory_size(rows.select(*table.keys)).alias("size"), F.expr(f"min({table.period}) as since")
-        return self._write(table, rows.observe(measured, *metrics)), measured
-
-    def _write(self, table: Table, rows: DataFrame, suffix: str = "''") -> Folders:
+        size = memory_size(rows.select(*table.keys)).alias("size")
+        periods = F.expr(f"to_json(collect_set(array({_partition_name(table)}, string({table.period})))) as periods")
+        folders = self._write(table, rows.observe(measured, size, periods))
+        found = measured.get if folders else {"size": 0, "periods": "[]"}
+        latest_first = sorted(((name, int(period)) for name, period in json.loads(found["periods"])), reverse=True)
+        return Arrival(table, self._read_folders(table, folders), folders, found["size"], dict(latest_first))
+
+    def _write(self, table: Table, rows: DataFrame, *suffix: Column) -> Folders:
         folder = self.store.new_folder(table.name)
-        rows = rows.selectExpr(*table.schema.names, f"string({table.partition or repr(_WHOLE)}) || {suffix} as part")
+        rows = rows.select(*table.schema.names, F.concat(F.expr(_partition_name(table)), *suffix).alias("part"))
         if table.partition and not table.arrives_grouped:
             rows = rebalanced(rows, "part")
         rows.write.mode("append").partitionBy("part").parquet(folder.path)
-        written = defaultdict(list)
-        for child in folder.children():
-            if child.startswith("part="):
-                written[unquote(child.removeprefix("part=")).partition(_SETTLED)[0]].append(f"{folder.name}/{child}")
-        return written
+        return _by_partition(f"{folder.name}/{child}" for child in folder.children() if child.startswith("part="))
 
 
 class Store:
     """The keyed tables below one root folder.
 
     A long-running writer removes the folders that it wrote itself once no commit of the last
-    ``keep_seconds`` uses them. Leftovers of earlier runs are only listed, by ``unused_folders``.
+    ``keep_seconds`` uses them. Leftovers of earlier runs are only listed, by ``unused_paths``.
     """
 
     def __init__(self, spark: SparkSession, root: str, keep_seconds: float = 3600):
@@ -222,17 +271,20 @@ class Store:
         draft = Location(self.spark, f"{self.root}/commits/_draft-{uuid.uuid4().hex}")
         draft.write_text(json.dumps(record))
         draft.move_to(self._record_path(change.version))
-        self._expire_own_folders(in_use=before.writes() | change.writes())
+        self._expire_own_folders(in_use={path.split("/")[0] for path in before.paths() | change.paths()})
 
     def new_folder(self, label: str) -> OwnFolder:
         folder = OwnFolder(self.spark, self.data_folder, label)
         self._last_used[folder] = time.monotonic()
         return folder
 
-    def unused_folders(self) -> list[str]:
-        """Data folders outside the newest commit, which an operator may clear while no job runs."""
-        unused = set(Location(self.spark, self.data_folder).children()) - self.snapshot().writes()
-        return [f"{self.data_folder}/{name}" for name in sorted(unused)]
+    def unused_paths(self) -> list[str]:
+        """The data folders and files outside the newest commit, which an operator may clear while no job runs."""
+        used = {f"{self.data_folder}/{path}" for path in self.snapshot().paths()}
+        above = {posixpath.dirname(path) for path in used}
+        above |= {posixpath.dirname(path) for path in above} | {self.data_folder}
+        found = {f"{folder}/{name}" for folder in above for name in Location(self.spark, folder).children()}
+        return sorted(path for path in found - used - above if not path.endswith("/_SUCCESS"))
 
     def _expire_own_folders(self, in_use: set[str]) -> None:
         now = time.monotonic()
@@ -259,3 +311,14 @@ class Store:
 
     def _record_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:012d}.json"
+
+
+def _partition_name(table: Table) -> str:
+    return f"string({table.partition or repr(_WHOLE)})"
+
+
+def _by_partition(paths: Iterable[str]) -> Folders:
+    folders = defaultdict(list)
+    for path in paths:
+        folders[unquote(path.split("/")[1].removeprefix("part=")).partition(_SETTLED)[0]].append(path)
+    return folders

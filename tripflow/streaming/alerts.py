@@ -33,11 +33,13 @@ LAST_POLLS = Table(
     "last_polls", struct(station_id=TEXT, fetched_at=LONG, num_bikes_available=INT), keys=("station_id",)
 )
 
+# Open alerts, at most one per station, lie apart. So closed ones are only ever added to.
+_OPEN = "open"
 EMPTY_ALERTS = Table(
     "empty_alerts",
     struct(station_id=TEXT, opened_at=INSTANT, closed_at=INSTANT, bikes_at_close=INT),
     keys=("station_id", "opened_at"),
-    partition=f"unix_seconds(opened_at) div {DAY_SECONDS}",
+    partition=f"nvl(string(unix_seconds(closed_at) div {DAY_SECONDS}), '{_OPEN}')",
 )
 LAST_REPORTS = Table(
     "last_reports",
@@ -53,7 +55,7 @@ def truck_alert_stream(messages: DataFrame, store: Store, checkpoint: str) -> St
         with _accepted(batch, change.read(LAST_POLLS), "fetched_at") as polls:
             side_by_side(
                 batch.sparkSession,
-                lambda: change.upsert(TRUCK_ALERTS, truck_jumps(steps_between(polls))),
+                lambda: change.append(TRUCK_ALERTS, truck_jumps(steps_between(polls))),
                 lambda: change.replace(LAST_POLLS, first_per_key(polls, ["station_id"], [F.desc("fetched_at")])),
             )
 
@@ -71,9 +73,10 @@ def empty_alert_stream(messages: DataFrame, store: Store, checkpoint: str) -> St
             _accepted(batch, change.read(LAST_REPORTS), "last_reported") as accepted,
             cached(_stretches(accepted)) as stretches,
         ):
+            change.drop(EMPTY_ALERTS, [_OPEN])
             side_by_side(
                 batch.sparkSession,
-                lambda: change.upsert(EMPTY_ALERTS, _opened_or_closed(stretches)),
+                lambda: change.append(EMPTY_ALERTS, _open_or_just_closed(stretches)),
                 lambda: change.replace(LAST_REPORTS, _last_reports(stretches)),
             )
 
@@ -91,14 +94,12 @@ def _accepted(batch: DataFrame, carried: DataFrame, clock: str) -> Iterator[Data
     with cached(first_per_key(offered, [clock, "station_id"], ARRIVAL)) as firsts:
         compared = with_later_min(firsts, "station_id", clock, arrival, "newer_arrival")
         in_order = compared.where(F.col("newer_arrival").isNull() | (arrival < F.col("newer_arrival")))
-        with cached(in_order.selectExpr(*carried.columns, "published_at is null as carried")) as accepted:
+        with cached(in_order.select(carried.columns)) as accepted:
             yield accepted
 
 
-def _opened_or_closed(stretches: DataFrame) -> DataFrame:
-    """The alerts that this batch opened or closed. One that merely stays open needs no write."""
-    changed = stretches.where("empty_since is not null and (num_bikes_available > 0 or not carried)")
-    return changed.selectExpr(
+def _open_or_just_closed(stretches: DataFrame) -> DataFrame:
+    return stretches.where("empty_since is not null").selectExpr(
         "station_id",
         "empty_since as opened_at",
         "if(num_bikes_available > 0, timestamp_seconds(last_reported), null) as closed_at",
@@ -123,6 +124,6 @@ def _stretches(reports: DataFrame) -> DataFrame:
         .groupBy("station_id", "after")
         .agg(
             F.min("empty_since").alias("empty_since"),
-            *(F.max(name).alias(name) for name in ("last_reported", "num_bikes_available", "carried")),
+            *(F.max(name).alias(name) for name in ("last_reported", "num_bikes_available")),
         )
     )

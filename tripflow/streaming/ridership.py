@@ -9,41 +9,48 @@ from tripflow.schemas import BRONZE_TRIP, DATE, LONG, TEXT, struct
 from tripflow.sinks.store import Store, Table, Transaction
 from tripflow.streaming.runner import Stream, once_per_batch
 
-KEPT_TRIPS = Table("kept_trips", BRONZE_TRIP, keys=RIDE_KEY, partition="source_month")
-DELIVERY_TOTALS = Table(
-    "delivery_totals",
-    struct(source_month=TEXT, region=TEXT, trip_date=DATE, trip_count=LONG, total_minutes=LONG),
-    keys=("source_month", "region", "trip_date"),
-    partition="source_month",
+# Each batch's best copy of each ride. The best of a ride's copies here is the one that is counted.
+SEEN_TRIPS = Table("seen_trips", BRONZE_TRIP, keys=RIDE_KEY, partition="source_month")
+DAILY_TOTALS = Table(
+    "daily_totals", struct(region=TEXT, trip_date=DATE, trip_count=LONG, total_minutes=LONG), ("region", "trip_date")
 )
 
 
 def ridership_stream(bronze: DataFrame, store: Store, checkpoint: str) -> Stream:
-    """Clean arriving trips and keep totals per delivery month, region and day.
+    """Clean arriving trips and keep totals per region and day.
 
-    No row is too late, and a copy that arrives later may displace the one counted before. The kept
-    copies therefore live in a table rather than in Spark's state, and a batch recounts only the
-    delivery months that it has rows for.
+    No row is too late, and a copy that arrives later may displace the one counted before. The copies
+    therefore live in a table rather than in Spark's state. A batch appends its own, looks up earlier
+    ones of its rides, and moves the totals by the difference. Reading a file again changes no total.
     """
 
     def kept(trips: DataFrame) -> DataFrame:
         return clean_trips(trips, BRONZE_TRIP.names)
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        months = change.merge(KEPT_TRIPS, kept(batch), kept)
-        change.replace(DELIVERY_TOTALS, _delivery_totals(change.read(KEPT_TRIPS, months)), months)
+        arrived = change.append(SEEN_TRIPS, kept(batch))
+        earlier = store.snapshot().lookup(arrived)
+        gained, lost = _tallies(kept(earlier.unionByName(arrived.rows)), sign=1), _tallies(kept(earlier), sign=-1)
+        change.fold(DAILY_TOTALS, gained.unionByName(lost), _added_totals)
 
     return Stream(bronze, once_per_batch(store, apply), checkpoint)
 
 
 def daily_ridership(store: Store) -> DataFrame:
     """Trips and minutes per region and day, over all deliveries so far."""
-    days = store.read(DELIVERY_TOTALS).groupBy("region", "trip_date")
-    return days.agg(*(F.sum(name).alias(name) for name in ("trip_count", "total_minutes")))
+    return store.read(DAILY_TOTALS)
 
 
-def _delivery_totals(trips: DataFrame) -> DataFrame:
+def _tallies(trips: DataFrame, sign: int) -> DataFrame:
     start, end = F.col("started_at"), F.col("ended_at")
-    region = region_of(F.col("source_file")).alias("region")
-    days = trips.groupBy("source_month", region, start.cast("date").alias("trip_date"))
-    return days.agg(F.count("*").alias("trip_count"), F.sum(minutes_crossed(start, end)).alias("total_minutes"))
+    return trips.select(
+        region_of(F.col("source_file")).alias("region"),
+        start.cast("date").alias("trip_date"),
+        F.lit(sign).alias("trip_count"),
+        (sign * minutes_crossed(start, end)).alias("total_minutes"),
+    )
+
+
+def _added_totals(tallies: DataFrame) -> DataFrame:
+    days = tallies.groupBy(*DAILY_TOTALS.keys)
+    return days.agg(*(F.sum(name).alias(name) for name in ("trip_count", "total_minutes"))).where("trip_count > 0")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.filesystem import Location
 from tripflow.sinks.store import Store, Transaction
-from tripflow.workspace import task_slots
+from tripflow.workspace import passing_tables, task_slots
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -85,9 +85,10 @@ def once_per_batch(store: Store, apply: Callable[[Transaction, DataFrame], None]
         mark = f"last_batch:{stream_id(batch)}"
         if batch_id <= store.snapshot().marks.get(mark, -1):
             return
-        with store.transaction() as change:
+        with passing_tables() as keep_only, store.transaction() as change:
             apply(change, batch)
             change.marks[mark] = batch_id
+            keep_only()
 
     return write
 

@@ -1,12 +1,14 @@
 """Streams that add each batch to stored sums, where a repeated batch would count twice.
 
-Their whole state lies in the store and is committed together with the batch's number. Unlike
-Spark's own state it needs no watermark to stay small: a batch reads only the days that it touches.
+Their whole state lies in the store and is committed together with the offsets that it covers, so no
+message counts twice even after the checkpoint is lost. Unlike Spark's own state it needs no watermark
+to stay small: a batch reads only the hours that it touches.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.clock import HOUR_SECONDS
 from tripflow.plans.live_store import LATENESS_SECONDS, WINDOW_KEY, WINDOW_SECONDS, hours_of, is_empty, window_table
 from tripflow.schemas import LONG, TEXT, struct
 from tripflow.sinks.store import Store, Table, Transaction
@@ -27,6 +29,14 @@ LEDGER = Table(
     keys=("commit_no", "topic_partition"),
     partition="commit_no div 1000",
 )
+# A bit for each message that is counted: 64 offsets to a block, filed by the hour of arrival.
+COVERED_OFFSETS = Table(
+    "covered_offsets",
+    struct(hour=LONG, topic_partition=LONG, block=LONG, bits=LONG),
+    keys=("hour", "topic_partition", "block"),
+    partition="hour div 24",
+    period="hour",
+)
 
 
 def seed_shortage_totals(store: Store, history: DataFrame) -> None:
@@ -45,18 +55,17 @@ def seed_shortage_totals(store: Store, history: DataFrame) -> None:
 def shortage_stream(messages: DataFrame, store: Store, checkpoint: str) -> Stream:
     """Keep each station's all-time count of empty windows current. No reading is too late.
 
-    The totals move by the difference between the touched days after and before a batch, so a
+    The totals move by the difference between the touched windows after and before a batch, so a
     window that a later reading lifts above 0 is taken back out.
     """
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        before = store.snapshot()
-        days = change.merge(WINDOW_SUMS, _windows_of(_slices(batch)), _added_windows)
-        gained = _window_tallies(change.read(WINDOW_SUMS, days), sign=1)
-        lost = _window_tallies(before.read(WINDOW_SUMS, days), sign=-1)
-        change.merge(SHORTAGE_TOTALS, gained.unionByName(lost), _added_totals)
+        arrived = change.merge(WINDOW_SUMS, _windows_of(_slices(_newly_covered(change, batch))), _added_windows)
+        earlier = store.snapshot().lookup(arrived)
+        gained = _window_tallies(_added_windows(earlier.unionByName(arrived.rows)), sign=1)
+        change.fold(SHORTAGE_TOTALS, gained.unionByName(_window_tallies(earlier, sign=-1)), _added_totals)
 
-    return Stream(readings(messages), once_per_batch(store, apply), checkpoint)
+    return Stream(messages, once_per_batch(store, apply), checkpoint)
 
 
 def shortage_totals(store: Store) -> DataFrame:
@@ -71,17 +80,17 @@ def ledger_stream(messages: DataFrame, store: Store, checkpoint: str) -> Stream:
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         newest = change.marks.get("newest_event", 0)
-        with cached(_slices(batch)) as slices:
+        with cached(_slices(_newly_covered(change, batch))) as slices:
             still_open = _windows_of(slices).where(F.unix_seconds("window_end") > newest - LATENESS_SECONDS)
             entries = ledger_totals(slices).withColumn("commit_no", F.lit(change.version).cast("long"))
             side_by_side(
                 batch.sparkSession,
                 lambda: change.merge(WINDOW_SUMS, still_open, _added_windows),
-                lambda: change.upsert(LEDGER, entries),
+                lambda: change.append(LEDGER, entries),
             )
             change.marks["newest_event"] = max(newest, slices.agg(F.max("newest_event")).first()[0] or 0)
 
-    return Stream(readings(messages), once_per_batch(store, apply), checkpoint)
+    return Stream(messages, once_per_batch(store, apply), checkpoint)
 
 
 def ledger_totals(entries: DataFrame) -> DataFrame:
@@ -93,6 +102,23 @@ def ledger_totals(entries: DataFrame) -> DataFrame:
     )
 
 
+def _newly_covered(change: Transaction, messages: DataFrame) -> DataFrame:
+    """Mark the messages as covered, and return the readings of those that weren't, in whatever order they come."""
+    places = {
+        "hour": F.expr(f"unix_seconds(published_at) div {HOUR_SECONDS}"),
+        "block": F.expr("shiftright(topic_offset, 6)"),
+        "bits": F.expr("shiftleft(1L, int(topic_offset & 63))"),
+    }
+
+    def united(marks: DataFrame) -> DataFrame:
+        return marks.groupBy(*COVERED_OFFSETS.keys).agg(F.bit_or("bits").alias("bits"))
+
+    marked = messages.withColumns(places)
+    known = change.store.snapshot().lookup(change.merge(COVERED_OFFSETS, united(marked), united))
+    compared = marked.join(known.withColumnRenamed("bits", "known"), list(COVERED_OFFSETS.keys), "left")
+    return readings(compared.where("bits & coalesce(known, 0) = 0"))
+
+
 def _slices(batch: DataFrame) -> DataFrame:
     """Sums per topic partition, station and window, which is null for readings that fit none."""
     second = F.when(F.col("station_id").isNotNull(), F.unix_seconds("event_time"))
