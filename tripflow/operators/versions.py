@@ -31,22 +31,11 @@ def build_versions(observations: DataFrame, key: str, state: Sequence[str]) -> D
     )
 
 
-def extend_versions(stored: DataFrame, observations: DataFrame, key: str, state: Sequence[str]) -> DataFrame:
-    """The rows to upsert into ``stored``: its open versions, closed where due, and the new ones.
-
-    Observations from before a key's open version are ignored, so applying them again is harmless.
-    """
+def extend_versions(settled: DataFrame, observations: DataFrame, key: str, state: Sequence[str]) -> DataFrame:
+    """All versions, given those that opened before some moment and every observation from then on."""
     columns = [key, *state, "valid_from"]
-    current = stored.where(F.col("valid_to").isNull())
-    since = current.select(key, F.col("valid_from").alias("_since"), F.col("version_no").alias("_base"))
-    later = observations.join(since, key, "left").where("_since is null or valid_from > _since")
-    thinned = changes(later.select(columns), [key, F.trunc("valid_from", "month")], state)
-    return (
-        build_versions(current.select(columns).unionByName(thinned), key, state)
-        .join(since, key, "left")
-        .withColumn("version_no", F.expr("version_no + coalesce(_base, 1) - 1"))
-        .drop("_since", "_base")
-    )
+    thinned = changes(observations.select(columns), [key, F.trunc("valid_from", "month")], state)
+    return build_versions(settled.select(columns).unionByName(thinned), key, state)
 
 
 def versions_in_force(observations: DataFrame, key: str, state: Sequence[str], is_known: Column) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.clock import DAY_SECONDS
 from tripflow.lake import Lake
 from tripflow.operators.ranking import first_per_key
 from tripflow.operators.versions import extend_versions
@@ -17,6 +18,10 @@ STATION_REFERENCE = Table(
     keys=("gbfs_station_id",),
 )
 REJECTED_SNAPSHOTS = Table("rejected_snapshots", struct(INFORMATION_SNAPSHOT, reason=TEXT), keys=("snapshot_id",))
+# Where each station's entry came from. It lies apart, since other programs may share the bridge's table.
+APPLIED_SNAPSHOTS = Table(
+    "applied_snapshots", struct(gbfs_station_id=TEXT, last_refreshed=INSTANT, snapshot_id=LONG), ("gbfs_station_id",)
+)
 
 _STATE = struct(short_name=TEXT, station_name=TEXT, lat=DOUBLE, lng=DOUBLE)
 LIVE_STATION_VERSIONS = Table(
@@ -24,6 +29,14 @@ LIVE_STATION_VERSIONS = Table(
     struct(struct(gbfs_station_id=TEXT, version_no=LONG), _STATE, valid_from=INSTANT, valid_to=INSTANT),
     keys=("gbfs_station_id", "version_no"),
 )
+_DAY = f"floor(unix_seconds(valid_from) / {DAY_SECONDS})"
+OBSERVATIONS = Table(
+    "station_observations",
+    struct(struct(gbfs_station_id=TEXT, valid_from=INSTANT, snapshot_id=LONG), _STATE),
+    keys=("gbfs_station_id", "valid_from"),
+    partition=f"floor({_DAY} / 100)",
+    period=_DAY,
+)
 
 
 def feed_stations(snapshots: DataFrame) -> DataFrame:
@@ -39,26 +52,41 @@ def station_reference(snapshots: DataFrame) -> DataFrame:
 def refresh_station_reference(lake: Lake, snapshots: DataFrame) -> None:
     """Upsert the accepted snapshots, as if one after the other, and quarantine the rest.
 
-    Stations that leave the feed keep their row, and a stale snapshot never replaces a newer entry.
+    Stations that leave the feed keep their row. An entry never replaces one that is later by fetch
+    time and then by snapshot id, so it doesn't matter how the snapshots are split over calls.
     """
-    stored = lake.stations.read(STATION_REFERENCE).selectExpr("gbfs_station_id as id", "last_refreshed as stored_at")
-    is_stale = F.expr("gbfs_station_id = id and last_refreshed < stored_at")
-    with cached(parse_information(snapshots)) as parsed:
+    log = lake.store(REJECTED_SNAPSHOTS.name)
+    applied = log.read(APPLIED_SNAPSHOTS).unionByName(lake.stations.read(STATION_REFERENCE), allowMissingColumns=True)
+    stored = applied.selectExpr("gbfs_station_id as id", "(last_refreshed, snapshot_id) as stored")
+    is_stale = F.expr("gbfs_station_id = id and (last_refreshed, snapshot_id) < stored")
+    with cached(parse_information(snapshots)) as parsed, log.transaction() as change:
         fresh = _newest_entries(parsed).join(stored, is_stale, "left_anti")
         side_by_side(
             lake.spark,
             lambda: lake.stations.upsert(STATION_REFERENCE, fresh),
-            lambda: lake.store(REJECTED_SNAPSHOTS.name).upsert(REJECTED_SNAPSHOTS, parsed.where("reason is not null")),
+            lambda: change.upsert(APPLIED_SNAPSHOTS, fresh),
+            lambda: change.upsert(REJECTED_SNAPSHOTS, parsed.where("reason is not null")),
         )
 
 
 def extend_station_history(store: Store, snapshots: DataFrame) -> None:
-    """Extend the stored versions of each live station's code, name and position by later snapshots."""
+    """Extend the stored versions of each live station's code, name and position by further snapshots.
+
+    The entries are kept, and the versions are drawn anew from the day of the earliest new one. So a
+    late or tied snapshot takes its true place, while one in order costs only its own day.
+    """
+
+    def last_of_each_instant(entries: DataFrame) -> DataFrame:
+        return first_per_key(entries, OBSERVATIONS.keys, [F.desc("snapshot_id")])
+
     entries = information_entries(parse_information(snapshots)).withColumnRenamed("fetched_at", "valid_from")
-    observed = first_per_key(entries, ["gbfs_station_id", "valid_from"], [F.desc("snapshot_id")])
     with store.transaction() as change:
-        stored = change.read(LIVE_STATION_VERSIONS)
-        change.upsert(LIVE_STATION_VERSIONS, extend_versions(stored, observed, "gbfs_station_id", _STATE.names))
+        if since := change.merge(OBSERVATIONS, last_of_each_instant(entries), last_of_each_instant).since:
+            is_recent = F.expr(_DAY) >= min(since.values())
+            blocks = [name for name in change.partitions(OBSERVATIONS) if int(name) >= min(map(int, since))]
+            settled = change.read(LIVE_STATION_VERSIONS).where(~is_recent)
+            recent = change.read(OBSERVATIONS, blocks).where(is_recent)
+            change.replace(LIVE_STATION_VERSIONS, extend_versions(settled, recent, "gbfs_station_id", _STATE.names))
 
 
 def station_directory(bridge: DataFrame, stations: DataFrame) -> DataFrame:
