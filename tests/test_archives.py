@@ -69,3 +69,17 @@ def test_a_download_belongs_to_the_month_in_its_name(lake):
         ("202607.zip", "202607"),
         ("20260701.zip", None),
     ]
+
+
+def test_an_archive_that_cannot_be_written_is_quarantined_while_the_others_land(lake):
+    unwritable = {
+        "clash.zip": zipped([("a", "file"), ("a/./b", "needs a folder"), ("fine", "")]),
+        "long.zip": zipped([("n" * 300, "x")]),
+        "dot.zip": zipped([("a/.", "x")]),
+        "x.zip": zipped([("y", "where the next archive needs its folder")]),
+    }
+    saved(lake, unwritable | {"x/y.zip": zipped([("z", "kept")])})
+    for _ in range(2):
+        assert values(bronze.extract_tree(lake, lake.path("raw"), lake.path("extracted")), "file_path") == ["x/y/z"]
+        assert files_under(lake.path("extracted")) == {"x/y/z": b"kept"}
+        assert values(lake.quarantine.read(bronze.UNREADABLE_ARCHIVES), "archive_path") == sorted(unwritable)

@@ -77,5 +77,4 @@ def test_the_sample_is_one_file_from_which_gold_can_be_built(spark, lake, tmp_pa
 
     elsewhere = Lake(spark, replace(lake.settings, lake_root=str(tmp_path / "ci"), trips_sample=path))
     assert values(build_gold(elsewhere)["fact_trips"], "ride_id") == values(sample, "ride_id")
-    with pytest.raises(FileExistsError):
-        export_sample(lake, path)
+    assert export_sample(lake, path).count() == 6

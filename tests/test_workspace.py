@@ -3,11 +3,12 @@ from threading import Barrier
 
 import pytest
 
+from tripflow.filesystem import Files
 from tripflow.lake import Lake
 from tripflow.settings import Settings
 from tripflow.sinks.database import Database
 from tripflow.sources.topic import KafkaTopic
-from tripflow.workspace import materialize, side_by_side
+from tripflow.workspace import materialize, passing_tables, side_by_side
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -53,3 +54,26 @@ def test_settings_come_from_the_environment_and_hide_their_secrets(spark):
 def test_the_lake_must_be_named():
     with pytest.raises(ValueError, match="TRIPFLOW_LAKE_ROOT"):
         Settings.from_env({})
+
+
+def test_tls_to_the_object_store_is_a_setting_for_spark_and_for_python_tasks(spark):
+    options = Settings.from_env({"TRIPFLOW_LAKE_ROOT": "lake", "TRIPFLOW_S3_TLS": "false"}).spark_options()
+    assert options == {"spark.hadoop.fs.s3a.connection.ssl.enabled": "false"}
+    hadoop = spark._jsc.hadoopConfiguration()
+    for enabled, scheme in (("false", "http"), ("true", "https")):
+        hadoop.set("fs.s3a.connection.ssl.enabled", enabled)
+        assert Files.of(spark).s3_options["scheme"] == scheme
+
+
+def test_only_a_block_s_own_finished_tables_are_removed(spark):
+    def labels() -> list[str]:
+        return sorted(path.name.split("-")[1] for path in Path(spark.conf.get("spark.checkpoint.dir")).glob("*/pass-*"))
+
+    materialize(spark.range(1), "pass-outside")
+    with passing_tables() as keep_only:
+        with passing_tables() as keep_inner:
+            materialize(spark.range(1), "pass-first")
+            keep_inner(materialize(spark.range(1), "pass-second"))
+        assert labels() == ["outside", "second"]
+        keep_only()
+    assert labels() == ["outside"]

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 from pyarrow import fs
@@ -102,6 +103,7 @@ class Files:
         conf = spark._jsc.hadoopConfiguration()
         options = {
             "endpoint_override": conf.get("fs.s3a.endpoint"),
+            "scheme": "https" if conf.getBoolean("fs.s3a.connection.ssl.enabled", True) else "http",
             "access_key": conf.get("fs.s3a.access.key"),
             "secret_key": conf.get("fs.s3a.secret.key"),
             "session_token": conf.get("fs.s3a.session.token"),
@@ -129,6 +131,21 @@ class Files:
             yield stream
         system.move(draft, inner)
 
+    def move(self, source: str, target: str) -> None:
+        """Put a file in the place of ``target``. Repeating a move that has happened does nothing."""
+        (system, origin), (_, inner) = self._resolve(source), self._resolve(target)
+        waiting, arrived = (entry.is_file for entry in system.get_file_info([origin, inner]))
+        if waiting or not arrived:
+            system.create_dir(posixpath.dirname(inner))
+            system.move(origin, inner)
+
+    def is_obstructed(self, folder: str, relative_path: str) -> bool:
+        """Whether a folder lies where this file would, or a file where one of its folders would."""
+        system, root = self._resolve(folder)
+        paths = accumulate(relative_path.split("/"), posixpath.join, initial=root)
+        _, *above, own = system.get_file_info(list(paths))
+        return own.type == fs.FileType.Directory or any(entry.is_file for entry in above)
+
     def _resolve(self, path: str) -> tuple[fs.FileSystem, str]:
         scheme, host, inner = re.fullmatch(r"(?:(\w+):(?://([^/]*))?)?(.*)", path, re.S).groups()
         if scheme in (None, "file"):

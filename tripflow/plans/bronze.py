@@ -1,6 +1,6 @@
 """Bronze: the delivered trip files, unchanged, under ``trips/YYYY/MM/``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.lake import Lake
@@ -33,16 +33,28 @@ def downloaded_archives(spark: SparkSession, folder: str) -> DataFrame:
     return find_archives(spark, folder).withColumn("source_month", month)
 
 
+def quarantine_undated(lake: Lake, archives: DataFrame) -> DataFrame:
+    """List the ``downloaded_archives`` that no month will ever load in the quarantine, and return them."""
+    undated = archives.where("source_month is null").selectExpr("archive_path", "'its name gives no month' as error")
+    lake.quarantine.upsert(UNREADABLE_ARCHIVES, undated)
+    return undated
+
+
+def trip_file_path() -> Column:
+    """Where in bronze an archive's member belongs; null unless it is a trip file."""
+    is_trip_file = F.col("member_name").endswith(".csv") & ~F.col("member_name").contains("__MACOSX")
+    year, month = F.substring("source_month", 1, 4), F.substring("source_month", 5, 2)
+    name = F.substring_index("member_name", "/", -1)
+    return F.when(is_trip_file, F.concat_ws("/", F.lit("trips"), year, month, name))
+
+
 def land_trip_files(lake: Lake, archives: DataFrame) -> DataFrame:
     """Land the CSV members of ``archives`` (``archive_path``, ``source_month``, ``location``).
 
     Files keep their names, because a trip's region is read from them. Unreadable archives go to the
     quarantine. Returns a row per landed file with its size and checksum.
     """
-    is_trip_file = F.col("member_name").endswith(".csv") & ~F.col("member_name").contains("__MACOSX")
-    year, month = F.substring("source_month", 1, 4), F.substring("source_month", 5, 2)
-    target = F.concat_ws("/", F.lit("trips"), year, month, F.substring_index("member_name", "/", -1))
-    unpacked = unpack(archives, F.when(is_trip_file, target), lake.bronze)
+    unpacked = unpack(archives, trip_file_path(), lake.bronze)
     lake.quarantine.upsert(UNREADABLE_ARCHIVES, unpacked.unreadable)
     return unpacked.files.selectExpr("file_path as bronze_path", "archive_path", "member_name", "byte_count", "sha256")
 

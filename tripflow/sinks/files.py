@@ -30,13 +30,14 @@ def replace_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]
 
 
 def write_single_parquet(sample: DataFrame, path: str) -> None:
-    """Write a sample of bounded size as one Parquet file at a path that is still free."""
+    """Write a sample of bounded size as one Parquet file. An earlier file there gives way in one step."""
     spark = sample.sparkSession
-    draft = OwnFolder(spark, posixpath.dirname(Location(spark, path).qualified()), "_draft")
+    target = Location(spark, path).qualified()
+    draft = OwnFolder(spark, posixpath.dirname(target), "_draft")
     try:
         sample.repartition(1).write.mode("append").parquet(draft.path)
         (part,) = (name for name in draft.children() if name.endswith(".parquet"))
-        Location(spark, f"{draft.path}/{part}").move_to(path)
+        Files.of(spark).move(f"{draft.path}/{part}", target)
     finally:
         draft.remove()
 

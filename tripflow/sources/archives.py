@@ -1,17 +1,19 @@
 """Zip archives, unpacked member by member across the cluster.
 
-Only names and checksums pass through Spark. Tasks stream each member from the archive's file to
-its target, so an archive may be larger than memory, and its members spread over many tasks.
+Only names and checksums pass through Spark. Tasks inflate each member once, into a draft that is
+renamed when its archive has proved whole. So an archive may be larger than memory, and its members
+spread over many tasks.
 """
 
 import hashlib
 import io
 import lzma
 import struct as binary
+import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.filesystem import CHUNK_BYTES, Files, Location
+from tripflow.filesystem import CHUNK_BYTES, Files, Location, OwnFolder
 from tripflow.operators.projection import map_files, spread
 from tripflow.operators.ranking import first_per_key
 from tripflow.schemas import LONG, TEXT, struct
@@ -29,12 +31,18 @@ from tripflow.workspace import materialize
 
 # What zipfile and its decompressors raise on damaged, encrypted or unsupported content.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, binary.error, EOFError, OSError, RuntimeError, ValueError)
+# The most bytes that common file systems allow in a name, and object stores in a whole path.
+_LONGEST_NAME, _LONGEST_PATH = 255, 1024
 
 
 class StorageError(Exception):
     """An archive's bytes could not be fetched. Unlike damage this fails the task, which Spark retries."""
 
 
+class _Unusable(Exception):
+    """A member is damaged, or no file can have its name."""
+
+
 class _ArchiveFile(io.BufferedReader):
     """A stored file as zipfile expects it, which takes any ``OSError`` for a sign of damage."""
 
@@ -59,6 +67,12 @@ class Unpacked:
     unreadable: DataFrame
 
 
+@dataclass(frozen=True)
+class _Target:
+    root: str
+    drafts: str
+
+
 def find_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The zip files at any depth below a folder: ``archive_path`` (relative) and ``location``."""
     root = Location(spark, folder).qualified()
@@ -72,25 +86,51 @@ def unpack(archives: DataFrame, file_path: Column, folder: str) -> Unpacked:
 
     ``file_path`` gives a member's relative target from its ``member_name`` and the archive's
     columns, or null to leave it out. An archive gives nothing unless all its chosen members can be
-    read. Where members share a target, the greatest archive path wins, and within it the last one.
+    read and written. Where members share a target, the greatest archive path wins, and within it the
+    last one.
     """
     spark = archives.sparkSession
     files, root = Files.of(spark), Location(spark, folder).qualified()
-
+    drafts = OwnFolder(spark, root, "_unpacking")
+    try:
+        members = inflate_members(archives, file_path, _Target(root, drafts.path))
+        faults = members.where(F.col("error").isNotNull()).select("archive_path", "error")
+        faults = faults.union(_clashes(members.join(faults, "archive_path", "left_anti")))
+        unreadable = materialize(faults.groupBy("archive_path").agg(F.min("error").alias("error")), "unreadable")
+        intact = members.join(unreadable, "archive_path", "left_anti")
+        winners = first_per_key(intact, ["file_path"], [F.desc("archive_path"), F.desc("member_no")])
+        placed = map_files(spread(winners, "file_path"), partial(_place_drafts, files, root), winners.schema)
+        return Unpacked(materialize(placed.drop("location", "member_no", "error", "draft"), "unpacked"), unreadable)
+    finally:
+        drafts.remove()
+
+
+def inflate_members(archives: DataFrame, file_path: Column, target: _Target | None = None) -> DataFrame:
+    """A row for each member with a ``file_path``, with its size and checksum or else an ``error``.
+
+    An archive that can't be opened has one row with an error. Without a ``target`` nothing is written.
+    """
+    files = Files.of(archives.sparkSession)
     listing = struct(archives.schema, member_no=LONG, member_name=TEXT, error=TEXT)
     members = map_files(spread(archives, "location"), partial(_list_members, files), listing)
     chosen = members.withColumn("file_path", file_path).where("file_path is not null or error is not null")
-    checked = materialize(map_files(_by_member(chosen), partial(_check_members, files), chosen.schema), "members")
-
-    damaged = checked.where(F.col("error").isNotNull())
-    intact = checked.join(damaged, "archive_path", "left_anti")
-    winners = first_per_key(intact, ["file_path"], [F.desc("archive_path"), F.desc("member_no")])
-    receipt = struct(winners.schema, byte_count=LONG, sha256=TEXT)
-    written = map_files(_by_member(winners), partial(_write_members, files, root), receipt)
-    return Unpacked(
-        files=materialize(written.drop("location", "member_no", "error"), "unpacked"),
-        unreadable=damaged.groupBy("archive_path").agg(F.min("error").alias("error")),
+    receipt = struct(chosen.schema, byte_count=LONG, sha256=TEXT, draft=TEXT)
+    return materialize(map_files(_by_member(chosen), partial(_inflate_all, files, target), receipt), "members")
+
+
+def _clashes(members: DataFrame) -> DataFrame:
+    """The archives that need one path as a file and as a folder. Between two archives the lesser yields."""
+    parts = members.select("archive_path", F.expr("filter(split(file_path, '/'), p -> p not in ('', '.')) as parts"))
+    as_file = parts.selectExpr("archive_path as filer", "parts as path")
+    above = "explode(transform(parts, (p, depth) -> slice(parts, 1, depth))) as path"
+    clashes = parts.selectExpr("archive_path", above).distinct().join(as_file, "path")
+    hopeless = clashes.where("archive_path = filer").selectExpr("filer as other")
+    blamed = clashes.selectExpr(
+        "least(archive_path, filer) as archive_path",
+        "nullif(greatest(archive_path, filer), least(archive_path, filer)) as other",
+        "array_join(path, '/') || ' would be both a file and a folder' as error",
     )
+    return blamed.join(hopeless, "other", "left_anti").drop("other")
 
 
 def _by_member(members: DataFrame) -> DataFrame:
@@ -118,7 +158,7 @@ def _list_members(files: Files, archives: Iterator[dict]) -> Iterator[dict]:
             yield from (row | {"member_no": number, "member_name": name} for number, name in enumerate(names))
 
 
-def _check_members(files: Files, members: Iterator[dict]) -> Iterator[dict]:
+def _inflate_all(files: Files, target: _Target | None, members: Iterator[dict]) -> Iterator[dict]:
     for (location, unopenable), group in groupby(members, itemgetter("location", "error")):
         if unopenable:
             yield from group
@@ -126,26 +166,38 @@ def _check_members(files: Files, members: Iterator[dict]) -> Iterator[dict]:
         with _opened(files, location) as archive:
             for member in group:
                 try:
-                    for _ in _chunks(archive, member):
-                        pass
-                except _DAMAGE as error:
-                    member["error"] = repr(error)
-                yield member
+                    yield member | _inflate(files, target, archive, member)
+                except _Unusable as error:
+                    yield member | {"error": str(error)}
 
 
-def _write_members(files: Files, root: str, members: Iterator[dict]) -> Iterator[dict]:
-    for location, group in groupby(members, itemgetter("location")):
-        with _opened(files, location) as archive:
-            for member in group:
-                digest, size = hashlib.sha256(), 0
-                with files.create(f"{root}/{member['file_path']}") as target:
-                    for chunk in _chunks(archive, member):
-                        size += target.write(chunk)
-                        digest.update(chunk)
-                yield member | {"byte_count": size, "sha256": digest.hexdigest()}
+def _inflate(files: Files, target: _Target | None, archive: zipfile.ZipFile, member: dict) -> dict:
+    if target and not _is_writable(files, target.root, member["file_path"]):
+        raise _Unusable(f"{member['file_path']!r} can't be written")
+    digest, size, draft = hashlib.sha256(), 0, target and f"{target.drafts}/{uuid.uuid4().hex}"
+    with files.create(draft) if draft else nullcontext(pa.MockOutputStream()) as output:
+        for chunk in _chunks(archive, member):
+            size += output.write(chunk)
+            digest.update(chunk)
+    return {"byte_count": size, "sha256": digest.hexdigest(), "draft": draft}
+
+
+def _is_writable(files: Files, root: str, path: str) -> bool:
+    names = path.encode().split(b"/")
+    fits = max(map(len, names)) <= _LONGEST_NAME and len(f"{root}/{path}".encode()) <= _LONGEST_PATH
+    return fits and names[-1] != b"." and not files.is_obstructed(root, path)
+
+
+def _place_drafts(files: Files, root: str, members: Iterator[dict]) -> Iterator[dict]:
+    for member in members:
+        files.move(member["draft"], f"{root}/{member['file_path']}")
+        yield member
 
 
 def _chunks(archive: zipfile.ZipFile, member: dict) -> Iterator[bytes]:
-    with archive.open(archive.infolist()[member["member_no"]]) as content:
-        while chunk := content.read(CHUNK_BYTES):
-            yield chunk
+    try:
+        with archive.open(archive.infolist()[member["member_no"]]) as content:
+            while chunk := content.read(CHUNK_BYTES):
+                yield chunk
+    except _DAMAGE as error:
+        raise _Unusable(repr(error)) from error
