@@ -1,7 +1,7 @@
-"""CSV files whose headers differ, read by column name in a single scan.
+"""CSV files whose headers differ, read by column name.
 
 Spark's CSV reader binds a declared schema by position, and a scan per header would make the plan
-grow with the number of layouts. So all files are scanned once as lines, split like any other input,
+grow with the number of layouts. So all files are scanned together as lines, split like any other input,
 and each line finds its file's header by a join.
 """
 
@@ -13,14 +13,14 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.filesystem import CHUNK_BYTES, Files, Location, literal_pattern
 from tripflow.functions.csv_text import split_fields, typed_field
 from tripflow.operators.joins import join_side, memory_size
-from tripflow.operators.projection import map_files, spread
+from tripflow.operators.projection import map_files, spread, with_column_once
 from tripflow.operators.ranking import first_per_key
 from tripflow.schemas import TEXT, struct
 from tripflow.sinks.files import write_csv_parts
@@ -60,29 +60,37 @@ class CsvFiles:
         lines = self.lines.join(join_side(layouts, self.header_bytes), "location", "left")
         header_line = "coalesce(header_line, raise_error(location || ' was not there when the headers were read'))"
         reason = "if(array_size(fields) = width, null, nvl2(fields, 'field_count', 'broken_quoting'))"
-        return lines.withColumn("fields", split_fields(F.col("line"))).withColumns(
+        return with_column_once(lines, "fields", split_fields(F.col("line"))).withColumns(
             {"reason": F.expr(reason), "is_header": F.expr(f"line = {header_line}")}
         )
 
     def parse(self, schema: StructType) -> ParsedCsv:
-        """Read the files once, binding fields to ``schema`` by name. Missing columns are null."""
+        """Bind fields to ``schema`` by name. Missing columns are null.
+
+        One scan counts the lines and sets the few odd ones aside. The accepted rows then flow from the
+        files to their reader without a copy, joined by the header lines beyond each file's first.
+        """
         source = ("source_file", "source_month")
         positions = F.transform(F.lit(schema.names), lambda name: F.array_position("header", name).cast("int") - 1)
         typed = [
             typed_field(F.expr(f"get(fields, positions[{index}])"), field.dataType).alias(field.name)
             for index, field in enumerate(schema)
         ]
-        verdict = ("is_header", "reason", F.expr("nvl2(reason, line, null) as line"))
-        lines = self.split(positions=positions).select(*typed, *source, "location", *verdict)
-        lines, measured = materialize_measured(lines, "lines", readable=F.expr("count_if(reason is null)"))
+        lines, measured = self.split(positions=positions), Observation()
+        odd = (
+            lines.observe(measured, F.expr("count_if(reason is null) as readable"))
+            .where("reason is not null or is_header")
+            .groupBy("location", *source, "reason", "line", "fields", "positions")
+        )
+        odd = materialize(odd.count(), "odd-lines")
 
-        headers = lines.where("reason is null and is_header")
-        data = lines.where("reason is null and not is_header").unionByName(headers.exceptAll(headers.distinct()))
-        rejected = lines.where("reason is not null").groupBy(*source, "reason", "line")
+        repeats = odd.where("reason is null and count > 1").withColumn("count", F.expr("explode(sequence(2, count))"))
+        data = lines.where("reason is null and not is_header")
+        rejected = odd.where("reason is not null").groupBy(*source, "reason", "line")
         return ParsedCsv(
-            accepted=data.select(*schema.names, *source),
-            accepted_count=measured["readable"] - self.header_count,
-            rejected=rejected.agg(F.count("*").alias("line_count")),
+            accepted=data.select(*typed, *source).union(repeats.select(*typed, *source)),
+            accepted_count=measured.get["readable"] - self.header_count if self.header_count else 0,
+            rejected=rejected.agg(F.sum("count").alias("line_count")),
             months=self.months,
         )
 
