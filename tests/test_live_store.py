@@ -1,5 +1,8 @@
+from pathlib import Path
 from urllib.parse import unquote
 
+import pytest
+
 from tests.builders import frame, instant, messages, payload, rows, status, window
 from tripflow.plans.live_store import AVAILABILITY, DAILY_AVAILABILITY, backfill, roll_up
 from tripflow.plans.panels import LiveDashboard
@@ -51,6 +54,18 @@ def test_later_snapshots_extend_the_stored_versions(spark, store):
     ]
 
 
+@pytest.mark.parametrize("calls", [[[0, 1, 2, 3]], [[0, 3], [2], [1]], [[2], [3], [1, 0]]])
+def test_tied_and_late_snapshots_give_the_same_tables_however_they_are_split(spark, lake, store, calls):
+    fetched = [(1, 0, "A"), (2, 10**7, "B"), (3, 2 * 10**7, "Outvoted"), (4, 2 * 10**7, "A")]
+    answers = [(number, instant(at), payload({"station_id": "a", "name": name})) for number, at, name in fetched]
+    for call in calls:
+        given = frame(spark, INFORMATION_SNAPSHOT, [answers[index] for index in call])
+        refresh_station_reference(lake, given)
+        extend_station_history(store, given)
+    assert rows(lake.stations.read(STATION_REFERENCE)) == [("a", None, "A", instant(2 * 10**7))]
+    assert rows(store.read(LIVE_STATION_VERSIONS), "version_no", "station_name") == [(1, "A"), (2, "B"), (3, "A")]
+
+
 def test_a_batch_rewrites_only_recent_hours_yet_an_old_window_can_still_be_corrected(spark, store):
     expected = dict.fromkeys(range(200), 1.0)
     store.upsert(AVAILABILITY, windows(spark, *(("a", number, mean) for number, mean in expected.items())))
@@ -108,3 +123,18 @@ def test_the_live_panels_show_neither_a_rollup_nor_a_half_written_batch(spark, l
         batch.upsert(AVAILABILITY, windows(spark, ("a", 1, 9.0)))
         assert rows(dashboard.refresh()) == before
     assert ("highest_availability_now", 1, "Ash", None, 9.0, "2026-11-02 07:05:00 PM EST") in rows(dashboard.refresh())
+
+
+def test_a_refresh_reads_only_the_newest_and_the_changed_days(spark, lake):
+    def hours_empty() -> float:
+        return LiveDashboard(lake).refresh().where("panel = 'chronic_shortage'").first().amount
+
+    refresh_station_reference(lake, snapshots(spark, {0: {"a": "Ash"}}))
+    an_hour_each_day = (("a", -day * DAY + number, 0.0) for day in range(3) for number in range(HOUR))
+    lake.live.upsert(AVAILABILITY, windows(spark, *an_hour_each_day))
+    assert hours_empty() == 3
+    # The oldest day's files are corrupted on purpose, so that reading them would fail.
+    oldest = lake.live.snapshot().partitions(AVAILABILITY)[0]
+    assert [file.write_text("x" * 99) for file in Path(lake.live.data_folder).glob(f"*/part={oldest}/*.parquet")]
+    lake.live.upsert(AVAILABILITY, windows(spark, *(("a", -DAY + n, 2.0) for n in range(HOUR // 2))))
+    assert hours_empty() == 2.5

@@ -4,10 +4,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, instant, rows
+from tests.builders import frame, instant, rows, values, window
+from tripflow.lake import Lake
 from tripflow.operators import joins
+from tripflow.plans.live_store import AVAILABILITY
 from tripflow.plans.station_reference import STATION_REFERENCE
 from tripflow.schemas import LONG, TEXT, struct
+from tripflow.settings import Settings
 from tripflow.sinks.database import Database
 from tripflow.sinks.store import Store, Table
 
@@ -108,5 +111,48 @@ def test_a_writer_clears_its_own_old_folders_and_only_lists_those_of_others(spar
     for count in range(1, 6):
         later_run.replace(BY_SHELF, stock(("bell", "top", count)))
     assert len(list(Path(store.data_folder).iterdir())) == 3
-    assert str(inherited) in later_run.unused_folders()
+    assert str(inherited) in later_run.unused_paths()
     assert rows(Store(spark, store.root).read(BY_SHELF)) == [("bell", "top", 5)]
+
+
+def test_jobs_on_one_lake_clear_what_earlier_ones_of_the_run_superseded(spark, tmp_path, stock):
+    lake = Lake(spark, Settings(str(tmp_path), keep_seconds="0"))
+    for count in range(5):
+        lake.gold.replace(BY_SHELF, stock(("bell", "top", count)))
+    assert [len(store.unused_paths()) for store in lake.stores()] == [1]
+
+
+def test_an_upsert_that_repeats_a_key_is_refused(store, stock):
+    with pytest.raises(ValueError, match="repeats the key"):
+        store.upsert(BY_SHELF, stock(("bell", "top", 1), ("bell", "top", 2)))
+    assert rows(store.read(BY_SHELF)) == []
+
+
+def test_a_corrected_row_leaves_the_other_files_of_its_partition_alone(store, stock):
+    shelf, expected = "a/b=c %+", dict.fromkeys(map(str, range(40)), 1)
+    items = stock(*((item, shelf, 1) for item in expected)).repartition(4)
+    store.upsert(Table("by_item", STOCK, ("item",), "shelf", arrives_grouped=True), items)
+    for item in ("7", "8", "7"):
+        before, expected[item] = set(store.read(BY_ITEM).inputFiles()), expected[item] + 1
+        store.upsert(BY_ITEM, stock((item, shelf, expected[item])))
+        assert len(before - set(store.read(BY_ITEM).inputFiles())) == 1
+        assert rows(store.read(BY_ITEM), "item", "count") == sorted(expected.items())
+    assert any(path.endswith(".parquet") for path in store.unused_paths())
+
+
+def test_small_appends_are_gathered_once_and_can_still_be_looked_up(store, stock, monkeypatch):
+    monkeypatch.setattr("tripflow.sinks.store._APPENDS_PER_FOLDER", 2)
+    for count in range(7):
+        with store.transaction() as change:
+            arrived = change.append(BY_SHELF, stock((None, "top", count), (str(count), "top", 0)))
+            assert values(store.snapshot().lookup(arrived), "count") == list(range(count))
+    assert len(store.snapshot().paths()) == 4
+
+
+def test_a_table_of_another_program_is_read_in_parallel(spark):
+    url, stored = "jdbc:derby:memory:foreign;create=true", [window("a", number, 1.0) for number in (-10**6, *range(40))]
+    foreign = frame(spark, AVAILABILITY.schema, stored).toDF(*map(str.upper, AVAILABILITY.schema.names))
+    foreign.write.jdbc(url, AVAILABILITY.name)
+    read = Database(spark, url, connections=4).read(AVAILABILITY)
+    assert read.columns == AVAILABILITY.schema.names and rows(read) == stored
+    assert max(values(read.groupBy(F.spark_partition_id()).count(), "count")) <= 11

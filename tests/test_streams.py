@@ -1,9 +1,16 @@
 """Streams across batches, restarts and crashes. Their results on one backlog are in ``test_queries``."""
 
 import json
+import os
 import time
 from dataclasses import replace
+from functools import partial
+from itertools import islice
+from pathlib import Path
+from threading import Event
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,13 +23,14 @@ from tripflow.plans.panels import LiveDashboard
 from tripflow.queries.crosscheck import sql_for
 from tripflow.queries.inputs import Inputs
 from tripflow.schemas import AVAILABILITY_WINDOW, BRONZE_TRIP, MESSAGE, STATUS_POLL
-from tripflow.sources.feeds import parse_polls, readings
+from tripflow.sources.feeds import parse_polls, readings, stream_saved_polls
 from tripflow.sources.parquet import stream_parquet
-from tripflow.sources.topic import from_kafka_records, to_kafka_records
+from tripflow.sources.topic import FolderTopic, from_kafka_records, to_kafka_records
 from tripflow.streaming import alerts, publish, ridership, totals
 from tripflow.streaming.jobs import TOPIC_STREAMS
 from tripflow.streaming.messages import LATEST_STATUS
 from tripflow.streaming.replay import crash_after_first_write, deliveries
+from tripflow.workspace import side_by_side
 
 
 def send(lake, first_offset: int, *bodies: dict | str) -> None:
@@ -157,7 +165,84 @@ def test_a_broker_gets_the_id_as_key_and_exactly_six_fields_as_value(spark):
     assert from_kafka_records(received).dtypes == frame(spark, MESSAGE, []).dtypes
 
 
-def test_starting_a_stream_leaves_the_session_as_it_was(spark, lake):
-    before = spark.conf.getAll
-    TOPIC_STREAMS["availability"](lake).drain()
+def test_a_stream_has_a_session_of_its_own_with_the_same_options(spark, lake, configure):
+    configure("spark.sql.files.maxPartitionBytes", "77m")
+    before, stream = spark.conf.getAll, TOPIC_STREAMS["availability"](lake)
+    assert stream.rows.sparkSession is not spark and stream.rows.sparkSession.conf.getAll == before
+    stream.drain()
     assert spark.conf.getAll == before
+
+
+def test_a_file_dated_a_month_back_is_still_read(spark, lake, store, tmp_path):
+    trips, polls = tmp_path / "trips", tmp_path / "polls"
+    trips.mkdir(), polls.mkdir()
+    for number, days_back in enumerate([0, 30, 0]):
+        pq.write_table(bronze(spark, trip(str(number))).toArrow(), trips / f"{number}.parquet")
+        (polls / f"{number}.json").write_text(payload(status("a", number, 0), last_updated=BASE))
+        for file in tmp_path.glob(f"*/{number}.*"):
+            os.utime(file, (time.time() - days_back * 86_400,) * 2)
+        arriving = stream_parquet(spark, str(trips), BRONZE_TRIP)
+        ridership.ridership_stream(arriving, store, lake.checkpoint("trips")).drain()
+        saved = stream_saved_polls(spark, str(polls))
+        publish.publish_stream(saved, lake.topic, lake.store("skipped"), lake.checkpoint("polls")).drain()
+    assert values(ridership.daily_ridership(store), "trip_count") == [3]
+    assert values(readings(lake.topic.read(spark)), "num_bikes_available") == [0, 1, 2]
+
+
+@pytest.mark.parametrize("job", [totals.ledger_stream, totals.shortage_stream])
+def test_a_new_checkpoint_counts_only_what_is_not_covered_yet(lake, store, job):
+    for run, offsets in enumerate([[0, 70, 3], [2, 69, 71]]):
+        for offset in offsets:
+            send(lake, offset, status("a", offset, 0))
+        job(lake.topic.stream(lake.spark), store, lake.checkpoint(f"run {run}")).drain()
+    assert rows(store.read(totals.WINDOW_SUMS), "usable_count", "bike_sum") == [(6, 215)]
+    summaries = rows(totals.ledger_totals(store.read(totals.LEDGER))) + rows(store.read(totals.SHORTAGE_TOTALS))
+    assert summaries in ([(0, 0, 71, 6, 6, 215)], [("a", 1, 0)])
+
+
+def test_a_batch_writes_no_more_rows_as_the_day_and_the_month_fill_up(spark, lake):
+    def readings_of(batch: int):
+        counts = enumerate([9, 0, 9, 0])
+        bodies = [status(station, bikes, 3600 * batch + 30 * poll) for poll, bikes in counts for station in "ab"]
+        return messages(spark, bodies, 3600 * batch)
+
+    def trips_of(batch: int):
+        return bronze(spark, trip("again"), *(trip(f"{batch}-{number}") for number in range(5)))
+
+    def rows_written(job, batch_of) -> list[int]:
+        store, written = lake.store(job.__name__), []
+        for batch in range(20):
+            stream = job(batch_of(batch).coalesce(1), store, "unused")
+            before = set(Path(store.root).rglob("*.parquet"))
+            stream.sink(stream.rows, batch)
+            added = set(Path(store.root).rglob("*.parquet")) - before
+            written.append(sum(pq.read_metadata(file).num_rows for file in added))
+        return written
+
+    jobs = dict.fromkeys([totals.shortage_stream, alerts.truck_alert_stream, alerts.empty_alert_stream], readings_of)
+    steps = (partial(rows_written, *case) for case in (jobs | {ridership.ridership_stream: trips_of}).items())
+    for written in side_by_side(spark, *steps):
+        assert 0 < max(written[10:]) <= max(written[:3])
+
+
+def test_the_panels_refresh_several_times_during_one_slow_batch(lake):
+    def slowly(batch, _) -> None:
+        with lake.live.transaction() as change:
+            change.upsert(AVAILABILITY, batch)
+            written.set()
+            released.wait(300)
+
+    written, released, dashboard = Event(), Event(), LiveDashboard(lake, interval_seconds=0.1)
+    lake.live.upsert(AVAILABILITY, frame(lake.spark, AVAILABILITY_WINDOW, [window("a", 0, 0.0)]))
+    send(lake, 0, *(status(station, 0, 300) for station in "abc"))
+    with replace(TOPIC_STREAMS["availability"](lake), sink=slowly).running() as query:
+        assert written.wait(300)
+        during = [values(panels, "amount") for panels in islice(dashboard.refreshes(released), 3)]
+        released.set()
+        query.processAllAvailable()
+    assert during == [[1.0]] * 3 and values(dashboard.refresh(), "amount") == [3.0]
+
+
+def test_a_folder_topic_refuses_an_object_store():
+    with pytest.raises(ValueError, match="half a batch"):
+        FolderTopic("s3a://example/topic").deliver(Mock(qualified=lambda: "s3a://example/draft"), "1")

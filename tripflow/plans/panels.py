@@ -2,19 +2,24 @@
 in one commit, so a page that reads them never mixes two moments.
 """
 
+import hashlib
 import time
+from collections.abc import Iterator
+from threading import Event
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripflow.lake import Lake
 from tripflow.plans.dimensions import DIM_STATION
 from tripflow.plans.fact import FACT_TRIPS
-from tripflow.plans.live_store import AVAILABILITY, DAILY_AVAILABILITY
+from tripflow.plans.live_store import AVAILABILITY, DAILY_AVAILABILITY, is_empty, newest_day
 from tripflow.plans.station_reference import STATION_REFERENCE, station_directory
 from tripflow.reports.dashboard import history_panels, live_panels, station_overview
-from tripflow.schemas import DOUBLE, LONG, TEXT, struct
-from tripflow.sinks.store import Table
-from tripflow.workspace import cached
+from tripflow.schemas import DOUBLE, INSTANT, LONG, TEXT, struct
+from tripflow.sinks.database import Database
+from tripflow.sinks.store import Snapshot, Table, Transaction
+from tripflow.workspace import cached, materialize, passing_tables
 
 REFRESH_SECONDS = 30
 
@@ -24,6 +29,20 @@ LIVE_PANELS = Table(
     struct(panel=TEXT, place=LONG, display_name=TEXT, short_name=TEXT, amount=DOUBLE, window_label=TEXT),
     keys=("panel", "place"),
 )
+EMPTY_TOTALS = Table("empty_totals", struct(station_id=TEXT, empty_windows=LONG), keys=("station_id",))
+# What each stored day of the live store, its ``origin``, adds to the totals.
+EMPTY_TALLIES = Table("empty_tallies", struct(EMPTY_TOTALS.schema, origin=TEXT), ("station_id", "origin"), "origin")
+
+_STATE = struct(EMPTY_TOTALS.schema, window_start=INSTANT, avg_bikes_available=DOUBLE)
+_STATE_STATEMENT = """
+    SELECT past.{station_id}, past.empty_windows, newest.{window_start}, newest.{avg_bikes_available}
+    FROM (
+        SELECT {station_id}, COUNT(CASE WHEN {avg_bikes_available} = 0 THEN 1 END) AS empty_windows
+        FROM {table} GROUP BY {station_id}
+    ) past
+    LEFT JOIN (SELECT * FROM {table} WHERE {window_start} = (SELECT MAX({window_start}) FROM {table})) newest
+    ON past.{station_id} = newest.{station_id}
+"""
 
 
 def refresh_history(lake: Lake) -> DataFrame:
@@ -53,10 +72,48 @@ class LiveDashboard:
     def seconds_until_due(self) -> float:
         return max(0.0, self._due_at - time.monotonic())
 
+    def refreshes(self, stop: Event) -> Iterator[DataFrame]:
+        """Refresh whenever it is due, until ``stop`` is set."""
+        while not stop.wait(self.seconds_until_due()):
+            yield self.refresh()
+
     def refresh(self) -> DataFrame:
-        """Store the panels of the live store's newest commit, and return them."""
+        """Store the panels of the live store's newest commit, and return them.
+
+        Of a store in files, only the newest day and the days changed since the last refresh are read.
+        A database is asked in a single statement.
+        """
         self._due_at = time.monotonic() + self._interval_seconds
-        live, directory = self._lake.live.snapshot(), stored_directory(self._lake)
-        with cached(station_overview(live.read(AVAILABILITY), directory, live.read(DAILY_AVAILABILITY))) as overview:
-            self._panels.replace(LIVE_PANELS, live_panels(overview))
-        return self._panels.read(LIVE_PANELS)
+        live = self._lake.live.snapshot()
+        with passing_tables() as keep_only, self._panels.transaction() as change:
+            if isinstance(live, Database):
+                windows = totals = materialize(live.ask(AVAILABILITY, _STATE_STATEMENT, _STATE), "live-state")
+            else:
+                windows, totals = newest_day(live), _updated_totals(change, live)
+            with cached(station_overview(windows, stored_directory(self._lake), totals)) as overview:
+                change.replace(LIVE_PANELS, live_panels(overview))
+            keep_only()
+        return change.read(LIVE_PANELS)
+
+
+def _updated_totals(panels: Transaction, live: Snapshot) -> DataFrame:
+    """Recount the days, of windows or of their summaries, whose folders aren't those that were last counted."""
+    counted, stored, tallies = panels.marks.get("counted", {}), {}, []
+    for table, empty in ((AVAILABILITY, is_empty().cast("long")), (DAILY_AVAILABILITY, F.col("empty_windows"))):
+        days = live.tables.get(table.name, {})
+        origins = {day: f"{table.name}-{day}" for day in days}
+        stored |= {origins[day]: hashlib.sha256(repr(folders).encode()).hexdigest() for day, folders in days.items()}
+        changed = live.read(table, [day for day, origin in origins.items() if stored[origin] != counted.get(origin)])
+        origin = F.expr(f"'{table.name}-' || string({table.partition}) as origin")
+        tallies.append(changed.where(empty > 0).groupBy("station_id", origin).agg(F.sum(empty).alias("empty_windows")))
+
+    if outdated := {origin for origin, _ in stored.items() ^ counted.items()}:
+        lost = panels.read(EMPTY_TALLIES, outdated).selectExpr("station_id", "-empty_windows as empty_windows")
+        panels.replace(EMPTY_TALLIES, DataFrame.union(*tallies), outdated)
+        panels.fold(EMPTY_TOTALS, panels.read(EMPTY_TALLIES, outdated).drop("origin").union(lost), _added_totals)
+        panels.marks["counted"] = stored
+    return panels.read(EMPTY_TOTALS)
+
+
+def _added_totals(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("station_id").agg(F.sum("empty_windows").alias("empty_windows"))

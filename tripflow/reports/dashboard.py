@@ -23,25 +23,22 @@ def history_panels(fact: DataFrame, stations: DataFrame) -> DataFrame:
     return _stacked(labelled)
 
 
-def station_overview(windows: DataFrame, directory: DataFrame, rolled_up: DataFrame | None = None) -> DataFrame:
+def station_overview(windows: DataFrame, directory: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """All that the live panels need, in one row per station, with the newest window resolved once.
 
     ``window_start`` and ``avg_bikes_available`` are those of the newest window, and null for a
-    station that is absent from it. ``known`` is true for the stations in the directory. The daily
-    summaries of ``rolled_up`` windows still count towards ``empty_windows``.
+    station that is absent from it. ``known`` is true for the stations in the directory. Given stored
+    ``totals`` of each station's ``empty_windows``, only the newest of the ``windows`` are needed.
     """
     (newest,) = windows.selectExpr("unix_micros(max(window_start))").first()
-    is_now = F.col("window_start") == F.timestamp_micros(F.lit(newest).cast("long"))
     current = ("window_start", "avg_bikes_available")
-    tallies = windows.where(is_now | is_empty()).select(
-        "station_id",
-        F.when(is_empty(), 1).otherwise(0).alias("empty_windows"),
-        *(F.when(is_now, F.col(name)).alias(name) for name in current),
-    )
-    if rolled_up is not None:
-        tallies = tallies.unionByName(rolled_up.select("station_id", "empty_windows"), allowMissingColumns=True)
+    now = windows.where(F.col("window_start") == F.timestamp_micros(F.lit(newest).cast("long")))
+    if totals is None:
+        totals = windows.where(is_empty()).selectExpr("station_id", "1L as empty_windows")
     return (
-        tallies.groupBy("station_id")
+        now.select("station_id", *current)
+        .unionByName(totals.select("station_id", "empty_windows"), allowMissingColumns=True)
+        .groupBy("station_id")
         .agg(F.sum("empty_windows").alias("empty_windows"), *(F.max(name).alias(name) for name in current))
         .join(directory.withColumn("known", F.lit(True)), "station_id", "left")
     )

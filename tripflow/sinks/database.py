@@ -1,23 +1,25 @@
 """Keyed tables in a relational database, with the same ``upsert`` and ``read`` as a ``Store``.
 
 Executors load a staging table in parallel and one standard ``MERGE`` (PostgreSQL 15 or later)
-applies it, so an upsert is atomic and its rows never gather on one Spark machine.
+applies it, so an upsert is atomic and its rows never gather on one Spark machine. Tables have only
+their documented columns, so other programs may write them too.
 """
 
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from datetime import datetime
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tripflow.schemas import TEXT
+from tripflow.schemas import INSTANT, TEXT
 from tripflow.sinks.store import Table
 from tripflow.workspace import empty_frame
 
-_SHARD = "read_shard"
-_SHARDS = 1024
 _KEY_TEXT = "VARCHAR(512)"
 
 
@@ -50,23 +52,50 @@ class Database:
             self._execute(f"DROP TABLE {staging}")
 
     def read(self, table: Table) -> DataFrame:
-        """Read in parallel by ranges of a hash of the key, which are even whatever the skew."""
+        """Read in parallel, by ranges of the table's first instant that hold about equally many rows."""
         if not self._exists(table):
             return empty_frame(self.spark, table.schema)
-        rows = self.spark.read.jdbc(self._url, table.name, _SHARD, 0, _SHARDS, self._connections, None, self._login)
-        return rows.select([F.col(field.name).cast(field.dataType) for field in table.schema])
+        rows = self.spark.read.jdbc(self._url, table.name, predicates=self._ranges(table), properties=self._login)
+        return rows.select([F.col(field.name).cast(field.dataType).alias(field.name) for field in table.schema])
+
+    def ask(self, table: Table, statement: str, schema: StructType) -> DataFrame:
+        """The result of one statement, which sees one state of the database. It should be small.
+
+        In the statement ``{table}`` and ``{<column>}`` stand for the names as the database spells them.
+        """
+        if not self._exists(table):
+            return empty_frame(self.spark, schema)
+        rows = self._select(statement.format(table=table.name, **self._spellings(table))).toDF(*schema.names)
+        return rows.select([F.col(field.name).cast(field.dataType) for field in schema])
 
     def snapshot(self) -> "Database":
-        """Unlike a ``Store``'s, this pins nothing: each connection sees the commits before its own read."""
+        """Unlike a ``Store``'s, this pins nothing. What must come from one moment is for ``ask``."""
         return self
 
+    def _ranges(self, table: Table) -> list[str] | None:
+        """Conditions of which every row meets exactly one. The database counts; Spark finds the quantiles."""
+        times = [self._spellings(table)[field.name] for field in table.schema if field.dataType == INSTANT]
+        if not times or self._connections < 2:
+            return None
+        time, shares = times[0], [number / self._connections for number in range(1, self._connections)]
+        counts = self._select(f"SELECT {time}, COUNT(*) AS n FROM {table.name} GROUP BY {time}").toDF("at", "n")
+        (seconds,) = counts.agg(F.percentile(F.unix_seconds("at"), shares, F.col("n").cast("long"))).first()
+        bounds = sorted({f"'{datetime.fromtimestamp(second):%Y-%m-%d %H:%M:%S}'" for second in seconds or [0]})
+        between = (f"{time} >= {low} AND {time} < {high}" for low, high in pairwise(bounds))
+        return [f"{time} < {bounds[0]} OR {time} IS NULL", *between, f"{time} >= {bounds[-1]}"]
+
+    def _select(self, statement: str) -> DataFrame:
+        return self.spark.read.jdbc(self._url, f"({statement}) asked", properties=self._login)
+
+    def _spellings(self, table: Table) -> dict[str, str]:
+        return {name.lower(): f'"{name}"' for name in self._select(f"SELECT * FROM {table.name}").columns}
+
     def _create(self, table: Table) -> None:
         self._load(table.name, table, empty_frame(self.spark, table.schema), mode="errorifexists")
         self._execute(f"CREATE UNIQUE INDEX {table.name}_key ON {table.name} ({_listed(table.keys)})")
 
     def _load(self, name: str, table: Table, rows: DataFrame, mode: str) -> None:
-        sharded = rows.select(*table.schema.names, F.pmod(F.hash(*table.keys), F.lit(_SHARDS)).alias(_SHARD))
-        writer = sharded.write.options(numPartitions=self._connections, batchsize=10_000)
+        writer = rows.select(table.schema.names).write.options(numPartitions=self._connections, batchsize=10_000)
         if text_keys := [f"{key} {_KEY_TEXT}" for key in table.keys if table.schema[key].dataType == TEXT]:
             writer = writer.option("createTableColumnTypes", ", ".join(text_keys))
         writer.jdbc(self._url, name, mode, self._login)
@@ -95,7 +124,7 @@ class Database:
 
 def merge_statement(table: Table, staging: str) -> str:
     """The SQL that applies a staging table to ``table`` by key."""
-    columns = [*table.schema.names, _SHARD]
+    columns = table.schema.names
     same_key = " AND ".join(f't."{key}" = s."{key}"' for key in table.keys)
     updates = ", ".join(f'"{name}" = s."{name}"' for name in columns if name not in table.keys)
     return (
