@@ -67,6 +67,26 @@ def check_archive_extract_tree(result: pa.Table, database: DuckDBPyConnection) -
     assert rows(result) == sorted((path, archive, *_receipt(data)) for path, (archive, _, data) in written)
 
 
+def check_monthly_delivery_gate(result: pa.Table, database: DuckDBPyConnection) -> None:
+    files = defaultdict(list)
+    for path, month, content in database.sql("from trip_archives").fetchall():
+        region = "jc" if path.split("/")[-1].startswith("JC-") else "nyc"
+        try:
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                taken = [archive.read(m) for m in archive.infolist() if _bronze_path(path, month, m.filename)]
+            files[month, region].append(len(taken))
+        except zipfile.BadZipFile:
+            files[month, region].append(None)
+    numbers, expected = [int(month) for month, _ in files], []
+    for month in (str(n) for n in range(min(numbers, default=1), max(numbers, default=0) + 1) if 1 <= n % 100 <= 12):
+        readable = {region: [n for n in files[month, region] if n is not None] for region in ("jc", "nyc")}
+        ready = all(readable.values()) and sum(map(sum, readable.values())) > 0
+        for region, counts in readable.items():
+            arrived = len(files[month, region])
+            expected.append((month, region, arrived, arrived - len(counts), sum(counts), ready))
+    assert rows(result) == expected
+
+
 def check_monthly_batch_run(result: pa.Table, database: DuckDBPyConnection) -> None:
     landed, lines, expected = _unpacked(database, _bronze_path), [], []
     for (month,) in database.sql("select distinct source_month from trip_archives order by 1").fetchall():

@@ -39,6 +39,7 @@ def build(seed: int = 1) -> dict[str, list]:
         "status_snapshots": _polls(draw),
         "station_info_snapshots": _information(draw),
         "availability_history": _windows(draw),
+        "truck_stops": _truck_stops(draw),
     }
 
 
@@ -116,6 +117,9 @@ def _archives(draw: Random) -> list[tuple]:
         ("202606/no bytes.zip", "202606", b""),
         ("202607/upper.ZIP", "202607", zipped([("a.csv", content("\r\n"))])),
         ("202607/page.zip", "202607", b"<html>not found</html>"),
+        ("JC-none.zip", "202605", zipped([])),
+        ("JC-202606/jc-lower.zip", "202606", zipped([])),
+        ("202607/JC-page.zip", "202607", b"<html>not found</html>"),
     ]
 
 
@@ -175,3 +179,11 @@ def _windows(draw: Random) -> list[tuple]:
     mixed = [window(station, number, draw.choice(means)) for station in stations for number in numbers]
     empty_for_days = [window(LIVE_IDS[4], number, 0.0) for number in range(-870, -2)]
     return [stored for stored in mixed if draw.random() < 0.93] + empty_for_days
+
+
+def _truck_stops(draw: Random) -> list[tuple]:
+    """Arrivals on and just before the windows' boundaries, some of them entered twice."""
+    times = [None, *(instant(300 * number - early) for number in range(-522, -486) for early in (0, 0.000001, 100))]
+    pools = ([None, *LIVE_IDS], times, [None], [None, -3, 0, 1, 9])
+    stops = [tuple(map(draw.choice, pools)) for _ in range(400)]
+    return [(number, *stop) for number, stop in enumerate(stops + stops[:40])]

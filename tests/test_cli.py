@@ -41,6 +41,8 @@ def test_from_downloads_to_the_history_panels(run, lake, tmp_path):
     assert values(lake.gold.read(FACT_TRIPS), "ride_id") == ["a", "late", None]
     assert run("build-gold", "--full-refresh", exit_status=1).count("FAILED") == 1
     assert "Ash St" in run("history-panels")
+    assert "|202605|2|" in (report := run("audit", "2026-05-04").replace(" ", "")) and "|batch|A|" in report
+    assert "/gold/data/fact_trips-" in run("list-unused")
     run("export-sample", tmp_path / "sample.parquet")
     assert "timestamp_ntz" in run("describe", tmp_path / "sample.parquet")
     assert "202605-rides/may.csv" in run("extract-archives", raw, tmp_path / "extracted")
@@ -57,6 +59,33 @@ def test_from_saved_feed_answers_to_the_live_panels(run, lake, tmp_path):
     information = payload({"station_id": "live-a", "short_name": "A", "name": "Ash Street"})
     run("refresh-stations", folder_with(tmp_path / "information", "1.json", information))
     assert run("live-panels", "--once").count("Ash Street") == 3
+    assert "|1|AshStreet|A|0|1|1|0.1|" in run("chronic-shortage").replace(" ", "")
+
+
+def test_the_live_join_and_the_audits_reach_a_configured_database(run, monkeypatch, lake, tmp_path):
+    monkeypatch.setenv("TRIPFLOW_DATABASE_URL", "jdbc:derby:memory:configured;create=true")
+    answer = payload(status("live-a", 4, 0, name="Ash Street"), last_updated=BASE)
+    run("publish-status", folder_with(tmp_path / "answers", "1.json", answer), "--once")
+    run("stream", "availability", "--once")
+    run("refresh-stations", tmp_path / "answers")
+    assert "|live-a|NULL|AshStreet|1|" in run("live-stations").replace(" ", "")
+    assert "|live|live-a|" in run("audit", "2026-05-04").replace(" ", "")
+    assert not Path(lake.path("live")).exists()
+
+
+def test_a_month_without_input_fails_and_a_zip_without_a_month_is_reported(run, lake):
+    raw = folder_with(Path(lake.path("raw")), "202605-rides.zip", zipped([("may.csv", csv_text(trip("a")))]))
+    folder_with(raw, "rides.zip", zipped([]))
+    report = run("run-month", "--month", "202606", exit_status=1)
+    assert "202606 has no trip file" in report and "rides.zip is set aside" in report
+    assert "202606 has no readable nyc archive" in run("check-delivery", "202606", exit_status=1)
+    assert "202605 has no readable jc archive" in run("check-delivery", "202605", exit_status=1)
+    folder_with(raw, "JC-202605-rides.zip", zipped([]))
+    assert "202605 is ready" in run("check-delivery", "202605")
+
+
+def test_a_long_result_is_printed_whole(run, folders):
+    assert len(run("query", "status_readings", folders["odd"]).splitlines()) == 1 + 1500
 
 
 def test_bronze_trips_in_parquet_can_be_loaded_or_streamed(run, lake, tmp_path):

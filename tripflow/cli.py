@@ -1,20 +1,32 @@
 """Run the platform's jobs, by hand or from any scheduler.
 
 The lake, the broker and the database are named by ``TRIPFLOW_*`` environment variables. Every job
-can be repeated safely. The exit status is 1 if a data test fails.
+can be repeated safely. The exit status is 1 if a data test fails or a month's input is missing.
 """
 
 import logging
 import sys
-import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from threading import Event
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripflow.lake import Lake
-from tripflow.plans import bronze, fact, gold, live_store, monthly, panels, silver, station_reference
+from tripflow.plans import (
+    bronze,
+    delivery,
+    fact,
+    gold,
+    lake_reports,
+    live_store,
+    monthly,
+    panels,
+    silver,
+    station_reference,
+)
 from tripflow.plans.months import checked_month, previous_month_start
 from tripflow.queries.catalog import QUERIES
 from tripflow.reports import audits
@@ -28,18 +40,29 @@ from tripflow.streaming.publish import publish_stream
 from tripflow.streaming.ridership import ridership_stream
 from tripflow.streaming.runner import Stream
 
-SHOWN_ROWS = 100
-
 Command = Callable[[Namespace], int | None]
 
 
 def run_month(args: Namespace) -> int:
     """Take one month from its downloaded archives through gold to the data tests."""
     lake = _open_lake()
-    archives = bronze.downloaded_archives(lake.spark, args.archives or lake.path("raw"))
-    run = monthly.run_month(lake, archives, args.month, args.interval_start or previous_month_start(date.today()))
+    interval_start = args.interval_start or previous_month_start(date.today())
+    run = monthly.run_month(lake, _downloads(lake, args), args.month, interval_start)
     _show(run)
-    return int(run.first().failed_tests > 0)
+    outcome = run.first()
+    if not outcome.files_landed:
+        print(f"{outcome.source_month} has no trip file")
+    return int(outcome.failed_tests > 0 or not outcome.files_landed)
+
+
+def check_delivery(args: Namespace) -> int:
+    """Check that both regions' archives of a month have arrived and can be read."""
+    lake = _open_lake()
+    gate = delivery.check_deliveries(lake, _downloads(lake, args), args.month)
+    _show(gate)
+    missing = delivery.missing_parts(gate)
+    print("\n".join(missing) or f"{args.month} is ready")
+    return int(bool(missing))
 
 
 def extract_archives(args: Namespace) -> None:
@@ -73,6 +96,13 @@ def check_coverage(args: Namespace) -> None:
     _show(audits.gold_coverage(silver.read_silver(lake), lake.gold.read(fact.FACT_TRIPS)))
 
 
+def audit(args: Namespace) -> None:
+    """Audit the stored silver, gold and live tables, with a close look at some days."""
+    for name, result in lake_reports.audit_lake(_open_lake(), args.days, args.days).items():
+        print(name)
+        _show(result)
+
+
 def export_sample(args: Namespace) -> None:
     """Write a stratified sample of silver as one Parquet file."""
     silver.export_sample(_open_lake(), args.target)
@@ -125,6 +155,23 @@ def roll_up(args: Namespace) -> None:
     live_store.roll_up(lake.live, args.keep_days)
 
 
+def live_stations(args: Namespace) -> None:
+    """List every named station's stored windows and mean bikes."""
+    _show(lake_reports.live_station_summaries(_open_lake()))
+
+
+def chronic_shortage(args: Namespace) -> None:
+    """Rank stations by their time without bikes, rolled-up days included."""
+    _show(lake_reports.all_time_shortage(_open_lake()))
+
+
+def list_unused(args: Namespace) -> None:
+    """List the superseded folders and files of all stores, to be cleared while no job runs."""
+    for store in _open_lake().stores():
+        for path in store.unused_paths():
+            print(path)
+
+
 def history_panels(args: Namespace) -> None:
     """Refresh the dashboard's panels on trips."""
     _show(panels.refresh_history(_open_lake()))
@@ -132,11 +179,10 @@ def history_panels(args: Namespace) -> None:
 
 def live_panels(args: Namespace) -> None:
     """Refresh the dashboard's live panels."""
-    dashboard = panels.LiveDashboard(_open_lake(), args.every)
-    _show(dashboard.refresh())
-    while not args.once:
-        time.sleep(dashboard.seconds_until_due())
-        _show(dashboard.refresh())
+    for refreshed in panels.LiveDashboard(_open_lake(), args.every).refreshes(Event()):
+        _show(refreshed)
+        if args.once:
+            break
 
 
 def query(args: Namespace) -> None:
@@ -165,12 +211,16 @@ def build_parser() -> ArgumentParser:
     job = add(run_month)
     job.add_argument("--month", type=checked_month, help="YYYYMM; by default that of the interval's start")
     job.add_argument("--interval-start", type=datetime.fromisoformat, help="by default the start of last month")
-    job.add_argument("--archives", help="the folder of downloads; by default raw/ in the lake")
+    gate = add(check_delivery)
+    gate.add_argument("month", type=checked_month)
+    for reading in (job, gate):
+        reading.add_argument("--archives", help="the folder of downloads; by default raw/ in the lake")
     add(extract_archives, "folder", "target")
     add(load_silver, "folder").add_argument("--month", type=checked_month, help="YYYYMM; by default all")
     add(build_gold).add_argument("--full-refresh", action="store_true", help="rebuild the whole fact")
     add(merge_month).add_argument("month", type=checked_month)
     add(check_coverage)
+    add(audit).add_argument("days", nargs="+", type=date.fromisoformat, help="YYYY-MM-DD; to show by hour and region")
     add(export_sample, "target")
     add(describe, "folder")
     add(refresh_stations, "folder")
@@ -179,6 +229,9 @@ def build_parser() -> ArgumentParser:
     add(stream_trips, "folder", continuous=True)
     add(backfill)
     add(roll_up).add_argument("--keep-days", type=int, default=live_store.KEEP_DAYS)
+    add(live_stations)
+    add(chronic_shortage)
+    add(list_unused)
     add(history_panels)
     add(live_panels, continuous=True)
     job = add(query)
@@ -200,6 +253,13 @@ def _open_lake() -> Lake:
     return Lake(build_session(options=settings.spark_options()), settings)
 
 
+def _downloads(lake: Lake, args: Namespace) -> DataFrame:
+    archives = bronze.downloaded_archives(lake.spark, args.archives or lake.path("raw"))
+    for path, error in bronze.quarantine_undated(lake, archives).toLocalIterator():
+        print(f"{path} is set aside: {error}")
+    return archives
+
+
 def _run(job: Stream, args: Namespace) -> None:
     if args.once:
         job.drain()
@@ -209,5 +269,8 @@ def _run(job: Stream, args: Namespace) -> None:
 
 
 def _show(result: DataFrame) -> None:
-    result.show(SHOWN_ROWS, truncate=False)
+    """Print every row, holding one partition at a time."""
+    print("", *result.columns, "", sep=" | ")
+    for row in result.select([F.col(name).cast("string") for name in result.columns]).toLocalIterator():
+        print("", *("NULL" if value is None else value for value in row), "", sep=" | ")
     sys.stdout.flush()

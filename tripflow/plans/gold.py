@@ -1,12 +1,13 @@
 """Gold: the star schema built from silver, and the tests that it must pass."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripflow.lake import Lake
 from tripflow.plans.dimensions import DIM_STATION, dim_date, merge_stations, rebuild_stations
 from tripflow.plans.fact import FACT_TRIPS, load_fact, merge_delivery
 from tripflow.plans.quality import DataTest, Models, build_report
-from tripflow.plans.silver import read_silver
+from tripflow.plans.silver import read_silver, silver_months
 from tripflow.schemas import SILVER_TRIP, STATION
 from tripflow.sources.parquet import read_parquet
 from tripflow.workspace import side_by_side
@@ -52,6 +53,14 @@ def build_gold(lake: Lake, full_refresh: bool = False) -> Models:
     return models
 
 
+def load_each_delivery(lake: Lake) -> None:
+    """Load the fact as it would have grown with one incremental load after each delivery in silver."""
+    silver = read_silver(lake)
+    for month in silver_months(lake):
+        with lake.gold.transaction() as gold:
+            load_fact(gold, silver.where(F.col("source_month") <= month))
+
+
 def merge_month(lake: Lake, month: str) -> None:
     """Merge one delivery into the fact and the stations in one commit, late rows and corrections too."""
     trips = read_silver(lake, month)

@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.plans.dimensions import SIGHTING_COLUMNS
+from tripflow.plans.dimensions import DIM_STATION, SIGHTING_COLUMNS, station_states
 from tripflow.plans.fact import incrementally_loaded
-from tripflow.plans.gold import FEED_TESTS
+from tripflow.plans.gold import FEED_TESTS, load_each_delivery
+from tripflow.plans.lake_reports import audit_lake, audit_summary
 from tripflow.plans.quality import failing_values
 from tripflow.plans.silver import RIDE_KEY, read_silver
 from tripflow.plans.station_reference import feed_stations
+from tripflow.queries.history import AROUND_MAY_DIP, MAY_DIP
 from tripflow.queries.inputs import Inputs
 from tripflow.reports import audits, bridge
-from tripflow.workspace import materialize
+from tripflow.workspace import materialize, side_by_side
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +75,12 @@ def bridge_repair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely live counterpart of each trip station that the bridge misses."""
     inputs = Inputs(spark, data_dir)
     return bridge.repair_candidates(inputs.stations(), feed_stations(inputs.payloads("station_info_snapshots")))
+
+
+def lake_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a whole lake, then audit its stored tables alone; return the figures of all six audits."""
+    inputs = Inputs(spark, data_dir)
+    lake = inputs.lake_with_silver()
+    lake.gold.replace(DIM_STATION, station_states(read_silver(lake)))
+    side_by_side(spark, lambda: load_each_delivery(lake), lambda: inputs.load_live_tables(lake))
+    return audit_summary(audit_lake(lake, MAY_DIP, AROUND_MAY_DIP))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.lake import Lake
-from tripflow.plans import bronze, monthly, silver
+from tripflow.plans import bronze, delivery, monthly, silver
 from tripflow.plans.months import delivered_months
 from tripflow.queries.inputs import Inputs
 from tripflow.reports import audits
@@ -21,6 +21,12 @@ def monthly_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.run_log(lake)
 
 
+def monthly_delivery_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and region, the archives and trip files that have arrived, and whether the month can run."""
+    lake = Lake.scratch(spark)
+    return delivery.check_deliveries(lake, _saved_archives(lake, data_dir))
+
+
 def archive_ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archives' CSV files in their month's bronze folder; return a receipt per file."""
     lake = Lake.scratch(spark)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from tripflow import schemas
 from tripflow.lake import Lake
 from tripflow.operators.projection import spread
-from tripflow.plans.dimensions import SIGHTING_COLUMNS, dim_station, station_ids
+from tripflow.plans.dimensions import DIM_STATION, SIGHTING_COLUMNS, dim_station, station_ids, station_states
 from tripflow.plans.fact import fact_rows, silver_columns_for
 from tripflow.plans.live_store import AVAILABILITY
 from tripflow.plans.silver import clean_trips, load_silver
-from tripflow.plans.station_reference import station_directory, station_reference
+from tripflow.plans.station_reference import STATION_REFERENCE, station_directory, station_reference
 from tripflow.sources.feeds import readings
 from tripflow.sources.parquet import leaves_cores_idle, read_parquet, stream_parquet
+from tripflow.workspace import side_by_side
 
 TABLES = {
     "trips_bronze": schemas.BRONZE_TRIP,
@@ -25,6 +26,7 @@ TABLES = {
     "status_snapshots": schemas.STATUS_POLL,
     "station_info_snapshots": schemas.INFORMATION_SNAPSHOT,
     "availability_history": schemas.AVAILABILITY_WINDOW,
+    "truck_stops": schemas.TRUCK_STOP,
 }
 
 _PAYLOAD_IDS = {
@@ -97,6 +99,21 @@ class Inputs:
         lake.live.upsert(AVAILABILITY, self.windows())
         return lake
 
+    def lake_with_live_tables(self) -> Lake:
+        """A scratch lake with all that the live reports read: the history, the bridge and gold's stations."""
+        lake = Lake.scratch(self.spark)
+        stations = station_states(self.silver(*SIGHTING_COLUMNS))
+        side_by_side(self.spark, lambda: self.load_live_tables(lake), lambda: lake.gold.replace(DIM_STATION, stations))
+        return lake
+
+    def load_live_tables(self, lake: Lake) -> None:
+        """Upsert the availability history and the bridge."""
+        side_by_side(
+            self.spark,
+            lambda: lake.live.upsert(AVAILABILITY, self.windows()),
+            lambda: lake.stations.upsert(STATION_REFERENCE, self.bridge()),
+        )
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -2,14 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.lake import Lake
-from tripflow.plans import live_store
-from tripflow.plans.live_store import AVAILABILITY
+from tripflow.plans import lake_reports, live_store
 from tripflow.plans.silver import RIDE_KEY
-from tripflow.plans.station_reference import STATION_REFERENCE, station_directory
 from tripflow.queries.inputs import Inputs
 from tripflow.reports import availability, bridge, dashboard, feed, shortage_map
-from tripflow.workspace import materialize, side_by_side
+from tripflow.workspace import materialize
 
 
 def dashboard_live_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,16 +110,15 @@ def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_store_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the serving store twice, as a retry would, and query it together with the lake's stations."""
-    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    for _ in range(2):
-        side_by_side(
-            spark,
-            lambda: lake.live.upsert(AVAILABILITY, inputs.windows()),
-            lambda: lake.stations.upsert(STATION_REFERENCE, inputs.bridge()),
-        )
-    directory = station_directory(lake.stations.read(STATION_REFERENCE), inputs.stations())
-    return availability.station_summaries(lake.live.read(AVAILABILITY), directory)
+    """Load the serving store twice, as a retry would, and query it together with the lake's stations.
+
+    The store is a scratch one, so that no configured database is written to by surprise. The job
+    ``live-stations`` runs the same join on the configured lake.
+    """
+    inputs = Inputs(spark, data_dir)
+    lake = inputs.lake_with_live_tables()
+    inputs.load_live_tables(lake)
+    return lake_reports.live_station_summaries(lake)
 
 
 def availability_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,5 +134,18 @@ def availability_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(live_store.DAILY_AVAILABILITY)
 
 
+def chronic_shortage_after_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll old windows up, then rank chronic shortage from the summaries and the windows that remain."""
+    lake = Inputs(spark, data_dir).lake_with_live_tables()
+    live_store.roll_up(lake.live)
+    return lake_reports.all_time_shortage(lake)
+
+
+def truck_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a logged truck ends each station's empty spells, and after how many minutes."""
+    inputs = Inputs(spark, data_dir)
+    return availability.truck_responses(availability.empty_spells(inputs.windows()), inputs.table("truck_stops"))
+
+
 def _current(inputs: Inputs) -> DataFrame:
     return availability.current_availability(inputs.windows(), inputs.directory())

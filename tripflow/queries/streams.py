@@ -2,13 +2,13 @@
 
 from collections.abc import Callable
 from datetime import UTC, datetime
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.lake import Lake
-from tripflow.plans.dimensions import DIM_STATION, SIGHTING_COLUMNS, station_states
-from tripflow.plans.live_store import AVAILABILITY
+from tripflow.plans.live_store import AVAILABILITY, newest_day
 from tripflow.plans.panels import LiveDashboard
 from tripflow.plans.station_reference import STATION_REFERENCE, refresh_station_reference, station_directory
 from tripflow.queries.inputs import Inputs
@@ -127,7 +127,7 @@ def live_feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, snapshots = _lake_with_published_polls(inputs), inputs.payloads("station_info_snapshots")
     side_by_side(spark, live_stream(lake).drain, lambda: refresh_station_reference(lake, snapshots))
     directory = station_directory(lake.stations.read(STATION_REFERENCE), inputs.stations())
-    return current_availability(lake.live.read(AVAILABILITY), directory).selectExpr(
+    return current_availability(newest_day(lake.live.snapshot()), directory).selectExpr(
         "station_id as gbfs_station_id", "short_name", "display_name", "window_start", "avg_bikes_available"
     )
 
@@ -135,22 +135,19 @@ def live_feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_while_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the live panels on their interval while the stream upserts; return the final refresh.
 
-    The topic is replayed hour by hour. A refresh that is due runs while the stream is still writing
-    the delivery that has just arrived.
+    The topic is replayed hour by hour. Refreshes follow their own clock, however long a batch takes.
     """
-    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    side_by_side(
-        spark,
-        lambda: lake.live.upsert(AVAILABILITY, inputs.windows()),
-        lambda: lake.gold.replace(DIM_STATION, station_states(inputs.silver(*SIGHTING_COLUMNS))),
-        lambda: lake.stations.upsert(STATION_REFERENCE, inputs.bridge()),
-    )
-    dashboard = LiveDashboard(lake)
-    with live_stream(lake).running() as query:
-        for _ in deliveries(inputs.payloads("status_messages"), lake.topic):
-            if not dashboard.seconds_until_due():
-                dashboard.refresh()
-            query.processAllAvailable()
+    inputs = Inputs(spark, data_dir)
+    lake = inputs.lake_with_live_tables()
+    dashboard, replayed = LiveDashboard(lake), Event()
+
+    def stream() -> None:
+        try:
+            replay(live_stream(lake), deliveries(inputs.payloads("status_messages"), lake.topic))
+        finally:
+            replayed.set()
+
+    side_by_side(spark, stream, lambda: list(dashboard.refreshes(replayed)))
     return dashboard.refresh()
 
 

@@ -21,10 +21,7 @@ def fact_trips_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_trips_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact delivery by delivery, each time taking only months newer than its latest."""
     lake = Inputs(spark, data_dir).lake_with_silver()
-    silver = read_silver(lake)
-    for month in silver_months(lake):
-        with lake.gold.transaction() as change:
-            fact.load_fact(change, silver.where(F.col("source_month") <= month))
+    gold.load_each_delivery(lake)
     return lake.gold.read(fact.FACT_TRIPS)
 
 

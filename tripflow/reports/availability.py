@@ -4,10 +4,10 @@
 before they meet it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.clock import DAY_SECONDS, hour_of_day, local_label, local_wall
+from tripflow.functions.clock import DAY_SECONDS, HOUR_SECONDS, hour_of_day, local_label, local_wall
 from tripflow.operators.ranking import top_overall
 from tripflow.operators.sequences import in_overlapping_blocks
 from tripflow.plans.live_store import WINDOW_SECONDS, hours_of, is_empty
@@ -49,10 +49,20 @@ def chronic_shortage(windows: DataFrame, directory: DataFrame) -> DataFrame:
     return ranked_by_time_empty(counts.join(directory, "station_id"))
 
 
-def ranked_by_time_empty(named_counts: DataFrame, top: int = TOP) -> DataFrame:
-    """Rank by ``empty_windows``, adding up live ids that share both name and short code."""
+def shortage_with_summaries(windows: DataFrame, summaries: DataFrame, directory: DataFrame) -> DataFrame:
+    """``chronic_shortage`` over daily ``summaries`` and the remaining ``windows``, with the part of each."""
+    summarised = summaries.selectExpr("station_id", "empty_windows as summarised_empty", "0L as stored_empty")
+    both = summarised.union(windows.where(is_empty()).selectExpr("station_id", "0L", "1L"))
+    parts = both.columns[1:]
+    counts = both.groupBy("station_id").agg(*(F.sum(name).alias(name) for name in parts))
+    counts = counts.withColumn("empty_windows", F.expr("summarised_empty + stored_empty"))
+    return ranked_by_time_empty(counts.join(directory, "station_id"), *parts)
+
+
+def ranked_by_time_empty(named_counts: DataFrame, *parts: str, top: int = TOP) -> DataFrame:
+    """Rank by ``empty_windows``, adding them and any ``parts`` up over live ids of one name and short code."""
     names = ("display_name", "short_name")
-    totals = named_counts.groupBy(*names).agg(F.sum("empty_windows").alias("empty_windows"))
+    totals = named_counts.groupBy(*names).agg(*(F.sum(name).alias(name) for name in (*parts, "empty_windows")))
     longest_first = [F.desc("empty_windows"), *map(F.asc_nulls_last, names)]
     ranked = top_overall(totals.where("empty_windows > 0"), longest_first, top)
     return ranked.withColumn("hours_empty", hours_of(F.col("empty_windows")))
@@ -121,3 +131,33 @@ def refill_times(spells: DataFrame) -> DataFrame:
         F.median(minutes).alias("median_minutes"),
         F.max(minutes).alias("longest_minutes"),
     )
+
+
+def truck_responses(spells: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per station, how many of its ``empty_spells`` a truck ended, and how long the truck took to come.
+
+    A truck refilled a spell if it left bikes from the spell's start until one window after its end.
+    Spells meet only the stops of their own station and hours, so a busy station's are never all paired.
+    """
+
+    def hour(micros: str) -> Column:
+        return F.floor(F.col(micros) / (HOUR_SECONDS * 1_000_000))
+
+    arrivals = stops.where("bikes_moved > 0").select("station_id", F.unix_micros("arrived_at").alias("at")).distinct()
+    bounds = {"since": F.unix_micros("spell_start"), "until": F.unix_micros("spell_end") + WINDOW_SECONDS * 1_000_000}
+    refilled = F.col("bikes_after") > 0
+    waits = (
+        spells.withColumns(bounds)
+        .withColumn("hour", F.explode_outer(F.when(refilled, F.sequence(hour("since"), hour("until")))))
+        .join(arrivals.withColumn("hour", hour("at")), ["station_id", "hour"], "left")
+        .groupBy("station_id", "since", "bikes_after")
+        .agg(F.expr("min(if(at >= since and at < until, at - since, null)) / 60e6 as wait"))
+    )
+    return waits.groupBy("station_id").agg(
+        F.count("*").alias("spell_count"),
+        F.count("wait").alias("truck_refills"),
+        (F.count_if(refilled) - F.count("wait")).alias("other_refills"),
+        (F.count("*") - F.count_if(refilled)).alias("unresolved_spells"),
+        F.avg("wait").alias("mean_wait_minutes"),
+        F.max("wait").alias("max_wait_minutes"),
+    )

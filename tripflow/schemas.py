@@ -65,3 +65,4 @@ MESSAGE = struct(
 AVAILABILITY_WINDOW = struct(
     station_id=TEXT, window_start=INSTANT, window_end=INSTANT, avg_bikes_available=DOUBLE
 )
+TRUCK_STOP = struct(stop_id=LONG, station_id=TEXT, arrived_at=INSTANT, left_at=INSTANT, bikes_moved=LONG)
