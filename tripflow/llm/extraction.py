@@ -27,8 +27,8 @@ _ARTICLE_WEIGHT = 8
 _TITLE_WEIGHT = 2
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Add ``text``: the article in each row's ``html``, its blocks joined by single spaces.
+def extract_main_text(pages: DataFrame, threshold: float = 0.5, separator: str = " ") -> DataFrame:
+    """Add ``text``: the article in each row's ``html``, its blocks in page order with ``separator`` between.
 
     Paths are kept that score at least ``threshold`` of the page's best. Character references are
     decoded. Null or empty HTML, and a page of nothing but menus and the like, give an empty text.
@@ -36,12 +36,12 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     """
 
     def extract(sources: pa.Array) -> pa.Array:
-        return pa.array([main_text(source, threshold) for source in sources.to_pylist()], pa.string())
+        return pa.array([main_text(source, threshold, separator) for source in sources.to_pylist()], pa.string())
 
     return pages.withColumn("text", over_texts(extract, "string", "html"))
 
 
-def main_text(source: str, threshold: float = 0.5) -> str:
+def main_text(source: str, threshold: float = 0.5, separator: str = " ") -> str:
     """One page's article: aggregate per path, smooth, fuse, and keep the blocks of the paths that pass."""
     page = Page(source)
     ratios = _path_ratios(page)
@@ -56,7 +56,7 @@ def main_text(source: str, threshold: float = 0.5) -> str:
         holder = containers[path]
         if path.tag in HEADINGS and (holder in around or path.tag == "h1" and holder.parent in around):
             content.add(path)
-    return " ".join(block.text for block in page.blocks if block.path in content)
+    return separator.join(block.text for block in page.blocks if block.path in content)
 
 
 def _path_ratios(page: Page) -> dict[TagPath, np.ndarray]:
