@@ -38,6 +38,11 @@ def test_ids_of_the_sample_corpus(vocabulary, tokenize, sample):
     assert encoded(vocabulary, texts) == [tokenize(text) for text in texts]
 
 
+def test_ids_of_endless_words_and_white_space(vocabulary, tokenize):
+    texts = ["x" * 200_000, "\n" * 1_100_000 + "a", *("\n" * size + end for size in range(254, 261) for end in " b")]
+    assert encoded(vocabulary, texts) == [tokenize(text) for text in texts]
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError):
         BytePairs.from_json(vocabulary_file("word_bpe_49k.json"))

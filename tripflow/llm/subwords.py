@@ -14,8 +14,9 @@ from tripflow.llm.texts import bounds_of, packed, ranges, raw_bytes
 # Texts are encoded in large slices, because each distinct word of a slice is encoded only once.
 ENCODING_SLICE_BYTES = 32 << 20
 
-# How byte-level BPE vocabularies cut a text before merging.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies cut a text before merging. Long runs of white space are crossed in
+# strides, which changes no cut but keeps the matcher's stack from overflowing.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256}(?=\s\s))*+\s+(?!\S)|\s+"""
 # The bytes with which no white-space character begins in UTF-8.
 _BEGINS_NO_SPACE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 _WORDS_AT_ONCE = 1 << 16
