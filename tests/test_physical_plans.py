@@ -14,6 +14,7 @@ from tripflow.queries.catalog import QUERIES
 from tripflow.queries.inputs import Inputs
 from tripflow.reports.feed import counted_polls, steps_between
 from tripflow.sources import parquet
+from tripflow.workspace import materialize
 
 REPORTS_WITH_JOINS = [
     "availability_vs_demand",
@@ -120,8 +121,8 @@ def test_adaptive_execution_splits_a_hub_day_in_the_version_lookup(spark, plan,
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
-    fields = {name: F.lit(value) for name, value in trip("R").items()}
-    trips = with_station_versions(spark.range(0, 40_000, numPartitions=8).withColumns(fields))
+    fields = {name: F.lit(value) for name, value in trip("R").items()} | {"ride_id": F.expr("md5(string(id))")}
+    trips = with_station_versions(materialize(spark.range(0, 40_000, numPartitions=8).withColumns(fields), "trips"))
     assert len(trips.toArrow()) == 40_000
     assert plan(trips).count("skew=true") == 2
 

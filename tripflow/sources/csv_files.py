@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,7 @@ from tripflow.workspace import empty_frame, materialize, materialize_measured, s
 # Spark skips files and folders that begin with '_' or '.', and can't open names with a colon.
 # Such files are scanned from a copy.
 _UNSCANNABLE = re.compile(r"(?:^|/)[_.]|:")
+_LINE_DETAILS = ("line", "fields", "positions")
 
 
 @dataclass(frozen=True)
@@ -76,20 +77,18 @@ class CsvFiles:
             typed_field(F.expr(f"get(fields, positions[{index}])"), field.dataType).alias(field.name)
             for index, field in enumerate(schema)
         ]
-        lines, measured = self.split(positions=positions), Observation()
-        odd = (
-            lines.observe(measured, F.expr("count_if(reason is null) as readable"))
-            .where("reason is not null or is_header")
-            .groupBy("location", *source, "reason", "line", "fields", "positions")
-        )
-        odd = materialize(odd.count(), "odd-lines")
+        lines = self.split(positions=positions)
+        details = (F.expr(f"if(reason is null and not is_header, null, {name}) as {name}") for name in _LINE_DETAILS)
+        counted = lines.groupBy("location", *source, "reason", *details).count()
+        counted, measured = materialize_measured(counted, "lines", readable=F.expr("sum(nvl2(reason, 0, count))"))
 
+        odd = counted.where("line is not null")
         repeats = odd.where("reason is null and count > 1").withColumn("count", F.expr("explode(sequence(2, count))"))
         data = lines.where("reason is null and not is_header")
         rejected = odd.where("reason is not null").groupBy(*source, "reason", "line")
         return ParsedCsv(
             accepted=data.select(*typed, *source).union(repeats.select(*typed, *source)),
-            accepted_count=measured.get["readable"] - self.header_count if self.header_count else 0,
+            accepted_count=(measured["readable"] or 0) - self.header_count,
             rejected=rejected.agg(F.sum("count").alias("line_count")),
             months=self.months,
         )
