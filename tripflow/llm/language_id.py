@@ -192,10 +192,14 @@ def _usual_cosines(model: LanguageCentroids, labelled: DataFrame) -> np.ndarray:
     """The mean score of rightly named texts by the bit length of their number of letters.
 
     Longer texts lie nearer to a centroid, so a band without examples takes the mean of the one before.
+    Below the first band with examples, the mean falls as it would at worst: with the root of the length.
     """
     right = model.identify(labelled).where("lang = lang_pred")
     means = right.groupBy("lang", F.length(F.bin("n_letters"))).avg("score")
     usual, languages = np.zeros_like(model.usual_cosines), np.array(model.languages)
     for lang, band, mean in sorted(means.collect()):
-        usual[languages == lang, band:] = mean
+        own = languages == lang
+        if not usual[own].any():
+            usual[own, :band] = mean * 2.0 ** (np.arange(-band, 0) / 2)
+        usual[own, band:] = mean
     return usual
