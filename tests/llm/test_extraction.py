@@ -39,6 +39,12 @@ def test_only_the_article_stays(layout):
     assert main_text(f"<html>{head}<body><!-- <p>note</p> -->{LAYOUTS[layout]}") == TEXT
 
 
+def test_smoothing_keeps_the_lead_beside_a_long_body():
+    page = f"<div class=a><p>{FIRST}</div><div class=b>{f'<p>{SECOND}' * 8}</div>"
+    assert main_text(f"<article>{page}</article>", separator="\n").split("\n") == [FIRST, *[SECOND] * 8]
+    assert main_text(page) == " ".join([SECOND] * 8)
+
+
 @pytest.mark.parametrize(
     ("source", "text"),
     [

@@ -98,17 +98,24 @@ def _containers(paths: list[TagPath]) -> dict[TagPath, TagPath]:
 
 
 def _smoothed(ratios: dict[TagPath, np.ndarray], containers: dict[TagPath, TagPath]) -> np.ndarray:
-    """A path shares fully in the ratios of its container's paths, and partly in those one level in or out."""
-    own, near = defaultdict(float), defaultdict(float)
+    """A path shares fully in the ratios of its container's paths, and partly in those of its neighbours.
+
+    These are the containers one level in or out, and within an article also those beside it.
+    """
+    own, inside = defaultdict(float), defaultdict(float)
     titled = {containers[path] for path in ratios if path.tag == "h1"}
     for path, values in ratios.items():
         weight = (_ARTICLE_WEIGHT if path.in_article else 1) * (_TITLE_WEIGHT if containers[path] in titled else 1)
         own[containers[path]] += weight * values
-    for inner in list(own):
-        if (outer := containers.get(inner.parent)) in own:
-            near[inner] += own[outer]
-            near[outer] += own[inner]
-    return np.array([own[containers[path]] + _NEIGHBOUR_WEIGHT * near[containers[path]] for path in ratios])
+    for container, values in own.items():
+        inside[containers.get(container.parent)] += values
+
+    def with_neighbours(container: TagPath) -> np.ndarray:
+        outer = containers.get(container.parent)
+        beside = inside[outer] - own[container] if outer and outer.in_article else 0
+        return own[container] + _NEIGHBOUR_WEIGHT * (inside[container] + own.get(outer, 0) + beside)
+
+    return np.array([with_neighbours(containers[path]) for path in ratios])
 
 
 def _fused(ratios: np.ndarray) -> np.ndarray:

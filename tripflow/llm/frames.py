@@ -68,6 +68,7 @@ def with_rank(rows: DataFrame, name: str, group: str, identity: list[str]) -> Da
 
     A group is cut into ranges of the hash, which are numbered apart and shifted by the counts of the
     ranges before them. So no task sees a whole group, and ranks depend on neither layout nor cluster.
+    The rows are read twice, the first time only for these columns, and must be the same both times.
     """
     bits = (_RANGES_PER_SLOT * task_slots(rows.sparkSession)).bit_length()
     draw = F.xxhash64(*identity)

@@ -46,6 +46,7 @@ def find_secrets(docs: DataFrame, vocabulary: BytePairs, max_ratio: float = 1.9,
     The kinds of ``SHAPES`` are matched each on its own, leftmost first, so spans of different kinds may
     overlap. The kind ``random`` is any other run of ``min_length`` key characters with fewer than
     ``max_ratio`` characters per token, unless it is a digest, a UUID, or a name made of words and numbers.
+    Letters of a single case pass for a word, since rare words take as many tokens as noise does.
 
     Spans are in order of start, then of kind as named here. Null and empty texts have none. Each row is
     scanned on its own, whatever its id, and nothing is shuffled.
