@@ -1,17 +1,20 @@
 """One layer of causal self-attention with its gradients, small enough to run over every token of a corpus.
 
 With a single head, the query and key projections act only as their product, and so do the value and
-output projections. Each pair is therefore learned as one matrix.
+output projections. Each pair is therefore learned as one matrix. Softmaxes work in base 2, whose
+powers take half the time of natural ones.
 """
 
 import math
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-# Exponentials of scores within this range neither overflow nor vanish, so no maximum need be subtracted.
-_SCORE_LIMIT = 30
+# Powers of scores within this range neither overflow nor vanish, so no maximum need be subtracted.
+_SCORE_LIMIT = 43
+_BITS_PER_NAT = 1 / math.log(2)
+# A product of this many rows stays in the processor's cache, and BLAS then skips copying its factors.
+_ROWS_PER_PRODUCT = 256
 # Adam's usual decay rates and guard against division by zero (Kingma and Ba, 2015).
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
@@ -27,6 +30,7 @@ class Weights(NamedTuple):
 
 class _Pass(NamedTuple):
     embedded: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     features: np.ndarray
@@ -34,14 +38,21 @@ class _Pass(NamedTuple):
     totals: np.ndarray
 
 
-@dataclass(frozen=True)
 class AttentionLayer:
     """Reads batches of windows of ``context`` symbols below ``inputs``, and predicts one of ``outputs`` at each."""
 
-    inputs: int = 1024
-    outputs: int = 64
-    context: int = 16
-    width: int = 16
+    def __init__(self, inputs: int = 1024, outputs: int = 64, context: int = 16, width: int = 16):
+        self.inputs, self.outputs, self.context, self.width = inputs, outputs, context, width
+        self._shapes = [(inputs, width), (width, width), (context,), (2 * width + 1, outputs)]
+        # Small enough that attention doesn't fix on one place before the output has learned to use it.
+        self._score_scale = width**-1.5
+        self._distances = np.abs(np.subtract.outer(np.arange(context), np.arange(context)))
+        # The causal mask. A place reaches the output directly, so only a window's first attends to itself.
+        self._visible = np.tri(context, k=-1, dtype=np.float32)
+        self._visible[0, 0] = 1
+        self._embedding_cells = np.arange(inputs * width).reshape(inputs, width)
+        # Products with ones sum short rows several times faster than ``sum`` does.
+        self._row_totals, self._all_outputs = np.ones_like(self._visible), np.ones(outputs, np.float32)
 
     def split(self, parameters: np.ndarray) -> Weights:
         """The parts of a flat vector. Writing to them writes to it."""
@@ -56,7 +67,7 @@ class AttentionLayer:
         weights.embeddings[:] *= 5
         weights.output[:-1] = 0
         weights.distance_bias[:] = -np.log1p(np.arange(self.context))
-        weights.output[-1] = np.log(np.maximum(output_shares, math.exp(-_SCORE_LIMIT)))
+        weights.output[-1] = np.log(np.maximum(output_shares, 2.0**-_SCORE_LIMIT))
         return parameters
 
     def log_probabilities(self, weights: Weights, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -66,61 +77,45 @@ class AttentionLayer:
 
     def gradient(self, weights: Weights, windows: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The flat gradient of the mean cross-entropy at the ``counted`` places."""
-        embedded, queries, attention, features, d_logits, totals = self._forward(weights, windows)
-        # The rows of d_logits are left to be multiplied by these scales, which is cheaper on narrower factors.
+        embedded, keys, queries, attention, features, d_logits, totals = self._forward(weights, windows)
         d_logits.ravel()[self._cells(targets)] -= totals
-        scales = (counted.ravel() / (totals * int(counted.sum())))[:, None]
-        d_features = d_logits @ weights.output[:-1].T
-        d_features *= scales
-        d_attended, d_embedded = np.split(d_features.reshape(*windows.shape, -1), 2, axis=2)
+        d_logits *= (counted.ravel() / (totals * int(np.count_nonzero(counted))))[:, None]
+        d_attended = _product(d_logits, weights.output[: self.width].T).reshape(embedded.shape)
+        d_embedded = _product(d_logits, weights.output[self.width : -1].T).reshape(embedded.shape)
 
-        d_scores = d_attended @ _transposed(embedded)
-        d_scores -= np.einsum("bij,bij->bi", d_scores, attention)[..., None]
+        d_scores = d_attended @ keys
+        d_scores -= _product(d_scores * attention, self._row_totals)
         d_scores *= attention
-        d_queries = _rows(d_scores @ embedded)
-        d_embedded = _rows(attention.swapaxes(1, 2) @ d_attended + d_scores.swapaxes(1, 2) @ queries + d_embedded)
-        d_embedded += d_queries @ (weights.query_key * self._score_scale).T
+        d_queries = d_scores @ embedded
+        d_embedded += attention.swapaxes(1, 2) @ d_attended
+        d_embedded += d_scores.swapaxes(1, 2) @ (queries / _BITS_PER_NAT)
+        d_embedded += _product(d_queries, weights.query_key.T * self._score_scale)
 
-        cells = np.arange(weights.embeddings.size).reshape(-1, self.width).take(windows, axis=0)
+        d_embeddings = np.zeros(weights.embeddings.size, totals.dtype)
+        np.add.at(d_embeddings, self._embedding_cells.take(windows, axis=0).ravel(), d_embedded.ravel())
         gradients = Weights(
-            embeddings=np.bincount(cells.ravel(), d_embedded.ravel(), weights.embeddings.size),
-            query_key=_rows(embedded).T @ d_queries * self._score_scale,
-            distance_bias=np.bincount(np.abs(self._distances).ravel(), d_scores.sum(axis=0).ravel()),
-            output=(features * scales).T @ d_logits,
+            embeddings=d_embeddings,
+            query_key=_summed_outer(embedded, d_queries) * self._score_scale,
+            distance_bias=np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel()),
+            output=_summed_outer(features, d_logits),
         )
         return np.concatenate(gradients, axis=None, dtype=totals.dtype)
 
-    @property
-    def _shapes(self) -> list[tuple[int, ...]]:
-        width = self.width
-        return [(self.inputs, width), (width, width), (self.context,), (2 * width + 1, self.outputs)]
-
-    @property
-    def _score_scale(self) -> float:
-        """Small enough that attention doesn't fix on one place before the output has learned to use it."""
-        return self.width**-1.5
-
-    @property
-    def _distances(self) -> np.ndarray:
-        return np.subtract.outer(np.arange(self.context), np.arange(self.context))
-
     def _cells(self, targets: np.ndarray) -> np.ndarray:
-        return np.arange(targets.size) * self.outputs + targets.ravel()
+        return np.arange(0, targets.size * self.outputs, self.outputs) + targets.ravel()
 
     def _forward(self, weights: Weights, windows: np.ndarray) -> _Pass:
         embedded = weights.embeddings.take(windows, axis=0)
-        queries = (_rows(embedded) @ (weights.query_key * self._score_scale)).reshape(embedded.shape)
-        attention = _exponentials(queries @ _transposed(embedded))
-        # The causal mask. A place reaches the output directly, so only a window's first attends to itself.
-        visible = self._distances > 0
-        visible[0, 0] = True
-        attention *= _exponentials(weights.distance_bias[self._distances]) * visible
-        attention *= 1 / _row_sums(attention)[..., None]
-        features = np.ones((*windows.shape, len(weights.output)), embedded.dtype)
+        keys = np.ascontiguousarray(embedded.swapaxes(1, 2))
+        queries = _product(embedded, weights.query_key * (self._score_scale * _BITS_PER_NAT))
+        attention = _powers(queries @ keys)
+        attention *= _powers(weights.distance_bias * _BITS_PER_NAT)[self._distances] * self._visible
+        attention /= _product(attention, self._row_totals)
+        features = np.empty((*windows.shape, len(weights.output)), embedded.dtype)
         np.matmul(attention, embedded, out=features[..., : self.width])
-        features[..., self.width : -1] = embedded
-        odds = _exponentials(_rows(features) @ weights.output)
-        return _Pass(embedded, queries, attention, _rows(features), odds, _row_sums(odds))
+        features[..., self.width : -1], features[..., -1] = embedded, 1
+        odds = _powers(_product(features, weights.output * _BITS_PER_NAT)).reshape(-1, self.outputs)
+        return _Pass(embedded, keys, queries, attention, features, odds, odds @ self._all_outputs)
 
 
 class Adam:
@@ -135,24 +130,33 @@ class Adam:
         self._steps += 1
         # A trace of a gradient keeps the moments of unused rows from decaying into slow subnormal numbers.
         gradient = gradient + _EPSILON**2
-        self._mean += (1 - _MEAN_DECAY) * (gradient - self._mean)
-        self._square += (1 - _SQUARE_DECAY) * (gradient * gradient - self._square)
-        rate = self._rate * math.sqrt(1 - _SQUARE_DECAY**self._steps) / (1 - _MEAN_DECAY**self._steps)
-        self.parameters -= rate * self._mean / (np.sqrt(self._square) + _EPSILON)
+        # Both moments are kept as decaying sums. The rate turns them into means without bias.
+        self._mean *= _MEAN_DECAY
+        self._mean += gradient
+        self._square *= _SQUARE_DECAY
+        self._square += np.square(gradient, out=gradient)
+        mean, square = ((1 - decay) / (1 - decay**self._steps) for decay in (_MEAN_DECAY, _SQUARE_DECAY))
+        move = np.sqrt(self._square, out=gradient)
+        move += _EPSILON / math.sqrt(square)
+        np.divide(self._mean, move, out=move)
+        move *= self._rate * mean / math.sqrt(square)
+        self.parameters -= move
 
 
-def _rows(values: np.ndarray) -> np.ndarray:
-    return values.reshape(-1, values.shape[-1])
+def _in_groups(values: np.ndarray) -> np.ndarray:
+    columns = values.shape[-1]
+    return values.reshape(-1, math.gcd(values.size // columns, _ROWS_PER_PRODUCT), columns)
 
 
-def _transposed(batch: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(batch.swapaxes(1, 2))
+def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return (_in_groups(rows) @ np.ascontiguousarray(matrix)).reshape(*rows.shape[:-1], -1)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """A product with ones, which for short rows is several times faster than ``sum``."""
-    return (_rows(values) @ np.ones(values.shape[-1], values.dtype)).reshape(values.shape[:-1])
+def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (_in_groups(left).swapaxes(1, 2) @ _in_groups(right)).sum(axis=0)
 
 
-def _exponentials(scores: np.ndarray) -> np.ndarray:
-    return np.exp(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
+def _powers(scores: np.ndarray) -> np.ndarray:
+    if max(scores.max(), -scores.min()) > _SCORE_LIMIT:
+        scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores)
+    return np.exp2(scores, out=scores)
