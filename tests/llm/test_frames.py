@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, shingles_of, words_of
 from tripflow.llm.frames import Lookup, with_rank
-from tripflow.llm.texts import over_texts, shingle_hashes, slices, split_words
+from tripflow.llm.texts import BATCH_BYTES, over_texts, shingle_hashes, slices, split_words, use_small_batches
 
 TEXTS = [text or "" for text in [*ODD_TEXTS, " One  two\nTWO ", "a b a b a b a b"]]
 
@@ -47,3 +47,12 @@ def test_ranks_have_no_gaps_and_ignore_the_layout(spark):
     for group in range(-1, 7):
         ranks = sorted(row.rank for row in ranked if row.group == group)
         assert ranks == list(range(len(ranks)))
+
+
+def test_batches_are_made_small_unless_the_session_names_a_size(spark):
+    option, session = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession()
+    use_small_batches(session)
+    assert session.conf.get(option) == str(BATCH_BYTES)
+    session.conf.set(option, "1m")
+    use_small_batches(session)
+    assert session.conf.get(option) == "1m"

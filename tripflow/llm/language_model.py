@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.attention import Adam, AttentionLayer
 from tripflow.llm.frames import with_fields
-from tripflow.llm.subwords import ENCODING_SLICE_BYTES, BytePairs
-from tripflow.llm.texts import over_texts, packed, ranges, records, slices, split_words, unpacked
+from tripflow.llm.subwords import BytePairs
+from tripflow.llm.texts import WIDE_SLICE_BYTES, over_texts, packed, ranges, records, slices, split_words, unpacked
 
 _WINDOWS_PER_BATCH = 64
 # Tasks that start from little knowledge drift apart fast, so the first rounds take the smallest shares.
@@ -43,7 +43,7 @@ def with_subwords(docs: DataFrame, vocabulary: BytePairs) -> DataFrame:
         ids = ids.astype(_id_type(vocabulary.size))
         return packed(bounds + np.arange(len(bounds)), np.insert(ids, bounds[1:], vocabulary.size))
 
-    return docs.withColumn("subwords", over_texts(encode, "binary", slice_bytes=ENCODING_SLICE_BYTES)).drop("text")
+    return docs.withColumn("subwords", over_texts(encode, "binary", slice_bytes=WIDE_SLICE_BYTES)).drop("text")
 
 
 @dataclass(frozen=True)

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.frames import spare_name, with_rank
-from tripflow.llm.subwords import ENCODING_SLICE_BYTES, BytePairs
-from tripflow.llm.texts import bounds_of, packed, ranges, slices, whole_text
+from tripflow.llm.subwords import BytePairs
+from tripflow.llm.texts import WIDE_SLICE_BYTES, bounds_of, packed, ranges, slices, whole_text
 from tripflow.workspace import materialize
 
 _PIECES_PER_BATCH = 1024
@@ -42,7 +42,7 @@ def token_pieces(docs: DataFrame, vocabulary: BytePairs, capacity: int = 1024, e
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in slices(batch["text"], ENCODING_SLICE_BYTES):
+            for texts in slices(batch["text"], WIDE_SLICE_BYTES):
                 pieces = _pieces(batch["doc_id"][done:], *vocabulary.encode(texts), capacity, end_id)
                 yield from pieces.to_batches(_PIECES_PER_BATCH)
                 done += len(texts)

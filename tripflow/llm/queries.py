@@ -19,7 +19,7 @@ from tripflow.llm.packing import pack, token_pieces
 from tripflow.llm.secrets import RANDOM, SHAPES, find_secrets
 from tripflow.llm.sharding import assign_shards, shard_of
 from tripflow.llm.subwords import BytePairs, vocabulary_file
-from tripflow.llm.texts import whole_text
+from tripflow.llm.texts import use_small_batches, whole_text
 from tripflow.llm.word_counts import count_words
 from tripflow.operators.projection import spread
 from tripflow.sources.parquet import leaves_cores_idle
@@ -30,6 +30,7 @@ SHARDS = 8
 
 def read_table(spark: SparkSession, folder: str, name: str, spread_by: str | None = None) -> DataFrame:
     """The table ``<name>.parquet``. If it is too small to occupy the cores, it is dealt out by ``spread_by``."""
+    use_small_batches(spark)
     path = f"{folder}/{name}.parquet"
     rows = spark.read.parquet(literal_pattern(path))
     return spread(rows, spread_by) if spread_by and leaves_cores_idle(rows, path) else rows

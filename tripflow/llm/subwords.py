@@ -11,9 +11,6 @@ import tiktoken
 
 from tripflow.llm.texts import bounds_of, packed, ranges, raw_bytes
 
-# Texts are encoded in large slices, because each distinct word of a slice is encoded only once.
-ENCODING_SLICE_BYTES = 32 << 20
-
 # How byte-level BPE vocabularies cut a text before merging. Long runs of white space are crossed in
 # strides, which changes no cut but keeps the matcher's stack from overflowing.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256}(?=\s\s))*+\s+(?!\S)|\s+"""
@@ -62,7 +59,7 @@ class BytePairs:
         return len(self._encoding.encode_ordinary(text))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Bounds and ids: text ``i`` has ``ids[bounds[i]:bounds[i + 1]]``."""
+        """Bounds and ids: text ``i`` has ``ids[bounds[i]:bounds[i + 1]]``. Each distinct word is encoded once."""
         offsets, data = raw_bytes(texts)
         is_cut = _word_starts(offsets, data)
         is_cut[offsets] = True

@@ -7,11 +7,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 10_000
+BATCH_BYTES = 8 << 20
+# Work that is done once per distinct word takes slices large enough for a whole batch.
+WIDE_SLICE_BYTES = BATCH_BYTES + SLICE_BYTES
+
+_BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python ``BATCH_BYTES`` at a time, unless the session names a size of its own.
+
+    Spark's default is eight times that, and each batch is held several times outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_OPTION, None) is None:
+        spark.conf.set(_BATCH_OPTION, BATCH_BYTES)
 
 
 def whole_text(column: str = "text") -> Column:
@@ -74,7 +88,9 @@ def records(**fields: np.ndarray | pa.Array) -> pa.Array:
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these sizes begin, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    bounds = np.zeros(len(sizes) + 1, np.int64)
+    bounds[1:] = sizes
+    return np.cumsum(bounds, out=bounds)
 
 
 def owners(bounds: np.ndarray) -> np.ndarray:

@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.frames import Lookup, row_key, spare_name
-from tripflow.llm.texts import lists, over_texts, owners, records, slices, split_words, whole_text
+from tripflow.llm.texts import WIDE_SLICE_BYTES, lists, over_texts, owners, records, slices, split_words, whole_text
 from tripflow.workspace import materialize
 
-_SLICE_BYTES = 16 << 20
-
 
 @dataclass(frozen=True)
 class WordCounts:
@@ -66,7 +64,7 @@ def count_words(docs: DataFrame, max_frequent: int = 1 << 20) -> WordCounts:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in map(split_words, slices(batch["text"], _SLICE_BYTES)):
+            for words in map(split_words, slices(batch["text"], WIDE_SLICE_BYTES)):
                 yield pa.record_batch({"word": words.hashes().view(np.int64), "count": np.bincount(words.codes)})
 
     tallies = docs.select(whole_text().alias("text")).mapInArrow(tally, "word long, count long")
