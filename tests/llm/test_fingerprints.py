@@ -34,9 +34,9 @@ def test_extremes(spark):
 def test_odd_rows(spark):
     fingerprinter, docs = Fingerprinter(), with_extras(frame(spark, odd_rows()), "fingerprint")
     rows = fingerprinter.add_to(docs).collect()
-    assert extras_survive(rows) and [len(row.fingerprint) for row in rows] == [128] * len(odd_rows())
+    assert extras_survive(rows) and [len(row.fingerprint) for row in rows] == [16] * len(odd_rows())
     assert [row.doc_id for row in rows if not any(row.fingerprint)] == [1000, 1001, 1002]
     assert rows == fingerprinter.add_to(docs.coalesce(1)).collect()
-    missing = fingerprinter.likeness(F.lit(None).cast("binary"), F.lit(rows[-1].fingerprint))
+    missing = fingerprinter.likeness(F.lit(None).cast("array<long>"), F.lit(rows[-1].fingerprint))
     assert spark.range(1).select(missing).first()[0] is None
     assert fingerprinter.add_to(frame(spark, [])).collect() == []

@@ -7,13 +7,14 @@ of each bin are stored (Li and König, 2010).
 
 import itertools
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.texts import mixed, over_texts, owners, packed, raw_bytes, shingle_hashes
+from tripflow.llm.texts import lists, mixed, over_texts, owners, shingle_hashes
 
 _EMPTY = np.uint64(1 << 63)
 
@@ -27,32 +28,35 @@ class Fingerprinter:
     shingle_words: int = 5
 
     def __post_init__(self) -> None:
-        if self.bits not in (1, 2, 4, 8) or self.bins < 8 or self.bins % 8 or self.shingle_words < 1:
-            raise ValueError("bits must be 1, 2, 4 or 8, bins a multiple of 8, and shingles at least one word")
+        if self.bits not in (1, 2, 4, 8) or self.bins < 64 or self.bins % 64 or self.shingle_words < 1:
+            raise ValueError("bits must be 1, 2, 4 or 8, bins a multiple of 64, and shingles at least one word")
 
     def add_to(self, docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
-        """Add the fingerprint of each row's ``text`` as a binary column, without a shuffle.
+        """Add the fingerprint of each row's ``text`` as an array of 64-bit words, without a shuffle.
 
         Only the text counts, up to white space and the case of A to Z, so repeated rows get equal
         fingerprints. A text shorter than a shingle is one shingle. One without words, or null, gets zeros.
         """
-        return docs.withColumn(name, over_texts(self.of_texts, "binary", text))
+        return docs.withColumn(name, self.of_column(text))
+
+    def of_column(self, text: str = "text") -> Column:
+        """The fingerprint that ``add_to`` adds."""
+        return over_texts(self.of_texts, "array<long>", text)
 
     def likeness(self, first: str | Column, second: str | Column) -> Column:
         """The estimated Jaccard similarity behind two fingerprints, from 0 to 1; null if either is null.
 
         Bins of unrelated texts agree once in ``2 ** bits`` times. That bias is taken out.
         """
+        lowest_bits = F.lit(sum(1 << at for at in range(0, 64, self.bits)) if self.bits > 1 else -1).cast("long")
 
-        def compare(these: pa.Array, those: pa.Array) -> pa.Array:
-            differing = self._bytes(these) ^ self._bytes(those)
-            masks = (((1 << self.bits) - 1) << shift for shift in range(0, 8, self.bits))
-            agreeing = sum((differing & mask == 0).sum(axis=1) for mask in masks) / self.bins
-            chance = 0.5**self.bits
-            missing = np.array(these.is_null()) | np.array(those.is_null())
-            return pa.array(np.maximum((agreeing - chance) / (1 - chance), 0), mask=missing)
+        def differing_bins(these: Column, those: Column) -> Column:
+            shifted = (F.shiftright(these.bitwiseXOR(those), shift) for shift in range(self.bits))
+            return F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), shifted).bitwiseAND(lowest_bits))
 
-        return F.arrow_udf(compare, "double")(first, second)
+        differing = F.aggregate(F.zip_with(first, second, differing_bins), F.lit(0), lambda total, more: total + more)
+        estimate = 1 - differing / (self.bins * (1 - 0.5**self.bits))
+        return F.when(estimate < 0, 0.0).otherwise(estimate)
 
     def of_texts(self, texts: pa.Array) -> pa.Array:
         """The fingerprints of an array of texts."""
@@ -65,14 +69,8 @@ class Fingerprinter:
         lowest = mixed(filled + np.arange(self.bins, dtype=np.uint64)).astype(np.uint8) & (1 << self.bits) - 1
         lowest[np.diff(bounds) == 0] = 0
         shifted = lowest.reshape(-1, 8 // self.bits) << np.arange(0, 8, self.bits, dtype=np.uint8)
-        return packed(np.arange(len(texts) + 1) * self._size, shifted.sum(axis=1, dtype=np.uint8))
-
-    @property
-    def _size(self) -> int:
-        return self.bins * self.bits // 8
-
-    def _bytes(self, fingerprints: pa.Array) -> np.ndarray:
-        return raw_bytes(fingerprints.fill_null(bytes(self._size)))[1].reshape(len(fingerprints), self._size)
+        words = shifted.sum(axis=1, dtype=np.uint8).view("<i8")
+        return lists(np.arange(len(texts) + 1) * (self.bins * self.bits // 64), words)
 
     def _densified(self, minima: np.ndarray) -> np.ndarray:
         """Each empty bin tries bins in a random order of its own, alike for all texts, until one has a value."""
