@@ -22,8 +22,8 @@ from tripflow.llm.subwords import BytePairs
 from tripflow.llm.texts import WIDE_SLICE_BYTES, over_texts, packed, ranges, records, slices, split_words, unpacked
 
 _WINDOWS_PER_BATCH = 64
-# Tasks that start from little knowledge drift apart fast, so the first rounds take the smallest shares.
-_ROUND_BOUNDS = (0, 1 / 256, 1 / 32, 1 / 4, 1)
+# Tasks that start from little knowledge drift apart fast, so the first phases take the smallest shares.
+_PHASE_BOUNDS = (0, 1 / 256, 1 / 32, 1 / 4, 1)
 _FIRST_RATE = 0.02
 _TOKENS_PER_TASK = 1 << 21
 _PSEUDO_COUNT = 0.1
@@ -33,7 +33,7 @@ def with_subwords(docs: DataFrame, vocabulary: BytePairs) -> DataFrame:
     """Replace ``text`` by ``subwords``: the packed ids of its words and then an end id.
 
     Words end at white space, and A to Z are lower-cased. A null or empty text is the end id alone.
-    Store the result, since training reads it once per round.
+    Store the result, since training reads it once per phase.
     """
 
     def encode(texts: pa.Array) -> pa.Array:
@@ -72,7 +72,7 @@ class LanguageModel:
         return with_fields(encoded, scored).drop("subwords")
 
     def trained_on(self, encoded: DataFrame, rate: float) -> "LanguageModel":
-        """One round: each task descends through its own rows, and Spark averages the results by their tokens."""
+        """One phase: each task descends through its own rows, and Spark averages the results by their tokens."""
 
         def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             optimizer, tokens = Adam(self.parameters, rate), 0
@@ -125,14 +125,14 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from every token of every row of ``with_subwords``, repeated rows too, ``epochs`` times.
 
-    A hash of ``doc_id``, null or not, deals the rows into a few rounds with falling learning rates.
-    Without rows the model is close to uniform.
+    A hash of ``doc_id``, null or not, deals the rows into a few phases with falling learning rates.
+    Which rows share a task has a slight effect on the result. Without rows the model is close to uniform.
     """
     counts = _subword_counts(encoded, vocabulary.size)
     model = _untrained(layer, counts + _PSEUDO_COUNT, np.append(vocabulary.begins_word, True))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 16)) / (1 << 16)
     for _ in range(epochs):
-        for number, (low, high) in enumerate(pairwise(_ROUND_BOUNDS)):
+        for number, (low, high) in enumerate(pairwise(_PHASE_BOUNDS)):
             tasks = 1 + int(counts.sum() * (high - low)) // _TOKENS_PER_TASK
             share = encoded.where((draw >= low) & (draw < high)).coalesce(tasks)
             model = model.trained_on(share, _FIRST_RATE / 2**number)

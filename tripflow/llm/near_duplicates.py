@@ -38,8 +38,8 @@ def drop_near_duplicates(docs: DataFrame, hashing: MinMaxHash = MinMaxHash()) ->
     """The rows that ``near_duplicate_groups`` keeps, unchanged. Of rows equal in id and text, one stays."""
     stays = spare_name(docs, "stays")
     with passing_tables() as keep_only:
-        verdicts = _groups(docs, hashing).groupBy("key").agg(F.every("kept").alias(stays), F.count("*").alias("rows"))
-        doubtful = Lookup(verdicts.where(~F.col(stays) | (F.col("rows") > 1)).drop("rows"), "duplicates")
+        outcomes = _groups(docs, hashing).groupBy("key").agg(F.every("kept").alias(stays), F.count("*").alias("rows"))
+        doubtful = Lookup(outcomes.where(~F.col(stays) | (F.col("rows") > 1)).drop("rows"), "duplicates")
         keep_only(doubtful.table)
     single = doubtful.attach(docs, row_key(), "anti")
     if doubtful.table.where(F.col(stays)).isEmpty():
