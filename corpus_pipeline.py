@@ -2,6 +2,7 @@
 
 ``sf_dir`` is a folder with the tables ``documents`` and ``benchmark``. Each stage works on all that the
 one before kept. All but the last return the columns that they were given, and an empty table stays empty.
+Texts are read whole, whatever their length. Further columns pass through under any name, up to the packing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,37 +14,53 @@ from tripflow.llm.language_id import train_language_centroids
 from tripflow.llm.near_duplicates import drop_near_duplicates
 from tripflow.llm.packing import pack, token_pieces
 from tripflow.llm.queries import documents, read_table, standard_vocabulary
+from tripflow.llm.texts import use_small_batches
 from tripflow.workspace import materialize, passing_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are near to none of them.
 
-    Null texts and texts without letters go too. A document needs no label of its own to stay.
+    Null texts and texts without letters go too. A document needs neither a label nor an id to stay, and
+    repeated rows share their fate.
     """
+    use_small_batches(spark)
     rows = docs.select("text", F.struct("*").alias("row"))
     return train_language_centroids(docs).identify(rows).where("not rejected").select("row.*")
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's template lines out of its texts, and count ``n_chars`` anew. Every row stays."""
+    """Take each source's template lines out of its texts, and count ``n_chars`` anew.
+
+    Every row stays, even with an empty or null text. Rows without a source form one site, repeated rows
+    count as one page, and a line exactly at the ratio stays.
+    """
     cleaned = drop_boilerplate_lines(docs.select("doc_id", "source", "text", F.struct("*").alias("row")))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     return cleaned.select(row.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of texts whose five-word shingles agree to 0.8, and a repeated row once."""
+    """Keep the smallest id of each group of texts whose five-word shingles agree to 0.8 or more.
+
+    A repeated row stays once. Texts without words and rows without an id are in no group, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each document that holds ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop each document that holds ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay. Only the text decides, so repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every document into pieces of token ``ids``, and give each its place in a sequence of 1,024."""
+    """Cut every document into pieces of token ``ids``, and give each its place in a sequence of 1,024.
+
+    A null or empty text is one end token. Every row is packed, also a repeated one or one without an id.
+    """
     return pack(token_pieces(docs, standard_vocabulary())).withColumn("ids_crc32", F.crc32("ids"))
 
 
