@@ -53,6 +53,14 @@ def test_small_tiles_and_shuffled_joins_give_the_same_groups(spark, monkeypatch,
     assert dict(groups.select("doc_id", "component_id").collect()) == groups_by_all_pairs(rows, 2)
 
 
+def test_thousands_of_copies_that_resemble_only_their_original_need_no_tiles(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_links_between_components", lambda *_: pytest.fail("tiles were compared"))
+    original = prose(0, 100)
+    rows = [*((n, edited(original, n, 4)) for n in range(3000)), (3000, original)]
+    groups = near_duplicate_groups(frame(spark, rows), MinMaxHash(2))
+    assert groups.groupBy("component_id").count().collect() == [(0, 3001)]
+
+
 @pytest.mark.parametrize("links_per_task", [10, 1000])
 def test_components_in_one_task_and_across_the_cluster(spark, monkeypatch, links_per_task):
     monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)

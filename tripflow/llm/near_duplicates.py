@@ -1,13 +1,13 @@
 """Grouping near-duplicate documents without listing the pairs in a bucket.
 
 1. Documents with equal shingle sets become one node, and the bands of its signature name its buckets.
-2. Each node is compared with the first of its bucket, the pivot. That connects most groups in linear time.
+2. Each node is compared with its bucket's most central one, the pivot. That connects most groups in linear time.
 3. Where a bucket still spans several components, those are compared with each other in tiles of bounded
    size. So every pair that shares a bucket ends up connected or proven dissimilar, however full it is.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.components import smallest_linked
@@ -68,11 +68,23 @@ def _groups(docs: DataFrame, hashing: MinMaxHash) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Each node in each bucket that it shares, with the bucket's ``pivot``."""
+    """Each node in each bucket that it shares, with the sizes of all those buckets added up as its ``company``."""
     members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("members"))
-    pivots = Lookup(buckets.where("members > 1").drop("members"), "pivots")
-    return materialize(pivots.attach(members, F.col("bucket"), "inner", F.col("node")), "members")
+    sizes = Lookup(members.groupBy("bucket").count().where("count > 1"), "buckets")
+    company = F.sum("count").over(Window.partitionBy("node")).alias("company")
+    shared = sizes.attach(members, F.col("bucket"), "inner", F.col("node"))
+    return materialize(shared.select(*members.columns, company), "members")
+
+
+def _beside_pivots(members: DataFrame) -> DataFrame:
+    """Each bucket's other members with its ``pivot``, the one with the most company.
+
+    Edited copies share more buckets with their original than with each other, so that is the original.
+    It is similar to all of them even where no two of them are.
+    """
+    pivots = Lookup(members.groupBy("bucket").agg(F.expr("min_by(node, (-company, node)) as pivot")), "pivots")
+    paired = pivots.attach(members.drop("company"), F.col("bucket"), "inner", F.col("node"))
+    return materialize(paired.where("node != pivot"), "members")
 
 
 def _components(members: DataFrame, docs: DataFrame, hashing: MinMaxHash) -> Lookup:
@@ -81,7 +93,7 @@ def _components(members: DataFrame, docs: DataFrame, hashing: MinMaxHash) -> Loo
     texts = candidates.attach(docs.select(F.col("doc_id").cast("long"), "text"), F.col("doc_id"), "semi").distinct()
     sets = Lookup(texts.select("doc_id", over_texts(hashing.sets, "array<long>").alias("shingles")), "shingle-sets")
 
-    others = members.where("node != pivot")
+    others = _beside_pivots(members)
     links = materialize(_links_to_pivots(others, sets, hashing), "links")
     components = Lookup(smallest_linked(links), "components")
     unsettled = _unsettled(others, components)
