@@ -28,6 +28,16 @@ LAYOUTS = {
     "form around all": f"<form><nav>{MENU}</nav><div>{STORY}</div><button>Send</button></form>",
     "furniture inside": f"<main><article>{STORY}<div class=ad-slot>{CHATTER}</div><ol><li><a href=/>Next story</a></ol>"
     f"<form>{CHATTER}</form><p hidden>Hidden.</p><section id=comments>{CHATTER * 9}</section></article></main>",
+    "marks amid names": f"<div class=post>{STORY}</div><div class=user-comments-list>{CHATTER * 9}</div>"
+    f"<div class=leftSidebarBox>{CHATTER * 3}</div>",
+    "hidden": f"<article>{STORY}<div aria-hidden=true>{CHATTER}</div><div style='DISPLAY : NONE'>{CHATTER}</div>"
+    f"<div style='visibility:hidden'>{CHATTER}</div></article>",
+    "roles": f"<article>{STORY}<div role=dialog>{CHATTER * 3}</div><div role=alert>{CHATTER * 3}</div></article>",
+    "comments as articles": f"<article>{STORY}<section>{f'<article>{CHATTER}</article>' * 9}</section></article>",
+    "comments as microdata": f"<main><div class=x>{STORY}</div>{f'<div itemprop=comment>{CHATTER}</div>' * 9}</main>",
+    "wrapper beside long comments": f"<div class=content-sidebar>{STORY}</div><div id=comments>{CHATTER * 20}</div>",
+    "unclosed header": f"<header><a href=/>Site</a><article>{STORY}</article><footer>{CHATTER}</footer>",
+    "anchors": f"<article><section id=how-to-share-a-ferry>{STORY.replace('<h2>', '<h2 id=social-life>')}</article>",
     "nested body": "<article><header><h1>Ferry day</h1></header><div class=body>"
     + STORY.removeprefix("<h1>Ferry day</h1>"),
 }
@@ -39,6 +49,23 @@ def test_only_the_article_stays(layout):
     assert main_text(f"<html>{head}<body><!-- <p>note</p> -->{LAYOUTS[layout]}") == TEXT
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article class='post comments-open'>{}</article>",
+        "<header><h1>Site</h1></header><div class=content-sidebar><article>{}</article><aside>Links.</aside></div>",
+        "<article class=page><article class=post>{}</article></article>",
+        "<div class=page-with-sidebar>{}</div>",
+        f"<div class=post>{{}}</div><div id=comments><article>{CHATTER * 20}</article></div>",
+        f"<div class=post>{{}}</div><aside><article>{CHATTER * 20}</article></aside>",
+        f"<div class=post>{{}}</div><div class=sidebar><article>{CHATTER * 5}</article></div>",
+    ],
+    ids=range(7),
+)
+def test_an_article_needs_no_main_heading(layout):
+    assert main_text(layout.format(STORY.replace("h1>", "h2>"))) == TEXT
+
+
 def test_smoothing_keeps_the_lead_beside_a_long_body():
     page = f"<div class=a><p>{FIRST}</div><div class=b>{f'<p>{SECOND}' * 8}</div>"
     assert main_text(f"<article>{page}</article>", separator="\n").split("\n") == [FIRST, *[SECOND] * 8]

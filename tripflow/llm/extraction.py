@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tripflow.llm.markup import HEADINGS, Page, TagPath
+from tripflow.llm.markup import HEADINGS, Mark, Page, TagPath
 from tripflow.llm.texts import over_texts
 
 # Sentence punctuation of the Latin, Chinese, Japanese, Arabic and Devanagari scripts.
@@ -25,6 +25,9 @@ _MAX_LINK_SHARE = 0.6
 # How much more a container counts inside an article or main element, and where it holds the title.
 _ARTICLE_WEIGHT = 8
 _TITLE_WEIGHT = 2
+# The share of a page's text above which a marked element is taken for a wrapper around the article.
+_TITLED_WRAPPER_SHARE = 0.5
+_UNTITLED_WRAPPER_SHARE = 0.9
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5, separator: str = " ") -> DataFrame:
@@ -73,17 +76,21 @@ def _path_ratios(page: Page) -> dict[TagPath, np.ndarray]:
 
 
 def _furniture(paths: list[TagPath], lengths: dict[TagPath, float]) -> set[TagPath]:
-    """The paths in marked elements. A mark is ignored on a wrapper around the title and most of the text."""
-    below = defaultdict(float, lengths)
+    """The paths in marked elements. A mark is ignored on a wrapper around the title and most of the text.
+
+    Comments don't count towards that text. A page whose only title is the site's goes by its articles.
+    """
+    banner = _with_descendants({path for path in paths if path.tag == "header" and path.mark}, paths)
+    titled = _with_ancestors({path for path in paths if path.tag == "main" or path.tag == "h1" and path not in banner})
+    comments = _with_descendants({path for path in paths if path.mark is Mark.COMMENTS} - titled, paths)
+    around = titled or _with_ancestors({path for path in paths if path.tag == "article"} - comments)
+
+    below = defaultdict(float, {path: length for path, length in lengths.items() if path not in comments})
     for path in reversed(paths):
         below[path.parent] += below[path]
-    titled = _with_ancestors({path for path in paths if path.tag in ("h1", "main")})
-    wrappers = {path for path in titled if path.tag != "header" and below[path] > below[paths[0]] / 2}
-    furniture = set()
-    for path in paths:
-        if path.parent in furniture or path.is_furniture and path not in wrappers:
-            furniture.add(path)
-    return furniture
+    least = below[paths[0]] * (_TITLED_WRAPPER_SHARE if titled else _UNTITLED_WRAPPER_SHARE)
+    wrappers = {path for path in around if below[path] > least}
+    return _with_descendants({path for path in paths if path.mark} - wrappers, paths)
 
 
 def _containers(paths: list[TagPath]) -> dict[TagPath, TagPath]:
@@ -123,6 +130,14 @@ def _fused(ratios: np.ndarray) -> np.ndarray:
     return ratios.prod(axis=1) ** (1 / ratios.shape[1])
 
 
+def _with_descendants(roots: set[TagPath], paths: list[TagPath]) -> set[TagPath]:
+    found = set(roots)
+    for path in paths:
+        if path.parent in found:
+            found.add(path)
+    return found
+
+
 def _with_ancestors(paths: set[TagPath]) -> set[TagPath]:
     found = set()
     for path in paths:

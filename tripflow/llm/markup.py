@@ -4,6 +4,8 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import Enum, auto
+from itertools import takewhile
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -25,15 +27,23 @@ _CLOSES = {
     "tr": {"td", "th", "tr"},
 } | dict.fromkeys([*HEADINGS, "p"], HEADINGS)
 
-# Tags, and words in a class, id or role, by which a page itself marks something as not its article.
+# Tags, roles, and words in a name, by which a page itself marks something as not its article.
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav select svg template video".split())
+_FURNITURE_ROLES = frozenset("alert alertdialog dialog form menubar search toolbar".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent"
-    " contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination"
-    " popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe".split()
+    "advert adverts advertisement breadcrumb breadcrumbs contentinfo footer masthead navbar sidebar".split()
 )
-# Names that begin so describe a state or a subject, as in "has-sidebar" and "tag-cookies".
+_COMMENT_WORDS = frozenset("comment comments replies".split())
+# Everyday words, which mark furniture only at either end of a name.
+_FURNITURE_END_WORDS = frozenset(
+    "ad ads banner complementary consent cookie cookies menu modal nav navigation newsletter notice pagination"
+    " popup promo related reply share sharing social sponsor sponsored subscribe".split()
+)
+# What follows these words in a name, or precedes those, is a subject or a state: "tag-cookies", "comments-open".
 _DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
+_STATE_WORDS = frozenset("allowed closed disabled enabled open".split())
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+_HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.I)
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?)""", re.S
@@ -41,6 +51,13 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 
 
+class Mark(Enum):
+    """What a page says an element is, if not part of its article."""
+
+    FURNITURE = auto()
+    COMMENTS = auto()
+
+
 @dataclass(eq=False)
 class TagPath:
     """The block elements that are reached from the root by the same tags and names."""
@@ -48,7 +65,7 @@ class TagPath:
     parent: "TagPath | None" = field(default=None, repr=False)
     tag: str = "body"
     names: str = ""
-    is_furniture: bool = False
+    mark: Mark | None = None
     in_article: bool = False
 
 
@@ -75,6 +92,7 @@ class Page:
         self._known: dict[tuple, TagPath] = {}
         self._open, self._open_tags = [_Element("body", self.paths[0])], Counter()
         self._pieces: list[tuple[str, bool]] = []
+        self._article_has_begun = False
         position = 0
         while markup := _MARKUP.search(source, position):
             self._add_text(source[position : markup.start()])
@@ -100,18 +118,22 @@ class Page:
 
     def _start(self, tag: str, source: str) -> None:
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
-        names = re.sub(r"\d+", "", " ".join(filter(None, map(attributes.get, ("class", "id", "role")))))
+        if tag in HEADINGS:
+            # A heading's id repeats its wording, for links to it.
+            attributes.pop("id", None)
+        names = re.sub(r"\d+", "", " ".join(filter(None, map(attributes.get, _NAMING_ATTRIBUTES))))
         if tag in _INLINE or self._open[-1].muted:
             outer = self._open[-1]
             in_code = self._open_tags["pre"] or self._open_tags["code"]
-            muted = outer.muted or not in_code and _is_furniture(tag, names, attributes, True)
+            muted = outer.muted or not in_code and _mark(tag, names, attributes, True) is not None
             element = _Element(tag, outer.path, outer.linked or "href" in attributes, muted)
         else:
             self._end_block()
             while (unclosed := self._open[-1].path.tag) == "p" or unclosed in _CLOSES.get(tag, ()):
                 self._close(unclosed)
             outer = self._open[-1]
-            key = (outer.path, tag, names, _is_furniture(tag, names, attributes, outer.path.in_article))
+            mark = Mark.COMMENTS if self._is_response(tag) else _mark(tag, names, attributes, outer.path.in_article)
+            key = (outer.path, tag, names, mark)
             if key not in self._known:
                 in_article = outer.path.in_article or tag in ("article", "main") or attributes.get("role") == "main"
                 self._known[key] = TagPath(*key, in_article)
@@ -120,6 +142,10 @@ class Page:
         self._open.append(element)
         self._open_tags[tag] += 1
 
+    def _is_response(self, tag: str) -> bool:
+        """HTML's own way to write a comment is an article inside another, after that one's text."""
+        return tag == "article" and self._open_tags[tag] > 0 and self._article_has_begun
+
     def _close(self, tag: str) -> None:
         remaining = self._open_tags[tag] - 1
         if remaining < 0:
@@ -128,23 +154,40 @@ class Page:
             if self._open[-1].path is not self._open[-2].path:
                 self._end_block()
             self._open_tags[self._open.pop().tag] -= 1
+        self._article_has_begun &= self._open_tags["article"] > 0
 
     def _end_block(self) -> None:
         if text := " ".join("".join(piece for piece, _ in self._pieces).split()):
             unlinked = text
             if any(linked for _, linked in self._pieces):
                 unlinked = " ".join("".join(piece for piece, linked in self._pieces if not linked).split())
-            self.blocks.append(Block(self._open[-1].path, text, unlinked))
+            path = self._open[-1].path
+            self.blocks.append(Block(path, text, unlinked))
+            self._article_has_begun |= path.tag == "p" and self._open_tags["article"] > self._open_tags["header"]
         self._pieces.clear()
 
 
-def _is_furniture(tag: str, names: str, attributes: dict[str, str], in_article: bool) -> bool:
-    """A name counts by its first and last word. Inside an article, a header is the article's own."""
-    if tag in _FURNITURE_TAGS or "hidden" in attributes or re.search(r"display:\s*none", attributes.get("style", "")):
-        return True
-    marks = {tag} & {"header"}
-    for name in names.split():
-        words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
-        if words and words[0] not in _DESCRIBING_WORDS:
-            marks |= {words[0], words[-1]}
-    return bool(marks & _FURNITURE_WORDS) or "header" in marks and not in_article
+def _mark(tag: str, names: str, attributes: dict[str, str], in_article: bool) -> Mark | None:
+    """Inside an article, a header is the article's own."""
+    words, ends = set(), {tag} & {"header"}
+    for own in filter(None, map(_own_words, names.split())):
+        words.update(own)
+        ends.update((own[0], own[-1]))
+    if words & _COMMENT_WORDS:
+        return Mark.COMMENTS
+    by_kind = tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES
+    by_name = words & _FURNITURE_WORDS or ends & _FURNITURE_END_WORDS or "header" in ends and not in_article
+    return Mark.FURNITURE if by_kind or by_name or _is_hidden(attributes) else None
+
+
+def _own_words(name: str) -> list[str]:
+    """The words of a name that say what the element is."""
+    words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
+    if words and words[-1] in _STATE_WORDS:
+        return []
+    return list(takewhile(lambda word: word not in _DESCRIBING_WORDS, words))
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    by_style = _HIDING_STYLE.search(attributes.get("style", "")) is not None
+    return by_style or "hidden" in attributes or attributes.get("aria-hidden") == "true"
