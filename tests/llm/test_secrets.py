@@ -41,6 +41,13 @@ def test_random_strings_are_exposed_by_their_tokens(spark, vocabulary):
     assert sum(text == [("random", key)] for text, key in zip(spans, keys)) >= 0.98 * len(keys)
 
 
+def test_long_keys_in_one_case_are_no_words(spark, vocabulary):
+    alphabets = (string.ascii_lowercase, string.ascii_uppercase)
+    keys = ["".join(random.Random(n).choices(alphabets[n % 2], k=24 + n % 40)) for n in range(400)]
+    spans = found(spark, vocabulary, [f"use {key} to log in." for key in keys])
+    assert sum(text == [("random", key)] for text, key in zip(spans, keys)) >= 0.95 * len(keys)
+
+
 def test_digests_and_identifiers_are_left_alone(spark, vocabulary):
     digest = hashlib.sha256(b"made up").digest()
     harmless = [
@@ -49,6 +56,8 @@ def test_digests_and_identifiers_are_left_alone(spark, vocabulary):
         f'integrity="sha256-{base64.b64encode(digest).decode()}"',
         f"checksum: {made_up_key(1)}",
         f"data:image/png;base64,{made_up_key(2, 400)}",
+        "".join(random.Random(0).choices("ACGT", k=80)) + " " + "j" * 40,
+        "rindfleischetikettierungsaufgaben lentokonesuihkuturbiinimoottori ANTIDISESTABLISHMENTARIANISM",
         "01ARZ3NDEKTSV4RRFFQ69G5FAV",
         "getXMLHttpRequestUtf8Header MAX_QZX_RETRY_COUNT_2 usr/lib/x86_64-linux-gnu/libz",
         "Donaudampfschifffahrtsgesellschaft 4000123412341234 ------------------------",

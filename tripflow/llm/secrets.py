@@ -38,6 +38,10 @@ _HARMLESS_LABEL = re.compile(r"""(?:md5|sha-?\d+|checksum|digest|etag|;base64,)[
 _LABEL_REACH = 16
 # A part of a name or path: a number, or a word in one case or in camel case, perhaps with a number after it.
 _NAME_PART = re.compile(r"(?:[A-Z]*+|[A-Z]?[a-z]*+|[a-z]*+(?:[A-Z]{1,5}+[a-z]{2,}+\d{0,3}+)++[A-Z]{0,4})\d*+")
+# Rare words take as many tokens as noise does, but are shorter than this. Genes and repeats have fewer letters.
+_SHORTEST_LETTER_KEY = 24
+_FEWEST_DISTINCT_LETTERS = 8
+_LETTER_RUN = re.compile(rf"[a-z]{{{_SHORTEST_LETTER_KEY},}}|[A-Z]{{{_SHORTEST_LETTER_KEY},}}")
 
 
 def find_secrets(docs: DataFrame, vocabulary: BytePairs, max_ratio: float = 1.9, min_length: int = 16) -> DataFrame:
@@ -46,7 +50,7 @@ def find_secrets(docs: DataFrame, vocabulary: BytePairs, max_ratio: float = 1.9,
     The kinds of ``SHAPES`` are matched each on its own, leftmost first, so spans of different kinds may
     overlap. The kind ``random`` is any other run of ``min_length`` key characters with fewer than
     ``max_ratio`` characters per token, unless it is a digest, a UUID, or a name made of words and numbers.
-    Letters of a single case pass for a word, since rare words take as many tokens as noise does.
+    Letters of a single case pass for a word, unless there are 24 in a row and eight different ones.
 
     Spans are in order of start, then of kind as named here. Null and empty texts have none. Each row is
     scanned on its own, whatever its id, and nothing is shuffled.
@@ -100,4 +104,7 @@ def _known_shapes(text: str) -> Iterator[tuple[str, int, int]]:
 def _is_harmless(match: re.Match) -> bool:
     if _HARMLESS_LABEL.search(match.string, max(0, match.start() - _LABEL_REACH), match.start()):
         return True
-    return all(map(_NAME_PART.fullmatch, re.split(r"[-_/+=]", _KNOWN_PART.sub("", match[0]))))
+    unknown = _KNOWN_PART.sub("", match[0])
+    if any(len(set(run)) >= _FEWEST_DISTINCT_LETTERS for run in _LETTER_RUN.findall(unknown)):
+        return False
+    return all(map(_NAME_PART.fullmatch, re.split(r"[-_/+=]", unknown)))
