@@ -1,6 +1,7 @@
 """The broken lines here are made up, and corrupted on purpose."""
 
 import csv
+import re
 from dataclasses import replace
 from itertools import product
 from pathlib import Path
@@ -72,6 +73,15 @@ def test_fields_bind_by_name_whether_or_not_the_headers_fit_in_memory(lake, monk
     ]
 
 
+@pytest.mark.parametrize("plain", [0, 40])
+def test_odd_names_add_one_scanned_folder_however_many_files_there_are(lake, capsys, plain):
+    names = ["_a.csv", ".b.csv", "10:30.csv", *(f"{number}.csv" for number in range(plain))]
+    files = land(lake, {name: csv_text(trip(name)) for name in names})
+    assert values(files.parse(TRIP).accepted, "ride_id") == sorted(names)
+    files.lines.explain()
+    assert re.findall(r"\((\d+) paths\)", capsys.readouterr().out) == ["1"] * (2 if plain else 1)
+
+
 def test_a_long_file_is_read_by_many_tasks_without_losing_a_line(lake, configure):
     configure("spark.sql.files.maxPartitionBytes", "4000")
     ids = [f"R{number:03d}" for number in range(300)]

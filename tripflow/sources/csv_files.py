@@ -10,7 +10,7 @@ import re
 import shutil
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +29,7 @@ from tripflow.workspace import empty_frame, materialize, materialize_measured, s
 # Spark skips files and folders that begin with '_' or '.', and can't open names with a colon.
 # Such files are scanned from a copy.
 _UNSCANNABLE = re.compile(r"(?:^|/)[_.]|:")
+_SCHEME_AND_HOST = r"^[^/:]+:(?://[^/]*)?"
 _LINE_DETAILS = ("line", "fields", "positions")
 
 
@@ -110,13 +111,15 @@ def scan_csv_files(
     ]
     listing = pa.table([names, locations], pa.schema({"relative_path": pa.string(), "location": pa.string()}))
     listed = spread(spark.createDataFrame(listing), "location")
-    paths = [root] if names else []
+    folders = [] if all(map(_UNSCANNABLE.search, names)) else [root]
     if any(map(_UNSCANNABLE.search, names)):
         to_copy = listed.where(F.col("location").startswith(copies))
         materialize(map_files(to_copy, partial(_copy_to_location, files, root), listed.schema), "copied")
-        paths = locations
+        folders.append(copies)
     headers = map_files(listed, partial(_read_headers, files), struct(listed.schema, header_line=TEXT))
-    return _with_headers(describe(headers), _lines(spark, paths, suffix))
+    scans = (_lines(spark, scanned, suffix) for scanned in folders)
+    lines = reduce(DataFrame.union, scans, empty_frame(spark, struct(location=TEXT, line=TEXT)))
+    return _with_headers(describe(headers), lines)
 
 
 def csv_files_in_table(lines: DataFrame) -> CsvFiles:
@@ -149,12 +152,13 @@ def _with_headers(headers: DataFrame, lines: DataFrame) -> CsvFiles:
     return CsvFiles(headers, lines, **measured)
 
 
-def _lines(spark: SparkSession, paths: list[str], suffix: str) -> DataFrame:
-    if not paths:
-        return empty_frame(spark, struct(location=TEXT, line=TEXT))
+def _lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """A filter on the path is applied to the listing, so files with a colon below the folder are never opened."""
     reader = spark.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-    lines = reader.schema(struct(line=TEXT)).text([literal_pattern(path) for path in paths])
+    lines = reader.schema(struct(line=TEXT)).text(literal_pattern(folder))
     url = "_metadata.file_path"
+    colons = F.regexp_count(F.regexp_replace(url, _SCHEME_AND_HOST, ""), F.lit(":"))
+    lines = lines.where(colons <= re.sub(_SCHEME_AND_HOST, "", folder).count(":"))
     return lines.where(r"line not in ('', '\r')").selectExpr(
         f"coalesce(if(contains({url}, '%'), url_decode(replace({url}, '+', '%2B')), null), {url}) as location",
         r"if(endswith(line, '\r'), string(left(binary(line), octet_length(line) - 1)), line) as line",
