@@ -1,9 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import LONG_TEXT, extras_survive, frame, jaccard, odd_rows, prose, shingles_of, with_extras
 from tripflow.llm.fingerprints import Fingerprinter
+from tripflow.llm.texts import mixed, shingle_hashes
 
 
 def estimates(spark, fingerprinter, pairs):
@@ -40,3 +42,14 @@ def test_odd_rows(spark):
     missing = fingerprinter.likeness(F.lit(None).cast("array<long>"), F.lit(rows[-1].fingerprint))
     assert spark.range(1).select(missing).first()[0] is None
     assert fingerprinter.add_to(frame(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("bins", [64, 256])
+def test_short_texts_are_densified_as_by_trying_bin_after_bin(bins):
+    texts = pa.array([prose(words, words) for words in (1, 2, 2, 3, 7, 8, 9, 15, 17, 40)])
+    tries = (mixed(np.arange(30 * bins * bins)) % np.uint64(bins)).reshape(-1, bins).T.tolist()
+    bounds, hashes = shingle_hashes(texts, 1)
+    for fingerprint, start, end in zip(Fingerprinter(bins, 8, 1).of_texts(texts), bounds, bounds[1:]):
+        minima = {value * bins >> 64: value >> 1 for value in sorted(hashes[start:end].tolist(), reverse=True)}
+        filled = [next(minima[donor] for donor in [own, *tries[own]] if donor in minima) + own for own in range(bins)]
+        assert fingerprint.values.to_numpy().tobytes() == mixed(np.array(filled, np.uint64)).astype(np.uint8).tobytes()

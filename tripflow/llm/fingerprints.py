@@ -7,7 +7,7 @@ of each bin are stored (Li and König, 2010).
 
 import itertools
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -73,14 +73,50 @@ class Fingerprinter:
         return lists(np.arange(len(texts) + 1) * (self.bins * self.bits // 64), words)
 
     def _densified(self, minima: np.ndarray) -> np.ndarray:
-        """Each empty bin tries bins in a random order of its own, alike for all texts, until one has a value."""
+        """Each empty bin tries bins in a random order of its own, alike for all texts, until one has a value.
+
+        Where few bins have one, that takes many tries. It is then quicker to look up which of them comes first.
+        """
+        filled = np.count_nonzero(minima != _EMPTY, axis=1)
+        for count in np.unique(filled[(filled > 0) & (filled**2 < self.bins)]):
+            minima[filled == count] = _filled_from_few(minima[filled == count])
         empty = minima == _EMPTY
         rows, bins = np.nonzero(empty & ~empty.all(axis=1, keepdims=True))
         attempts = itertools.count()
         while len(rows):
-            draws = mixed(np.arange(self.bins) + next(attempts) * self.bins) % np.uint64(self.bins)
-            donors = draws.astype(np.int64)[bins]
+            donors = _donors(self.bins, next(attempts))[bins]
             found = ~empty[rows, donors]
             minima[rows[found], bins[found]] = minima[rows[found], donors[found]]
             rows, bins = rows[~found], bins[~found]
         return minima
+
+
+def _donors(bins: int, attempt: int) -> np.ndarray:
+    """The bin that each bin tries at this attempt."""
+    return (mixed(np.arange(bins) + attempt * bins) % np.uint64(bins)).astype(np.int64)
+
+
+@cache
+def _first_attempts(bins: int) -> np.ndarray:
+    """At ``[donor, bin]``, the attempt at which the bin first tries the donor. Its own value goes before all."""
+    never = np.iinfo(np.int32).max
+    first, own = np.full((bins, bins), never, np.int32), np.arange(bins)
+    first[own, own] = -1
+    attempt, untried = 0, bins * (bins - 1)
+    while untried:
+        donors = _donors(bins, attempt)
+        new = np.flatnonzero(first[donors, own] == never)
+        first[donors[new], new] = attempt
+        attempt, untried = attempt + 1, untried - len(new)
+    return first
+
+
+def _filled_from_few(minima: np.ndarray) -> np.ndarray:
+    """Densify rows that all have the same number of values."""
+    first = _first_attempts(minima.shape[1])
+    chosen, *others = np.nonzero(minima != _EMPTY)[1].reshape(len(minima), -1).T
+    earliest, chosen = first[chosen], chosen[:, None]
+    for donors in others:
+        chosen = np.where(first[donors] < earliest, donors[:, None], chosen)
+        earliest = np.minimum(first[donors], earliest)
+    return np.take_along_axis(minima, np.broadcast_to(chosen, minima.shape), axis=1)
