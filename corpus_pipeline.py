@@ -5,16 +5,21 @@ one before kept. All but the last return the columns that they were given, and a
 Texts are read whole, whatever their length. Further columns pass through under any name, up to the packing.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.filesystem import Location, OwnFolder, literal_pattern
 from tripflow.llm.boilerplate import drop_boilerplate_lines
 from tripflow.llm.decontamination import drop_contaminated
 from tripflow.llm.language_id import train_language_centroids
 from tripflow.llm.near_duplicates import drop_near_duplicates
-from tripflow.llm.packing import pack, token_pieces
+from tripflow.llm.packing import pack, sequences, token_pieces
 from tripflow.llm.queries import documents, read_table, standard_vocabulary
 from tripflow.llm.texts import use_small_batches
+from tripflow.session import build_session
 from tripflow.workspace import materialize, passing_tables
 
 
@@ -81,3 +86,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = materialize(stage(spark, docs, sf_dir), name)
             keep_only(docs)
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, target: str) -> dict[str, str]:
+    """Keep each stage's result below ``target``, then the padded ``sequences``. Returns their folders by name.
+
+    A further call resumes after the last stage that finished, so give each corpus a target of its own.
+    Every attempt writes a new folder, and nothing in ``target`` is replaced or removed.
+    """
+    docs, folders = documents(spark, sf_dir), {}
+    for name, stage in [*STAGES, ("sequences", lambda _spark, placed, _folder: sequences(placed))]:
+        folders[name] = _finished_folder(spark, target, name)
+        if folders[name] is None:
+            folders[name] = OwnFolder(spark, target, name).path
+            with passing_tables() as keep_only:
+                stage(spark, docs, sf_dir).write.mode("append").parquet(folders[name])
+                keep_only()
+        docs = spark.read.parquet(literal_pattern(folders[name]))
+    return folders
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn raw documents into training sequences, and show how many rows each stage has left where."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="a folder for the results; give it again to resume")
+    args = parser.parse_args(argv)
+    spark = build_session("corpus-pipeline")
+    for name, folder in build(spark, args.folder, args.target).items():
+        print(f"{name:16}{spark.read.parquet(literal_pattern(folder)).count():14}  {folder}")
+
+
+def _finished_folder(spark: SparkSession, target: str, name: str) -> str | None:
+    attempts = (f"{target}/{child}" for child in Location(spark, target).children() if child.startswith(f"{name}-"))
+    return next((path for path in attempts if Location(spark, f"{path}/_SUCCESS").exists()), None)
+
+
+if __name__ == "__main__":
+    main()
