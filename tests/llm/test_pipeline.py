@@ -1,5 +1,6 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import extras_survive, stored, with_extras
@@ -41,3 +42,22 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, sample, tmp_p
 
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [])).collect() == []
+
+
+def test_a_build_resumes_after_its_last_finished_stage(spark, sample, tmp_path, monkeypatch):
+    docs = [{name: doc[name] for name in SCHEMA.names} for doc in stored(sample)[:40]]
+    folder, target, stages = write_tables(tmp_path, docs), str(tmp_path / "built [1]"), corpus_pipeline.STAGES
+
+    def failing(_spark, rows, _folder):
+        return rows.where("assert_true(doc_id is null, 'the stage broke off') is null")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], ("near_dedup", failing)])
+    with pytest.raises(Exception, match="the stage broke off"):
+        corpus_pipeline.build(spark, folder, target)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, failing) for name, _ in stages[:2]), *stages[2:]])
+    built = corpus_pipeline.build(spark, folder, target)
+
+    kept, packed = (pq.read_table(built[name]).to_pylist() for name in ("decontamination", "sequences"))
+    assert {doc_id for row in packed for doc_id in row["doc_ids"]} == {row["doc_id"] for row in kept}
+    assert {len(row["ids"]) for row in packed} == {4 * 1024}
+    assert corpus_pipeline.build(spark, folder, target) == built
