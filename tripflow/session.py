@@ -33,7 +33,5 @@ def stream_reader(spark: SparkSession) -> DataStreamReader:
 
     It skips no file for its age. By default Spark would, once a file is a week older than the newest.
     """
-    own = spark.newSession()
-    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(name, value)
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     return own.readStream.option("maxFileAge", "3650000d")
