@@ -10,7 +10,7 @@ from statistics import mean
 import duckdb
 import pytest
 
-from tests.llm.corpora import stored, words_of
+from tests.llm.corpora import frame, stored, words_of
 from tripflow.llm import queries, statements
 
 
@@ -80,12 +80,27 @@ def test_secret_spans(spark, sample):
     rows = {row.doc_id: row for row in queries.secret_spans(spark, sample).collect()}
     for doc in stored(sample):
         matches = [(kind, m) for kind, (pattern, _) in kinds.items() for m in re.finditer(pattern, doc["text"])]
-        spans = sorted(((kind, *m.span(1)) for kind, m in matches if len(m[1]) >= kinds[kind][1]), key=lambda s: s[1])
+        spans = sorted(((kind, *m.span()) for kind, m in matches if len(m[1]) >= kinds[kind][1]), key=lambda s: s[1])
         listed, counts = ",".join(":".join(map(str, span)) for span in spans), Counter(span[0] for span in spans)
         digest = hashlib.sha256(listed.encode()).hexdigest()
         assert rows[doc["doc_id"]][1:] == (*(counts[kind] for kind in kinds), digest, listed)
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        "\U0001f6b2 é PassWord = 'made-up'": (1, 0, 0, "assign:4:23"),
+        f"token={'0a' * 12}": (1, 0, 1, "assign:0:30,hex:6:30"),
+        f'"api_key": "AKIA{"MADEUP00" * 2}"': (1, 1, 0, "assign:1:32,access:12:32"),
+        "password = short": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    frame(spark, enumerate(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert [row[1:] for row in sorted(queries.secret_spans(spark, str(tmp_path)).collect())] == [
+        (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed) for *counts, listed in cases.values()
+    ]
+
+
 def test_language_model_scores(spark, sample):
     rows = queries.language_model_scores(spark, sample).collect()
     expected = {doc["doc_id"]: len(words_of(doc["text"])) + 1 for doc in stored(sample)}

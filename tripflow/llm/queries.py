@@ -90,9 +90,12 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, counts and a digest of the secrets of known shapes, and all spans as ``kind:start:end``."""
+    """Per document, counts and a digest of the secrets of known shapes, and all spans as ``kind:start:end``.
+
+    A span is the whole match of its shape, so that of an assignment runs from the name to the end of the value.
+    """
     vocabulary = BytePairs.from_ranks(vocabulary_file("byte_bpe_50k.tiktoken"))
-    return find_secrets(documents(spark, sf_dir), vocabulary).select(
+    return find_secrets(documents(spark, sf_dir), vocabulary, whole_matches=True).select(
         "doc_id",
         *(F.expr(f"bigint(size(filter(secrets, span -> span.kind = '{kind}'))) as n_{kind}") for kind in SHAPES),
         F.sha2(_listed(F.filter("secrets", lambda span: span["kind"] != RANDOM)), 256).alias("base_sha256"),

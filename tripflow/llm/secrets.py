@@ -44,7 +44,9 @@ _FEWEST_DISTINCT_LETTERS = 8
 _LETTER_RUN = re.compile(rf"[a-z]{{{_SHORTEST_LETTER_KEY},}}|[A-Z]{{{_SHORTEST_LETTER_KEY},}}")
 
 
-def find_secrets(docs: DataFrame, vocabulary: BytePairs, max_ratio: float = 1.9, min_length: int = 16) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, vocabulary: BytePairs, max_ratio: float = 1.9, min_length: int = 16, whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``, the spans (``kind``, ``start``, ``end``) in code points from 0, the end excluded.
 
     The kinds of ``SHAPES`` are matched each on its own, leftmost first, so spans of different kinds may
@@ -52,6 +54,8 @@ def find_secrets(docs: DataFrame, vocabulary: BytePairs, max_ratio: float = 1.9,
     ``max_ratio`` characters per token, unless it is a digest, a UUID, or a name made of words and numbers.
     Letters of a single case pass for a word, unless there are 24 in a row and eight different ones.
 
+    An ``assign`` span holds the assigned value. With ``whole_matches`` it begins at the name, such as ``token``.
+
     Spans are in order of start, then of kind as named here. Null and empty texts have none. Each row is
     scanned on its own, whatever its id, and nothing is shuffled.
     """
@@ -59,7 +63,7 @@ def find_secrets(docs: DataFrame, vocabulary: BytePairs, max_ratio: float = 1.9,
     anything = "|".join([*(pattern for pattern, _ in SHAPES.values()), candidate])
 
     def spans(text: str) -> list[tuple[str, int, int]]:
-        found = list(_known_shapes(text))
+        found = list(_known_shapes(text, whole_matches))
         covered = np.zeros(len(text), bool)
         for _, start, end in found:
             covered[start:end] = True
@@ -95,10 +99,11 @@ def redacted(text: str = "text", secrets: str = "secrets", mark: str = "[secret]
     return F.arrow_udf(run, "string")(F.make_valid_utf8(text), secrets)
 
 
-def _known_shapes(text: str) -> Iterator[tuple[str, int, int]]:
+def _known_shapes(text: str, whole_matches: bool) -> Iterator[tuple[str, int, int]]:
+    group = 0 if whole_matches else 1
     for kind, (pattern, shortest) in SHAPES.items():
         matches = re.finditer(pattern, text, re.ASCII)
-        yield from ((kind, *match.span(1)) for match in matches if len(match[1]) >= shortest)
+        yield from ((kind, *match.span(group)) for match in matches if len(match[1]) >= shortest)
 
 
 def _is_harmless(match: re.Match) -> bool:
