@@ -84,6 +84,42 @@ def test_a_lookup_keeps_every_match_and_leaves_no_task_with_a_whole_key(spark, m
     assert max(Counter(rows(result, "task")).values()) < 300
 
 
+def test_a_large_lookup_is_copied_only_for_its_frequent_keys(spark, monkeypatch):
+    skewed = spark.range(30_000).selectExpr("id", "if(id < 20000, id, 0L) as key")
+    lookup = spark.range(20_000).selectExpr("id as key", "-id as value")
+    sent, join = [], type(skewed).join
+
+    def counted(left, right, *arguments):
+        sent.append(Counter(rows(right, "key")))
+        return join(left, right, *arguments)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(type(skewed), "join", counted)
+    assert joins.join_lookup(skewed, lookup, "key").where("value = -key").count() == 30_000
+    [copies] = sent
+    assert copies[(0,)] > 1 and copies.total() < 2 * 20_000
+
+
+@pytest.mark.parametrize("kinds", [("int", "long"), ("long", "int")], ids="-".join)
+def test_a_skewed_join_keeps_null_repeated_and_differently_typed_keys(spark, kinds):
+    asked = list(enumerate([1] * 60 + [2, 3, None]))
+    skewed = frame(spark, f"id long, key {kinds[0]}", asked)
+    lookup = frame(spark, f"key {kinds[1]}, name string", [(1, "a"), (1, "b"), (2, "c"), (None, "d")])
+    names, size = {1: ["a", "b"], 2: ["c"]}, joins.MAX_BROADCAST_BYTES + 1
+    joined = joins.join_skewed(skewed, lookup, ["key"], size, "left")
+    assert rows(joined, "id", "name") == [(number, name) for number, key in asked for name in names.get(key, [None])]
+    assert joins.join_skewed(skewed.limit(0), lookup, ["key"], size, "left").isEmpty()
+
+
+def test_an_as_of_match_reaches_across_midnight(spark, timelines):
+    given = frame(spark, TIMELINE, flat(timelines)).withColumn("at", F.timestamp_seconds("second"))
+    matched = best_recent_match(given, "at", given, "at", "key", 1800, F.struct("value"))
+    assert rows(matched.select("key", "second", "match.value")) == [
+        (key, second, min(value for _, then, value in timelines[key] if 0 <= second - then <= 1800))
+        for key, second, _ in flat(timelines)
+    ]
+
+
 def test_an_as_of_match_includes_both_ends_of_its_tolerance(spark, draw, either_join):
     def moments(count: int) -> list[tuple]:
         return [(number, draw.choice(["a", "b", None]), instant(draw.randrange(0, 400, 5))) for number in range(count)]

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.joins import join_lookup
 
+_BUCKETS_PER_BLOCK = 48
+
 
 def best_recent_match(
     rows: DataFrame,
@@ -28,8 +30,12 @@ def best_recent_match(
         candidates.groupBy(key, F.unix_micros(known_at).alias("at"))
         .agg(F.min(match).alias("match"))
         .withColumn("_bucket", F.explode(F.array(own_bucket, own_bucket + 1)))
-        .groupBy(key, "_bucket")
+        # Neighbouring buckets share their candidates, so they compress well if they are shuffled together.
+        .withColumn("_block", F.floor(F.col("_bucket") / _BUCKETS_PER_BLOCK))
+        .repartition(key, "_block")
+        .groupBy(key, "_block", "_bucket")
         .agg(F.collect_list(F.struct("match", "at")).alias("_offers"))
+        .drop("_block")
     )
     asked = F.unix_micros(asked_at)
     recent = F.filter("_offers", lambda offer: offer["at"].between(asked - width, asked))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.operators.graph import renamed
-from tripflow.operators.joins import join_skewed, memory_size
+from tripflow.operators.joins import computed_once, join_skewed, memory_size
 from tripflow.workspace import materialize, materialize_measured, passing_tables
 
 # If all nodes moved at once, neighbours would swap places for ever. So while a node may always join a
@@ -65,6 +65,7 @@ def _sweep(graph: DataFrame, state: DataFrame, state_size: int, total: float, sw
         .unionByName(staying)
         .groupBy("node", "target")
         .agg(F.sum("weight").alias("weight"))
+        .transform(computed_once, state_size)
         .transform(join_skewed, sizes, ["target"], state_size)
         .transform(join_skewed, state.select("node", "community", "degree"), ["node"], state_size)
         .withColumn("stays", F.col("target") == F.col("community"))

@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tripflow.workspace import materialize_measured
+from tripflow.workspace import materialize, materialize_measured
 
 MAX_BROADCAST_BYTES = 64 << 20
 
 _ROW_OVERHEAD_BYTES = 64
 _SALTS = 16
+_HOT_SHARE = 0.001
 _MAX_FILTER_WORDS = 1 << 20
 _BITS_PER_KEY = 5
 
@@ -35,19 +36,26 @@ def join_side(rows: DataFrame, size: int) -> DataFrame:
 def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
     """Inner-join ``rows``, most of which may share a key, with a ``lookup`` that is computed and measured first."""
     lookup, measured = materialize_measured(lookup, "lookup", size=memory_size(lookup))
-    return join_skewed(rows, lookup, keys, measured["size"])
+    return join_skewed(computed_once(rows, measured["size"]), lookup, keys, measured["size"])
+
+
+def computed_once(rows: DataFrame, size: int) -> DataFrame:
+    """Store ``rows`` if ``join_skewed`` would read them twice for a lookup of this ``memory_size``."""
+    return rows if size <= MAX_BROADCAST_BYTES else materialize(rows, "rows")
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: int, how: str = "inner") -> DataFrame:
     """Join ``rows``, most of which may share a key, with a ``lookup`` of this ``memory_size``.
 
-    If the lookup is too large to broadcast, the key is salted. That also gives both sides a shuffle
-    of their own, without which Spark can't split one any further.
+    If the lookup is too large to broadcast, a first pass over ``rows`` finds the frequent keys. Only those
+    are dealt over several salts, so the rest of the lookup is shuffled once. The salt also gives both
+    sides a shuffle of their own, without which Spark can't split one any further.
     """
     if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), _SALTS))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salts = _salts_per_key(rows, lookup, keys)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -62,6 +70,15 @@ def with_keys_among(rows: DataFrame, keys: DataFrame, size: int) -> DataFrame:
     return rows.join(join_side(keys.select(key.alias("_wanted")), size), key == F.col("_wanted"), "left_semi")
 
 
+def _salts_per_key(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Column:
+    """``_SALTS`` for at most ``1 / _HOT_SHARE`` keys, among them all with a larger share of ``rows``. Else 1."""
+    # Equal values hash alike only in the same type, so both sides are hashed in the wider one.
+    shared = rows.select(*keys).union(lookup.select(*keys)).schema
+    key = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in shared))
+    frequent = rows.select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
+    return F.when(key.isin(frequent), _SALTS).otherwise(1)
+
+
 def _perhaps_among(rows: DataFrame, keys: DataFrame, words: int) -> DataFrame:
     """A blocked Bloom filter of so many 64-bit words: each key sets a few bits in one of them."""
     word, draw = F.pmod(F.hash(*keys.columns), F.lit(words)), F.xxhash64(*keys.columns)
